@@ -1,0 +1,102 @@
+"""Row numbers, running totals and look-backs over groups of any size.
+
+A window sends each group to one task, which fails for a whole table or for an account that has a
+third of all legs. Here the rows are cut into consecutive ranges of similar size instead. Each
+range is worked on alone and then adjusted by what the earlier ranges carry into it.
+
+Only a range's first group can have begun in an earlier range. So there is at most one carry per
+shuffle partition, whatever the size of the data, and the carries are safe to broadcast.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tieout.sources.scratch import checkpoint
+
+_RANGE = "_range"
+_CARRY = "_carry"
+
+Order = Sequence[Column | str]
+
+
+def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """Put a column first that numbers all rows from 1 in `order`."""
+    in_order = _cut_into_ranges(rows, order).sortWithinPartitions(*order)
+    ranged = checkpoint(in_order.withColumn("_serial", F.monotonically_increasing_id()))
+    ranges = ranged.groupBy(_RANGE).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    shift = F.sum("size").over(Window.orderBy(_RANGE)) - F.col("last")
+    shifted = ranged.join(F.broadcast(ranges.select(_RANGE, shift.alias("_shift"))), _RANGE)
+    return shifted.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
+
+
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Order, **amounts: Column
+) -> DataFrame:
+    """Add, for each named amount, its sum over the group's rows up to and including this one.
+
+    Rows that tie in `order` are taken one after another. `by` and the amounts must not be null.
+    """
+    ranged = checkpoint(_cut_into_ranges(rows, [*by, *order]))
+    sums = {name: F.sum(amount) for name, amount in amounts.items()}
+    so_far = _within_range(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [
+        (summed.over(so_far) + F.coalesce(F.col(_CARRY)[name], F.lit(0))).alias(name)
+        for name, summed in sums.items()
+    ]
+    return _with_carry(ranged, by, sums, F.sum).select(*rows.columns, *totals)
+
+
+def previous_values(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], **values: Column
+) -> DataFrame:
+    """Add, for each named value, the last one that is not null among the group's earlier rows.
+
+    `order` is ascending and must tell the rows of a group apart. `by` must not be null.
+    """
+    ranged = checkpoint(_cut_into_ranges(rows, [*by, *order]))
+    closing = {
+        name: F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+        for name, value in values.items()
+    }
+    earlier = _within_range(by, order).rowsBetween(Window.unboundedPreceding, -1)
+    previous = [
+        F.coalesce(_last_known(value).over(earlier), F.col(_CARRY)[name]).alias(name)
+        for name, value in values.items()
+    ]
+    return _with_carry(ranged, by, closing, _last_known).select(*rows.columns, *previous)
+
+
+def _cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Tag rows with their range. The cuts are sampled, so checkpoint before reading it twice.
+
+    The source partition breaks ties. That lets a cut fall inside a mass of identical rows and,
+    unlike a random number, comes out the same when a lost task is run again.
+    """
+    traced = rows.withColumn("_source", F.spark_partition_id())
+    ranged = traced.repartitionByRange(*order, "_source").drop("_source")
+    return ranged.withColumn(_RANGE, F.spark_partition_id())
+
+
+def _within_range(by: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(_RANGE, *by).orderBy(*order)
+
+
+def _last_known(value: Column | str) -> Column:
+    return F.last(value, ignorenulls=True)
+
+
+def _with_carry(
+    ranged: DataFrame,
+    by: Sequence[str],
+    summaries: dict[str, Column],
+    combine: Callable[[str], Column],
+) -> DataFrame:
+    """Attach the combined `summaries` of the group's earlier ranges, or null if it has none."""
+    parts = ranged.groupBy(_RANGE, *by).agg(*(how.alias(name) for name, how in summaries.items()))
+    earlier = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(combine(name).over(earlier).alias(name) for name in summaries))
+    continues = F.count("*").over(earlier) > 0
+    carries = parts.select(_RANGE, *by, F.when(continues, carry).alias(_CARRY))
+    return ranged.join(F.broadcast(carries.dropna(subset=_CARRY)), [_RANGE, *by], "left")

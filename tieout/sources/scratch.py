@@ -1,0 +1,47 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
+
+Nothing is kept on executors, so losing one never costs more than its running tasks.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="tieout-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{_shared_folder(spark)}/tieout/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and once, for a result that is read several times."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows as a table and read them back, in `spark` if given.
+
+    Use this for the lookup side of a join and inside loops. Unlike a checkpoint, a table tells
+    Spark its true size: it is broadcast only if it is under the session's threshold. Beyond that
+    the join is between two plain shuffles, the shape in which adaptive execution can split a hot
+    key; it can't when one side comes straight out of an aggregation.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
