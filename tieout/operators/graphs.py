@@ -1,0 +1,61 @@
+"""Graph steps that run until nothing changes. Every pass is staged, which cuts its lineage."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.sources.scratch import stage
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected edges `(a, b)`, every linked `node` and the one that stands for its `component`.
+
+    In each pass every node merges into the neighbour, or itself, with the lowest hash. With a
+    fresh hash each time, a fixed share of the nodes is expected to go whatever the shape of the
+    graph, so even a long chain takes logarithmically many passes and the edges never multiply
+    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    edges = stage(_simple(edges))
+    merges = []
+    while not edges.isEmpty():
+        merge = stage(_merge_targets(edges, salt=len(merges)))
+        merges.append(merge)
+        for end in ("a", "b"):
+            moved = edges.join(merge.withColumnRenamed("node", end), end)
+            edges = moved.drop(end).withColumnRenamed("target", end)
+        edges = stage(_simple(edges))
+
+    components = edges.toDF("node", "component")
+    for merge in reversed(merges):
+        later = components.withColumnRenamed("node", "target")
+        components = merge.join(later, "target", "left")
+        components = stage(components.select("node", F.coalesce("component", "target").alias("component")))
+    return components
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """The edges without loops or repeats."""
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where("a != b").distinct()
+
+
+def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
+    drawn = [F.struct(F.xxhash64(F.lit(salt), end), F.col(end).alias("id")) for end in ("a", "b")]
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*drawn).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))
+
+
+def ancestry(parents: DataFrame) -> DataFrame:
+    """For rows of `(node, parent)`, each `node` with itself and every `ancestor` above it.
+
+    A parent that is not a node ends the chain, and a cycle is gone through once. The reach doubles
+    with each pass.
+    """
+    nodes = parents.select(F.col("node").alias("parent"))
+    known = parents.join(nodes, "parent", "left_semi").select("node", "parent")
+    pairs = stage(parents.select("node", F.col("node").alias("ancestor")).union(known).distinct())
+    count, previous_count = pairs.count(), 0
+    while count > previous_count:
+        two_steps = pairs.toDF("node", "via").join(pairs.toDF("via", "ancestor"), "via")
+        pairs = stage(two_steps.select("node", "ancestor").distinct())
+        count, previous_count = pairs.count(), count
+    return pairs
