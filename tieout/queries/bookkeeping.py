@@ -1,0 +1,88 @@
+"""Check the double-entry rules and read the ledger by account."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.domain import LEDGER, ddl
+from tieout.operators import accounts, integrity, journals, sampling
+from tieout.queries.books import Books
+from tieout.sources.csv_files import read_written_csv, write_ledger_csv
+from tieout.sources.scratch import scratch_folder
+
+
+def integrity_gate(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the books may be reconciled, and the counts behind the verdict."""
+    return integrity.integrity_gate(Books(spark, tables).legs, strict=False)
+
+
+def global_balance(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the ledger as a whole balances: the one check that needs no shuffle by key."""
+    return accounts.global_balance(Books(spark, tables).legs)
+
+
+def short_transactions(spark: SparkSession, tables: str) -> DataFrame:
+    """The transactions with a single leg, and whether validation took the others."""
+    return integrity.short_transactions(Books(spark, tables).ledger)
+
+
+def unbalanced_transactions(spark: SparkSession, tables: str) -> DataFrame:
+    """The transactions whose debits and credits disagree, with both totals."""
+    return integrity.unbalanced_transactions(Books(spark, tables).legs)
+
+
+def nest_transactions(spark: SparkSession, tables: str) -> DataFrame:
+    """The flat ledger as transactions with their legs, value and soundness."""
+    return integrity.nest_transactions(Books(spark, tables).legs)
+
+
+def foreign_legs(spark: SparkSession, tables: str) -> DataFrame:
+    """The nested transactions that hold legs of other transactions."""
+    return journals.foreign_legs(Books(spark, tables).table("journals"))
+
+
+def validate_journals(spark: SparkSession, tables: str) -> DataFrame:
+    """The verdict on every nested transaction, and the value of the sound ones."""
+    return journals.validate_journals(Books(spark, tables).table("journals"))
+
+
+def export_journal_legs(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the legs of the sound nested transactions as ledger CSV and read it back."""
+    path = f"{scratch_folder(spark, 'export')}/{LEDGER.file_name}"
+    write_ledger_csv(journals.sound_journal_legs(Books(spark, tables).table("journals")), path)
+    return read_written_csv(spark, path, ddl(LEDGER.fields))
+
+
+def account_balances(spark: SparkSession, tables: str) -> DataFrame:
+    """The net balance of every account."""
+    return accounts.account_balances(Books(spark, tables).legs)
+
+
+def account_statements(spark: SparkSession, tables: str) -> DataFrame:
+    """Every account's statement, with the running balance after each leg."""
+    return accounts.account_statements(Books(spark, tables).legs)
+
+
+def trial_balance(spark: SparkSession, tables: str) -> DataFrame:
+    """Each account's opening balance, movements and closing balance for every month."""
+    return accounts.trial_balance(Books(spark, tables).legs)
+
+
+def account_tree_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """The balances rolled up through all levels of the chart of accounts."""
+    books = Books(spark, tables)
+    return accounts.account_tree_rollup(books.legs, books.table("gl_accounts"))
+
+
+def unknown_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """The postings to accounts that the chart doesn't know."""
+    books = Books(spark, tables)
+    return accounts.unknown_accounts(books.legs, books.table("gl_accounts"))
+
+
+def late_postings(spark: SparkSession, tables: str) -> DataFrame:
+    """How legs that arrived after a month's close restate its account movements."""
+    return accounts.late_postings(Books(spark, tables).legs)
+
+
+def audit_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """A repeatable sample of transactions in which every cent has the same weight."""
+    return sampling.audit_sample(Books(spark, tables).legs)

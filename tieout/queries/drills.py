@@ -1,0 +1,41 @@
+"""Post payments as books, plant faults in them and see that the checks find those."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.domain import FEED, ddl
+from tieout.operators import faults, posting
+from tieout.plans import drill
+from tieout.sources.csv_files import read_written_csv, write_feed_csv
+from tieout.sources.scratch import scratch_folder
+from tieout.sources.tables import read_table
+
+
+def post_legs(spark: SparkSession, tables: str) -> DataFrame:
+    """The payments as balanced debit and credit legs. Unusable ones are set aside."""
+    payments = read_table(spark, tables, "payments")
+    return drill.post_payments(payments, scratch_folder(spark, "posting"))
+
+
+def expected_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the bank file that clean settlement of every payment would give, and read it back."""
+    path = f"{scratch_folder(spark, 'expected')}/{FEED.file_name}"
+    write_feed_csv(posting.expected_feed(read_table(spark, tables, "payments")), path)
+    return read_written_csv(spark, path, ddl(FEED.fields))
+
+
+def assign_scenarios(spark: SparkSession, tables: str) -> DataFrame:
+    """Pick exact numbers of payments at random, repeatably, to carry each fault."""
+    return faults.assign_scenarios(read_table(spark, tables, "payments"))
+
+
+def build_test_books(spark: SparkSession, tables: str) -> DataFrame:
+    """Write a ledger and a feed with planted faults, and describe each key as it was written."""
+    data_dir = scratch_folder(spark, "books")
+    plan = drill.write_drill_books(read_table(spark, tables, "payments"), data_dir)
+    return drill.describe_drill_books(spark, data_dir, plan)
+
+
+def fault_drill(spark: SparkSession, tables: str) -> DataFrame:
+    """Plant faults, run the strict file job and compare what it found with what was planted."""
+    payments, folder = read_table(spark, tables, "payments"), scratch_folder(spark, "drill")
+    return drill.run_drill(payments, f"{folder}/data", f"{folder}/reports")

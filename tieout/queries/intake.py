@@ -1,0 +1,79 @@
+"""Take in raw rows and files, and show what is wrong with them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.domain import FEED, LEDGER, Layout
+from tieout.operators import quality
+from tieout.operators.validation import rejected_rows
+from tieout.plans.deliveries import read_delivered
+from tieout.plans.ingestion import Ingestion
+from tieout.queries.books import Books
+from tieout.sources.csv_files import write_csv
+from tieout.sources.scratch import scratch_folder
+
+
+def _export_and_ingest(raw: DataFrame, layout: Layout) -> DataFrame:
+    folder = scratch_folder(raw.sparkSession, "ingest")
+    source = f"{folder}/{layout.file_name}"
+    write_csv(raw, source)
+    ingestion = Ingestion(raw.sparkSession, f"{folder}/tables", layout)
+    ingestion.load(source, strict=False)
+    return ingestion.table.read()
+
+
+def ingest_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the raw ledger as CSV, load that into a typed table and read the table."""
+    return _export_and_ingest(Books(spark, tables).ledger, LEDGER)
+
+
+def ingest_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the raw feed as CSV, load that into a typed table and read the table."""
+    return _export_and_ingest(Books(spark, tables).feed, FEED)
+
+
+def read_delivered_ledgers(spark: SparkSession, tables: str) -> DataFrame:
+    """The valid rows of all delivered ledger files, whatever their column order and quoting."""
+    delivered = Books(spark, tables).table("deliveries")
+    return read_delivered(delivered, LEDGER, scratch_folder(spark, "quarantine"))
+
+
+def read_delivered_feeds(spark: SparkSession, tables: str) -> DataFrame:
+    """The valid rows of all delivered bank files, whatever their column order and quoting."""
+    delivered = Books(spark, tables).table("deliveries")
+    return read_delivered(delivered, FEED, scratch_folder(spark, "quarantine"))
+
+
+def ledger_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Every invalid ledger row, with all the fields at fault."""
+    return rejected_rows(Books(spark, tables).ledger, LEDGER).drop("received_at")
+
+
+def feed_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Every invalid bank row, and whether its loss leaves a transaction looking unsettled."""
+    books = Books(spark, tables)
+    return quality.feed_rejects(books.feed, books.legs)
+
+
+def rounding_residue(spark: SparkSession, tables: str) -> DataFrame:
+    """What rounding to cents and defaulting the currency did to each input."""
+    books = Books(spark, tables)
+    of_ledger = quality.rounding_residue(books.ledger, LEDGER)
+    return of_ledger.union(quality.rounding_residue(books.feed, FEED))
+
+
+def input_quality_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's invalid, repeated and late rows in both inputs."""
+    books = Books(spark, tables)
+    of_ledger = quality.quality_by_day(books.ledger, LEDGER)
+    return of_ledger.union(quality.quality_by_day(books.feed, FEED))
+
+
+def repeated_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """The entry and record ids that occur more than once, as copies or as conflicts."""
+    books = Books(spark, tables)
+    return quality.repeated_ids(books.legs, LEDGER).union(quality.repeated_ids(books.records, FEED))
+
+
+def feed_sequence_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """The record numbers that each bank link never sent."""
+    return quality.sequence_gaps(Books(spark, tables).feed)

@@ -1,0 +1,65 @@
+"""Size, place and explain the breaks."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.operators import diagnosis, exposure, networks
+from tieout.queries.books import PERIOD_END, Books
+
+
+def break_aging(spark: SparkSession, tables: str) -> DataFrame:
+    """The open breaks by type and by their age at the period's end."""
+    return exposure.break_aging(*Books(spark, tables).sides, as_of=PERIOD_END)
+
+
+def top_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """The hundred largest breaks of each type and the share of the risk that they cover."""
+    return exposure.top_breaks(Books(spark, tables).outcomes)
+
+
+def at_risk_by_account(spark: SparkSession, tables: str) -> DataFrame:
+    """The money at risk spread over the debited accounts, to the cent."""
+    books = Books(spark, tables)
+    return exposure.at_risk_by_account(books.outcomes, books.legs)
+
+
+def outcome_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys, match rate and risk by month, channel and status, with all subtotals."""
+    return exposure.outcome_cube(*Books(spark, tables).sides)
+
+
+def at_risk_in_usd(spark: SparkSession, tables: str) -> DataFrame:
+    """Every break valued in dollars at the rate in force on its date."""
+    books = Books(spark, tables)
+    return exposure.at_risk_in_usd(*books.sides, books.table("fx_rates"))
+
+
+def ledger_to_bank_bridge(spark: SparkSession, tables: str) -> DataFrame:
+    """The signed reconciling items that lead from the ledger's total to the bank's."""
+    return exposure.ledger_to_bank_bridge(*Books(spark, tables).sides)
+
+
+def currency_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """The keys whose amounts were compared or summed across currencies."""
+    return diagnosis.currency_conflicts(*Books(spark, tables).sides)
+
+
+def duplicate_diagnosis(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each duplicate is a re-send, a split settlement or money paid again."""
+    return diagnosis.duplicate_diagnosis(*Books(spark, tables).sides)
+
+
+def mismatch_diagnosis(spark: SparkSession, tables: str) -> DataFrame:
+    """Every amount mismatch with its signed difference and likely cause."""
+    return diagnosis.mismatch_diagnosis(*Books(spark, tables).sides)
+
+
+def break_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """The breaks bundled into cases by the customer accounts that link them."""
+    books = Books(spark, tables)
+    return networks.break_cases(books.outcomes, books.legs, books.table("gl_accounts"))
+
+
+def trace_unsettled_funds(spark: SparkSession, tables: str) -> DataFrame:
+    """The customers whom unsettled money reached, directly or through later transfers."""
+    books = Books(spark, tables)
+    return networks.trace_unsettled_funds(*books.sides, books.table("gl_accounts"))

@@ -1,0 +1,74 @@
+"""Keep results current from day to day and from month to month."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.functions.rows import is_leg
+from tieout.operators import history, timing
+from tieout.operators.matching import stack
+from tieout.plans.daily_runs import DailyRuns, RiskAlerts, StatusHistory, arrival_span
+from tieout.plans.incremental import CurrentFeed, OutcomeTable, monthly_batches
+from tieout.queries.books import Books
+from tieout.sources.scratch import scratch_folder
+
+
+def scheduled_daily_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Backfill a run for every day of arrivals, and read the table of all runs."""
+    books, runs = Books(spark, tables), DailyRuns(spark, scratch_folder(spark, "daily-runs"))
+    if span := arrival_span(books.ledger, books.feed):
+        runs.backfill(*books.sides, *span)
+    return runs.read()
+
+
+def at_risk_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """The money at risk at each day's end. The days on which it jumps are stored as alerts."""
+    return RiskAlerts(spark, scratch_folder(spark, "alerts")).track(*Books(spark, tables).sides)
+
+
+def status_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the audit trail of statuses up to the day before last, add the last day and read it."""
+    books, trail = Books(spark, tables), StatusHistory(spark, scratch_folder(spark, "history"))
+    if span := arrival_span(books.ledger, books.feed):
+        _, last_day = span
+        trail.load(*books.sides, through=last_day - timedelta(days=1))
+        trail.load(*books.sides, through=last_day)
+    return trail.read()
+
+
+def incremental_outcome_merge(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge each month's arrivals into a stored outcome table, and read the table."""
+    table = OutcomeTable(spark, scratch_folder(spark, "outcomes"))
+    rows = stack(*Books(spark, tables).sides)
+    needed = rows.select("txn_id", "side", "status", "amount", "received_at")
+    for month, batch in monthly_batches(needed):
+        table.merge(month, batch.where(is_leg()), batch.where(~is_leg()))
+    return table.read()
+
+
+def feed_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge each month's records into a table of their current versions, and read the table."""
+    table = CurrentFeed(spark, scratch_folder(spark, "feed"))
+    for month, batch in monthly_batches(Books(spark, tables).records):
+        table.merge(month, batch)
+    return table.read()
+
+
+def break_rollforward(spark: SparkSession, tables: str) -> DataFrame:
+    """Each month's change in money at risk, by how keys moved between statuses."""
+    return history.break_rollforward(*Books(spark, tables).sides)
+
+
+def settlement_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """How many days the bank takes to settle, by month and currency."""
+    return timing.settlement_lag(*Books(spark, tables).sides)
+
+
+def month_end_in_transit(spark: SparkSession, tables: str) -> DataFrame:
+    """The items that one side dates before a month end and the other after it."""
+    return timing.month_end_in_transit(*Books(spark, tables).sides)
+
+
+def daily_control_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Ledger and bank totals day by day, with their running differences."""
+    return timing.daily_control_totals(*Books(spark, tables).sides)

@@ -1,0 +1,64 @@
+"""Estimates from sketches, and models that are trained on the past and run on what followed."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.models import match_acceptance, settlement_delay, settlement_volume, write_offs
+from tieout.models.unusual_postings import rank_unusual
+from tieout.operators import estimates
+from tieout.queries.books import Books
+from tieout.sources.scratch import scratch_folder
+
+# The models learn from what came before these days and are run on what came from them on.
+TRAINING_CUTOFF = date(2026, 5, 15)
+FORECAST_START = date(2026, 5, 18)
+
+
+def approx_break_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """The typical and extreme break sizes of each type, estimated."""
+    return estimates.break_quantiles(Books(spark, tables).outcomes)
+
+
+def approx_key_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """How many keys each side has and how many lack a counterpart, estimated."""
+    return estimates.key_overlap(*Books(spark, tables).sides)
+
+
+def approx_rolling_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """The accounts and transactions active over each trailing 30 days, estimated."""
+    return estimates.rolling_activity(Books(spark, tables).legs)
+
+
+def orphan_prescreen(spark: SparkSession, tables: str) -> DataFrame:
+    """The bank keys with no ledger entry, found cheaply and without false alarms."""
+    return estimates.orphan_prescreen(*Books(spark, tables).sides)
+
+
+def write_off_model(spark: SparkSession, tables: str) -> DataFrame:
+    """For every recent review, the chance that its break is written off."""
+    books, path = Books(spark, tables), scratch_folder(spark, "write-off-model")
+    reviews = books.table("break_reviews")
+    return write_offs.learn_write_offs(reviews, *books.sides, TRAINING_CUTOFF, path)
+
+
+def match_acceptance_model(spark: SparkSession, tables: str) -> DataFrame:
+    """For every recently proposed pair, the chance that an analyst accepts it."""
+    books, path = Books(spark, tables), scratch_folder(spark, "match-model")
+    reviews = books.table("match_reviews")
+    return match_acceptance.learn_match_acceptance(reviews, *books.sides, TRAINING_CUTOFF, path)
+
+
+def settlement_delay_model(spark: SparkSession, tables: str) -> DataFrame:
+    """For every recent transaction, the days that it should take to settle."""
+    return settlement_delay.learn_delays(*Books(spark, tables).sides, TRAINING_CUTOFF)
+
+
+def settlement_volume_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of settlements to expect per currency on each day of four weeks."""
+    return settlement_volume.forecast_volume(Books(spark, tables).records, FORECAST_START)
+
+
+def unusual_postings(spark: SparkSession, tables: str) -> DataFrame:
+    """The transactions that balance and match, ranked by how unlike their accounts they are."""
+    return rank_unusual(*Books(spark, tables).sides)

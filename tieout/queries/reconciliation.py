@@ -1,0 +1,73 @@
+"""Match the ledger against the bank feed and report the result."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.operators import matching, summary
+from tieout.plans import deliveries, reports
+from tieout.plans.reconciliation import reconcile, reconcile_folder
+from tieout.queries.books import PERIOD_END, Books
+from tieout.sources.csv_files import write_data_folder
+from tieout.sources.scratch import scratch_folder
+
+
+def reconcile_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Export both inputs as a data folder, run the file job on it and read its breaks report."""
+    books, folder = Books(spark, tables), scratch_folder(spark, "reconcile")
+    write_data_folder(books.ledger, books.feed, f"{folder}/data")
+    reconcile_folder(spark, f"{folder}/data", f"{folder}/reports", strict=False)
+    return reports.read_breaks_csv(spark, f"{folder}/reports")
+
+
+def reconcile_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Validate, check the books and give every key its status and the money at risk."""
+    books = Books(spark, tables)
+    return reconcile(books.ledger, books.feed, strict=False).outcomes
+
+
+def reconcile_deliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the strict job on every branch's folder: refuse broken ones, report on the rest."""
+    delivered = Books(spark, tables).table("deliveries")
+    return deliveries.reconcile_deliveries(delivered, scratch_folder(spark, "deliveries"))
+
+
+def publish_audit_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the three reports for the period and return the audit report's content."""
+    outcomes = reconcile_outcomes(spark, tables)
+    return reports.write_reports(outcomes, scratch_folder(spark, "reports"), PERIOD_END)
+
+
+def ledger_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per transaction with its value."""
+    return matching.ledger_rollup(Books(spark, tables).legs)
+
+
+def feed_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per bank key with its settlements."""
+    return matching.feed_rollup(Books(spark, tables).records)
+
+
+def matched_transactions(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleanly reconciled transactions, each with the record that proves it."""
+    return matching.matched_transactions(*Books(spark, tables).sides)
+
+
+def ordered_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """The full register of outcomes, numbered in report order."""
+    return summary.ordered_outcomes(Books(spark, tables).outcomes)
+
+
+def headline_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The money at risk and reconciled, and the counts behind them."""
+    return summary.headline(Books(spark, tables).outcomes)
+
+
+def break_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the summary of breaks by type and read it back."""
+    out_dir = scratch_folder(spark, "reports")
+    reports.write_summary_csv(Books(spark, tables).outcomes, out_dir)
+    return reports.read_summary_csv(spark, out_dir)
+
+
+def tolerance_sweep(spark: SparkSession, tables: str) -> DataFrame:
+    """How many mismatches, and how much money, each candidate tolerance would let pass."""
+    return summary.tolerance_sweep(Books(spark, tables).outcomes)

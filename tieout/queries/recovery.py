@@ -1,0 +1,42 @@
+"""Find the matches and mistakes that matching by key can't see."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.operators import amount_matching, key_repair, set_matching, twins
+from tieout.operators.amount_matching import open_items
+from tieout.queries.books import Books
+
+
+def folded_key_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Unsettled and unexplained keys that differ only in case, padding or punctuation."""
+    return key_repair.folded_key_matches(*Books(spark, tables).sides)
+
+
+def mistyped_key_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Unsettled and unexplained keys that are one typing error apart."""
+    return key_repair.mistyped_key_matches(*Books(spark, tables).sides)
+
+
+def one_to_one_matching(spark: SparkSession, tables: str) -> DataFrame:
+    """Receipts without a usable key, assigned to unsettled transactions by amount and date."""
+    return amount_matching.one_to_one_matching(*open_items(*Books(spark, tables).sides))
+
+
+def lump_sum_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Single receipts that pay all of one payee's unsettled transactions of a day."""
+    return amount_matching.lump_sum_matches(*open_items(*Books(spark, tables).sides))
+
+
+def many_to_many_matching(spark: SparkSession, tables: str) -> DataFrame:
+    """Sets of unsettled transactions and of unexplained receipts whose totals are equal."""
+    return set_matching.many_to_many_matching(*open_items(*Books(spark, tables).sides))
+
+
+def double_postings(spark: SparkSession, tables: str) -> DataFrame:
+    """The transactions that were booked a second time under a new key."""
+    return twins.double_postings(Books(spark, tables).legs)
+
+
+def reversal_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reversing transaction with the posting that it undoes."""
+    return twins.reversal_pairs(Books(spark, tables).legs)

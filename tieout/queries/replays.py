@@ -1,0 +1,54 @@
+"""Replay the stored tables through the streaming jobs, in order of arrival, and read the result."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.queries.books import Books
+from tieout.sources.scratch import scratch_folder
+from tieout.streaming.feed import DuplicateAlerts, FeedIntake, FeedWindows
+from tieout.streaming.inbox import replay
+from tieout.streaming.ledger import BalanceWatch, LiveBalances
+from tieout.streaming.matching import ContinuousReconciliation, SettlementTimeouts
+
+
+def stream_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+    """Every key's outcome, revised as legs and records arrive."""
+    books = Books(spark, tables)
+    job = ContinuousReconciliation(spark, scratch_folder(spark, "live-outcomes"))
+    return replay(job, books.ledger, books.feed)
+
+
+def stream_settlement_timeouts(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts on the transactions that the bank didn't settle within seven days."""
+    books = Books(spark, tables)
+    job = SettlementTimeouts(spark, scratch_folder(spark, "timeouts"))
+    return replay(job, books.ledger, books.feed)
+
+
+def stream_feed_intake(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct bank record once, with its first arrival."""
+    job = FeedIntake(spark, scratch_folder(spark, "intake"))
+    return replay(job, Books(spark, tables).feed)
+
+
+def stream_duplicate_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts on each further settlement of a key."""
+    job = DuplicateAlerts(spark, scratch_folder(spark, "duplicates"))
+    return replay(job, Books(spark, tables).feed)
+
+
+def stream_feed_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """The feed's volume, pending count and delay over sliding one-day windows."""
+    job = FeedWindows(spark, scratch_folder(spark, "windows"))
+    return replay(job, Books(spark, tables).feed)
+
+
+def stream_account_balances(spark: SparkSession, tables: str) -> DataFrame:
+    """Live account balances, with the lowest and highest level of each."""
+    job = LiveBalances(spark, scratch_folder(spark, "live-balances"))
+    return replay(job, Books(spark, tables).ledger)
+
+
+def stream_balance_watch(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts on the transactions still short or unbalanced an hour after their first leg."""
+    job = BalanceWatch(spark, scratch_folder(spark, "balance-watch"))
+    return replay(job, Books(spark, tables).ledger)

@@ -1,0 +1 @@
+SELECT * FROM summary_lines

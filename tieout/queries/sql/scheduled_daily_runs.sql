@@ -1,0 +1 @@
+SELECT * FROM past_outcomes
