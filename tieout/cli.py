@@ -5,124 +5,35 @@ its input or a drill missed a planted fault.
 """
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
-from pyspark.sql import SparkSession
-
-from tieout.domain import FEED, LEDGER, TOLERANCE
-from tieout.errors import InputRefused
-from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED, FaultMix
-from tieout.plans import deliveries, drill
-from tieout.plans.daily_runs import DailyRuns, RiskAlerts, StatusHistory
-from tieout.plans.ingestion import Ingestion
-from tieout.plans.reconciliation import reconcile_folder
-from tieout.plans.reports import AUDIT_FILE
-from tieout.queries.books import Books
+from tieout import commands
+from tieout.domain import TOLERANCE
+from tieout.errors import FaultsMissed, InputRefused
+from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED
 from tieout.queries.catalog import all_queries
 from tieout.session import session_builder
-from tieout.sources.storage import read_text
-from tieout.sources.tables import read_table
-from tieout.streaming.feed import DuplicateAlerts, FeedIntake, FeedWindows
-from tieout.streaming.inbox import run_on_inbox
-from tieout.streaming.ledger import BalanceWatch, LiveBalances
-from tieout.streaming.matching import ContinuousReconciliation, SettlementTimeouts
+from tieout.sources.scratch import scratch_scope
 
-LAYOUTS = {layout.name: layout for layout in (LEDGER, FEED)}
-STREAMING_JOBS = {
-    "reconcile": ContinuousReconciliation,
-    "settlement-timeouts": SettlementTimeouts,
-    "feed-intake": FeedIntake,
-    "feed-windows": FeedWindows,
-    "duplicate-alerts": DuplicateAlerts,
-    "account-balances": LiveBalances,
-    "balance-watch": BalanceWatch,
+_COMMANDS = {
+    "data": commands.make_data,
+    "reconcile": commands.reconcile,
+    "all": commands.run_drill,
+    "deliveries": commands.check_deliveries,
+    "ingest": commands.ingest,
+    "daily": commands.close_day,
+    "merge": commands.merge_batch,
+    "stream": commands.stream,
+    "triage": commands.triage,
+    "query": commands.query,
 }
 
 
-def _data(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Post the payments as a data folder whose bank file has planted faults."""
-    payments = read_table(spark, args.tables, "payments")
-    drill.write_drill_books(payments, args.data_dir, args.seed, FaultMix(*args.mix))
-    print(f"wrote {LEDGER.file_name} and {FEED.file_name} to {args.data_dir}")
-    return 0
-
-
-def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Reconcile a data folder and publish the breaks, summary and audit report."""
-    reconcile_folder(
-        spark,
-        args.data_dir,
-        args.out_dir,
-        strict=not args.lenient,
-        tolerance=args.tolerance,
-        run_date=args.run_date,
-        multiline=not args.single_line,
-    )
-    print(read_text(spark, f"{args.out_dir}/{AUDIT_FILE}"))
-    return 0
-
-
-def _all(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run data, then reconcile, and compare the breaks found with those planted."""
-    payments, mix = read_table(spark, args.tables, "payments"), FaultMix(*args.mix)
-    score = drill.run_drill(payments, args.data_dir, args.out_dir, args.seed, mix, args.run_date)
-    lines = score.collect()
-    print(read_text(spark, f"{args.out_dir}/{AUDIT_FILE}"))
-    for status, planted, detected, missed, _ in lines:
-        print(f"{status}: {planted} planted, {detected} detected, {missed} missed")
-    return int(any(line.missed_count for line in lines))
-
-
-def _deliveries(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Reconcile every branch's delivery on its own, and list the refused ones."""
-    delivered = read_table(spark, args.tables, "deliveries")
-    verdicts = deliveries.reconcile_deliveries(delivered, args.out_dir, args.tolerance)
-    verdicts.groupBy("verdict").count().orderBy("verdict").show(truncate=False)
-    return 0
-
-
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load new CSV files of one input into its typed table."""
-    ingestion = Ingestion(spark, args.store, LAYOUTS[args.input])
-    files = ingestion.load(args.source, strict=not args.lenient, multiline=not args.single_line)
-    print(f"loaded {len(files)} new files into {ingestion.table.path}")
-    return 0
-
-
-def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a finished day, and bring the status history and the risk alerts up to it."""
-    sides = Books(spark, args.tables).received_by(args.day)
-    runs = DailyRuns(spark, f"{args.store}/daily_runs")
-    if args.backfill_from:
-        runs.backfill(*sides, args.backfill_from, args.day)
-    else:
-        runs.run(*sides, args.day)
-    StatusHistory(spark, f"{args.store}/status_history").load(*sides, through=args.day)
-    days = RiskAlerts(spark, f"{args.store}/risk_alerts").track(*sides)
-    days.where(days.run_date == args.day).show()
-    return 0
-
-
-def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a streaming job on the Parquet files that arrive in an inbox."""
-    run_on_inbox(STREAMING_JOBS[args.job](spark, args.store, args.interval), args.inbox)
-    return 0
-
-
-def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a ready-made query and save its result as Parquet, or show its first rows."""
-    result = all_queries()[args.name](spark, args.tables)
-    if args.save_to:
-        result.write.parquet(args.save_to)
-    else:
-        result.show(truncate=False)
-    return 0
-
-
 def _amount(text: str) -> Decimal:
     try:
         if (amount := Decimal(text)).is_finite() and amount >= 0:
@@ -132,62 +43,62 @@ def _amount(text: str) -> Decimal:
     raise argparse.ArgumentTypeError(f"not an amount of 0 or more: {text!r}")
 
 
-_ARGUMENTS = {
-    "day": {"type": date.fromisoformat, "help": "the day to run, as YYYY-MM-DD"},
-    "input": {"choices": list(LAYOUTS)},
-    "job": {"choices": list(STREAMING_JOBS)},
+_POSITIONALS = {
+    "day": {"type": date.fromisoformat, "help": "the day of the run or batch, as YYYY-MM-DD"},
+    "job": {"choices": list(commands.STREAMING_JOBS)},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "side": {"choices": list(commands.LAYOUTS)},
     "source": {"help": "a CSV file, or a folder of them"},
-    "--backfill-from": {"type": date.fromisoformat, "help": "run all unfinished days since this"},
-    "--data-dir": {"default": "data", "help": "the folder of ledger.csv and external.csv"},
-    "--inbox": {"required": True, "help": "the folder with the subfolders ledger and feed"},
-    "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
-    "--lenient": {"action": "store_true", "help": "report bad input instead of refusing it"},
-    "--mix": {
+}
+
+_OPTIONS = {
+    "backfill_from": {"type": date.fromisoformat, "help": "run all unfinished days since this"},
+    "data_dir": {"default": "data", "help": "the folder of ledger.csv and external.csv"},
+    "inbox": {"required": True, "help": "the folder with the subfolders ledger and feed"},
+    "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "lenient": {"action": "store_true", "help": "report bad input instead of refusing it"},
+    "mix": {
         "type": int,
         "nargs": 5,
         "default": astuple(DEFAULT_MIX),
         "metavar": ("CLEAN", "MISMATCHED", "STUCK", "DUPLICATED", "ORPHANED"),
         "help": "the proportions of the scenarios",
     },
-    "--out-dir": {"default": "reports", "help": "the folder for the reports"},
-    "--run-date": {"type": date.fromisoformat, "help": "the report's date; today by default"},
-    "--save-to": {"help": "a new folder for the result"},
-    "--seed": {"type": int, "default": DEFAULT_SEED},
-    "--single-line": {"action": "store_true", "help": "no cell holds a line break: split big files"},
-    "--store": {"required": True, "help": "the folder in which the job keeps its tables"},
-    "--tables": {"required": True, "help": "the folder of the NAME.parquet tables"},
-    "--tolerance": {"type": _amount, "default": TOLERANCE, "help": "the gap that still agrees"},
-}
-
-_COMMANDS = {
-    "data": (_data, "--tables --data-dir --seed --mix"),
-    "reconcile": (_reconcile, "--data-dir --out-dir --run-date --tolerance --lenient --single-line"),
-    "all": (_all, "--tables --data-dir --out-dir --run-date --seed --mix"),
-    "deliveries": (_deliveries, "--tables --out-dir --tolerance"),
-    "ingest": (_ingest, "input source --store --lenient --single-line"),
-    "daily": (_daily, "day --tables --store --backfill-from"),
-    "stream": (_stream, "job --inbox --store --interval"),
-    "query": (_query, "name --tables --save-to"),
+    "out_dir": {"default": "reports", "help": "the folder for the reports"},
+    "retrain": {"action": "store_true", "help": "first learn from all decided reviews"},
+    "run_date": {"type": date.fromisoformat, "help": "the report's date; today by default"},
+    "save_to": {"help": "a new folder for the result"},
+    "seed": {"type": int, "default": DEFAULT_SEED, "help": "decides which payments get a fault"},
+    "store": {"required": True, "help": "the folder in which the jobs keep their tables"},
+    "tables": {"required": True, "help": "the folder of the NAME.parquet tables"},
+    "tolerance": {"type": _amount, "default": TOLERANCE, "help": "the gap that still agrees"},
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tieout", description=__doc__)
-    commands = parser.add_subparsers(metavar="command", required=True)
-    for name, (run, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for argument in arguments.split():
-            command.add_argument(argument, **_ARGUMENTS[argument])
+    subparsers = parser.add_subparsers(metavar="command", required=True)
+    for name, command in _COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        _, *parameters = inspect.signature(command).parameters
+        for parameter in parameters:
+            if parameter in _POSITIONALS:
+                subparser.add_argument(parameter, **_POSITIONALS[parameter])
+            else:
+                subparser.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
+    arguments = vars(_parser().parse_args(argv))
+    command = arguments.pop("command")
+    spark = session_builder().getOrCreate()
     try:
-        return args.run(session_builder().getOrCreate(), args)
-    except InputRefused as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
+        with scratch_scope(spark):
+            command(spark, **arguments)
+    except (InputRefused, FaultsMissed, FileExistsError, FileNotFoundError) as error:
+        print(f"tieout: {error}", file=sys.stderr)
         return 1
+    return 0

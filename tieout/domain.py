@@ -15,6 +15,7 @@ DEBIT = "debit"
 CREDIT = "credit"
 SETTLED = "settled"
 PENDING = "pending"
+CUSTOMER = "customer"
 
 MATCHED = "MATCHED"
 AMOUNT_MISMATCH = "AMOUNT_MISMATCH"
@@ -48,10 +49,15 @@ def ddl(fields: dict[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """One of the two inputs: its name, its file in a data folder and its typed columns."""
+    """One of the two inputs: its name, its file in a data folder and its typed columns.
+
+    `row_id` is the column that names a row, and `kind` the one that says what sort of row it is.
+    """
 
     name: str
     file_name: str
+    row_id: str
+    kind: str
     fields: dict[str, str]
 
     @property
@@ -62,6 +68,8 @@ class Layout:
 LEDGER = Layout(
     name="ledger",
     file_name="ledger.csv",
+    row_id="entry_id",
+    kind="side",
     fields={
         "entry_id": "string",
         "txn_id": "string",
@@ -76,6 +84,8 @@ LEDGER = Layout(
 FEED = Layout(
     name="feed",
     file_name="external.csv",
+    row_id="record_id",
+    kind="status",
     fields={
         "record_id": "string",
         "txn_id": "string",
@@ -86,5 +96,7 @@ FEED = Layout(
     },
 )
 
-# CSV readers add this flag: the row has more or fewer cells than its header.
+# The columns that CSV readers add: whether a row has more or fewer cells than its header, and the
+# file that it came from.
 RAGGED = "ragged"
+SOURCE_FILE = "source_file"

@@ -1,4 +1,4 @@
-"""Why a strict job refuses its input."""
+"""Why a job fails although Spark ran it without trouble."""
 
 
 class InputRefused(ValueError):
@@ -11,3 +11,7 @@ class InvalidRows(InputRefused):
 
 class BrokenBooks(InputRefused):
     """A transaction, or the ledger as a whole, does not balance."""
+
+
+class FaultsMissed(RuntimeError):
+    """A drill did not find every fault that it had planted."""

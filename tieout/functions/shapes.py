@@ -1,8 +1,8 @@
-"""Reshaping expressions."""
+"""Tables of a fixed shape."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,5 +11,11 @@ def unfold(lines: Iterable[dict[str, object]]) -> Column:
 
     Unfolding a one-row aggregate gives a report that has all its lines even for empty input.
     """
-    structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in line.items())) for line in lines]
-    return F.inline(F.array(*structs))
+    cells = ([F.lit(cell).alias(name) for name, cell in line.items()] for line in lines)
+    return F.inline(F.array(*map(F.struct, cells)))
+
+
+def no_rows(spark: SparkSession, fields: dict[str, str]) -> DataFrame:
+    """A table with these columns that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in fields.items()]
+    return spark.range(1).select(*nulls).limit(0)

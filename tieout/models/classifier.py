@@ -1,22 +1,26 @@
-"""A stored logistic regression over named text traits, shared by the review models."""
+"""A stored logistic regression over named text traits, shared by the review models.
+
+Every training run adds a version to the model's folder, and scoring uses the newest complete one.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.sources.scratch import checkpoint
+from tieout.sources.storage import list_names, write_text
 
 _HASH_SLOTS = 2**14
 _REGULARISATION = 0.001
 _MAX_ITERATIONS = 25
 # Sums over partitions differ in their last bits from run to run, which scores should not show.
 _SCORE_DECIMALS = 6
+_COMPLETE = "_complete"
 
 
 def traits(**values: Column | Sequence[Column]) -> Column:
@@ -34,35 +38,57 @@ def band(value: Column, *limits: float) -> Column:
     return sum((value > limit).cast("int") for limit in limits)
 
 
-def train(examples: DataFrame, model_path: str) -> None:
-    """Fit a model to rows of `traits` and a boolean `label`, and store it at `model_path`.
+def train(examples: DataFrame, label: str, model_dir: str) -> LogisticRegressionModel:
+    """Fit a model to the `traits` of the rows with a boolean `label`; store it in `model_dir`.
 
     Equal examples are pooled into one weighted row. One traitless example of each label stands in
     as a prior, so that there is a model even before both outcomes have been seen.
     """
-    pooled = examples.groupBy("traits", F.col("label").cast("double").alias("label")).count()
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
+    spark = examples.sparkSession
+    decided = examples.dropna(subset=label)
+    pooled = decided.groupBy("traits", F.col(label).cast("double").alias("label")).count()
+    prior = spark.range(0, 2, numPartitions=1).select(
         F.array().cast("array<string>"), F.col("id").cast("double"), F.lit(1)
     )
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_SLOTS)
     regression = LogisticRegression(
         weightCol="count", regParam=_REGULARISATION, standardization=False, maxIter=_MAX_ITERATIONS
     )
-    model = Pipeline(stages=[hashing, regression]).fit(checkpoint(pooled.union(prior)))
-    model.write().overwrite().save(model_path)
+    model = regression.fit(_with_features(checkpoint(pooled.union(prior)), _HASH_SLOTS))
+
+    version = f"{model_dir}/version={max(_versions(spark, model_dir), default=0) + 1}"
+    model.save(version)
+    write_text(spark, f"{version}/{_COMPLETE}", "")
+    return model
+
+
+def load(spark: SparkSession, model_dir: str) -> LogisticRegressionModel:
+    """The newest model in `model_dir` that was stored completely."""
+    for number in sorted(_versions(spark, model_dir), reverse=True):
+        version = f"{model_dir}/version={number}"
+        if _COMPLETE in list_names(spark, version):
+            return LogisticRegressionModel.load(version)
+    raise FileNotFoundError(f"no trained model in {model_dir}")
 
 
-def score(cases: DataFrame, model_path: str) -> DataFrame:
-    """Replace the `traits` of each row with the stored model's `probability` of a true label."""
-    scored = PipelineModel.load(model_path).transform(cases)
+def score(cases: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Replace the `traits` of each row with the model's `probability` of a true label."""
+    scored = model.transform(_with_features(cases, model.numFeatures))
     probability = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
     return scored.select(*cases.columns, probability.alias("probability")).drop("traits")
 
 
-def train_and_score(reviews: DataFrame, label: str, cutoff: date, model_path: str) -> DataFrame:
+def train_and_score(reviews: DataFrame, label: str, cutoff: date, model_dir: str) -> DataFrame:
     """Learn from the decided reviews before `cutoff`, and score all those from then on."""
     reviews = checkpoint(reviews)
     is_past = F.col("reviewed_at").cast("date") < cutoff
-    decided = reviews.where(is_past & F.col(label).isNotNull())
-    train(decided.withColumnRenamed(label, "label"), model_path)
-    return score(reviews.where(~is_past).drop(label, "reviewed_at"), model_path)
+    model = train(reviews.where(is_past), label, model_dir)
+    return score(reviews.where(~is_past).drop(label, "reviewed_at"), model)
+
+
+def _with_features(rows: DataFrame, slots: int) -> DataFrame:
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=slots).transform(rows)
+
+
+def _versions(spark: SparkSession, model_dir: str) -> list[int]:
+    names = (name.partition("=") for name in list_names(spark, model_dir))
+    return [int(number) for prefix, _, number in names if prefix == "version"]

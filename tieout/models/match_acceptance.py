@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from tieout.domain import HOME_CURRENCY
 from tieout.functions.keys import channel, folded
-from tieout.models.classifier import band, score, train_and_score, traits
-from tieout.operators.matching import winning_version
+from tieout.models.classifier import band, load, score, train_and_score, traits
+from tieout.operators.lookups import Lookup
+from tieout.operators.matching import of_keys, winning_version
 from tieout.operators.timing import transaction_dates
-from tieout.sources.scratch import stage
+from tieout.session import run_together
 
 _SIMILAR_KEY_EDITS = 2
 
 
 def describe_pairs(pairs: DataFrame, legs: DataFrame, records: DataFrame) -> DataFrame:
     """Add to each row the `traits` of its `record_id` and `txn_id`. Either may have no rows."""
-    keys, ids = (pairs.select(name).distinct() for name in ("txn_id", "record_id"))
-    sides = (rows.join(keys, "txn_id", "left_semi") for rows in (legs, records))
-    transactions = stage(transaction_dates(*sides))
-    versions = records.join(ids, "record_id", "left_semi").groupBy("record_id")
-    proposed = stage(versions.agg(winning_version().alias("record")))
+    current = records.groupBy("record_id").agg(winning_version().alias("record"))
+    ids = pairs.select("record_id").distinct()
+    transactions, proposed = run_together(
+        pairs.sparkSession,
+        lambda: Lookup(of_keys(transaction_dates(legs, records), pairs), "txn_id"),
+        lambda: Lookup(current.join(ids, "record_id", "left_semi"), "record_id"),
+    )
 
     key, bank_key = F.col("txn_id"), F.col("record.txn_id")
     gap = F.try_divide(F.col("record.amount") - F.col("debits"), F.col("debits"))
@@ -42,17 +45,18 @@ def describe_pairs(pairs: DataFrame, legs: DataFrame, records: DataFrame) -> Dat
         record_status=F.col("record.status"),
         fit=[amount, in_time, same_currency],
     )
-    joined = pairs.join(transactions, "txn_id", "left").join(proposed, "record_id", "left")
+    joined = proposed.attach(transactions.attach(pairs, "left"), "left")
     return joined.select(*pairs.columns, described)
 
 
 def learn_match_acceptance(
-    reviews: DataFrame, legs: DataFrame, records: DataFrame, cutoff: date, model_path: str
+    reviews: DataFrame, legs: DataFrame, records: DataFrame, cutoff: date, model_dir: str
 ) -> DataFrame:
     """Train on the decisions before `cutoff`, store the model and score the later reviews."""
-    return train_and_score(describe_pairs(reviews, legs, records), "accepted", cutoff, model_path)
+    return train_and_score(describe_pairs(reviews, legs, records), "accepted", cutoff, model_dir)
 
 
-def score_pairs(pairs: DataFrame, legs: DataFrame, records: DataFrame, model_path: str) -> DataFrame:
-    """The stored model's `probability` that each `record_id` and `txn_id` belong together."""
-    return score(describe_pairs(pairs.select("record_id", "txn_id"), legs, records), model_path)
+def score_pairs(pairs: DataFrame, legs: DataFrame, records: DataFrame, model_dir: str) -> DataFrame:
+    """Add the stored model's `probability` that a row's `record_id` and `txn_id` are a pair."""
+    model = load(pairs.sparkSession, model_dir)
+    return score(describe_pairs(pairs, legs, records), model)

@@ -41,10 +41,9 @@ def fit_delays(legs: DataFrame, records: DataFrame) -> DataFrame:
 
     segment = Window.partitionBy(*_TRAITS)
     past_middle = F.sum("count").over(segment.orderBy("lag")) * 2 >= F.sum("count").over(segment)
-    medians = (
-        histogram.withColumn("past_middle", past_middle)
-        .groupBy(*_TRAITS)
-        .agg(smallest("lag", F.col("past_middle")).alias("median_days"), F.sum("count").alias("cases"))
+    segments = histogram.withColumn("past_middle", past_middle).groupBy(*_TRAITS)
+    medians = segments.agg(
+        smallest("lag", F.col("past_middle")).alias("median_days"), F.sum("count").alias("cases")
     )
     depth = sum(F.col(name).isNotNull().cast("int") for name in _TRAITS)
     return medians.withColumn("depth", depth).where((F.col("cases") >= MIN_CASES) | (depth == 0))
@@ -67,6 +66,6 @@ def predict_delays(model: DataFrame, legs: DataFrame, since: date) -> DataFrame:
 
 
 def learn_delays(legs: DataFrame, records: DataFrame, cutoff: date) -> DataFrame:
-    """Fit on the rows received before `cutoff`, and predict the transactions posted from then on."""
+    """Fit on the rows received before `cutoff`, and predict the transactions posted since."""
     known = (rows.where(received_day() < cutoff) for rows in (legs, records))
     return predict_delays(stage(fit_delays(*known)), legs, cutoff)

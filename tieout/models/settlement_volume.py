@@ -19,7 +19,7 @@ USUAL_WEEKLY_GROWTH = 0.02
 
 
 def forecast_volume(records: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
-    """`forecast_count` per currency for `days` days from `start`, from the records dated before it."""
+    """`forecast_count` per currency for `days` days from `start`, from earlier records only."""
     model = _fit(_daily_volumes(records, start))
     ahead = model.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     weeks_ahead = F.col("day") / 7 - F.col("mean_week")

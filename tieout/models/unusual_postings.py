@@ -3,17 +3,23 @@
 A posting has three traits: the size of its amount, when it was booked and the code of the account
 on the other side. A trait's surprise is -log2 of its share among the account's other postings. An
 account with a short past is judged mostly by its peers, the accounts with the same code.
+
+Each trait has a bounded number of values. So once postings are counted per combination of them,
+even the busiest account has few enough rows for a window.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.keys import account_code
-from tieout.functions.rows import is_credit, is_debit, is_settled, main_account
+from tieout.functions.rows import is_break, is_credit, is_debit, is_settled, main_account
 from tieout.operators.integrity import is_broken
-from tieout.operators.matching import classify, match_keys, matched
+from tieout.operators.lookups import Lookup
+from tieout.operators.matching import classify, match_keys
 from tieout.operators.ordering import number_rows
-from tieout.sources.scratch import checkpoint, stage
+from tieout.sources.scratch import stage
 
 # The peers' shares count for as much as this many postings of the account's own.
 PEER_WEIGHT = 10
@@ -22,6 +28,9 @@ POSSIBLE_VALUES = 20
 
 _TRAITS = ("amount", "timing", "counter_account")
 _HOURS_PER_SLOT = 4
+_CODE_SLOTS = 4096
+_ACCOUNT = ("account", "side")
+_PEERS = ("code", "side")
 
 
 def rank_unusual(legs: DataFrame, records: DataFrame) -> DataFrame:
@@ -29,66 +38,83 @@ def rank_unusual(legs: DataFrame, records: DataFrame) -> DataFrame:
 
     `score` is that posting's surprise in bits, and `reason` the trait that adds most to it.
     """
-    postings = checkpoint(_postings(legs, records))
-    surprises = stage(_surprises(postings))
-    for trait in _TRAITS:
-        of_trait = surprises.where(F.col("trait") == trait).select(
-            "account", "side", F.col("value").alias(trait), F.col("bits").alias(f"{trait}_surprise")
-        )
-        postings = postings.join(of_trait, ["account", "side", trait])
+    postings = stage(_postings(legs, records))
+    surprises = Lookup(_surprises(postings), *_ACCOUNT, *_TRAITS, counted_by="count")
 
     bits = {trait: F.col(f"{trait}_surprise") for trait in _TRAITS}
-    reasons = [F.struct(size.alias("bits"), F.lit(name.upper()).alias("name")) for name, size in bits.items()]
+    reasons = [
+        F.struct(surprise.alias("bits"), F.lit(trait.upper()).alias("name"))
+        for trait, surprise in bits.items()
+    ]
     posting = F.struct(
         sum(bits.values()).alias("score"),
         F.greatest(*reasons)["name"].alias("reason"),
-        "account",
-        "side",
+        *_ACCOUNT,
         F.col("posted").alias("amount"),
         *bits.values(),
     )
-    transactions = postings.groupBy("txn_id").agg(F.max(posting).alias("worst"))
+    transactions = surprises.attach(postings).groupBy("txn_id").agg(F.max(posting).alias("worst"))
     return number_rows(transactions.select("txn_id", "worst.*"), [F.desc("score"), "txn_id"])
 
 
 def _postings(legs: DataFrame, records: DataFrame) -> DataFrame:
-    """The legs of the sound, matched transactions, with their traits as text."""
+    """The legs of the sound, matched transactions, with each trait as a whole number."""
+
+    def main_code(side: Column) -> Column:
+        return F.pmod(F.hash(account_code(main_account(side))), F.lit(_CODE_SLOTS))
+
     totals = match_keys(
         legs,
         records.where(is_settled()),
-        account_code(main_account(is_debit())).alias("debited"),
-        account_code(main_account(is_credit())).alias("credited"),
+        main_code(is_debit()).alias("debited"),
+        main_code(is_credit()).alias("credited"),
     )
-    clean = matched(classify(totals)).where(~is_broken())
+    clean = Lookup(
+        classify(totals),
+        "txn_id",
+        values=["debited", "credited"],
+        where=~is_break() & ~is_broken(),
+        counted_by="leg_count",
+    )
+
     at = F.col("received_at")
-    slot = F.concat_ws("/", F.weekday(at) >= 5, F.floor(F.hour(at) / _HOURS_PER_SLOT))
-    return legs.join(stage(clean.select("txn_id", "debited", "credited")), "txn_id").select(
+    # The hours of a weekend day follow on from those of a working day.
+    hour = F.hour(at) + F.when(F.weekday(at) >= 5, 24).otherwise(0)
+    counter_code = F.when(is_debit(), F.col("credited")).otherwise(F.col("debited"))
+    return clean.attach(legs).select(
         "txn_id",
-        "account",
-        "side",
+        *_ACCOUNT,
         F.col("amount").alias("posted"),
-        F.floor(F.log2(F.col("amount") + 1)).cast("string").alias("amount"),
-        slot.alias("timing"),
-        F.when(is_debit(), F.col("credited")).otherwise(F.col("debited")).alias("counter_account"),
+        F.floor(F.log2(F.col("amount") + 1)).alias("amount"),
+        F.floor(hour / _HOURS_PER_SLOT).alias("timing"),
+        counter_code.alias("counter_account"),
     )
 
 
 def _surprises(postings: DataFrame) -> DataFrame:
-    """The surprise in `bits` of every value that a trait has taken on an account's side."""
-    values = postings.unpivot(["account", "side"], list(_TRAITS), "trait", "value")
-    own = values.groupBy(*values.columns).agg(F.count("*").alias("own"))
-    counts = stage(own.withColumn("code", account_code(F.col("account"))))
-    pools = {
-        "own_total": ["account", "side", "trait"],
-        "peers": ["code", "side", "trait", "value"],
-        "peers_total": ["code", "side", "trait"],
-    }
-    profiles = counts
-    for name, shared in pools.items():
-        profiles = profiles.join(stage(counts.groupBy(*shared).agg(F.sum("own").alias(name))), shared)
+    """Every combination of traits on an account's side, with its `count` and surprises in bits."""
+    cells = stage(postings.groupBy(*_ACCOUNT, *_TRAITS).count())
+    cells = cells.withColumn("code", account_code(F.col("account")))
+    peer_cells = cells.groupBy(*_PEERS, *_TRAITS).agg(F.sum("count").alias("count"))
+    peers = Lookup(_with_others(peer_cells, _PEERS, "peer").drop("count"), *_PEERS, *_TRAITS)
+
+    def surprise(trait: str) -> Column:
+        peer_share = (F.col(f"peer_{trait}") + 1 / POSSIBLE_VALUES) / (F.col("peer_all") + 1)
+        own = F.col(f"own_{trait}") + PEER_WEIGHT * peer_share
+        return -F.log2(own / (F.col("own_all") + PEER_WEIGHT))
+
+    profiles = _with_others(peers.attach(cells), _ACCOUNT, "own")
+    surprises = [surprise(trait).alias(f"{trait}_surprise") for trait in _TRAITS]
+    return profiles.select(*_ACCOUNT, *_TRAITS, "count", *surprises)
+
 
-    # The posting being judged is left out of each count, so that it can't vouch for itself.
-    own, own_total, peers, peers_total = (F.col(name) - 1 for name in ("own", *pools))
-    peer_share = (peers + 1 / POSSIBLE_VALUES) / (peers_total + 1)
-    share = (own + PEER_WEIGHT * peer_share) / (own_total + PEER_WEIGHT)
-    return profiles.select(*values.columns, (-F.log2(share)).alias("bits"))
+def _with_others(cells: DataFrame, owner: Sequence[str], prefix: str) -> DataFrame:
+    """Add how many other postings the owner has, in all and with the cell's value of each trait.
+
+    The posting being judged is left out of each count, so that it can't vouch for itself.
+    """
+    pools = {"all": owner} | {trait: [*owner, trait] for trait in _TRAITS}
+    for name, shared in pools.items():
+        others = F.sum("count").over(Window.partitionBy(*shared)) - 1
+        cells = cells.withColumn(f"{prefix}_{name}", others)
+    return cells

@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from tieout.domain import HOME_CURRENCY
 from tieout.functions.keys import channel
-from tieout.models.classifier import band, score, train_and_score, traits
+from tieout.models.classifier import band, load, score, train, train_and_score, traits
 from tieout.operators.integrity import is_broken
-from tieout.operators.matching import classify, match_keys
-from tieout.sources.scratch import stage
+from tieout.operators.lookups import Lookup
+from tieout.operators.matching import classify, match_keys, of_keys
 
 _AMOUNT_LIMITS = (0.3, 1, 3, 10, 30, 100, 300, 1000, 3000, 10_000)
 
 
 def describe_keys(cases: DataFrame, legs: DataFrame, records: DataFrame) -> DataFrame:
     """Add to each row the `traits` of its `txn_id`, which need not have any leg or record."""
-    keys = cases.select("txn_id").distinct()
-    sides = (rows.join(keys, "txn_id", "left_semi") for rows in (legs, records))
     foreign = F.bool_or(F.col("currency") != HOME_CURRENCY).alias("foreign")
-    evidence = stage(classify(match_keys(*sides, foreign)))
+    evidence = Lookup(classify(of_keys(match_keys(legs, records, foreign), cases)), "txn_id")
 
     status = F.col("status")
     described = traits(
@@ -33,18 +31,26 @@ def describe_keys(cases: DataFrame, legs: DataFrame, records: DataFrame) -> Data
         at_risk=band(F.col("break_amount"), *_AMOUNT_LIMITS),
         value=band(F.col("internal_amount"), *_AMOUNT_LIMITS),
     )
-    return cases.join(evidence, "txn_id", "left").select(*cases.columns, described)
+    return evidence.attach(cases, "left").select(*cases.columns, described)
 
 
 def learn_write_offs(
-    reviews: DataFrame, legs: DataFrame, records: DataFrame, cutoff: date, model_path: str
+    reviews: DataFrame, legs: DataFrame, records: DataFrame, cutoff: date, model_dir: str
 ) -> DataFrame:
     """Train on the reviews closed before `cutoff`, store the model and score the later reviews."""
-    return train_and_score(describe_keys(reviews, legs, records), "written_off", cutoff, model_path)
+    return train_and_score(describe_keys(reviews, legs, records), "written_off", cutoff, model_dir)
+
+
+def train_write_offs(
+    reviews: DataFrame, legs: DataFrame, records: DataFrame, model_dir: str
+) -> None:
+    """Train on all decided reviews and store the model."""
+    train(describe_keys(reviews, legs, records), "written_off", model_dir)
 
 
 def score_write_offs(
-    keys: DataFrame, legs: DataFrame, records: DataFrame, model_path: str
+    keys: DataFrame, legs: DataFrame, records: DataFrame, model_dir: str
 ) -> DataFrame:
-    """The stored model's `probability` that each `txn_id` is written off."""
-    return score(describe_keys(keys.select("txn_id"), legs, records), model_path)
+    """Add the stored model's `probability` that each row's `txn_id` is written off."""
+    model = load(keys.sparkSession, model_dir)
+    return score(describe_keys(keys, legs, records), model)

@@ -3,18 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.domain import TOTAL_TYPE
+from tieout.domain import CUSTOMER, TOTAL_TYPE
 from tieout.functions.keys import account_code
 from tieout.functions.money import agree, or_zero, total
-from tieout.functions.rows import is_credit, is_debit, received_day, signed_amount
+from tieout.functions.rows import is_credit, is_debit, received_day, signed_amount, smallest
 from tieout.operators.graphs import ancestry
 from tieout.operators.ordering import running_totals
-from tieout.sources.scratch import checkpoint
+from tieout.sources.scratch import stage
 
 # A month closes at the end of this day of the next month.
 CLOSING_DAY = 3
 
 
+def with_holder(legs: DataFrame, chart: DataFrame) -> DataFrame:
+    """Add the `holder` of each leg's account, which is null if the chart doesn't know it.
+
+    The chart has one row per code and doesn't grow with the books. Spark broadcasts it by its size.
+    """
+    coded = legs.withColumn("code", account_code(F.col("account")))
+    return coded.join(chart.select("code", "holder"), "code", "left").drop("code")
+
+
 def account_balances(legs: DataFrame) -> DataFrame:
     """Debits minus credits of every account that has a leg, over all dates and currencies."""
     return legs.groupBy("account").agg(total(signed_amount()).alias("net_amount"))
@@ -41,7 +50,7 @@ def trial_balance(legs: DataFrame) -> DataFrame:
 
     From its first leg on, an account has a line in every month in which the ledger has any leg.
     """
-    active = checkpoint(
+    active = stage(
         legs.groupBy("account", "currency", F.trunc("date", "month").alias("active_month")).agg(
             total("amount", is_debit()).alias("debits"),
             total("amount", is_credit()).alias("credits"),
@@ -85,6 +94,29 @@ def late_postings(legs: DataFrame, closing_day: int = CLOSING_DAY) -> DataFrame:
     return months.where("late_count > 0").withColumn("restated_net", restated)
 
 
+def overdrawn_customers(legs: DataFrame, chart: DataFrame) -> DataFrame:
+    """Every spell of days at whose end a customer had spent more of a currency than was paid in.
+
+    A customer account is money that the firm owes, so it is overdrawn when its debits exceed its
+    credits. `cleared_on` is null while the spell lasts, and `peak` is its deepest overdraft.
+    """
+    of_customers = with_holder(legs, chart).where(F.col("holder") == CUSTOMER)
+    days = of_customers.groupBy("account", "currency", "date")
+    in_time = Window.partitionBy("account", "currency").orderBy("date")
+    balances = days.agg(F.sum(total(signed_amount())).over(in_time).alias("owed"))
+
+    # A spell is a run of overdrawn days together with the day that ends it.
+    overdrawn = F.col("owed") > 0
+    spell = F.count_if(~overdrawn).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    spells = balances.withColumn("spell", spell).groupBy("account", "currency", "spell")
+    described = spells.agg(
+        smallest("date", overdrawn).alias("overdrawn_on"),
+        smallest("date", ~overdrawn).alias("cleared_on"),
+        F.max("owed").cast(TOTAL_TYPE).alias("peak"),
+    )
+    return described.where("peak > 0").drop("spell")
+
+
 def unknown_accounts(legs: DataFrame, chart: DataFrame) -> DataFrame:
     """The accounts whose code the chart doesn't have, with what was posted to them."""
     coded = legs.withColumn("code", account_code(F.col("account")))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tieout.domain import TOLERANCE, TOTAL_TYPE
 from tieout.functions.money import total
-from tieout.functions.rows import is_credit, is_debit, is_settled, main_account
+from tieout.functions.rows import is_credit, is_settled, main_account
+from tieout.operators.lookups import Lookup
 from tieout.operators.matching import match_keys
 from tieout.operators.ordering import running_totals
-from tieout.sources.scratch import checkpoint, stage
+from tieout.sources.scratch import stage
 
 MAX_LAG_DAYS = 7
 
@@ -31,41 +32,40 @@ def open_items(legs: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFram
     has no legs; `bank_key` is the key that it came with.
     """
     settled = records.where(is_settled())
-    keys = match_keys(legs, settled).where("leg_count = 0 OR settled_count = 0")
-    one_sided = stage(keys.select("txn_id"))
-    transactions = (
-        legs.join(one_sided, "txn_id", "left_semi")
-        .groupBy("txn_id")
-        .agg(
-            total("amount", is_debit()).alias("amount"),
-            F.min("date").alias("date"),
-            F.min("currency").alias("currency"),
-            main_account(is_credit()).alias("payee"),
-        )
+    totals = match_keys(
+        legs,
+        settled,
+        F.min("date").alias("date"),
+        F.min("currency").alias("currency"),
+        main_account(is_credit()).alias("payee"),
     )
+    one_sided = (F.col("leg_count") == 0) | (F.col("settled_count") == 0)
+    facts = [F.col("debits").alias("amount"), "date", "currency", "payee", "leg_count"]
+    leftovers = Lookup(totals, "txn_id", values=facts, where=one_sided, counted_by="settled_count")
+    transactions = leftovers.table.where("leg_count > 0").drop("leg_count")
     receipts = (
-        settled.join(one_sided, "txn_id", "left_semi")
+        leftovers.keep(settled)
         .groupBy("record_id", "date", F.col("amount").cast(TOTAL_TYPE).alias("amount"), "currency")
         .agg(F.min("txn_id").alias("bank_key"))
     )
     return transactions, receipts
 
 
-def pair_off(dues: DataFrame, payments: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
-    """Give each due at most one payment of the same amount and currency, up to `max_lag` days later.
+def pair_off(items: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+    """Give each due at most one payment of its amount and currency, up to `max_lag` days later.
 
-    Both inputs have `id`, `currency`, `amount` and `date`. The result has every due's `id` and
-    `amount` with its `payment_id` and `lag_days`, or nulls. It is what taking the candidate pairs
-    by ascending lag, due and payment, and keeping those with both sides still free, would give.
+    The items have `id`, `currency`, `amount`, `date` and `is_due`. The result has every due's `id`
+    and `amount` with its `payment_id` and `lag_days`, or nulls. It is what taking the candidate
+    pairs by ascending lag, due and payment, and keeping those with both sides free, would give.
 
     At one lag, the dues of a day compete only for the payments of one other day, and they pair up
     in order of id. So counts per day decide how many pairs each lag makes, and an item's rank
     within its day decides its lag and its seat there.
     """
-    dues = dues.select("id", *_CELL, F.lit(True).alias("is_due"))
-    items = checkpoint(dues.union(payments.select("id", *_CELL, F.lit(False))))
+    items = stage(items.select("id", *_CELL, "is_due"))
     ranked = running_totals(items, [*_CELL, "is_due"], ["id"], rank=F.lit(1))
-    placed = ranked.withColumn("run", _run_of("rank")).join(_quotas(items, max_lag), [*_CELL, "run"])
+    quotas = _quotas(items, max_lag)
+    placed = ranked.withColumn("run", _run_of("rank")).join(quotas, [*_CELL, "run"])
 
     is_due = F.col("is_due")
     filled = F.when(is_due, F.col("dues_filled")).otherwise(F.col("payments_filled"))
@@ -120,8 +120,8 @@ def one_to_one_matching(
     transactions: DataFrame, receipts: DataFrame, max_lag: int = MAX_LAG_DAYS
 ) -> DataFrame:
     """Every open transaction with the receipt that it gets, if any. No receipt is used twice."""
-    dues = transactions.withColumnRenamed("txn_id", "id")
-    pairs = pair_off(dues, receipts.withColumnRenamed("record_id", "id"), max_lag)
+    dues = transactions.select(F.col("txn_id").alias("id"), *_CELL, F.lit(True).alias("is_due"))
+    pairs = pair_off(dues.union(receipts.select("record_id", *_CELL, F.lit(False))), max_lag)
     return pairs.withColumnsRenamed({"id": "txn_id", "payment_id": "record_id"})
 
 

@@ -10,8 +10,8 @@ from tieout.functions.keys import one_swap_apart
 from tieout.functions.money import agree, to_cents, total
 from tieout.functions.rows import is_leg, is_settled
 from tieout.operators.integrity import is_unbalanced
+from tieout.operators.lookups import Lookup
 from tieout.operators.matching import classify, match_keys, outcomes
-from tieout.sources.scratch import stage
 
 HIGHEST_FEE_SHARE = Decimal("0.03")
 
@@ -58,10 +58,15 @@ def duplicate_diagnosis(legs: DataFrame, records: DataFrame) -> DataFrame:
     A payout is a distinct pair of record id and amount among a key's settled records.
     """
     settled = records.where(is_settled())
-    duplicates = outcomes(legs, settled).where(F.col("status") == DUPLICATE)
-    duplicates = stage(duplicates.select("txn_id", "internal_amount", "settled_count"))
-    payouts = settled.select("txn_id", "record_id", "amount").join(duplicates, "txn_id").distinct()
-    keys = payouts.groupBy(*duplicates.columns).agg(
+    duplicates = Lookup(
+        outcomes(legs, settled),
+        "txn_id",
+        values=["internal_amount", "settled_count"],
+        where=F.col("status") == DUPLICATE,
+        counted_by="settled_count",
+    )
+    payouts = duplicates.attach(settled.select("txn_id", "record_id", "amount")).distinct()
+    keys = payouts.groupBy(*duplicates.table.columns).agg(
         F.count("*").alias("payout_count"),
         total("amount").alias("paid_amount"),
         F.bool_and(agree("amount", "internal_amount")).alias("each_in_full"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tieout.functions.money import or_zero
 from tieout.functions.rows import is_leg
 from tieout.functions.shapes import unfold
+from tieout.operators.lookups import Lookup
 from tieout.operators.matching import breaks, feed_totals, stack
-from tieout.sources.scratch import checkpoint, stage
+from tieout.sources.scratch import checkpoint
 
 # Percentiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 10_000
@@ -19,7 +20,7 @@ DAILY_SKETCH_BITS = 14
 
 
 def break_quantiles(outcomes: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the break amounts of each type. Each is the amount of a real break."""
+    """Estimated percentiles of each type's break amounts. Each is the amount of a real break."""
     found = checkpoint(breaks(outcomes).select("status", "break_amount"))
     found = found.withColumn("nearly", F.col("break_amount").cast("double"))
     estimates = F.percentile_approx("nearly", [p / 100 for p in percents], QUANTILE_ACCURACY)
@@ -30,7 +31,8 @@ def break_quantiles(outcomes: DataFrame, percents: Sequence[int] = (50, 90, 99))
     # The sketch holds doubles, which lose the cents of very large amounts, so look the amounts up
     # again. There is one line per break type and percent.
     hits = found.join(F.broadcast(lines), ["status", "nearly"])
-    return hits.groupBy("status", "percent", "break_count").agg(F.max("break_amount").alias("amount"))
+    amount = F.max("break_amount").alias("amount")
+    return hits.groupBy("status", "percent", "break_count").agg(amount)
 
 
 def key_overlap(legs: DataFrame, records: DataFrame) -> DataFrame:
@@ -83,8 +85,8 @@ def orphan_prescreen(legs: DataFrame, records: DataFrame) -> DataFrame:
     A collision of hashes can hide an orphan but never invent one.
     """
     tag = F.xxhash64("txn_id").alias("tag")
-    tags = stack(legs, records).groupBy(tag).agg(F.bool_or(is_leg()).alias("booked"))
-    unbooked = stage(tags.where(~F.col("booked")).select("tag"))
-    orphans = records.select("*", tag).join(unbooked, "tag", "left_semi")
-    totals = orphans.groupBy("txn_id").agg(*feed_totals())
+    tags = stack(legs, records).groupBy(tag)
+    counts = tags.agg(F.count("side").alias("legs"), F.count("*").alias("rows"))
+    unbooked = Lookup(counts, "tag", where=F.col("legs") == 0, counted_by="rows")
+    totals = unbooked.keep(records.select("*", tag)).groupBy("txn_id").agg(*feed_totals())
     return totals.select("txn_id", "record_count", or_zero("settled_amount").alias("break_amount"))

@@ -1,4 +1,4 @@
-"""Where the money at risk sits: by age, size, account, channel and currency."""
+"""Where the money at risk sits: by age, size, account and channel."""
 
 from datetime import date
 
@@ -10,15 +10,14 @@ from tieout.domain import (
     BREAK_TYPES,
     DUPLICATE,
     EXCESS_CREDIT,
-    HOME_CURRENCY,
     MATCHED,
     STUCK_UNSETTLED,
-    TOTAL_TYPE,
 )
 from tieout.functions.keys import channel
 from tieout.functions.money import from_cents, to_cents, total, whole_quotient
-from tieout.functions.rows import is_break, is_debit, is_leg, is_settled, smallest
+from tieout.functions.rows import is_break, is_debit, is_settled
 from tieout.functions.shapes import unfold
+from tieout.operators.lookups import Lookup
 from tieout.operators.matching import breaks, classify, match_keys
 from tieout.operators.ordering import running_totals
 from tieout.sources.scratch import checkpoint, stage
@@ -43,7 +42,10 @@ def break_aging(legs: DataFrame, records: DataFrame, as_of: date) -> DataFrame:
         )
     )
     aged = breaks(_dated_outcomes(legs, records)).select(
-        F.col("status").alias("break_type"), band.alias("age_band"), age.alias("age"), "break_amount"
+        F.col("status").alias("break_type"),
+        band.alias("age_band"),
+        age.alias("age"),
+        "break_amount",
     )
     blank_lines = legs.sparkSession.range(0, 1, numPartitions=1).select(
         unfold({"break_type": kind, "age_band": name} for kind in BREAK_TYPES for name in AGE_BANDS)
@@ -65,7 +67,8 @@ def top_breaks(outcomes: DataFrame, per_type: int = 100) -> DataFrame:
     largest_first = [F.desc("break_amount"), "txn_id"]
     top = found.limit(0)
     for kind in BREAK_TYPES:
-        top = top.union(found.where(F.col("status") == kind).orderBy(*largest_first).limit(per_type))
+        of_kind = found.where(F.col("status") == kind)
+        top = top.union(of_kind.orderBy(*largest_first).limit(per_type))
 
     ranking = Window.partitionBy("status").orderBy(*largest_first)
     at_risk = found.groupBy("status").agg(total("break_amount").cast("double").alias("at_risk"))
@@ -79,19 +82,24 @@ def top_breaks(outcomes: DataFrame, per_type: int = 100) -> DataFrame:
     )
 
 
-def at_risk_by_account(outcomes: DataFrame, legs: DataFrame) -> DataFrame:
+def at_risk_by_account(legs: DataFrame, records: DataFrame) -> DataFrame:
     """Split each break over the accounts it debited, in proportion and to the cent, and add up.
 
     A break that debited nothing goes to the account with the empty name.
     """
-    priced = outcomes.where(F.col("break_amount") > 0)
-    priced = stage(priced.select("txn_id", "status", "internal_amount", "break_amount"))
+    priced = Lookup(
+        classify(match_keys(legs, records)),
+        "txn_id",
+        values=["status", "internal_amount", "break_amount"],
+        where=F.col("break_amount") > 0,
+        counted_by="leg_count",
+    )
     has_debits = F.coalesce("internal_amount", F.lit(0)) > 0
 
     debits = legs.where(is_debit()).select("txn_id", "account", "amount")
-    debited = debits.join(priced.where(has_debits), "txn_id")
-    weights = debited.groupBy(*priced.columns, "account").agg(total("amount").alias("weight"))
-    unassigned = priced.where(~has_debits).select(
+    debited = priced.attach(debits).where(has_debits)
+    weights = debited.groupBy(*priced.table.columns, "account").agg(total("amount").alias("weight"))
+    unassigned = priced.table.where(~has_debits).select(
         F.lit(NO_ACCOUNT).alias("account"), "status", to_cents("break_amount").alias("cents")
     )
     shares = _apportion(weights).unionByName(unassigned).where(F.col("cents") > 0)
@@ -105,13 +113,14 @@ def _apportion(weights: DataFrame) -> DataFrame:
     whole, weight, amount = map(to_cents, ("internal_amount", "weight", "break_amount"))
     # Taking out whole multiples first keeps the product within the decimal range.
     fraction = (amount % whole) * weight
-    shares = checkpoint(
+    cents = whole_quotient(amount, whole) * weight + whole_quotient(fraction, whole)
+    shares = stage(
         weights.select(
             "txn_id",
             "account",
             "status",
             whole.alias("whole"),
-            (whole_quotient(amount, whole) * weight + whole_quotient(fraction, whole)).alias("cents"),
+            cents.alias("cents"),
             (fraction % whole).alias("remainder"),
         )
     )
@@ -154,34 +163,6 @@ def outcome_cube(legs: DataFrame, records: DataFrame) -> DataFrame:
     return cube.fillna(ALL, list(dimensions))
 
 
-def at_risk_in_usd(legs: DataFrame, records: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Every break in dollars, at the last usable rate on or before its date; null without one."""
-    ledger_first = [
-        F.coalesce(smallest(name, is_leg()), F.min(name)).alias(name) for name in ("date", "currency")
-    ]
-    found = breaks(classify(match_keys(legs, records, *ledger_first)))
-
-    in_time = Window.partitionBy("currency").orderBy("rate_date")
-    periods = fx_rates.where((F.col("usd_rate") > 0) & (F.col("currency") != HOME_CURRENCY)).select(
-        F.col("currency").alias("quoted"),
-        F.col("usd_rate").alias("rate"),
-        F.col("rate_date").alias("since"),
-        F.lead("rate_date").over(in_time).alias("until"),
-    )
-    in_force = (
-        (F.col("currency") == F.col("quoted"))
-        & (F.col("date") >= F.col("since"))
-        & (F.col("until").isNull() | (F.col("date") < F.col("until")))
-    )
-    rate = F.when(F.col("currency") == HOME_CURRENCY, 1).otherwise(F.col("rate"))
-    valued = found.join(periods, in_force, "left").withColumn("usd_rate", rate.cast("decimal(12,6)"))
-    # Whole cents times the rate keeps all six decimals, so the result is rounded only once.
-    usd_amount = from_cents(F.round(to_cents("break_amount") * F.col("usd_rate")))
-    return valued.withColumn("usd_amount", usd_amount).select(
-        "txn_id", "status", "break_amount", "date", "currency", "usd_rate", "usd_amount"
-    )
-
-
 def ledger_to_bank_bridge(legs: DataFrame, records: DataFrame) -> DataFrame:
     """Walk from all debits to all settled money. The first seven lines add up to the eighth."""
     keys = classify(match_keys(legs, records, total("amount", is_settled()).alias("paid")))

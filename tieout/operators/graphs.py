@@ -1,35 +1,48 @@
-"""Graph steps that run until nothing changes. Every pass is staged, which cuts its lineage."""
+"""Graph steps that run until nothing changes.
+
+Every pass is written out, which cuts its lineage, and is removed once the result is checkpointed.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.sources.scratch import stage
+from tieout.operators.local_components import OFFER_SCHEMA, link_up
+from tieout.operators.lookups import HotKeys, Lookup
+from tieout.sources.scratch import checkpoint, scratch_scope, stage
+
+# About this many edges are linked up in the memory of one task.
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges `(a, b)`, every linked `node` and the one that stands for its `component`.
+    """For undirected edges `(a, b)` of text nodes, every linked `node` and its `component`.
 
-    In each pass every node merges into the neighbour, or itself, with the lowest hash. With a
-    fresh hash each time, a fixed share of the nodes is expected to go whatever the shape of the
-    graph, so even a long chain takes logarithmically many passes and the edges never multiply
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass every task links up its own share of the edges, and every node merges into the
+    node with the lowest hash that any task could link it to. With a fresh hash each time, a fixed
+    share of the nodes is expected to go whatever the shape of the graph, so even a long chain
+    takes logarithmically many passes and the edges never multiply (Boegeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
-    edges = stage(_simple(edges))
-    merges = []
-    while not edges.isEmpty():
-        merge = stage(_merge_targets(edges, salt=len(merges)))
-        merges.append(merge)
-        for end in ("a", "b"):
-            moved = edges.join(merge.withColumnRenamed("node", end), end)
-            edges = moved.drop(end).withColumnRenamed("target", end)
+    with scratch_scope(edges.sparkSession):
+        merges: list[DataFrame] = []
         edges = stage(_simple(edges))
+        while edge_count := edges.count():
+            shares = edges.repartition(math.ceil(edge_count / EDGES_PER_TASK), "a", "b")
+            merge = Lookup(_merge_targets(shares, len(merges)), "node", counted_by="degree")
+            merges.append(merge.table.select("node", F.col("target").alias("component")))
+            for end in ("a", "b"):
+                moved = merge.attach(edges.withColumnRenamed(end, "node"))
+                edges = moved.withColumnRenamed("target", end).select("a", "b")
+            edges = stage(_simple(edges))
 
-    components = edges.toDF("node", "component")
-    for merge in reversed(merges):
-        later = components.withColumnRenamed("node", "target")
-        components = merge.join(later, "target", "left")
-        components = stage(components.select("node", F.coalesce("component", "target").alias("component")))
-    return components
+        components = merges.pop() if merges else edges.toDF("node", "component")
+        for merge in reversed(merges):
+            later = Lookup(components.toDF("component", "merged_into"), "component")
+            final = F.coalesce("merged_into", "component").alias("component")
+            components = later.attach(merge, "left").select("node", final)
+        return checkpoint(components)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -38,10 +51,36 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where("a != b").distinct()
 
 
-def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    drawn = [F.struct(F.xxhash64(F.lit(salt), end), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*drawn).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))
+def _merge_targets(shares: DataFrame, salt: int) -> DataFrame:
+    """Every `node` with its `degree` and the `target` that it merges into in this pass."""
+    draws = {f"{end}_draw": F.xxhash64(F.lit(salt), end) for end in ("a", "b")}
+    offers = shares.withColumns(draws).mapInArrow(link_up, OFFER_SCHEMA)
+    return offers.groupBy("node").agg(
+        F.sum("degree").alias("degree"), F.min_by("target", "draw").alias("target")
+    )
+
+
+def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The first `day` on which each `node` is reached from the `(node, day)` rows of `starts`.
+
+    An edge `(node, target, day)` can be taken only on its day, and only if its node was reached on
+    or before that day. Each pass goes on from just the nodes whose day has improved.
+    """
+    with scratch_scope(edges.sparkSession):
+        hot_nodes = HotKeys.among(edges, ["node"])
+        reached = _improve(starts.select("node", "day", F.lit(None).cast("date").alias("known")))
+        while not (frontier := reached.where("improved")).isEmpty():
+            taken = hot_nodes.join(edges, frontier).where("day >= known")
+            offers = taken.select(F.col("target").alias("node"), "day")
+            reached = _improve(offers.unionByName(reached, allowMissingColumns=True))
+        return checkpoint(reached.select("node", F.col("known").alias("day")))
+
+
+def _improve(candidates: DataFrame) -> DataFrame:
+    """Per node, the earliest of its `known` day and the offered ones, and whether that is new."""
+    best = F.least(F.min("known"), F.min("day"))
+    improved = ~best.eqNullSafe(F.min("known"))
+    return stage(candidates.groupBy("node").agg(best.alias("known"), improved.alias("improved")))
 
 
 def ancestry(parents: DataFrame) -> DataFrame:
@@ -52,10 +91,12 @@ def ancestry(parents: DataFrame) -> DataFrame:
     """
     nodes = parents.select(F.col("node").alias("parent"))
     known = parents.join(nodes, "parent", "left_semi").select("node", "parent")
-    pairs = stage(parents.select("node", F.col("node").alias("ancestor")).union(known).distinct())
-    count, previous_count = pairs.count(), 0
-    while count > previous_count:
+    pairs = parents.select("node", F.col("node").alias("ancestor")).union(known)
+    while True:
         two_steps = pairs.toDF("node", "via").join(pairs.toDF("via", "ancestor"), "via")
-        pairs = stage(two_steps.select("node", "ancestor").distinct())
-        count, previous_count = pairs.count(), count
-    return pairs
+        # A pair that was known before is also reached by way of its own node.
+        is_new = F.bool_and(F.col("via") != F.col("node")).alias("is_new")
+        reach = checkpoint(two_steps.groupBy("node", "ancestor").agg(is_new))
+        pairs = reach.drop("is_new")
+        if reach.where("is_new").isEmpty():
+            return pairs

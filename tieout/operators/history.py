@@ -14,7 +14,7 @@ from tieout.functions.cells import holds
 from tieout.functions.money import or_zero, total
 from tieout.functions.rows import is_break, received_day, received_month
 from tieout.operators.matching import DECIDING_TOTALS, classify, match_keys, merged_totals
-from tieout.sources.scratch import checkpoint
+from tieout.sources.scratch import checkpoint, stage
 
 ALERT_FACTOR = Decimal("1.10")
 NEW = "NEW"
@@ -56,9 +56,10 @@ def status_versions(legs: DataFrame, records: DataFrame, current: DataFrame) ->
     A version is a run of days with the same status and break amount. The rows must all have
     arrived on later days than those that made `current`.
     """
-    days = checkpoint(_period_totals(legs, records, "valid_from", received_day()))
+    days = stage(_period_totals(legs, records, "valid_from", received_day()))
     resumed = current.join(days, "txn_id", "left_semi").select(*days.columns, "version")
-    states = _accumulate(resumed.unionByName(days, allowMissingColumns=True), "valid_from", "version")
+    periods = resumed.unionByName(days, allowMissingColumns=True)
+    states = _accumulate(periods, "valid_from", "version")
 
     in_time = _in_time("valid_from")
     state = F.struct("status", "break_amount")

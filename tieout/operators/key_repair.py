@@ -86,6 +86,8 @@ def _blanked(key: Column, at: Column) -> Column:
 
 def _signatures(keys: DataFrame, key: Column, **forms: Column) -> DataFrame:
     """One row per position `at` in the key and per edit whose form is not null there."""
-    hashes = [F.when(form.isNotNull(), F.xxhash64(F.lit(edit), form)) for edit, form in forms.items()]
+    hashes = [
+        F.when(form.isNotNull(), F.xxhash64(F.lit(edit), form)) for edit, form in forms.items()
+    ]
     placed = keys.withColumn("at", F.explode(positions(key)))
     return placed.withColumn("signature", F.explode(F.array(*hashes))).drop("at")

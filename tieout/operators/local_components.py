@@ -1,0 +1,42 @@
+"""Connected components among the bounded share of a graph's edges that one task holds."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+OFFER_SCHEMA = "node string, degree bigint, draw bigint, target string"
+
+# This module travels with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def link_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer every node, as its `target`, the node with the lowest `draw` that it is linked to.
+
+    The edges have the columns `a`, `a_draw`, `b` and `b_draw`.
+    """
+    if not (share := list(batches)):
+        return
+    edges = pa.Table.from_batches(share)
+    ends = pa.concat_tables(
+        edges.select([end, f"{end}_draw"]).rename_columns(["node", "draw"]) for end in ("a", "b")
+    )
+    nodes = ends.group_by(["node", "draw"]).aggregate([([], "count_all")]).sort_by("draw")
+    a, b = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("a", "b"))
+    targets = nodes.take(_lowest_linked(a, b, len(nodes)))
+    offers = [nodes["node"], nodes["count_all"], targets["draw"], targets["node"]]
+    yield from pa.table(offers, ["node", "degree", "draw", "target"]).to_batches()
+
+
+def _lowest_linked(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number in each one's component."""
+    root = np.arange(node_count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root

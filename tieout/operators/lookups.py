@@ -1,0 +1,118 @@
+"""Joins of many rows to one row per key, where a single key may have a large part of all rows.
+
+A payout batch, a placeholder such as NOREF or a house account would send all its rows to one task
+of a shuffle join. Such a hot key is cut into slices here, and each slice gets its own copy of the
+key's one row.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tieout.session import size_setting
+from tieout.sources.scratch import checkpoint, scratch_folder, stage_in
+from tieout.sources.storage import size_in_bytes
+
+# A key with more rows than this is hot.
+ROWS_PER_SLICE = 50_000
+# At most this many keys are cut, into at most this many slices each. That bounds the list of hot
+# keys that is broadcast, and any key left whole has less than one in this many of all rows.
+MOST_SLICES = 10_000
+# A sample that counts keys sees about this many rows of a key that is only just hot.
+_SAMPLED_PER_SLICE = 50
+
+_SLICES = "_slices"
+_SLICE = "_slice"
+_WANTED = "_wanted"
+_ROW_COUNT = "_row_count"
+
+
+class HotKeys:
+    """The keys that have too many rows for one task, with the number of slices for each."""
+
+    def __init__(self, keys: DataFrame, on: Sequence[str], row_count: Column) -> None:
+        """Pick them from `keys`, which has one row per key and tells its `row_count`."""
+        self.on = list(on)
+        slices = F.least(F.ceil(row_count / ROWS_PER_SLICE), F.lit(MOST_SLICES)).alias(_SLICES)
+        hottest = keys.where(row_count > ROWS_PER_SLICE).orderBy(row_count.desc())
+        hot = checkpoint(hottest.limit(MOST_SLICES).select(*on, slices))
+        self._hot = None if hot.isEmpty() else F.broadcast(hot)
+
+    @classmethod
+    def among(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
+        """Estimate them from a sample. The estimate steers only the layout of a join."""
+        share = min(1.0, _SAMPLED_PER_SLICE / ROWS_PER_SLICE)
+        counts = rows.select(*on).sample(share, seed=0).groupBy(*on).count()
+        return cls(counts, on, F.col("count") / share)
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """The inner, left, semi or anti join of `rows` to a `table` with one row per key."""
+        if self._hot is None:
+            return rows.join(table, self.on, how)
+        slices = F.coalesce(_SLICES, F.lit(1))
+        # The source partition tells identical rows apart and, unlike a random number, comes out
+        # the same when a lost task is run again.
+        sliced = self._tagged(rows, F.spark_partition_id() % slices)
+        copies = self._tagged(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return sliced.join(copies, [*self.on, _SLICE], how).drop(_SLICE)
+
+    def _tagged(self, rows: DataFrame, slice_number: Column) -> DataFrame:
+        return rows.join(self._hot, self.on, "left").withColumn(_SLICE, slice_number).drop(_SLICES)
+
+
+class Lookup:
+    """A table with one row per key, computed once and ready to be joined to any number of rows.
+
+    It is broadcast if its measured size is within the session's broadcast threshold. Otherwise it
+    is shuffled with the hot keys sliced.
+    """
+
+    def __init__(
+        self,
+        keys: DataFrame,
+        *on: str,
+        values: Sequence[Column | str] | None = None,
+        where: Column | None = None,
+        counted_by: str | None = None,
+    ) -> None:
+        """Keep the `values`, by default all columns, of the `keys` that meet `where`.
+
+        If `keys` has every key of the rows to be joined and a column that counts those rows, name
+        it as `counted_by`. That saves sampling the rows. Filter with `where` and not beforehand in
+        that case, because a hot key must be sliced even if it finds no match.
+        """
+        spark = keys.sparkSession
+        self.on = list(on)
+        kept = keys.columns if values is None else [*on, *values]
+        wanted = F.lit(True) if where is None else where
+        row_count = F.col(counted_by) if counted_by else F.lit(0)
+        marked = keys.select(*kept, wanted.alias(_WANTED), row_count.alias(_ROW_COUNT))
+
+        folder = scratch_folder(spark, "lookup")
+        is_hot = F.col(_ROW_COUNT) > ROWS_PER_SLICE
+        staged = stage_in(spark, marked.where(F.col(_WANTED) | is_hot), folder)
+        self.table = staged.where(_WANTED).drop(_WANTED, _ROW_COUNT)
+
+        threshold = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+        self._is_small = size_in_bytes(spark, folder) <= threshold
+        self._hot_keys = None
+        if counted_by and not self._is_small:
+            self._hot_keys = HotKeys(staged, on, F.col(_ROW_COUNT))
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with the table's columns. With `how="left"`, rows without a match stay."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self.on, how)
+        hot_keys = self._hot_keys or HotKeys.among(rows, self.on)
+        return hot_keys.join(rows, self.table, how)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table."""
+        return self.attach(rows, "left_semi")
+
+
+def with_shared_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` some other row has too."""
+    counts = rows.groupBy(key).count()
+    return Lookup(counts, key, where=F.col("count") > 1, counted_by="count").keep(rows)

@@ -1,46 +1,66 @@
-"""Follow breaks and unsettled money through the accounts of customers."""
+"""Follow breaks and unsettled money through the accounts of customers.
 
-from pyspark.sql import DataFrame
+Transactions and accounts are both nodes of the graphs here. That takes one edge per leg at most,
+where linking transactions or accounts directly would take one per pair of them.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.keys import account_code
+from tieout.domain import CUSTOMER
+from tieout.functions.cells import holds
 from tieout.functions.money import total
-from tieout.functions.rows import is_credit, is_debit, is_leg, is_settled, smallest
-from tieout.operators.graphs import connected_components
-from tieout.operators.matching import breaks, match_keys
+from tieout.functions.rows import (
+    is_break,
+    is_credit,
+    is_debit,
+    is_leg,
+    is_settled,
+    largest,
+    smallest,
+)
+from tieout.operators.accounts import with_holder
+from tieout.operators.graphs import connected_components, earliest_arrivals
+from tieout.operators.lookups import Lookup
+from tieout.operators.matching import classify, match_keys
 from tieout.sources.scratch import stage
 
 
-def _customer_postings(legs: DataFrame, chart: DataFrame) -> DataFrame:
-    codes = chart.where(F.col("holder") == "customer").select("code")
-    coded = legs.select("txn_id", "account", "side", account_code(F.col("account")).alias("code"))
-    return coded.join(codes, "code", "left_semi").drop("code")
+def _transaction_node() -> Column:
+    return F.concat(F.lit("T"), "txn_id")
 
 
-def break_cases(outcomes: DataFrame, legs: DataFrame, chart: DataFrame) -> DataFrame:
-    """Every break with its case: all the breaks that chains of shared customer accounts link.
+def _account_node(account: Column | str = "account") -> Column:
+    return F.concat(F.lit("A"), account)
 
-    The graph is over accounts, with each break tying its accounts to the first of them. That takes
-    one edge per leg at most, where linking breaks directly would take one per pair of them.
-    """
-    found = stage(breaks(outcomes).select("txn_id", "break_amount"))
-    touched = _customer_postings(legs, chart).join(found, "txn_id", "left_semi")
-    touched = stage(touched.select("txn_id", "account").distinct())
-    anchors = stage(touched.groupBy("txn_id").agg(F.min("account").alias("node")))
-    ties = touched.join(anchors, "txn_id").select("node", "account")
-    components = connected_components(ties.toDF("a", "b"))
 
+def _is_customer() -> Column:
+    return holds(F.col("holder") == CUSTOMER)
+
+
+def break_cases(legs: DataFrame, records: DataFrame, chart: DataFrame) -> DataFrame:
+    """Every break with its case: all the breaks that chains of shared customer accounts link."""
+    found = Lookup(
+        classify(match_keys(legs, records)),
+        "txn_id",
+        values=["break_amount"],
+        where=is_break(),
+        counted_by="leg_count",
+    )
+    touched = found.keep(with_holder(legs, chart).where(_is_customer()))
+    ties = touched.select(_transaction_node().alias("a"), _account_node().alias("b"))
+
+    nodes = found.table.withColumn("node", _transaction_node())
+    placed = nodes.join(connected_components(ties), "node", "left")
     # A break without a customer account is a case of its own.
-    placed = found.join(anchors.join(components, "node", "left"), "txn_id", "left")
-    alone = F.when(F.col("node").isNull(), F.col("txn_id"))
-    case = F.struct(F.coalesce("component", "node").alias("account"), alone.alias("alone"))
-    members = stage(placed.select("txn_id", "break_amount", case.alias("case")))
+    members = placed.select("txn_id", "break_amount", F.coalesce("component", "node").alias("case"))
     cases = members.groupBy("case").agg(
         F.min("txn_id").alias("case_id"),
         F.count("*").alias("case_size"),
         total("break_amount").alias("case_amount"),
     )
-    return members.join(stage(cases), "case").drop("case", "break_amount")
+    described = Lookup(cases, "case", counted_by="case_size").attach(members)
+    return described.select("txn_id", "case_id", "case_size", "case_amount")
 
 
 def trace_unsettled_funds(legs: DataFrame, records: DataFrame, chart: DataFrame) -> DataFrame:
@@ -49,31 +69,47 @@ def trace_unsettled_funds(legs: DataFrame, records: DataFrame, chart: DataFrame)
     An unsettled transaction exposes the customers that it credits (`direct_on`). Any transaction
     that debits a customer on or after the day of exposure passes it on (`exposed_on`).
     """
-    dated = match_keys(legs, records.where(is_settled()), smallest("date", is_leg()).alias("date"))
-    unsettled = (F.col("settled_count") == 0).alias("unsettled")
-    transactions = stage(dated.where("leg_count > 0").select("txn_id", "date", unsettled))
-    postings = stage(_customer_postings(legs, chart).join(transactions, "txn_id").distinct())
-    debits, credits = postings.where(is_debit()), postings.where(is_credit())
+    flows = stage(_customer_flows(with_holder(legs, chart), records))
+    starts = flows.where("unsettled").groupBy(F.col("target").alias("node"))
+    direct = starts.agg(F.min("day").alias("day"))
+    reached = earliest_arrivals(direct, flows.where("NOT unsettled").drop("unsettled"))
 
-    sources = credits.where("unsettled").groupBy("account")
-    direct = stage(sources.agg(F.min("date").alias("exposed_on")))
-    exposed = _spread(direct, debits, credits)
-    return exposed.join(direct.withColumnRenamed("exposed_on", "direct_on"), "account", "left")
+    accounts = reached.where(F.col("node").startswith(_account_node(F.lit(""))))
+    return accounts.join(direct.withColumnRenamed("day", "direct_on"), "node", "left").select(
+        F.substr("node", F.lit(2)).alias("account"), F.col("day").alias("exposed_on"), "direct_on"
+    )
 
 
-def _spread(direct: DataFrame, debits: DataFrame, credits: DataFrame) -> DataFrame:
-    """Pass exposure on until no account's date improves.
+def _customer_flows(legs: DataFrame, records: DataFrame) -> DataFrame:
+    """Edges from paying customers into a transaction, and from it to the customers that it pays.
 
-    Each pass starts only from the accounts that just improved, and goes by way of the transaction,
-    so its debited and credited accounts are never paired.
+    A settled transaction with a single paying customer needs no node of its own, which halves the
+    passes that a chain of plain transfers takes.
     """
-    exposed = direct.withColumn("improved", F.lit(True))
-    while not (frontier := exposed.where("improved")).isEmpty():
-        tainted = debits.join(frontier, "account").where("date >= exposed_on").select("txn_id")
-        reached = credits.join(tainted.distinct(), "txn_id", "left_semi")
-        offers = reached.select("account", F.col("date").alias("offered"))
-        known = exposed.unionByName(offers, allowMissingColumns=True).groupBy("account")
-        best = F.least(F.min("exposed_on"), F.min("offered"))
-        improved = ~best.eqNullSafe(F.min("exposed_on"))
-        exposed = stage(known.agg(best.alias("exposed_on"), improved.alias("improved")))
-    return exposed.drop("improved")
+    pays, is_paid = _is_customer() & is_debit(), _is_customer() & is_credit()
+    totals = match_keys(
+        legs,
+        records.where(is_settled()),
+        smallest("date", is_leg()).alias("day"),
+        smallest("account", pays).alias("first_payer"),
+        largest("account", pays).alias("last_payer"),
+        F.bool_or(is_paid).alias("pays_customers"),
+    )
+    unsettled, payer = F.col("settled_count") == 0, F.col("first_payer")
+    sole_payer = F.when(~unsettled & (payer == F.col("last_payer")), _account_node(payer))
+    hub = F.coalesce(sole_payer, _transaction_node())
+    carriers = Lookup(
+        totals,
+        "txn_id",
+        values=["day", unsettled.alias("unsettled"), hub.alias("hub")],
+        where=F.col("pays_customers") & (unsettled | payer.isNotNull()),
+        counted_by="leg_count",
+    )
+    postings = legs.where(_is_customer()).select("txn_id", "side", _account_node().alias("party"))
+    flows = carriers.attach(postings).where("party != hub")
+    return flows.select(
+        F.when(is_debit(), F.col("party")).otherwise(F.col("hub")).alias("node"),
+        F.when(is_debit(), F.col("hub")).otherwise(F.col("party")).alias("target"),
+        "day",
+        "unsettled",
+    )

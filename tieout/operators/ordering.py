@@ -80,7 +80,7 @@ def _cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def _within_range(by: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(_RANGE, *by).orderBy(*order)
+    return Window.partitionBy(*by, _RANGE).orderBy(*order)
 
 
 def _last_known(value: Column | str) -> Column:
@@ -99,4 +99,6 @@ def _with_carry(
     carry = F.struct(*(combine(name).over(earlier).alias(name) for name in summaries))
     continues = F.count("*").over(earlier) > 0
     carries = parts.select(_RANGE, *by, F.when(continues, carry).alias(_CARRY))
-    return ranged.join(F.broadcast(carries.dropna(subset=_CARRY)), [_RANGE, *by], "left")
+    # Hashing the range numbers, as the window would, could give one task several ranges.
+    by_range = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+    return by_range.join(F.broadcast(carries.dropna(subset=_CARRY)), [_RANGE, *by], "left")

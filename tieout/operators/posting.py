@@ -37,21 +37,25 @@ def unusable_payments(payments: DataFrame) -> DataFrame:
     return payments.withColumn("reason", failed_names(_tests())).where(is_filled(F.col("reason")))
 
 
-def post_legs(payments: DataFrame) -> DataFrame:
-    """An equal debit and credit leg for every usable payment."""
+def balanced_legs(transfers: DataFrame) -> DataFrame:
+    """Equal legs on the `debit_account` and the `credit_account` of every row."""
     both_sides = unfold(
         {
             "entry_id": F.concat("txn_id", F.lit(suffix)),
             "side": side,
             "account": F.col(f"{side}_account"),
-            "currency": HOME_CURRENCY,
         }
         for side, suffix in ENTRY_SUFFIXES.items()
     )
-    legs = usable_payments(payments).select("txn_id", "date", "amount", both_sides)
+    legs = transfers.select("txn_id", "date", "amount", "currency", both_sides)
     return legs.select(*LEDGER.columns)
 
 
+def post_legs(payments: DataFrame) -> DataFrame:
+    """An equal debit and credit leg for every usable payment."""
+    return balanced_legs(usable_payments(payments).withColumn("currency", F.lit(HOME_CURRENCY)))
+
+
 def settle_cleanly(payments: DataFrame) -> DataFrame:
     """Add the columns that make each payment a settled record of its own date and amount."""
     return payments.withColumns(

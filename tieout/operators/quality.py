@@ -1,4 +1,4 @@
-"""How good the two inputs are: what was rejected, rounded, repeated, late or never sent."""
+"""How good the inputs are: what was rejected, rounded, repeated or late."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,24 +7,23 @@ from tieout.domain import FEED, STUCK_UNSETTLED, Layout
 from tieout.functions.cells import holds, is_filled, to_day
 from tieout.functions.money import total
 from tieout.functions.rows import received_day
-from tieout.operators.matching import outcomes
-from tieout.operators.ordering import previous_values
+from tieout.operators.lookups import Lookup, with_shared_key
+from tieout.operators.matching import of_keys, outcomes
 from tieout.operators.validation import is_valid, rejected_rows, valid_rows
 from tieout.sources.scratch import stage
 
 LATE_AFTER_DAYS = 3
 
-_NUMBERED_ID = r"\A[A-Za-z0-9]++-[0-9]{1,18}\z"
-_WORD_BITS = 64
+# A text with at least two lines that are not empty: a header and a row.
+_HAS_ROWS = r"[^\r\n][\r\n]*\n[^\r\n]"
 
 
 def feed_rejects(raw_feed: DataFrame, legs: DataFrame) -> DataFrame:
     """The invalid bank rows. `key_stuck` marks those whose transaction now looks unsettled."""
     rejects = stage(rejected_rows(raw_feed, FEED).select(*FEED.columns, "bad_fields"))
-    keys = rejects.select("txn_id").distinct()
-    sides = (rows.join(keys, "txn_id", "left_semi") for rows in (legs, valid_rows(raw_feed, FEED)))
-    stuck = stage(outcomes(*sides).where(F.col("status") == STUCK_UNSETTLED).select("txn_id"))
-    marked = rejects.join(stuck.withColumn("key_stuck", F.lit(True)), "txn_id", "left")
+    affected = of_keys(outcomes(legs, valid_rows(raw_feed, FEED)), rejects)
+    stuck = affected.select("txn_id", (F.col("status") == STUCK_UNSETTLED).alias("key_stuck"))
+    marked = Lookup(stuck, "txn_id").attach(rejects, "left")
     return marked.select(*rejects.columns, holds(F.col("key_stuck")).alias("key_stuck"))
 
 
@@ -70,11 +69,9 @@ def quality_by_day(raw: DataFrame, layout: Layout) -> DataFrame:
 
 def repeated_ids(rows: DataFrame, layout: Layout) -> DataFrame:
     """The ids that several valid rows carry: as a COPY, CHANGED, or in a CLASH of transactions."""
-    row_id, *fields = layout.columns
-    rows = rows.select(F.col(row_id).alias("row_id"), *fields)
+    rows = rows.select(*layout.columns).withColumnRenamed(layout.row_id, "row_id")
     # Counting bare ids first keeps the wide rows of all the unique ones out of the groupings.
-    repeated = stage(rows.groupBy("row_id").count().where("count > 1").select("row_id"))
-    variants = rows.join(repeated, "row_id", "left_semi").groupBy("row_id", *fields).count()
+    variants = with_shared_key(rows, "row_id").groupBy(*rows.columns).count()
     ids = variants.groupBy(_source(layout), "row_id").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("variant_count"),
@@ -88,39 +85,29 @@ def repeated_ids(rows: DataFrame, layout: Layout) -> DataFrame:
     return ids.withColumn("kind", kind)
 
 
-def sequence_gaps(raw_feed: DataFrame) -> DataFrame:
-    """The runs of numbers that each bank link skipped, judging by ids such as BK002-65494.
+def resent_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The data folders that repeat an earlier one byte for byte, and so would count twice.
 
-    Numbers are packed into 64-bit words before anything is shuffled, and only the unbroken runs
-    of each word are put in order.
+    Only digests of the files are shuffled. Folders that lack a file or have no rows are ignored.
     """
-    numbered = raw_feed.where(F.col("record_id").rlike(_NUMBERED_ID)).select(
-        F.substring_index("record_id", "-", 1).alias("link"),
-        F.substring_index("record_id", "-", -1).cast("bigint").alias("number"),
+    texts = [F.col("ledger_csv"), F.col("external_csv")]
+    content = F.concat(*(F.sha2(text, 256) for text in texts)).alias("content")
+    filled = deliveries.where(texts[0].rlike(_HAS_ROWS) | texts[1].rlike(_HAS_ROWS))
+    complete = filled.dropna(subset=["ledger_csv", "external_csv"])
+    folders = stage(complete.select("received_at", "delivery_id", "branch", content))
+
+    contents = folders.groupBy("content").agg(
+        F.min(F.struct("received_at", "delivery_id", "branch")).alias("first"),
+        F.count("*").alias("copies"),
     )
-    bit = (F.col("number") % _WORD_BITS).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    words = numbered.groupBy("link", (F.col("number") - bit).alias("base"))
-    packed = words.agg(F.bit_or(flag).alias("sent"))
-
-    def lacking(neighbours: Column) -> Column:
-        """The numbers of a word whose neighbour on one side was not sent."""
-        edges = F.col("sent").bitwiseAND(F.bitwise_not(neighbours))
-        bits = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
-        set_bits = F.filter(bits, lambda at: F.bit_get(edges, at) == 1)
-        return F.transform(set_bits, lambda at: F.col("base") + at)
-
-    firsts = lacking(F.shiftleft("sent", 1)).alias("first")
-    lasts = lacking(F.shiftrightunsigned("sent", 1)).alias("last")
-    runs = packed.select("link", F.inline(F.arrays_zip(firsts, lasts)))
-    steps = previous_values(runs, ["link"], ["first"], before=F.col("last"))
-    gaps = steps.select(
-        "link",
-        (F.col("before") + 1).alias("first_missing"),
-        (F.col("first") - 1).alias("last_missing"),
-        (F.col("first") - F.col("before") - 1).alias("missing_count"),
+    repeated = Lookup(contents, "content", where=F.col("copies") > 1, counted_by="copies")
+    resent = repeated.attach(folders).where("delivery_id != first.delivery_id")
+    return resent.select(
+        "delivery_id",
+        "branch",
+        "received_at",
+        *(F.col("first")[name].alias(f"first_{name}") for name in ("delivery_id", "branch")),
     )
-    return gaps.where("missing_count > 0")
 
 
 def _source(layout: Layout) -> Column:

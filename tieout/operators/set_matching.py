@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tieout.domain import TOTAL_TYPE
 from tieout.functions.money import total
 from tieout.operators.amount_matching import MAX_LAG_DAYS, pair_off
-from tieout.sources.scratch import checkpoint, stage
+from tieout.operators.lookups import Lookup
+from tieout.sources.scratch import stage
 
 TRANSACTION = "TRANSACTION"
 RECEIPT = "RECEIPT"
@@ -72,48 +73,45 @@ def _items(rows: DataFrame, item_type: str, item_id: str, party: Column) -> Data
     return rows.withColumns(columns).select("item_type", *_SINGLE)
 
 
-def _set_key(shared: tuple[str, ...]) -> Column:
-    parts = [F.when(F.lit(name in shared), F.col(name)).alias(name) for name in _SINGLE]
-    return F.struct("item_type", *parts)
+def _digest(*columns: str) -> Column:
+    return F.sha2(F.to_json(F.struct(*columns)), 224)
 
 
 def _apply(rule: _Rule, free: DataFrame, max_lag: int) -> DataFrame:
     """The free items, with a `match_id` on those that this rule clears."""
-    is_transaction = F.col("item_type") == TRANSACTION
-    key = F.when(is_transaction, _set_key(rule.transactions_share))
-    members = free.withColumn("set", key.otherwise(_set_key(rule.receipts_share)))
+    is_due = F.col("item_type") == TRANSACTION
+    of_transaction = _digest("item_type", *rule.transactions_share)
+    of_receipt = _digest("item_type", *rule.receipts_share)
+    members = free.withColumns(
+        {"is_due": is_due, "set": F.when(is_due, of_transaction).otherwise(of_receipt)}
+    )
 
-    offers = checkpoint(_offers(rule, members, max_lag))
-    is_due = F.col("id.set.item_type") == TRANSACTION
-    pairs = pair_off(offers.where(is_due), offers.where(~is_due), max_lag)
+    pairs = pair_off(_offers(rule, members, max_lag), max_lag).dropna(subset="payment_id")
     # A set that was paid in several of its forms keeps one: the whole set, if that is among them.
-    best = F.min(F.struct("id", "payment_id")).alias("pair")
-    matches = pairs.where("payment_id IS NOT NULL").groupBy("id.set").agg(best)
-    sides = stage(
-        matches.select(
-            F.md5(F.to_json("pair")).alias("match_id"), F.inline(F.array("pair.id", "pair.payment_id"))
-        )
-    )
+    matches = pairs.groupBy("id.set").agg(F.min(F.struct("id", "payment_id")).alias("pair"))
+    both_sets = F.inline(F.array("pair.id", "pair.payment_id"))
+    cleared = Lookup(matches.select(_digest("pair").alias("match_id"), both_sets), "set")
+
     takes_part = ~F.col("item_id").eqNullSafe(F.col("left_out"))
     match_id = F.when(takes_part, F.col("match_id")).alias("match_id")
-    return members.join(sides, "set", "left").select(*free.columns, match_id)
+    return cleared.attach(members, "left").select(*free.columns, match_id)
 
 
 def _offers(rule: _Rule, members: DataFrame, max_lag: int) -> DataFrame:
-    """The sets as single items for `pair_off`. An `id` names the set and who is `left_out` of it."""
-    sets = members.groupBy("set", "currency").agg(
+    """The sets as single items for `pair_off`. An `id` names the set and who is `left_out`."""
+    sets = members.groupBy("set", "currency", "is_due").agg(
         total("amount").alias("amount"),
         F.min("date").alias("date"),
-        F.max("date").alias("last_date"),
+        F.datediff(F.max("date"), F.min("date")).alias("days_spanned"),
         F.count("*").alias("size"),
+        F.lit(None).cast("string").alias("left_out"),
     )
-    offers = sets.where(F.datediff("last_date", "date") <= max_lag)
-    offers = offers.withColumn("left_out", F.lit(None).cast("string"))
     if rule.may_leave_one_out:
-        offers = stage(offers)
-        parts = members.select("set", "item_id", F.col("amount").alias("part"))
+        whole = Lookup(sets, "set", counted_by="size")
+        parts = members.where("is_due").select("set", "item_id", F.col("amount").alias("part"))
         rest = (F.col("amount") - F.col("part")).cast(TOTAL_TYPE)
-        reduced = offers.where("size > 2").join(parts, "set")
+        reduced = whole.attach(parts).where("size > 2")
         reduced = reduced.withColumns({"amount": rest, "left_out": F.col("item_id")})
-        offers = offers.union(reduced.select(*offers.columns))
-    return offers.select(F.struct("set", "left_out").alias("id"), "currency", "amount", "date")
+        sets = whole.table.union(reduced.select(*sets.columns))
+    offers = sets.where(F.col("days_spanned") <= max_lag)
+    return offers.withColumn("id", F.struct("set", "left_out"))

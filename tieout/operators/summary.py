@@ -48,18 +48,22 @@ def _summary_lines() -> Column:
     )
 
 
-def break_summary(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Five lines per book: the count and amount of each break type, zero if none, and the total."""
-    return outcomes.groupBy(*by).agg(_summary_lines())
+def break_summary(outcomes: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Five lines per book: the count and amount of each break type, zero if none, and the total.
 
+    Any `extra` aggregates are repeated on every line.
+    """
+    return outcomes.groupBy(*by).agg(_summary_lines(), *extra)
 
-def audit_report(outcomes: DataFrame, run_date: date) -> DataFrame:
-    """The audit report's content: the summary lines in words, each with the headline beside it."""
-    descriptions = F.create_map(*(F.lit(text) for pair in BREAK_DESCRIPTIONS.items() for text in pair))
-    return outcomes.agg(_summary_lines(), *headline_totals()).select(
+
+def audit_report(figures: DataFrame, run_date: date) -> DataFrame:
+    """The audit report's content, from a `break_summary` with the `headline_totals` beside it."""
+    break_type = F.col("break_type")
+    descriptions = [F.when(break_type == name, text) for name, text in BREAK_DESCRIPTIONS.items()]
+    return figures.select(
         "position",
         "break_type",
-        F.try_element_at(descriptions, "break_type").alias("description"),
+        F.coalesce(*descriptions).alias("description"),
         F.col("count").alias("break_count"),
         money_text("amount").alias("amount_text"),
         F.lit(run_date).alias("run_date"),

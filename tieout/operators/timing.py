@@ -39,8 +39,8 @@ def settlement_lag(legs: DataFrame, records: DataFrame) -> DataFrame:
         {"rank": F.sum(settled).over(group.orderBy("lag")), "last_rank": F.sum(settled).over(group)}
     )
     percentiles = [
-        smallest("lag", F.col("rank") * 100 >= F.col("last_rank") * percent).alias(f"p{percent}_days")
-        for percent in LAG_PERCENTILES
+        smallest("lag", F.col("rank") * 100 >= F.col("last_rank") * p).alias(f"p{p}_days")
+        for p in LAG_PERCENTILES
     ]
     return ranked.groupBy("month", "currency").agg(
         F.sum("count").alias("txn_count"),

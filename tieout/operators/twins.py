@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tieout.functions.money import total
 from tieout.functions.rows import is_credit, is_debit
 from tieout.operators.integrity import transaction_totals
+from tieout.operators.lookups import with_shared_key
 from tieout.operators.ordering import previous_values
-from tieout.sources.scratch import checkpoint, stage
+from tieout.sources.scratch import stage
 
 DOUBLE_POSTING_DAYS = 3
 
@@ -34,10 +35,8 @@ def _lookalikes(legs: DataFrame) -> DataFrame:
         _fingerprint(is_credit()).alias("credited"),
     )
     sides = F.struct(F.least("debited", "credited"), F.greatest("debited", "credited"))
-    transactions = checkpoint(transactions.drop("credits"))
-    transactions = transactions.withColumn("sides", sides).withColumn("tag", F.xxhash64("sides"))
-    shared = stage(transactions.groupBy("tag").count().where("count > 1").select("tag"))
-    return transactions.join(shared, "tag", "left_semi")
+    tagged = stage(transactions.drop("credits").withColumn("tag", F.xxhash64(sides)))
+    return with_shared_key(tagged, "tag").withColumn("sides", sides)
 
 
 def double_postings(legs: DataFrame, within_days: int = DOUBLE_POSTING_DAYS) -> DataFrame:

@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.domain import CREDIT, DEBIT, PENDING, RAGGED, SETTLED, Layout
+from tieout.domain import CREDIT, DEBIT, PENDING, RAGGED, SETTLED, SOURCE_FILE, Layout
 from tieout.errors import InvalidRows
 from tieout.functions import cells
 
@@ -23,6 +23,7 @@ _RULES = {
 }
 _CONVERSIONS = {"date": cells.to_day, "amount": cells.to_amount, "currency": cells.to_currency}
 
+REJECTED = "rejected"
 EXAMPLES_IN_ERROR = 3
 
 
@@ -54,18 +55,38 @@ def rejected_rows(raw: DataFrame, layout: Layout) -> DataFrame:
     return rejected.withColumn("bad_fields", cells.failed_names(_tests(raw, layout))).drop(RAGGED)
 
 
-def keyed_if_valid(raw: DataFrame, layout: Layout) -> DataFrame:
-    """All rows, typed, with a null `txn_id` in the invalid ones.
+def screened_rows(raw: DataFrame, layout: Layout) -> DataFrame:
+    """Valid and invalid rows together, so that one scan of the input can deal with both.
 
-    A grouping by key then counts the invalid rows in the same scan that totals the valid ones.
+    A valid row is typed and has a null `rejected`. In an invalid row, `rejected` holds what
+    `rejection` unpacks. Such a row has no `txn_id` or `date`, and it counts as a leg or a record
+    without adding to any amount.
     """
-    return typed(raw.withColumn("txn_id", F.when(is_valid(raw, layout), F.col("txn_id"))))
-
-
-def require_valid(raw: DataFrame, layout: Layout, invalid_count: int) -> None:
-    """Raise `InvalidRows`, with a few examples, unless `invalid_count` is 0."""
-    if invalid_count:
-        row_id = layout.columns[0]
-        examples = rejected_rows(raw, layout).take(EXAMPLES_IN_ERROR)
-        listed = "; ".join(f"{row_id} {row[row_id]!r} ({row.bad_fields})" for row in examples)
-        raise InvalidRows(f"invalid {layout.name} rows: {invalid_count}, such as {listed}")
+    source = F.col(SOURCE_FILE) if SOURCE_FILE in raw.columns else F.lit(None)
+    evidence = [*map(F.col, layout.columns), source, cells.failed_names(_tests(raw, layout))]
+    valid = F.col("valid")
+    screened = raw.withColumn("valid", is_valid(raw, layout)).withColumns(
+        {
+            REJECTED: F.when(~valid, F.array(*(cell.cast("string") for cell in evidence))),
+            "txn_id": F.when(valid, F.col("txn_id")),
+            "date": F.when(valid, F.col("date")),
+            layout.kind: F.when(valid, F.col(layout.kind)).otherwise(REJECTED),
+        }
+    )
+    return typed(screened.drop("valid"))
+
+
+def rejection(layout: Layout) -> list[Column]:
+    """The cells, `source_file` and `bad_fields` that `screened_rows` kept of an invalid row."""
+    names = [*layout.columns, SOURCE_FILE, "bad_fields"]
+    return [F.col(REJECTED)[place].alias(name) for place, name in enumerate(names)]
+
+
+def require_none_rejected(rejected: DataFrame, layout: Layout, count: int) -> None:
+    """Raise `InvalidRows`, with a few of the `rejected` rows as examples, unless `count` is 0."""
+    if count:
+        listed = "; ".join(
+            f"{layout.row_id} {row[layout.row_id]!r} ({row.bad_fields})"
+            for row in rejected.take(EXAMPLES_IN_ERROR)
+        )
+        raise InvalidRows(f"invalid {layout.name} rows: {count}, such as {listed}")

@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 
 from tieout.domain import OUTCOME_FIELDS, TOTAL_TYPE, ddl
 from tieout.functions.rows import received_day
+from tieout.functions.shapes import no_rows
 from tieout.operators import history
-from tieout.operators.matching import stack
+from tieout.operators.matching import of_keys, stack
 from tieout.sources.scratch import checkpoint, stage
 from tieout.sources.storage import list_names, write_text
 from tieout.sources.stored_table import StoredTable
 
 DAYS_PER_PASS = 366
 
+_RUN_FIELDS = {"run_date": "date"} | OUTCOME_FIELDS
+_ALERT_FIELDS = {
+    "run_date": "date",
+    "break_count": "bigint",
+    "at_risk_amount": TOTAL_TYPE,
+    "change_amount": TOTAL_TYPE,
+}
 
-def arrival_span(*tables: DataFrame) -> tuple[date, date] | None:
-    """The first and last day on which any of the tables received a row, if any did."""
-    spans = [rows.agg(F.min(received_day()), F.max(received_day())).first() for rows in tables]
-    days = [day for span in spans for day in span if day is not None]
-    return (min(days), max(days)) if days else None
+
+def arrival_span(ledger: DataFrame, feed: DataFrame) -> tuple[date, date] | None:
+    """The first and last day on which either input received a row, if any did."""
+    first, last = stack(ledger, feed).agg(F.min(received_day()), F.max(received_day())).first()
+    return first and (first, last)
 
 
 @dataclass(frozen=True)
@@ -39,28 +47,26 @@ class DailyRuns:
 
     def read(self) -> DataFrame:
         """The outcomes of all runs so far."""
-        schema = f"run_date date, {ddl(OUTCOME_FIELDS)}"
-        if not self.finished_days():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path).select("run_date", *OUTCOME_FIELDS)
+        if not self._stored_days():
+            return no_rows(self.spark, _RUN_FIELDS)
+        return self.spark.read.schema(ddl(_RUN_FIELDS)).parquet(self.path).select(*_RUN_FIELDS)
 
     def finished_days(self) -> set[date]:
         """The days whose run was written completely, including days without any row."""
         spans = (name.split("_") for name in list_names(self.spark, f"{self.path}/_finished"))
         return {day for span in spans for day in _days(*map(date.fromisoformat, span))}
 
-    def run(self, legs: DataFrame, records: DataFrame, first: date, last: date | None = None) -> None:
-        """Run one day, or all from `first` to `last` at once, replacing those days and no others."""
+    def run(
+        self, legs: DataFrame, records: DataFrame, first: date, last: date | None = None
+    ) -> None:
+        """Run one day, or all from `first` to `last` at once, replacing just those days."""
         last = last or first
         legs, records = (rows.where(received_day() <= last) for rows in (legs, records))
+        outcomes = history.daily_outcomes(legs, records)
         if first == last:
             active = stack(legs, records).where(received_day() == first).select("txn_id")
-            keys = stage(active.distinct())
-            legs, records = (rows.join(keys, "txn_id", "left_semi") for rows in (legs, records))
-        outcomes = history.daily_outcomes(legs, records).where(F.col("run_date") >= first)
-        by_day = outcomes.select("run_date", *OUTCOME_FIELDS).hint("rebalance", "run_date")
-        writer = by_day.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="run_date")
+            outcomes = of_keys(outcomes, stage(active.distinct()))
+        self._write(outcomes.where(F.col("run_date") >= first), _days(first, last))
         write_text(self.spark, f"{self.path}/_finished/{first}_{last}", "")
 
     def backfill(
@@ -82,6 +88,23 @@ class DailyRuns:
                 self.run(legs, records, days[0], days[-1])
         return unfinished
 
+    def _write(self, outcomes: DataFrame, days: list[date]) -> None:
+        outcomes = outcomes.select(*_RUN_FIELDS)
+        if rerun := self._stored_days().intersection(days):
+            # A dynamic overwrite would leave the old outcomes of a day that has none any more.
+            outcomes = stage(outcomes)
+            filled = {row.run_date for row in outcomes.select("run_date").distinct().collect()}
+            for day in rerun - filled:
+                emptied = no_rows(self.spark, OUTCOME_FIELDS)
+                emptied.write.parquet(f"{self.path}/run_date={day}", mode="overwrite")
+        writer = outcomes.hint("rebalance", "run_date").write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy="run_date")
+
+    def _stored_days(self) -> set[date]:
+        names = (name.partition("=") for name in list_names(self.spark, self.path))
+        return {date.fromisoformat(day) for column, _, day in names if column == "run_date"}
+
 
 def _days(first: date, last: date) -> list[date]:
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]
@@ -106,8 +129,7 @@ class RiskAlerts:
 
     @property
     def table(self) -> StoredTable:
-        amounts = f"at_risk_amount {TOTAL_TYPE}, change_amount {TOTAL_TYPE}"
-        return StoredTable(self.spark, self.path, f"run_date date, break_count bigint, {amounts}")
+        return StoredTable(self.spark, self.path, _ALERT_FIELDS)
 
     def track(self, legs: DataFrame, records: DataFrame) -> DataFrame:
         """Return the money at risk on every day, and store the alerts that are not stored yet."""
@@ -129,8 +151,8 @@ class StatusHistory:
     @property
     def table(self) -> StoredTable:
         """The versions. Each batch's note is the last day that it covers."""
-        schema = ddl(history.STORED_VERSION_FIELDS)
-        return StoredTable(self.spark, self.path, schema, key=["txn_id", "version"])
+        fields = history.STORED_VERSION_FIELDS
+        return StoredTable(self.spark, self.path, fields, key=["txn_id", "version"])
 
     def read(self) -> DataFrame:
         """All versions. The current one of a key has no `valid_to`."""

@@ -13,12 +13,13 @@ from tieout.domain import FEED, LEDGER, OUTCOME_FIELDS, TOLERANCE, Layout
 from tieout.operators.integrity import ACCEPTED, check_books
 from tieout.operators.matching import breaks, classify, match_keys
 from tieout.operators.summary import REPORT_ORDER, break_summary, headline_totals
-from tieout.operators.validation import keyed_if_valid, rejected_rows, valid_rows
-from tieout.plans.reconciliation import invalid_row_counts
+from tieout.operators.validation import rejected_rows, screened_rows, valid_rows
+from tieout.plans.reconciliation import QUARANTINE_FOLDER, invalid_row_counts
 from tieout.plans.reports import BREAKS_FILE, SUMMARY_FILE
+from tieout.session import run_together
 from tieout.sources.csv_files import write_csv
 from tieout.sources.csv_text import explode_csv
-from tieout.sources.scratch import checkpoint, stage
+from tieout.sources.scratch import stage
 
 REFUSED_FILE = "refused.csv"
 
@@ -31,13 +32,13 @@ def _cells(deliveries: DataFrame, layout: Layout) -> DataFrame:
     return explode_csv(deliveries, "delivery_id", _TEXT_COLUMNS[layout.name], layout.columns)
 
 
-def read_delivered(deliveries: DataFrame, layout: Layout, quarantine_path: str) -> DataFrame:
+def read_delivered(deliveries: DataFrame, layout: Layout, out_dir: str) -> DataFrame:
     """The valid rows of every delivered ledger or feed file, typed, in one table.
 
-    The invalid ones go to `quarantine_path` with their delivery, row number and failing fields.
+    The invalid ones are quarantined in `out_dir` with delivery, row number and failing fields.
     """
-    cells = checkpoint(_cells(deliveries, layout))
-    write_csv(rejected_rows(cells, layout), quarantine_path)
+    cells = stage(_cells(deliveries, layout))
+    write_csv(rejected_rows(cells, layout), f"{out_dir}/{QUARANTINE_FOLDER}", layout.file_name)
     return valid_rows(cells, layout)
 
 
@@ -49,8 +50,8 @@ def reconcile_deliveries(
     Accepted deliveries get their breaks and summary published. Refused ones are only listed, with
     the reason, and have no figures.
     """
-    legs, records = (keyed_if_valid(_cells(deliveries, side), side) for side in (LEDGER, FEED))
-    outcomes = classify(checkpoint(match_keys(legs, records, by=["delivery_id"])), tolerance)
+    legs, records = (screened_rows(_cells(deliveries, side), side) for side in (LEDGER, FEED))
+    outcomes = classify(stage(match_keys(legs, records, by=["delivery_id"])), tolerance)
     verdicts = stage(_verdicts(deliveries, outcomes, tolerance))
     _publish(verdicts, outcomes, out_dir)
 
@@ -76,14 +77,17 @@ def _verdicts(deliveries: DataFrame, outcomes: DataFrame, tolerance: Decimal) ->
 
 
 def _publish(verdicts: DataFrame, outcomes: DataFrame, out_dir: str) -> None:
-    refused = verdicts.where(F.col("verdict") != ACCEPTED)
-    write_csv(refused.select("delivery_id", "verdict", *_EVIDENCE), f"{out_dir}/{REFUSED_FILE}")
+    is_accepted = F.col("verdict") == ACCEPTED
+    refused = verdicts.where(~is_accepted).select("delivery_id", "verdict", *_EVIDENCE)
+    accepted = verdicts.where(is_accepted).select("delivery_id")
 
-    accepted = verdicts.where(F.col("verdict") == ACCEPTED).select("delivery_id")
     found = breaks(outcomes).join(accepted, "delivery_id").select("delivery_id", *OUTCOME_FIELDS)
-    write_csv(found.orderBy("delivery_id", *REPORT_ORDER), f"{out_dir}/{BREAKS_FILE}")
-
     # The bare ids give deliveries without a break their five lines of zeros.
-    lines = break_summary(found.unionByName(accepted, allowMissingColumns=True), ["delivery_id"])
-    in_order = lines.sortWithinPartitions("delivery_id", "position").drop("position")
-    write_csv(in_order, f"{out_dir}/{SUMMARY_FILE}")
+    books = found.unionByName(accepted, allowMissingColumns=True)
+    lines = break_summary(books, by=["delivery_id"]).sortWithinPartitions("delivery_id", "position")
+    run_together(
+        verdicts.sparkSession,
+        lambda: write_csv(refused, out_dir, REFUSED_FILE),
+        lambda: write_csv(found.orderBy("delivery_id", *REPORT_ORDER), out_dir, BREAKS_FILE),
+        lambda: write_csv(lines.drop("position"), out_dir, SUMMARY_FILE),
+    )

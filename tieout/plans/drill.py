@@ -12,14 +12,15 @@ from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED, FaultMix
 from tieout.operators.matching import match_keys
 from tieout.operators.posting import post_legs, unusable_payments
 from tieout.plans.reconciliation import reconcile_folder
-from tieout.sources.csv_files import read_written_csv, write_csv, write_data_folder
+from tieout.session import run_together
+from tieout.sources.csv_files import read_written_csv, write_csv, write_feed_csv, write_ledger_csv
 
 UNUSABLE_PAYMENTS_FILE = "unusable_payments.csv"
 
 
 def post_payments(payments: DataFrame, out_dir: str) -> DataFrame:
     """The legs of the usable payments. The others are set aside in `out_dir` with the reason."""
-    write_csv(unusable_payments(payments), f"{out_dir}/{UNUSABLE_PAYMENTS_FILE}")
+    write_csv(unusable_payments(payments), out_dir, UNUSABLE_PAYMENTS_FILE)
     return post_legs(payments)
 
 
@@ -30,15 +31,23 @@ def write_drill_books(
 
     Returns the answer key, which is not part of the folder.
     """
-    plan = faults.plan_faults(payments, seed, mix)
-    write_data_folder(post_payments(payments, data_dir), faults.faulty_feed(plan, seed), data_dir)
+
+    def write_feed() -> DataFrame:
+        plan = faults.plan_faults(payments, seed, mix)
+        write_feed_csv(faults.faulty_feed(plan, seed), data_dir)
+        return plan
+
+    def write_ledger() -> None:
+        write_ledger_csv(post_payments(payments, data_dir), data_dir)
+
+    plan, _ = run_together(payments.sparkSession, write_feed, write_ledger)
     return plan
 
 
 def describe_drill_books(spark: SparkSession, data_dir: str, plan: DataFrame) -> DataFrame:
     """One row per key in the written files: its scenario, and what each file holds for it."""
     legs, records = (
-        read_written_csv(spark, f"{data_dir}/{side.file_name}", ddl(side.fields))
+        read_written_csv(spark, data_dir, side.file_name, ddl(side.fields))
         for side in (LEDGER, FEED)
     )
     written = match_keys(

@@ -1,35 +1,31 @@
 """Stored tables that are kept current by merging each new batch, without rereading older input."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.domain import FEED, OUTCOME_FIELDS, ddl
-from tieout.functions.rows import received_month
+from tieout.domain import FEED, OUTCOME_FIELDS
+from tieout.functions.rows import is_leg
 from tieout.operators.matching import (
     DECIDING_TOTALS,
     classify,
     match_keys,
     merged_totals,
+    stack,
     winning_version,
 )
-from tieout.sources.scratch import scratch_folder, stage
-from tieout.sources.storage import list_names
+from tieout.sources.arrivals import monthly_batches
+from tieout.sources.scratch import scratch_scope, stage
 from tieout.sources.stored_table import StoredTable
 
-
-def monthly_batches(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """The rows by month of arrival, oldest first. They are scanned once, however many months."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "months")
-    rows.withColumn("month", received_month()).write.parquet(folder, partitionBy="month")
-    for name in list_names(spark, folder):
-        if name.startswith("month="):
-            month = date.fromisoformat(name.removeprefix("month="))
-            yield month, spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+_BATCH_FIELDS = {"first_batch": "date", "last_batch": "date"}
+_CURRENT_RECORD_FIELDS = FEED.fields | {
+    "received_at": "timestamp_ntz",
+    "row_count": "bigint",
+    "first_received_at": "timestamp_ntz",
+}
 
 
 @dataclass(frozen=True)
@@ -41,30 +37,34 @@ class OutcomeTable:
 
     @property
     def table(self) -> StoredTable:
-        fields = OUTCOME_FIELDS | DECIDING_TOTALS | {"first_batch": "date", "last_batch": "date"}
-        return StoredTable(self.spark, self.path, ddl(fields), key=["txn_id"])
+        fields = OUTCOME_FIELDS | DECIDING_TOTALS | _BATCH_FIELDS
+        return StoredTable(self.spark, self.path, fields, key=["txn_id"])
 
     def read(self) -> DataFrame:
         """The outcomes, with the dates of the first and last batch that touched each key."""
-        return self.table.read().select(*OUTCOME_FIELDS, "first_batch", "last_batch")
+        return self.table.read().select(*OUTCOME_FIELDS, *_BATCH_FIELDS)
 
     def merge(self, batch: date, legs: DataFrame, records: DataFrame) -> None:
         """Merge the batch with this date, unless it is merged already. Any order will do."""
         if self.table.has(str(batch)):
             return
-        dates = {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
-        new = stage(match_keys(legs, records).select("txn_id", *DECIDING_TOTALS)).withColumns(dates)
-        stored = self.table.read(keys=new).select(*new.columns)
-        totals = (
-            stored.unionByName(new)
-            .groupBy("txn_id")
-            .agg(
+        with scratch_scope(self.spark):
+            new = stage(match_keys(legs, records).select("txn_id", *DECIDING_TOTALS))
+            new = new.withColumns(dict.fromkeys(_BATCH_FIELDS, F.lit(batch)))
+            both = self.table.read(keys=new).select(*new.columns).unionByName(new)
+            totals = both.groupBy("txn_id").agg(
                 *merged_totals(),
                 F.min("first_batch").alias("first_batch"),
                 F.max("last_batch").alias("last_batch"),
             )
-        )
-        self.table.upsert(str(batch), classify(totals))
+            self.table.upsert(str(batch), classify(totals))
+
+    def catch_up(self, legs: DataFrame, records: DataFrame) -> None:
+        """Merge the rows of whole months, one batch per month of arrival, oldest first."""
+        needed = stack(legs, records).select("txn_id", "side", "status", "amount", "received_at")
+        with scratch_scope(self.spark):
+            for month, rows in monthly_batches(needed).items():
+                self.merge(month, rows.where(is_leg()), rows.where(~is_leg()))
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,7 @@ class CurrentFeed:
 
     @property
     def table(self) -> StoredTable:
-        arrivals = "received_at timestamp_ntz, row_count bigint, first_received_at timestamp_ntz"
-        schema = f"{ddl(FEED.fields)}, {arrivals}"
-        return StoredTable(self.spark, self.path, schema, key=["record_id"])
+        return StoredTable(self.spark, self.path, _CURRENT_RECORD_FIELDS, key=["record_id"])
 
     def read(self) -> DataFrame:
         """Each record's winning row, with how many rows it has had and when the first came."""
@@ -89,14 +87,17 @@ class CurrentFeed:
         if self.table.has(str(batch)):
             return
         stored = self.table.read(keys=records.select("record_id").distinct())
-        new = records.withColumns({"row_count": F.lit(1), "first_received_at": F.col("received_at")})
-        merged = (
-            stored.unionByName(new.select(*stored.columns))
-            .groupBy("record_id")
-            .agg(
-                winning_version().alias("winner"),
-                F.sum("row_count").alias("row_count"),
-                F.min("first_received_at").alias("first_received_at"),
-            )
+        once = {"row_count": F.lit(1), "first_received_at": F.col("received_at")}
+        both = stored.unionByName(records.withColumns(once).select(*stored.columns))
+        merged = both.groupBy("record_id").agg(
+            winning_version().alias("winner"),
+            F.sum("row_count").alias("row_count"),
+            F.min("first_received_at").alias("first_received_at"),
         )
         self.table.upsert(str(batch), merged.select("*", "winner.*"))
+
+    def catch_up(self, records: DataFrame) -> None:
+        """Merge the records of whole months, one batch per month of arrival, oldest first."""
+        with scratch_scope(self.spark):
+            for month, rows in monthly_batches(records).items():
+                self.merge(month, rows)

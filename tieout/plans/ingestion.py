@@ -6,17 +6,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.domain import Layout, ddl
-from tieout.operators.validation import rejected_rows, require_valid, valid_rows
+from tieout.domain import Layout
+from tieout.operators.validation import (
+    REJECTED,
+    rejected_rows,
+    rejection,
+    require_none_rejected,
+    screened_rows,
+)
 from tieout.sources.csv_files import read_cells
 from tieout.sources.storage import literal_path
 from tieout.sources.stored_table import StoredTable
-from tieout.sources.tables import raw_schema
+
+_VALID = "valid"
+_QUARANTINE = "quarantine"
 
 
 @dataclass(frozen=True)
 class Ingestion:
-    """The typed table of one input under `folder`, with its quarantine beside it."""
+    """The typed table of one input under `folder`, and its quarantine.
+
+    The two are zones of one stored table, so a load fills both in one pass and commits both or
+    neither.
+    """
 
     spark: SparkSession
     folder: str
@@ -24,18 +36,22 @@ class Ingestion:
 
     @property
     def table(self) -> StoredTable:
-        """The valid rows. Each batch's note lists the files that it came from."""
-        schema = f"{ddl(self.layout.fields)}, received_at timestamp_ntz"
-        path = f"{self.folder}/{self.layout.name}"
-        return StoredTable(self.spark, path, schema, partition_by=["date"])
+        """All rows loaded. Each batch's note lists the files that it came from."""
+        added = {"received_at": "timestamp_ntz", REJECTED: "array<string>", "zone": "string"}
+        path, fields = f"{self.folder}/{self.layout.name}", self.layout.fields | added
+        return StoredTable(self.spark, path, fields, partition_by=["zone", "date"])
 
-    @property
-    def quarantine(self) -> StoredTable:
+    def read(self) -> DataFrame:
+        """The valid rows, typed. A filter on `date` skips the files of other days."""
+        valid = self.table.read().where(F.col("zone") == _VALID)
+        return valid.select(*self.layout.columns, "received_at")
+
+    def read_quarantine(self) -> DataFrame:
         """The invalid rows with their cells, their file and the fields at fault."""
-        schema = f"{raw_schema(self.layout)}, source_file string, bad_fields string"
-        return StoredTable(self.spark, f"{self.folder}/{self.layout.name}_quarantine", schema)
+        invalid = self.table.read().where(F.col("zone") == _QUARANTINE)
+        return invalid.select(*rejection(self.layout), "received_at")
 
-    def load(self, source: str, *, strict: bool = True, multiline: bool = True) -> list[str]:
+    def load(self, source: str, *, strict: bool = True) -> list[str]:
         """Load the files at `source` that are not in the table yet, and return their paths.
 
         A file is known by its path. In strict mode one invalid row raises `InvalidRows` and nothing
@@ -45,21 +61,18 @@ class Ingestion:
         files = sorted(set(self.spark.read.text(source).inputFiles()) - loaded)
         if not files:
             return files
-        listing = "\n".join(files)
-        label = hashlib.sha256(listing.encode()).hexdigest()
 
-        raw = self._read(files, multiline)
-        rejected = rejected_rows(raw, self.layout)
+        raw = self._read_files(files)
         if strict:
-            require_valid(raw, self.layout, rejected.count())
-        else:
-            # A load that stopped between its two commits has quarantined its files already.
-            set_aside = self.quarantine.read().select("source_file").distinct()
-            self.quarantine.append(label, rejected.join(set_aside, "source_file", "left_anti"))
-        self.table.append(label, valid_rows(raw, self.layout), note=listing)
+            rejected = rejected_rows(raw, self.layout)
+            require_none_rejected(rejected, self.layout, rejected.count())
+        zone = F.when(F.col(REJECTED).isNull(), _VALID).otherwise(_QUARANTINE)
+        rows = screened_rows(raw, self.layout).withColumn("zone", zone)
+        listing = "\n".join(files)
+        self.table.append(hashlib.sha256(listing.encode()).hexdigest(), rows, note=listing)
         return files
 
-    def _read(self, files: list[str], multiline: bool) -> DataFrame:
+    def _read_files(self, files: list[str]) -> DataFrame:
         columns = [*self.layout.columns, "received_at"]
-        cells = read_cells(self.spark, list(map(literal_path, files)), columns, multiline=multiline)
+        cells = read_cells(self.spark, list(map(literal_path, files)), columns)
         return cells.withColumn("received_at", F.col("received_at").try_cast("timestamp_ntz"))

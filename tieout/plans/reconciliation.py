@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.domain import FEED, LEDGER, OUTCOME_FIELDS, TOLERANCE, Layout
-from tieout.operators import integrity
-from tieout.operators.matching import classify, match_keys
-from tieout.operators.validation import keyed_if_valid, rejected_rows, require_valid
+from tieout.operators import integrity, matching, summary
+from tieout.operators.validation import REJECTED, rejection, require_none_rejected, screened_rows
 from tieout.plans.reports import write_reports
-from tieout.sources.csv_files import read_feed_csv, read_ledger_csv, write_csv
-from tieout.sources.scratch import checkpoint
+from tieout.session import run_together
+from tieout.sources.csv_files import read_data_folder, write_csv
+from tieout.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +24,11 @@ BROKEN_TRANSACTIONS_FILE = "broken_transactions.csv"
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """What a run found.
+    """What a run found. None of its tables reads the inputs again.
 
     `checks` has the counts and verdict of the integrity gate, and `invalid_legs` and
-    `invalid_records`, the numbers of rows that validation turned away.
+    `invalid_records`, the numbers of rows that validation turned away. The rejected rows have
+    their cells and `bad_fields`; identical ones are listed once, with their `row_count`.
     """
 
     outcomes: DataFrame
@@ -36,9 +37,29 @@ class Reconciliation:
     rejected_records: DataFrame
     broken_transactions: DataFrame
 
+    @property
+    def breaks(self) -> DataFrame:
+        """The outcomes that need attention."""
+        return matching.breaks(self.outcomes)
+
+    @property
+    def matched(self) -> DataFrame:
+        """The outcomes that reconciled cleanly."""
+        return matching.matched(self.outcomes)
+
+    @property
+    def summary(self) -> DataFrame:
+        """The count and amount of each break type, and of all of them."""
+        return summary.break_summary(self.outcomes)
+
+    @property
+    def headline(self) -> DataFrame:
+        """One row with the money at risk and reconciled, and the counts behind them."""
+        return summary.headline(self.outcomes)
+
 
 def invalid_row_counts() -> list[Column]:
-    """Aggregates over key totals: the rows that `keyed_if_valid` left without a key."""
+    """Aggregates over the key totals of screened rows: how many were left without a key."""
     return [
         F.coalesce(F.sum(F.when(F.col("txn_id").isNull(), F.col(rows))), F.lit(0)).alias(name)
         for name, rows in {"invalid_legs": "leg_count", "invalid_records": "record_count"}.items()
@@ -54,7 +75,7 @@ def reconcile(
     returned: invalid rows are left out, while short and unbalanced transactions stay in.
     """
     run = _examine(ledger, feed, tolerance)
-    _enforce(run.checks, ledger, feed, strict)
+    _enforce(run, strict)
     return run
 
 
@@ -66,7 +87,6 @@ def reconcile_folder(
     strict: bool = True,
     tolerance: Decimal = TOLERANCE,
     run_date: date | None = None,
-    multiline: bool = True,
 ) -> Reconciliation:
     """Reconcile `ledger.csv` and `external.csv` of `data_dir` and publish to `out_dir`.
 
@@ -74,42 +94,42 @@ def reconcile_folder(
     run, which then stops before it writes any report, leaves its reasons behind. Breaks are a
     result, not a failure.
     """
-    ledger = read_ledger_csv(spark, f"{data_dir}/{LEDGER.file_name}", multiline=multiline)
-    feed = read_feed_csv(spark, f"{data_dir}/{FEED.file_name}", multiline=multiline)
-    run = _examine(ledger, feed, tolerance)
-
+    run = _examine(*read_data_folder(spark, data_dir), tolerance)
     quarantine = f"{out_dir}/{QUARANTINE_FOLDER}"
-    write_csv(run.rejected_legs, f"{quarantine}/{LEDGER.file_name}")
-    write_csv(run.rejected_records, f"{quarantine}/{FEED.file_name}")
-    write_csv(run.broken_transactions, f"{quarantine}/{BROKEN_TRANSACTIONS_FILE}")
-
-    _enforce(run.checks, ledger, feed, strict)
+    run_together(
+        spark,
+        lambda: write_csv(run.rejected_legs, quarantine, LEDGER.file_name),
+        lambda: write_csv(run.rejected_records, quarantine, FEED.file_name),
+        lambda: write_csv(run.broken_transactions, quarantine, BROKEN_TRANSACTIONS_FILE),
+    )
+    _enforce(run, strict)
     write_reports(run.outcomes, out_dir, run_date)
     return run
 
 
 def _examine(ledger: DataFrame, feed: DataFrame, tolerance: Decimal) -> Reconciliation:
-    totals = checkpoint(match_keys(keyed_if_valid(ledger, LEDGER), keyed_if_valid(feed, FEED)))
-    checks = integrity.check_books(totals, *invalid_row_counts(), tolerance=tolerance).first()
+    legs, records = screened_rows(ledger, LEDGER), screened_rows(feed, FEED)
+    totals = stage(matching.match_keys(legs, records, by=[REJECTED]))
     keys = totals.where(F.col("txn_id").isNotNull())
     return Reconciliation(
-        outcomes=classify(keys, tolerance).select(*OUTCOME_FIELDS),
-        checks=checks,
-        rejected_legs=_rejected(ledger, LEDGER, checks.invalid_legs),
-        rejected_records=_rejected(feed, FEED, checks.invalid_records),
+        outcomes=matching.classify(keys, tolerance).select(*OUTCOME_FIELDS),
+        checks=integrity.check_books(totals, *invalid_row_counts(), tolerance=tolerance).first(),
+        rejected_legs=_rejected(totals, LEDGER, F.col("leg_count")),
+        rejected_records=_rejected(totals, FEED, F.col("record_count")),
         broken_transactions=integrity.with_difference(keys.where(integrity.is_broken(tolerance))),
     )
 
 
-def _rejected(raw: DataFrame, layout: Layout, invalid_count: int) -> DataFrame:
-    """The invalid rows. An input that is known to have none is not read again to find them."""
-    return rejected_rows(raw if invalid_count else raw.limit(0), layout)
+def _rejected(totals: DataFrame, layout: Layout, row_count: Column) -> DataFrame:
+    rejected = totals.where(F.col("txn_id").isNull() & (row_count > 0))
+    return rejected.select(*rejection(layout), row_count.alias("row_count"))
 
 
-def _enforce(checks: Row, ledger: DataFrame, feed: DataFrame, strict: bool) -> None:
+def _enforce(run: Reconciliation, strict: bool) -> None:
+    checks = run.checks
     if strict:
-        require_valid(ledger, LEDGER, checks.invalid_legs)
-        require_valid(feed, FEED, checks.invalid_records)
+        require_none_rejected(run.rejected_legs, LEDGER, checks.invalid_legs)
+        require_none_rejected(run.rejected_records, FEED, checks.invalid_records)
         integrity.require_accepted(checks)
     elif checks.invalid_legs or checks.invalid_records or checks.verdict != integrity.ACCEPTED:
         log.warning(

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.domain import OUTCOME_FIELDS, TOTAL_TYPE, ddl
 from tieout.operators.matching import breaks
 from tieout.operators.ordering import number_rows
-from tieout.operators.summary import REPORT_ORDER, audit_report, break_summary
+from tieout.operators.summary import REPORT_ORDER, audit_report, break_summary, headline_totals
+from tieout.session import run_together
 from tieout.sources.csv_files import read_written_csv, write_csv
 from tieout.sources.scratch import checkpoint
 from tieout.sources.storage import write_text
@@ -29,46 +30,54 @@ The other {matched_count} keys, worth {reconciled_text}, each agree with exactly
 | Finding | Keys | Amount | Meaning |
 | :-- | --: | --: | :-- |
 """
-
-
-def write_breaks_csv(outcomes: DataFrame, out_dir: str) -> None:
-    """Write the breaks in report order, which runs through the part files by name."""
-    ordered = breaks(outcomes).select(*OUTCOME_FIELDS).orderBy(*REPORT_ORDER)
-    write_csv(ordered, f"{out_dir}/{BREAKS_FILE}")
-
-
-def write_summary_csv(outcomes: DataFrame, out_dir: str) -> None:
-    """Write the five summary lines, in order, as one part file."""
-    lines = break_summary(outcomes).coalesce(1).sortWithinPartitions("position")
-    write_csv(lines.select(*_SUMMARY_FIELDS), f"{out_dir}/{SUMMARY_FILE}")
+_PAGE_LINE = "| {break_type} | {break_count} | {amount_text} | {description} |\n"
 
 
 def write_reports(outcomes: DataFrame, out_dir: str, run_date: date | None = None) -> DataFrame:
     """Replace the three reports in `out_dir` and return the audit report's content.
 
-    `outcomes` is read once per report, so pass those of `reconcile`, which are computed already.
+    `outcomes` is read more than once, so pass those of `reconcile`, which are computed already.
     The run date is today unless given.
     """
-    write_breaks_csv(outcomes, out_dir)
-    write_summary_csv(outcomes, out_dir)
-    content = checkpoint(audit_report(outcomes, run_date or date.today()))
-    write_text(outcomes.sparkSession, f"{out_dir}/{AUDIT_FILE}", _page(content.collect()))
+
+    def write_figures() -> DataFrame:
+        figures = checkpoint(break_summary(outcomes, *headline_totals()))
+        write_summary_csv(figures, out_dir)
+        content = audit_report(figures, run_date or date.today())
+        _write_audit_page(content, out_dir)
+        return content
+
+    spark = outcomes.sparkSession
+    content, _ = run_together(spark, write_figures, lambda: write_breaks_csv(outcomes, out_dir))
     return content
 
 
-def _page(lines: list[Row]) -> str:
-    lines = sorted(lines, key=lambda line: line.position)
-    table = "".join(
-        f"| {line.break_type} | {line.break_count} | {line.amount_text}"
-        f" | {line.description or ''} |\n"
-        for line in lines
-    )
-    return _PAGE.format(**lines[-1].asDict()) + table
+def write_breaks_csv(outcomes: DataFrame, out_dir: str) -> None:
+    """Write the breaks in report order, which runs through the part files by name."""
+    write_csv(breaks(outcomes).select(*OUTCOME_FIELDS).orderBy(*REPORT_ORDER), out_dir, BREAKS_FILE)
+
+
+def write_summary_csv(summary: DataFrame, out_dir: str) -> None:
+    """Write the five lines of `break_summary` as one plain file."""
+    cells = [[line[name] for name in _SUMMARY_FIELDS] for line in _five_lines(summary)]
+    text = "".join(",".join(map(str, row)) + "\n" for row in [_SUMMARY_FIELDS, *cells])
+    write_text(summary.sparkSession, f"{out_dir}/{SUMMARY_FILE}", text)
+
+
+def _write_audit_page(content: DataFrame, out_dir: str) -> None:
+    lines = _five_lines(content.fillna("", "description"))
+    page = _PAGE.format(**lines[-1]) + "".join(_PAGE_LINE.format(**line) for line in lines)
+    write_text(content.sparkSession, f"{out_dir}/{AUDIT_FILE}", page)
+
+
+def _five_lines(summary: DataFrame) -> list[dict]:
+    """The line of each break type and the total line, in order."""
+    return sorted((line.asDict() for line in summary.collect()), key=lambda line: line["position"])
 
 
 def read_breaks_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     """The published breaks, each with its `position` in the report."""
-    rows = read_written_csv(spark, f"{out_dir}/{BREAKS_FILE}", ddl(OUTCOME_FIELDS))
+    rows = read_written_csv(spark, out_dir, BREAKS_FILE, ddl(OUTCOME_FIELDS))
     placed = rows.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("line"))
     # Part numbers outgrow their zero padding in a very large report.
     part = F.split_part("file_name", F.lit("-"), F.lit(2)).cast("int")
@@ -77,5 +86,5 @@ def read_breaks_csv(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_summary_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     """The published summary lines, each with its `position` in the file."""
-    lines = read_written_csv(spark, f"{out_dir}/{SUMMARY_FILE}", ddl(_SUMMARY_FIELDS))
+    lines = read_written_csv(spark, out_dir, SUMMARY_FILE, ddl(_SUMMARY_FIELDS))
     return lines.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")

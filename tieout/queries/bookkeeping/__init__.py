@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.domain import LEDGER, ddl
-from tieout.operators import accounts, integrity, journals, sampling
+from tieout.operators import accounts, currencies, integrity, journals, sampling
 from tieout.queries.books import Books
 from tieout.sources.csv_files import read_written_csv, write_ledger_csv
 from tieout.sources.scratch import scratch_folder
@@ -46,9 +46,9 @@ def validate_journals(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_journal_legs(spark: SparkSession, tables: str) -> DataFrame:
     """Write the legs of the sound nested transactions as ledger CSV and read it back."""
-    path = f"{scratch_folder(spark, 'export')}/{LEDGER.file_name}"
-    write_ledger_csv(journals.sound_journal_legs(Books(spark, tables).table("journals")), path)
-    return read_written_csv(spark, path, ddl(LEDGER.fields))
+    folder = scratch_folder(spark, "export")
+    write_ledger_csv(journals.sound_journal_legs(Books(spark, tables).table("journals")), folder)
+    return read_written_csv(spark, folder, LEDGER.file_name, ddl(LEDGER.fields))
 
 
 def account_balances(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,6 +83,18 @@ def late_postings(spark: SparkSession, tables: str) -> DataFrame:
     return accounts.late_postings(Books(spark, tables).legs)
 
 
+def overdrawn_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """The spells in which a customer had spent more than was paid in, and how deep they went."""
+    books = Books(spark, tables)
+    return accounts.overdrawn_customers(books.legs, books.table("gl_accounts"))
+
+
+def fx_revaluation(spark: SparkSession, tables: str) -> DataFrame:
+    """The foreign balances in dollars at each month end, and what the rates alone did to them."""
+    books = Books(spark, tables)
+    return currencies.revalue_balances(books.legs, books.table("fx_rates"))
+
+
 def audit_sample(spark: SparkSession, tables: str) -> DataFrame:
     """A repeatable sample of transactions in which every cent has the same weight."""
     return sampling.audit_sample(Books(spark, tables).legs)

@@ -31,7 +31,6 @@ _TOPICS = (
     replays,
     predictions,
 )
-_SHARED_SQL = "_books.sql"
 
 
 def all_queries() -> dict[str, Query]:
@@ -47,12 +46,14 @@ def all_queries() -> dict[str, Query]:
 def sql_statements() -> dict[str, str]:
     """For the queries that plain SQL can state, a DuckDB statement over views of the tables.
 
-    The statements are written for clarity rather than scale and share no code with the queries,
-    which the tests compare with them.
+    Each is the file NAME.sql beside its query, and builds on the views in `books.sql`. They are
+    written for clarity rather than scale and share no code with the queries, which the tests
+    compare with them.
     """
-    texts = {file.name: file.read_text("utf-8") for file in (files(__package__) / "sql").iterdir()}
-    shared = texts.pop(_SHARED_SQL)
+    shared = files(__package__).joinpath("books.sql").read_text("utf-8")
     return {
-        name.removesuffix(".sql"): f"{shared}\nSELECT * FROM (\n{text})"
-        for name, text in sorted(texts.items())
+        file.name.removesuffix(".sql"): f"{shared}\nSELECT * FROM (\n{file.read_text('utf-8')})"
+        for topic in _TOPICS
+        for file in sorted(files(topic).iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".sql")
     }

@@ -18,9 +18,9 @@ def post_legs(spark: SparkSession, tables: str) -> DataFrame:
 
 def expected_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Write the bank file that clean settlement of every payment would give, and read it back."""
-    path = f"{scratch_folder(spark, 'expected')}/{FEED.file_name}"
-    write_feed_csv(posting.expected_feed(read_table(spark, tables, "payments")), path)
-    return read_written_csv(spark, path, ddl(FEED.fields))
+    folder = scratch_folder(spark, "expected")
+    write_feed_csv(posting.expected_feed(read_table(spark, tables, "payments")), folder)
+    return read_written_csv(spark, folder, FEED.file_name, ddl(FEED.fields))
 
 
 def assign_scenarios(spark: SparkSession, tables: str) -> DataFrame:

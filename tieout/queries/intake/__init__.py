@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.domain import FEED, LEDGER, Layout
-from tieout.operators import quality
+from tieout.operators import bank_links, quality
 from tieout.operators.validation import rejected_rows
 from tieout.plans.deliveries import read_delivered
 from tieout.plans.ingestion import Ingestion
 from tieout.queries.books import Books
 from tieout.sources.csv_files import write_csv
-from tieout.sources.scratch import scratch_folder
+from tieout.sources.scratch import scratch_folder, scratch_scope
 
 
 def _export_and_ingest(raw: DataFrame, layout: Layout) -> DataFrame:
-    folder = scratch_folder(raw.sparkSession, "ingest")
-    source = f"{folder}/{layout.file_name}"
-    write_csv(raw, source)
-    ingestion = Ingestion(raw.sparkSession, f"{folder}/tables", layout)
-    ingestion.load(source, strict=False)
-    return ingestion.table.read()
+    spark = raw.sparkSession
+    ingestion = Ingestion(spark, scratch_folder(spark, "ingested"), layout)
+    with scratch_scope(spark):
+        export = scratch_folder(spark, "export")
+        write_csv(raw, export, layout.file_name)
+        ingestion.load(f"{export}/{layout.file_name}", strict=False)
+    return ingestion.read()
 
 
 def ingest_ledger(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,4 +77,14 @@ def repeated_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 def feed_sequence_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The record numbers that each bank link never sent."""
-    return quality.sequence_gaps(Books(spark, tables).feed)
+    return bank_links.sequence_gaps(Books(spark, tables).feed)
+
+
+def feed_outages(spark: SparkSession, tables: str) -> DataFrame:
+    """The times when a bank link sent nothing for a day or more."""
+    return bank_links.outages(Books(spark, tables).feed)
+
+
+def resent_deliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """The data folders that were handed in again, each with the first one like it."""
+    return quality.resent_deliveries(Books(spark, tables).table("deliveries"))

@@ -1,14 +1,16 @@
 """Size, place and explain the breaks."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import diagnosis, exposure, networks
+from tieout.operators import currencies, diagnosis, exposure, networks
 from tieout.queries.books import PERIOD_END, Books
 
 
-def break_aging(spark: SparkSession, tables: str) -> DataFrame:
+def break_aging(spark: SparkSession, tables: str, as_of: date = PERIOD_END) -> DataFrame:
     """The open breaks by type and by their age at the period's end."""
-    return exposure.break_aging(*Books(spark, tables).sides, as_of=PERIOD_END)
+    return exposure.break_aging(*Books(spark, tables).sides, as_of)
 
 
 def top_breaks(spark: SparkSession, tables: str) -> DataFrame:
@@ -18,8 +20,7 @@ def top_breaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def at_risk_by_account(spark: SparkSession, tables: str) -> DataFrame:
     """The money at risk spread over the debited accounts, to the cent."""
-    books = Books(spark, tables)
-    return exposure.at_risk_by_account(books.outcomes, books.legs)
+    return exposure.at_risk_by_account(*Books(spark, tables).sides)
 
 
 def outcome_cube(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,7 +31,7 @@ def outcome_cube(spark: SparkSession, tables: str) -> DataFrame:
 def at_risk_in_usd(spark: SparkSession, tables: str) -> DataFrame:
     """Every break valued in dollars at the rate in force on its date."""
     books = Books(spark, tables)
-    return exposure.at_risk_in_usd(*books.sides, books.table("fx_rates"))
+    return currencies.at_risk_in_usd(*books.sides, books.table("fx_rates"))
 
 
 def ledger_to_bank_bridge(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,7 +57,7 @@ def mismatch_diagnosis(spark: SparkSession, tables: str) -> DataFrame:
 def break_cases(spark: SparkSession, tables: str) -> DataFrame:
     """The breaks bundled into cases by the customer accounts that link them."""
     books = Books(spark, tables)
-    return networks.break_cases(books.outcomes, books.legs, books.table("gl_accounts"))
+    return networks.break_cases(*books.sides, books.table("gl_accounts"))
 
 
 def trace_unsettled_funds(spark: SparkSession, tables: str) -> DataFrame:

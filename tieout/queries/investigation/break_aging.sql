@@ -3,12 +3,14 @@ WITH ages AS (
 ),
 
 bands (age_band, youngest, oldest) AS (
-    VALUES ('0-7', NULL, 7), ('8-30', 8, 30), ('31-60', 31, 60), ('61-90', 61, 90), ('91+', 91, NULL)
+    VALUES
+        ('0-7', NULL, 7), ('8-30', 8, 30), ('31-60', 31, 60), ('61-90', 61, 90), ('91+', 91, NULL)
 ),
 
 lines AS (
     SELECT
-        unnest(['AMOUNT_MISMATCH', 'STUCK_UNSETTLED', 'DUPLICATE', 'EXCESS_CREDIT']) AS break_type, *
+        unnest(['AMOUNT_MISMATCH', 'STUCK_UNSETTLED', 'DUPLICATE', 'EXCESS_CREDIT']) AS break_type,
+        *
     FROM bands
 )
 

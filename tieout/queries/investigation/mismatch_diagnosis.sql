@@ -22,7 +22,8 @@ SELECT
             FROM legs WHERE legs.txn_id = mismatches.txn_id AND legs.currency = mismatches.currency
         ) THEN 'CURRENCY'
         WHEN greatest(internal_amount, settled_amount) IN (
-            10 * least(internal_amount, settled_amount), 100 * least(internal_amount, settled_amount)
+            10 * least(internal_amount, settled_amount),
+            100 * least(internal_amount, settled_amount)
         ) THEN 'DECIMAL_SHIFT'
         WHEN theirs IN [
             left(ours, i - 1) || ours[i + 1] || ours[i] || ours[i + 2:] FOR i IN range(1, len(ours))

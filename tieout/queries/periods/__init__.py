@@ -4,11 +4,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.functions.rows import is_leg
 from tieout.operators import history, timing
-from tieout.operators.matching import stack
 from tieout.plans.daily_runs import DailyRuns, RiskAlerts, StatusHistory, arrival_span
-from tieout.plans.incremental import CurrentFeed, OutcomeTable, monthly_batches
+from tieout.plans.incremental import CurrentFeed, OutcomeTable
 from tieout.queries.books import Books
 from tieout.sources.scratch import scratch_folder
 
@@ -39,18 +37,14 @@ def status_history(spark: SparkSession, tables: str) -> DataFrame:
 def incremental_outcome_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Merge each month's arrivals into a stored outcome table, and read the table."""
     table = OutcomeTable(spark, scratch_folder(spark, "outcomes"))
-    rows = stack(*Books(spark, tables).sides)
-    needed = rows.select("txn_id", "side", "status", "amount", "received_at")
-    for month, batch in monthly_batches(needed):
-        table.merge(month, batch.where(is_leg()), batch.where(~is_leg()))
+    table.catch_up(*Books(spark, tables).sides)
     return table.read()
 
 
 def feed_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge each month's records into a table of their current versions, and read the table."""
     table = CurrentFeed(spark, scratch_folder(spark, "feed"))
-    for month, batch in monthly_batches(Books(spark, tables).records):
-        table.merge(month, batch)
+    table.catch_up(Books(spark, tables).records)
     return table.read()
 
 

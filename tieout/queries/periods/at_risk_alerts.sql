@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(received_day), max(received_day), INTERVAL 1 DAY))::DATE AS day
+    SELECT
+        unnest(generate_series(min(received_day), max(received_day), INTERVAL 1 DAY))::DATE AS day
     FROM typed_rows
 ),
 

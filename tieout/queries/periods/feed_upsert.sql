@@ -5,5 +5,6 @@ SELECT
 FROM records
 QUALIFY 1 = row_number() OVER (
     PARTITION BY record_id
-    ORDER BY status = 'pending', received_at DESC, date DESC, amount DESC, txn_id DESC, currency DESC
+    ORDER BY
+        status = 'pending', received_at DESC, date DESC, amount DESC, txn_id DESC, currency DESC
 )

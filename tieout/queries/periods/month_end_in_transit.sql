@@ -1,9 +1,9 @@
 WITH days_between AS (
     SELECT
         *,
-        unnest(
-            range(least(posted_date, settled_date), greatest(posted_date, settled_date), INTERVAL 1 DAY)
-        )::DATE AS day
+        least(posted_date, settled_date) AS earlier,
+        greatest(posted_date, settled_date) AS later,
+        unnest(range(earlier, later, INTERVAL 1 DAY))::DATE AS day
     FROM transactions JOIN feed_keys USING (txn_id)
 )
 

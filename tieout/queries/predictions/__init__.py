@@ -35,28 +35,34 @@ def orphan_prescreen(spark: SparkSession, tables: str) -> DataFrame:
     return estimates.orphan_prescreen(*Books(spark, tables).sides)
 
 
-def write_off_model(spark: SparkSession, tables: str) -> DataFrame:
+def write_off_model(spark: SparkSession, tables: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """For every recent review, the chance that its break is written off."""
     books, path = Books(spark, tables), scratch_folder(spark, "write-off-model")
     reviews = books.table("break_reviews")
-    return write_offs.learn_write_offs(reviews, *books.sides, TRAINING_CUTOFF, path)
+    return write_offs.learn_write_offs(reviews, *books.sides, cutoff, path)
 
 
-def match_acceptance_model(spark: SparkSession, tables: str) -> DataFrame:
+def match_acceptance_model(
+    spark: SparkSession, tables: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """For every recently proposed pair, the chance that an analyst accepts it."""
     books, path = Books(spark, tables), scratch_folder(spark, "match-model")
     reviews = books.table("match_reviews")
-    return match_acceptance.learn_match_acceptance(reviews, *books.sides, TRAINING_CUTOFF, path)
+    return match_acceptance.learn_match_acceptance(reviews, *books.sides, cutoff, path)
 
 
-def settlement_delay_model(spark: SparkSession, tables: str) -> DataFrame:
+def settlement_delay_model(
+    spark: SparkSession, tables: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """For every recent transaction, the days that it should take to settle."""
-    return settlement_delay.learn_delays(*Books(spark, tables).sides, TRAINING_CUTOFF)
+    return settlement_delay.learn_delays(*Books(spark, tables).sides, cutoff)
 
 
-def settlement_volume_forecast(spark: SparkSession, tables: str) -> DataFrame:
+def settlement_volume_forecast(
+    spark: SparkSession, tables: str, start: date = FORECAST_START
+) -> DataFrame:
     """The number of settlements to expect per currency on each day of four weeks."""
-    return settlement_volume.forecast_volume(Books(spark, tables).records, FORECAST_START)
+    return settlement_volume.forecast_volume(Books(spark, tables).records, start)
 
 
 def unusual_postings(spark: SparkSession, tables: str) -> DataFrame:

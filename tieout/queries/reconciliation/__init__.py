@@ -1,5 +1,7 @@
 """Match the ledger against the bank feed and report the result."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import matching, summary
@@ -7,15 +9,17 @@ from tieout.plans import deliveries, reports
 from tieout.plans.reconciliation import reconcile, reconcile_folder
 from tieout.queries.books import PERIOD_END, Books
 from tieout.sources.csv_files import write_data_folder
-from tieout.sources.scratch import scratch_folder
+from tieout.sources.scratch import scratch_folder, scratch_scope
 
 
 def reconcile_files(spark: SparkSession, tables: str) -> DataFrame:
     """Export both inputs as a data folder, run the file job on it and read its breaks report."""
-    books, folder = Books(spark, tables), scratch_folder(spark, "reconcile")
-    write_data_folder(books.ledger, books.feed, f"{folder}/data")
-    reconcile_folder(spark, f"{folder}/data", f"{folder}/reports", strict=False)
-    return reports.read_breaks_csv(spark, f"{folder}/reports")
+    books, out_dir = Books(spark, tables), scratch_folder(spark, "reports")
+    with scratch_scope(spark):
+        data_dir = scratch_folder(spark, "export")
+        write_data_folder(books.ledger, books.feed, data_dir)
+        reconcile_folder(spark, data_dir, out_dir, strict=False)
+    return reports.read_breaks_csv(spark, out_dir)
 
 
 def reconcile_outcomes(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,10 +34,12 @@ def reconcile_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     return deliveries.reconcile_deliveries(delivered, scratch_folder(spark, "deliveries"))
 
 
-def publish_audit_report(spark: SparkSession, tables: str) -> DataFrame:
+def publish_audit_report(
+    spark: SparkSession, tables: str, run_date: date = PERIOD_END
+) -> DataFrame:
     """Publish the three reports for the period and return the audit report's content."""
     outcomes = reconcile_outcomes(spark, tables)
-    return reports.write_reports(outcomes, scratch_folder(spark, "reports"), PERIOD_END)
+    return reports.write_reports(outcomes, scratch_folder(spark, "reports"), run_date)
 
 
 def ledger_rollup(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,7 +70,7 @@ def headline_totals(spark: SparkSession, tables: str) -> DataFrame:
 def break_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Write the summary of breaks by type and read it back."""
     out_dir = scratch_folder(spark, "reports")
-    reports.write_summary_csv(Books(spark, tables).outcomes, out_dir)
+    reports.write_summary_csv(summary.break_summary(Books(spark, tables).outcomes), out_dir)
     return reports.read_summary_csv(spark, out_dir)
 
 

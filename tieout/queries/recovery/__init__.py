@@ -1,10 +1,12 @@
-"""Find the matches and mistakes that matching by key can't see."""
+"""Find the matches and mistakes that matching by key can't see, and close the breaks."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import amount_matching, key_repair, set_matching, twins
+from tieout.operators import amount_matching, clearing, key_repair, set_matching, twins
 from tieout.operators.amount_matching import open_items
-from tieout.queries.books import Books
+from tieout.queries.books import PERIOD_END, Books
 
 
 def folded_key_matches(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,3 +42,13 @@ def double_postings(spark: SparkSession, tables: str) -> DataFrame:
 def reversal_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Each reversing transaction with the posting that it undoes."""
     return twins.reversal_pairs(Books(spark, tables).legs)
+
+
+def explained_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """The breaks that re-sends, split settlements or miswritten keys explain in full."""
+    return clearing.explained_breaks(*Books(spark, tables).sides)
+
+
+def adjusting_entries(spark: SparkSession, tables: str, posted_on: date = PERIOD_END) -> DataFrame:
+    """Balanced legs that book every break's gap between bank and ledger to suspense."""
+    return clearing.adjusting_entries(*Books(spark, tables).sides, posted_on)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tieout.domain import FEED, LEDGER, RAGGED
+from tieout.domain import FEED, LEDGER, RAGGED, SOURCE_FILE
+from tieout.session import run_together, size_setting
+from tieout.sources.csv_syntax import UNFINISHED_LINE
+from tieout.sources.storage import list_names
 
 # A file with quoted line breaks is read by one task, so no written file may grow large.
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 500_000
 
 _DIALECT = {
     "escape": '"',
@@ -18,33 +21,38 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _UNPARSED = "_unparsed"
+# How the names begin that Spark leaves in a folder that it writes.
+_WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace `path` with a folder of CSV parts, each with a header. Null is an empty cell."""
+def write_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Write `name` in `folder` as CSV parts, each with a header. Null is an empty cell.
+
+    The parts of an earlier write are replaced. Anything else under that name, such as a ledger
+    that a person put there, raises `FileExistsError` and stays as it is.
+    """
+    path = f"{folder}/{name}"
+    for found in list_names(rows.sparkSession, path):
+        if not found.startswith(_WRITTEN_BY_SPARK):
+            raise FileExistsError(f"will not replace {path}: {found} is not from an earlier run")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, mode="overwrite", header=True)
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back what `write_csv` wrote, failing on anything that doesn't fit the schema."""
+def read_written_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Read back what the library wrote, failing on anything that doesn't fit the schema."""
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n")
-    return reader.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(f"{folder}/{name}", schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
-def read_cells(
-    spark: SparkSession, path: str | list[str], columns: Sequence[str], *, multiline: bool = True
-) -> DataFrame:
+def read_cells(spark: SparkSession, path: str | list[str], columns: Sequence[str]) -> DataFrame:
     """Read the named columns of a CSV file or folder as text, binding them by header name.
 
     An absent column is null, other columns are ignored, and of equal names the last counts. The
     result also has `source_file` and the `ragged` flag. All files of one call must have the same
     header; one that differs fails the read rather than being bound wrongly.
-
-    With `multiline=False` cells can't hold line breaks, and in return Spark splits each large
-    file among many tasks.
     """
-    options = _DIALECT | {"multiLine": multiline}
+    options = _DIALECT | {"multiLine": not _should_split(spark, path)}
     unnamed = spark.read.options(**options).csv(path)
     names = _distinct_names(unnamed.first() or (), columns)
     # With column pruning, the parser would not notice that a row is short or long.
@@ -58,11 +66,25 @@ def read_cells(
     absent = F.lit(None).cast("string")
     return rows.select(
         *((F.col(name) if name in names else absent).alias(name) for name in columns),
-        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col(_UNPARSED).isNotNull().alias(RAGGED),
     )
 
 
+def _should_split(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether some file is too large for one task, and the files can be cut at any line end.
+
+    They can unless a quoted cell holds a line break. Looking for one is a parallel scan, which
+    stops at the first find and is skipped when all files are small.
+    """
+    one_task = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    files = spark.read.load(path, "binaryFile").select("length")
+    if files.where(F.col("length") > one_task).isEmpty():
+        return False
+    line = F.col("value")
+    return spark.read.text(path).where(line.contains('"') & line.rlike(UNFINISHED_LINE)).isEmpty()
+
+
 def _distinct_names(header: Sequence[str | None], wanted: Sequence[str]) -> list[str]:
     """The header with stand-ins for the names Spark can't tell apart: blank or repeated ones."""
     places = {name: place for place, name in enumerate(header) if name}
@@ -72,27 +94,37 @@ def _distinct_names(header: Sequence[str | None], wanted: Sequence[str]) -> list
     return [name if place in kept else f"_ignored_{place}" for place, name in enumerate(header)]
 
 
-def read_ledger_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """The cells of a ledger file or folder, ready for validation."""
-    return read_cells(spark, path, LEDGER.columns, multiline=multiline)
+def read_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of a data folder's `ledger.csv`, ready for validation."""
+    return read_cells(spark, f"{folder}/{LEDGER.file_name}", LEDGER.columns)
+
 
+def read_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of a data folder's `external.csv`, ready for validation."""
+    return read_cells(spark, f"{folder}/{FEED.file_name}", FEED.columns)
 
-def read_feed_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """The cells of a bank file or folder, ready for validation."""
-    return read_cells(spark, path, FEED.columns, multiline=multiline)
 
+def read_data_folder(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The cells of both files of a data folder: the ledger's, then the feed's."""
+    return run_together(
+        spark, lambda: read_ledger_csv(spark, folder), lambda: read_feed_csv(spark, folder)
+    )
 
-def write_ledger_csv(legs: DataFrame, path: str) -> None:
-    """Write the seven ledger columns in their fixed order, with ISO dates."""
-    write_csv(legs.select(*LEDGER.columns), path)
 
+def write_ledger_csv(legs: DataFrame, folder: str) -> None:
+    """Write a data folder's `ledger.csv`: seven columns in their fixed order, with ISO dates."""
+    write_csv(legs.select(*LEDGER.columns), folder, LEDGER.file_name)
 
-def write_feed_csv(records: DataFrame, path: str) -> None:
-    """Write the six feed columns in their fixed order, with ISO dates."""
-    write_csv(records.select(*FEED.columns), path)
+
+def write_feed_csv(records: DataFrame, folder: str) -> None:
+    """Write a data folder's `external.csv`: six columns in their fixed order, with ISO dates."""
+    write_csv(records.select(*FEED.columns), folder, FEED.file_name)
 
 
 def write_data_folder(legs: DataFrame, records: DataFrame, folder: str) -> None:
     """Write both sides as the data folder that the file job reads."""
-    write_ledger_csv(legs, f"{folder}/{LEDGER.file_name}")
-    write_feed_csv(records, f"{folder}/{FEED.file_name}")
+    run_together(
+        legs.sparkSession,
+        lambda: write_ledger_csv(legs, folder),
+        lambda: write_feed_csv(records, folder),
+    )

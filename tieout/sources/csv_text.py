@@ -9,13 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.domain import RAGGED
-
-# A quote is special only at the start of a cell, and a line ends with LF or CRLF. Possessive
-# quantifiers keep matching linear and off the stack, however long a cell is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+from tieout.sources.csv_syntax import CELL, LINE, QUOTED_CELL
 
 # The lines of a large file are dealt out to tasks in runs of this many.
 _LINES_PER_RUN = 1000
@@ -27,7 +21,7 @@ def explode_csv(files: DataFrame, file_id: str, text: str, columns: Sequence[str
     Cells bind by exact header name, and of equal names the last counts. An absent column is null.
     Empty lines are skipped, and `row_no` counts the others from 1, after the header.
     """
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_LINE)), "")
+    lines = F.array_remove(F.regexp_extract_all(text, F.lit(LINE)), "")
     split = files.select(file_id, lines.alias("lines"))
     headed = split.withColumn("header", _cells(F.get("lines", 0)))
     bound = headed.select(
@@ -52,13 +46,13 @@ def explode_csv(files: DataFrame, file_id: str, text: str, columns: Sequence[str
 
 
 def _cells(line: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CELL})"))
     return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
 
 
 def _unquoted(cell: Column) -> Column:
-    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(cell, _QUOTED_CELL, 2)
+    inside = F.replace(F.regexp_extract(cell, QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(cell, QUOTED_CELL, 2)
     return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
 
 

@@ -5,9 +5,16 @@ Nothing is kept on executors, so losing one never costs more than its running ta
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.sources.storage import locate
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -23,25 +30,45 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{_shared_folder(spark)}/tieout/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder that nothing else uses."""
+    folder = f"{_shared_folder(spark)}/tieout/{purpose}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends.
+
+    A DataFrame that reads them must be written out or checkpointed by then.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and once, for a result that is read several times."""
+    """Compute the rows now and once, keeping their partitions and their order."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write the rows as a table and read them back, in `spark` if given.
+def stage(rows: DataFrame) -> DataFrame:
+    """Write the rows as a scratch table and read them back.
 
-    Use this for the lookup side of a join and inside loops. Unlike a checkpoint, a table tells
-    Spark its true size: it is broadcast only if it is under the session's threshold. Beyond that
-    the join is between two plain shuffles, the shape in which adaptive execution can split a hot
-    key; it can't when one side comes straight out of an aggregation.
+    Unlike a checkpoint, a table lets each reader skip columns and tells Spark its true size.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    return stage_in(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def stage_in(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to a new folder and read them back in the given session."""
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

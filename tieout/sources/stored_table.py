@@ -1,8 +1,8 @@
 """A Parquet table that takes batches atomically and at most once.
 
-Each batch is written to its own `batch=N` folder and counts only when its marker exists in
-`_commits`. A job that stops halfway leaves the last complete state readable, and its rerun writes
-over the unfinished folder. A table has one writer at a time.
+Each batch is written to a new `batch=N` folder and counts only when its marker exists in
+`_commits`. A job that stops halfway leaves the last complete state readable, and its unfinished
+folder is never read. Nothing is rewritten in place. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,9 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tieout.domain import ddl
+from tieout.functions.shapes import no_rows
 from tieout.sources.storage import list_names, read_text, write_text
 
 _SNAPSHOT = "snapshot"
@@ -31,13 +32,13 @@ class StoredTable:
     """A table at `path`. Every batch has a label, and a label seen before changes nothing.
 
     With a `key`, a row supersedes the rows of earlier batches that have its key, so an upsert
-    writes only the changed rows. After `compact_after` batches the next one is written as a
+    writes only the changed rows. After `compact_after` batches the next upsert is written as a
     snapshot, which bounds the versions that a reader has to choose from.
     """
 
     spark: SparkSession
     path: str
-    schema: str
+    fields: dict[str, str]
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     compact_after: int = 32
@@ -47,20 +48,18 @@ class StoredTable:
         return any(commit.label == label for commit in self._commits())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in `keys`."""
-        fields = StructType.fromDDL(self.schema).fields
+        """The current rows, or only those whose key occurs in `keys`, which has each key once."""
         folders = [self._folder(commit.number) for commit in self._live_commits()]
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(f"{self.schema}, batch int").option("basePath", self.path)
-        rows = reader.parquet(*folders)
+            return no_rows(self.spark, self.fields)
+        reader = self.spark.read.schema(ddl(self.fields | {"batch": "int"}))
+        rows = reader.option("basePath", self.path).parquet(*folders)
         if keys is not None:
             rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
         if self.key and len(folders) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*(field.name for field in fields))
+        return rows.select(*self.fields)
 
     def notes(self) -> list[str]:
         """The notes of the batches from the last snapshot on, oldest first."""
@@ -81,19 +80,17 @@ class StoredTable:
             self.append(label, rows, note)
         else:
             untouched = self.read().join(rows, list(self.key), "left_anti")
-            self.replace(label, untouched.unionByName(rows.select(untouched.columns)), note)
+            self.replace(label, untouched.unionByName(rows.select(*self.fields)), note)
 
     def _commit(self, kind: str, label: str, rows: DataFrame, note: str) -> None:
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        if self.has(label):
             return
-        number = commits[-1].number + 1 if commits else 0
-        fields = StructType.fromDDL(self.schema).fields
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        rows = rows.select(*(F.col(name).cast(to) for name, to in self.fields.items()))
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
+        number = self._unused_number()
         folder = self._folder(number)
-        rows.write.parquet(folder, mode="overwrite", partitionBy=list(self.partition_by))
+        rows.write.parquet(folder, partitionBy=list(self.partition_by))
         write_text(self.spark, f"{folder}/_note", note)
         marker = f"{number:09d}.{kind}.{quote(label, safe='')}"
         write_text(self.spark, f"{self.path}/_commits/{marker}", "")
@@ -107,5 +104,9 @@ class StoredTable:
         snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
+    def _unused_number(self) -> int:
+        begun = [name for name in list_names(self.spark, self.path) if name.startswith("batch=")]
+        return max((int(name.removeprefix("batch=")) for name in begun), default=-1) + 1
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"

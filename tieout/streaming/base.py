@@ -1,9 +1,10 @@
 """What the streaming jobs share.
 
 State is held by Spark's own streaming aggregations, which reduce a hot key in every task before
-the shuffle. No job sets a watermark: a settlement or a re-send counts however late it comes.
-Results go to stored tables under the number of their micro-batch, so a batch that is replayed
-after a stop changes nothing.
+the shuffle. No job sets a watermark: a settlement or a re-send counts however late it comes. State
+therefore grows with the keys, and is kept in RocksDB rather than on the heap. Results go to stored
+tables under the number of their micro-batch, so a batch that is replayed after a stop changes
+nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -17,9 +18,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tieout.domain import Layout
 from tieout.operators.validation import rejected_rows, valid_rows
-from tieout.sources.scratch import stage
+from tieout.session import default_settings
+from tieout.sources.scratch import scratch_folder, scratch_scope, stage_in
 from tieout.sources.tables import raw_schema
 
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys in the store would cost a further read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamingJob(ABC):
@@ -39,7 +50,8 @@ class StreamingJob(ABC):
     def start(self, *raw_streams: DataFrame) -> list[StreamingQuery]:
         """Start on one stream of raw rows for each of the job's `inputs`."""
         streams = list(zip(raw_streams, self.inputs, strict=True))
-        queries = [self._start(*(valid_rows(raw, layout) for raw, layout in streams))]
+        with default_settings(self.spark, STATE_STORE_SETTINGS):
+            queries = [self._start(*(valid_rows(raw, layout) for raw, layout in streams))]
         if self.keeps_quarantine:
             queries += [self._start_quarantine(raw, layout) for raw, layout in streams]
         return queries
@@ -59,26 +71,32 @@ class StreamingJob(ABC):
 
     def _start_quarantine(self, raw: DataFrame, layout: Layout) -> StreamingQuery:
         name = f"{layout.name}_quarantine"
-        return self._writer(rejected_rows(raw, layout), name).start(f"{self.folder}/{name}", "parquet")
+        writer = self._writer(rejected_rows(raw, layout), name)
+        return writer.start(f"{self.folder}/{name}", "parquet")
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        writer = stream.writeStream.options(checkpointLocation=f"{self.folder}/checkpoints/{name}")
         if self.interval is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=self.interval)
 
     def _for_each_batch(
-        self, stream: DataFrame, apply: Callable[[str, DataFrame], None]
+        self,
+        stream: DataFrame,
+        apply: Callable[[str, DataFrame], None],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
         """Call `apply(label, rows)` with the new or changed rows of every micro-batch.
 
-        The batch is staged first. That commits the stream's state exactly once, even if `apply`
-        skips a replayed batch, and hands the rows to a session with adaptive execution, which
-        Spark turns off inside a stateful stream.
+        The batch is passed through `condense` and staged first. That commits the stream's state
+        exactly once, even if `apply` skips a replayed batch, and hands the rows to a session with
+        adaptive execution, which Spark turns off inside a stateful stream.
         """
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            apply(str(batch_id), stage(rows, self.spark))
+            with scratch_scope(self.spark):
+                folder = scratch_folder(self.spark, "micro-batch")
+                apply(str(batch_id), stage_in(self.spark, condense(rows), folder))
 
         return self._writer(stream, "main").outputMode("update").foreachBatch(on_batch).start()
 
@@ -93,7 +111,8 @@ class StreamingJob(ABC):
         `keys` has, for each `txn_id` in the batch, the `state` aggregates over all its rows so far.
         """
         keys = stream.groupBy("txn_id").agg(*state)
-        both = stream.unionByName(keys.withColumn("is_state", F.lit(True)), allowMissingColumns=True)
+        marked = keys.withColumn("is_state", F.lit(True))
+        both = stream.unionByName(marked, allowMissingColumns=True)
 
         def split(label: str, batch: DataFrame) -> None:
             rows = batch.where(F.col("is_state").isNull()).select(*stream.columns)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.domain import AMOUNT_TYPE, FEED, TOTAL_TYPE, ddl
+from tieout.domain import AMOUNT_TYPE, FEED, TOTAL_TYPE
 from tieout.functions.money import total
 from tieout.functions.rows import is_pending, is_settled, received_day
+from tieout.operators.lookups import Lookup
 from tieout.operators.ordering import running_totals
 from tieout.sources.stored_table import StoredTable
 from tieout.streaming.base import StreamingJob
@@ -22,8 +23,8 @@ class FeedIntake(StreamingJob):
 
     @property
     def table(self) -> StoredTable:
-        schema = f"{ddl(FEED.fields)}, first_received_at timestamp_ntz"
-        return StoredTable(self.spark, f"{self.folder}/records", schema, partition_by=["date"])
+        fields = FEED.fields | {"first_received_at": "timestamp_ntz"}
+        return StoredTable(self.spark, f"{self.folder}/records", fields, partition_by=["date"])
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -50,12 +51,14 @@ class FeedWindows(StreamingJob):
 
     @property
     def table(self) -> StoredTable:
-        schema = (
-            "window_start timestamp_ntz, currency string, record_count bigint,"
-            f" pending_count bigint, settled_total {TOTAL_TYPE}, max_delay_days int"
-        )
-        path = f"{self.folder}/windows"
-        return StoredTable(self.spark, path, schema, key=["window_start", "currency"])
+        key = {"window_start": "timestamp_ntz", "currency": "string"}
+        figures = {
+            "record_count": "bigint",
+            "pending_count": "bigint",
+            "settled_total": TOTAL_TYPE,
+            "max_delay_days": "int",
+        }
+        return StoredTable(self.spark, f"{self.folder}/windows", key | figures, key=list(key))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -88,8 +91,8 @@ class DuplicateAlerts(StreamingJob):
     @property
     def alerts(self) -> StoredTable:
         key = {"txn_id": "string", "settlement_no": "bigint"}
-        schema = ddl(key | _SETTLEMENT_FIELDS | {"first_record_id": "string"})
-        return StoredTable(self.spark, f"{self.folder}/alerts", schema, key=list(key))
+        fields = key | _SETTLEMENT_FIELDS | {"first_record_id": "string"}
+        return StoredTable(self.spark, f"{self.folder}/alerts", fields, key=list(key))
 
     @property
     def last_instant(self) -> StoredTable:
@@ -98,7 +101,7 @@ class DuplicateAlerts(StreamingJob):
         The next batch may bring more of that instant which sort before them, so they are numbered
         again together with it.
         """
-        return StoredTable(self.spark, f"{self.folder}/last_instant", ddl(_SETTLEMENT_FIELDS))
+        return StoredTable(self.spark, f"{self.folder}/last_instant", _SETTLEMENT_FIELDS)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -115,11 +118,12 @@ class DuplicateAlerts(StreamingJob):
         if self.last_instant.has(label):
             return
         recent = settlements.unionByName(self.last_instant.read())
-        repeated = recent.join(keys.where("settled_count > 1"), "txn_id")
+        is_repeated = F.col("settled_count") > 1
+        repeated = Lookup(keys, "txn_id", where=is_repeated, counted_by="settled_count")
         # These are the last of each key's settlements so far, so count back from its total.
         latest_first = [F.desc(name) for name in _ARRIVAL_ORDER]
-        counted = running_totals(repeated, ["txn_id"], latest_first, from_end=F.lit(1))
-        numbered = counted.withColumn("settlement_no", F.col("settled_count") - F.col("from_end") + 1)
+        counted = running_totals(repeated.attach(recent), ["txn_id"], latest_first, back=F.lit(1))
+        numbered = counted.withColumn("settlement_no", F.col("settled_count") - F.col("back") + 1)
         self.alerts.upsert(label, numbered.where("settlement_no > 1"))
 
         latest = recent.agg(F.max("received_at")).scalar()

@@ -1,21 +1,25 @@
-"""Feed a streaming job from an inbox: a folder with `ledger` and `feed` folders of Parquet files."""
+"""Feed a streaming job from an inbox, whose `ledger` and `feed` folders receive Parquet files."""
 
-from datetime import datetime
-from itertools import pairwise
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tieout.domain import Layout
+from tieout.session import run_together
+from tieout.sources.arrivals import split_by_arrival
+from tieout.sources.scratch import scratch_folder, scratch_scope
+from tieout.sources.storage import make_folder, move
 from tieout.sources.tables import raw_schema
-from tieout.streaming.base import StreamingJob, instant
+from tieout.streaming.base import StreamingJob
 
-REPLAY_BATCHES = 3
+MONTHS_PER_BATCH = 2
 
 
 def read_inbox(spark: SparkSession, inbox: str, layout: Layout) -> DataFrame:
-    """The raw rows of one input as a stream with a declared schema."""
-    return spark.readStream.schema(raw_schema(layout)).parquet(f"{inbox}/{layout.name}")
+    """The raw rows of one input, from files at any depth, as a stream with a declared schema."""
+    folder = f"{inbox}/{layout.name}"
+    make_folder(spark, folder)
+    return spark.readStream.schema(raw_schema(layout)).parquet(folder, recursiveFileLookup=True)
 
 
 def run_on_inbox(job: StreamingJob, inbox: str) -> None:
@@ -29,27 +33,19 @@ def run_on_inbox(job: StreamingJob, inbox: str) -> None:
             query.stop()
 
 
-def replay(job: StreamingJob, *history: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Bring a new job up to date from stored raw rows, one table per input, and return its result.
+def replay(job: StreamingJob, *history: DataFrame, months: int = MONTHS_PER_BATCH) -> DataFrame:
+    """What a new job would have made of stored raw rows, given as one table per input.
 
-    The history is cut into equal spans of arrival time, which reach the job in order as one
-    micro-batch each. The job can then go on with live files in the `inbox` under its folder.
+    The history is cut into periods of arrival, which land in a scratch inbox one after another.
+    The job is started from its checkpoint for each, and takes it as one micro-batch.
     """
-    inbox = f"{job.folder}/inbox"
-    for span in _arrival_spans(history, batches):
-        for rows, layout in zip(history, job.inputs, strict=True):
-            rows.where(span).write.parquet(f"{inbox}/{layout.name}", mode="append")
-        run_on_inbox(job, inbox)
+    spark = job.spark
+    with scratch_scope(spark):
+        inbox = scratch_folder(spark, "inbox")
+        periods = run_together(spark, *(partial(split_by_arrival, raw, months) for raw in history))
+        for start in sorted(set().union(*periods)):
+            for folders, layout in zip(periods, job.inputs, strict=True):
+                if start in folders:
+                    move(spark, folders[start], f"{inbox}/{layout.name}/{start}")
+            run_on_inbox(job, inbox)
     return job.read()
-
-
-def _arrival_spans(history: tuple[DataFrame, ...], count: int) -> list[Column]:
-    arrival = F.col("received_at")
-    bounds = [rows.agg(F.min(arrival), F.max(arrival)).first() for rows in history]
-    times: list[datetime] = [time for pair in bounds for time in pair if time is not None]
-    if not times:
-        return [F.lit(True)]
-    first, last = min(times), max(times)
-    starts = [instant(str(first + (last - first) * step / count)) for step in range(count)]
-    spans = [(arrival >= start) & (arrival < end) for start, end in pairwise(starts)]
-    return [*spans, arrival >= starts[-1]]

@@ -3,85 +3,108 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.domain import LEDGER, TOTAL_TYPE, ddl
-from tieout.functions.money import total
+from tieout.domain import LEDGER, TOTAL_TYPE
+from tieout.functions.money import or_zero, total
 from tieout.functions.rows import signed_amount
 from tieout.operators.integrity import is_broken
+from tieout.operators.lookups import Lookup
 from tieout.operators.matching import ledger_totals
-from tieout.operators.ordering import running_totals
-from tieout.sources.scratch import checkpoint
+from tieout.sources.scratch import stage
 from tieout.sources.stored_table import StoredTable
 from tieout.streaming.base import StreamingJob, instant, latest_arrival
 
+# A stretch of an account's time: its net movement, and the lowest and highest level that it stood
+# at before the stretch's last instant, both counted from the level at which the stretch began.
+_STRETCH_FIELDS = {
+    "account": "string",
+    "first_at": "timestamp_ntz",
+    "last_at": "timestamp_ntz",
+    "leg_count": "bigint",
+    "net_amount": TOTAL_TYPE,
+    "low": TOTAL_TYPE,
+    "high": TOTAL_TYPE,
+}
+
 
 class LiveBalances(StreamingJob):
     """Every account's balance, with the lowest and highest level that it has reached.
 
     Legs that arrive at the same instant take effect together. A batch may end in the middle of an
     instant, so the stored extremes leave out the last one and `read` adds it.
+
+    Instants are joined into minutes and minutes into the whole batch, so the clock bounds what one
+    task sees of even the busiest account.
     """
 
     inputs = (LEDGER,)
 
     @property
     def table(self) -> StoredTable:
-        fields = {"account": "string", "received_at": "timestamp_ntz", "leg_count": "bigint"}
-        amounts = dict.fromkeys(("net_amount", "earlier_low", "earlier_high"), TOTAL_TYPE)
-        path = f"{self.folder}/balances"
-        return StoredTable(self.spark, path, ddl(fields | amounts), key=["account"])
+        """Each account's whole past as one stretch."""
+        return StoredTable(self.spark, f"{self.folder}/balances", _STRETCH_FIELDS, key=["account"])
 
     def read(self) -> DataFrame:
         return self.table.read().select(
             "account",
             "leg_count",
             "net_amount",
-            F.least("earlier_low", "net_amount").alias("lowest"),
-            F.greatest("earlier_high", "net_amount").alias("highest"),
+            F.least("low", "net_amount").alias("lowest"),
+            F.greatest("high", "net_amount").alias("highest"),
         )
 
     def _start(self, legs: DataFrame) -> StreamingQuery:
-        movements = legs.select(
-            "account", "received_at", F.lit(1).alias("leg_count"), signed_amount().alias("net_amount")
-        )
-        return self._for_each_batch(movements, self._advance)
-
-    def _advance(self, label: str, movements: DataFrame) -> None:
-        if self.table.has(label):
-            return
-        # A stored row stands for the account's whole past, as one movement at its last instant.
-        stored = self.table.read(keys=movements.select("account").distinct())
-        instants = (
-            stored.unionByName(movements, allowMissingColumns=True)
-            .groupBy("account", "received_at")
-            .agg(
-                F.sum("leg_count").alias("leg_count"),
-                total("net_amount").alias("net_amount"),
-                F.min("earlier_low").alias("earlier_low"),
-                F.max("earlier_high").alias("earlier_high"),
-            )
-        )
-        running = running_totals(
-            instants, ["account"], ["received_at"], seen=F.col("leg_count"), after=F.col("net_amount")
-        )
-        before = F.when(F.col("seen") > F.col("leg_count"), F.col("after") - F.col("net_amount"))
-        balances = running.groupBy("account").agg(
-            F.max("received_at").alias("received_at"),
-            F.sum("leg_count").alias("leg_count"),
-            total("net_amount").alias("net_amount"),
-            F.min(F.least("earlier_low", before)).alias("earlier_low"),
-            F.max(F.greatest("earlier_high", before)).alias("earlier_high"),
-        )
-        self.table.upsert(label, balances)
-
-
-_WATCH_SCHEMA = (
-    "txn_id string, due_at timestamp_ntz, leg_count bigint,"
-    f" debits {TOTAL_TYPE}, credits {TOTAL_TYPE}"
-)
+        movements = legs.select("account", "received_at", signed_amount().alias("movement"))
+        return self._for_each_batch(movements, self._advance, condense=_batch_stretches)
+
+    def _advance(self, label: str, stretches: DataFrame) -> None:
+        both = self.table.read(keys=stretches).unionByName(stretches)
+        self.table.upsert(label, _joined(both))
+
+
+def _batch_stretches(movements: DataFrame) -> DataFrame:
+    instants = movements.groupBy("account", F.col("received_at").alias("first_at")).agg(
+        F.max("received_at").alias("last_at"),
+        F.count("*").alias("leg_count"),
+        total("movement").alias("net_amount"),
+        *(F.lit(None).cast(TOTAL_TYPE).alias(name) for name in ("low", "high")),
+    )
+    minute = F.timestamp_diff("MINUTE", instant("0001-01-01"), "first_at")
+    return _joined(_joined(instants.withColumn("minute", minute), "minute"))
+
+
+def _joined(stretches: DataFrame, *within: str) -> DataFrame:
+    """Join each account's consecutive stretches into one, or into one per value of `within`."""
+    in_time = Window.partitionBy("account", *within).orderBy("first_at", "last_at")
+    end = F.sum("net_amount").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    instant_is_over = F.lead("first_at").over(in_time) > F.col("last_at")
+    placed = stretches.withColumns(
+        {"start": or_zero(end) - F.col("net_amount"), "end": F.when(instant_is_over, end)}
+    )
+
+    def levels(extreme: str) -> list[Column]:
+        return [F.col("start") + F.col(extreme), F.col("end")]
+
+    return placed.groupBy("account", *within).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("leg_count").alias("leg_count"),
+        total("net_amount").alias("net_amount"),
+        F.min(F.least(*levels("low"))).cast(TOTAL_TYPE).alias("low"),
+        F.max(F.greatest(*levels("high"))).cast(TOTAL_TYPE).alias("high"),
+    )
+
+
+_WATCH_FIELDS = {
+    "txn_id": "string",
+    "due_at": "timestamp_ntz",
+    "leg_count": "bigint",
+    "debits": TOTAL_TYPE,
+    "credits": TOTAL_TYPE,
+}
 
 
 @dataclass(frozen=True)
@@ -97,18 +120,19 @@ class BalanceWatch(StreamingJob):
 
     @property
     def alerts(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/alerts", _WATCH_SCHEMA)
+        return StoredTable(self.spark, f"{self.folder}/alerts", _WATCH_FIELDS)
 
     @property
     def waiting(self) -> StoredTable:
         """The totals so far of the transactions that are not due yet. The note is the clock."""
-        return StoredTable(self.spark, f"{self.folder}/waiting", _WATCH_SCHEMA)
+        return StoredTable(self.spark, f"{self.folder}/waiting", _WATCH_FIELDS)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
     def _start(self, legs: DataFrame) -> StreamingQuery:
-        state = [(F.min("received_at") + self.patience).alias("due_at")]
+        due_at = F.min("received_at") + self.patience
+        state = [due_at.alias("due_at"), F.count("*").alias("seen")]
         arrivals = legs.select("txn_id", "side", "amount", "received_at")
         return self._for_each_batch_with_state(arrivals, state, self._advance)
 
@@ -116,7 +140,8 @@ class BalanceWatch(StreamingJob):
         if self.waiting.has(label):
             return
         clock = latest_arrival(legs, at_least=self.waiting.notes())
-        in_time = legs.join(deadlines, "txn_id").where("received_at <= due_at")
+        due = Lookup(deadlines, "txn_id", counted_by="seen")
+        in_time = due.attach(legs).where("received_at <= due_at")
         added = in_time.groupBy("txn_id", "due_at").agg(*ledger_totals())
         totals = (
             added.unionByName(self.waiting.read())
@@ -124,6 +149,6 @@ class BalanceWatch(StreamingJob):
             .agg(*(F.sum(name).alias(name) for name in ("leg_count", "debits", "credits")))
         )
         is_due = F.col("due_at") < instant(clock)
-        watched = checkpoint(totals.where(~is_due | is_broken()))
+        watched = stage(totals.where(~is_due | is_broken()))
         self.alerts.append(label, watched.where(is_due))
         self.waiting.replace(label, watched.where(~is_due), clock)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.domain import FEED, LEDGER, OUTCOME_FIELDS, ddl
+from tieout.domain import FEED, LEDGER, OUTCOME_FIELDS
 from tieout.functions.rows import is_leg, is_settled, smallest
 from tieout.operators.matching import outcomes, stack
 from tieout.sources.stored_table import StoredTable
@@ -15,15 +15,14 @@ from tieout.streaming.base import StreamingJob, instant, latest_arrival
 
 
 class ContinuousReconciliation(StreamingJob):
-    """Revise each key's outcome as its legs and records arrive, in any order. No status is final."""
+    """Revise each key's outcome as its rows arrive, in any order. No status is final."""
 
     inputs = (LEDGER, FEED)
     keeps_quarantine = True
 
     @property
     def table(self) -> StoredTable:
-        path = f"{self.folder}/outcomes"
-        return StoredTable(self.spark, path, ddl(OUTCOME_FIELDS), key=["txn_id"])
+        return StoredTable(self.spark, f"{self.folder}/outcomes", OUTCOME_FIELDS, key=["txn_id"])
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -32,7 +31,7 @@ class ContinuousReconciliation(StreamingJob):
         return self._for_each_batch(outcomes(legs, records), self.table.upsert)
 
 
-_DEADLINE_SCHEMA = "txn_id string, due_at timestamp_ntz, settled_at timestamp_ntz"
+_DEADLINE_FIELDS = {"txn_id": "string", "due_at": "timestamp_ntz", "settled_at": "timestamp_ntz"}
 
 
 def _not_settled_in_time() -> Column:
@@ -53,12 +52,12 @@ class SettlementTimeouts(StreamingJob):
 
     @property
     def alerts(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/alerts", _DEADLINE_SCHEMA, key=["txn_id"])
+        return StoredTable(self.spark, f"{self.folder}/alerts", _DEADLINE_FIELDS, key=["txn_id"])
 
     @property
     def waiting(self) -> StoredTable:
         """The unsettled transactions that are not due yet. The note is the clock."""
-        return StoredTable(self.spark, f"{self.folder}/waiting", _DEADLINE_SCHEMA)
+        return StoredTable(self.spark, f"{self.folder}/waiting", _DEADLINE_FIELDS)
 
     def read(self) -> DataFrame:
         return self.alerts.read().where(_not_settled_in_time())
@@ -82,5 +81,6 @@ class SettlementTimeouts(StreamingJob):
 
         is_due = F.col("due_at") < instant(clock)
         may_have_alerted = F.col("due_at") < instant(max(readings, default=""))
-        self.alerts.upsert(label, watched.where(is_due & (_not_settled_in_time() | may_have_alerted)))
+        alerting = is_due & (_not_settled_in_time() | may_have_alerted)
+        self.alerts.upsert(label, watched.where(alerting))
         self.waiting.replace(label, watched.where(~is_due & F.col("settled_at").isNull()), clock)
