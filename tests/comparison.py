@@ -33,6 +33,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == expected_schema.simpleString()
-    got, wanted = (Counter(map(_hashable, rows.to_pylist())) for rows in (actual.toArrow(), expected))
+    got = Counter(map(_hashable, actual.toArrow().to_pylist()))
+    wanted = Counter(map(_hashable, expected.to_pylist()))
     surplus, missing = list(got - wanted)[:5], list(wanted - got)[:5]
     assert not surplus and not missing, f"surplus rows {surplus}, missing rows {missing}"

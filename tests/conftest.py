@@ -1,20 +1,30 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from types import ModuleType
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tieout.session import session_builder
+from tests.awkward import awkward_rows
+from tests.rows import write_tables
+from tieout.operators import amount_matching, graphs, lookups
+from tieout.session import default_settings, session_builder
+from tieout.sources import storage, stored_table
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A small local session that keeps its shuffle partitions, so that even tiny tables are split."""
+    """A local session that keeps its shuffle partitions, so that even tiny tables are split."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -26,6 +36,55 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> str:
-    """Half a year of books with about 11,000 transactions."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_dir() -> Path:
+    """The folder with half a year of sample books in three sizes."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_dir: Path) -> str:
+    """Sample books with about 11,000 transactions."""
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def mixed_rows(data_dir: Path) -> dict[str, list[dict]]:
+    """The rows of the smallest sample books together with the awkward ones, by table."""
+    return {
+        name: pq.read_table(data_dir / "sf0.001" / f"{name}.parquet").to_pylist() + rows
+        for name, rows in awkward_rows().items()
+    }
+
+
+@pytest.fixture(scope="session")
+def mixed_tables(spark, mixed_rows, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with `mixed_rows` as tables."""
+    return write_tables(tmp_path_factory.mktemp("mixed"), **mixed_rows)
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no lookup is broadcast and keys are hot."""
+    monkeypatch.setattr(lookups, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 40)
+    monkeypatch.setattr(amount_matching, "ITEMS_PER_RUN", 3)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """A block in which a job must die just before `module` writes a file with `marker` in it."""
+
+    @contextmanager
+    def stopping(module: ModuleType = stored_table, marker: str = "_commits") -> Iterator[None]:
+        def write_text(spark: SparkSession, path: str, text: str) -> None:
+            if marker in path:
+                raise OSError("stopped on purpose")
+            storage.write_text(spark, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(module, "write_text", write_text)
+            yield
+
+    return stopping

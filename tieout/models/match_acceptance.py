@@ -1,52 +1,66 @@
 """Which proposed pairs of a bank record and a transaction an analyst would accept."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.domain import HOME_CURRENCY
 from tieout.functions.keys import channel, folded
 from tieout.models.classifier import band, load, score, train_and_score, traits
-from tieout.operators.lookups import Lookup
-from tieout.operators.matching import of_keys, winning_version
+from tieout.operators.lookups import Lookup, for_keys_in
+from tieout.operators.matching import winning_version
 from tieout.operators.timing import transaction_dates
 from tieout.session import run_together
 
 _SIMILAR_KEY_EDITS = 2
 
 
+def _transactions(legs: DataFrame, records: DataFrame) -> DataFrame:
+    facts = F.struct("debits", "currency", "posted_date", "settled_count")
+    return transaction_dates(legs, records).select("txn_id", facts.alias("booked"))
+
+
+def _current_records(records: DataFrame) -> DataFrame:
+    return records.groupBy("record_id").agg(winning_version().alias("record"))
+
+
 def describe_pairs(pairs: DataFrame, legs: DataFrame, records: DataFrame) -> DataFrame:
     """Add to each row the `traits` of its `record_id` and `txn_id`. Either may have no rows."""
-    current = records.groupBy("record_id").agg(winning_version().alias("record"))
-    ids = pairs.select("record_id").distinct()
+
+    def evidence(key: str, summarise: Callable[..., DataFrame], *tables: DataFrame) -> Lookup:
+        return Lookup(for_keys_in(pairs, key, summarise, *tables), key)
+
     transactions, proposed = run_together(
         pairs.sparkSession,
-        lambda: Lookup(of_keys(transaction_dates(legs, records), pairs), "txn_id"),
-        lambda: Lookup(current.join(ids, "record_id", "left_semi"), "record_id"),
+        lambda: evidence("txn_id", _transactions, legs, records),
+        lambda: evidence("record_id", _current_records, records),
     )
+    joined = proposed.attach(transactions.attach(pairs, "left"), "left")
+    return joined.select(*pairs.columns, _pair_traits(F.col("booked"), F.col("record")))
 
-    key, bank_key = F.col("txn_id"), F.col("record.txn_id")
-    gap = F.try_divide(F.col("record.amount") - F.col("debits"), F.col("debits"))
+
+def _pair_traits(booked: Column, record: Column) -> Column:
+    key, bank_key = F.col("txn_id"), record["txn_id"]
+    gap = F.try_divide(record["amount"] - booked["debits"], booked["debits"])
     amount = band(gap, -0.1, -0.03, -0.005, -1e-9, 0, 0.005, 0.03)
-    lag_days = F.datediff("record.date", "posted_date")
+    lag_days = F.datediff(record["date"], booked["posted_date"])
     lag = band(lag_days, -8, -1, 0, 1, 2, 3, 5, 7, 14)
     in_time = lag_days.between(0, 7)
-    same_currency = F.col("record.currency") == F.col("currency")
+    same_currency = record["currency"] == booked["currency"]
     edits = F.levenshtein(folded(key), folded(bank_key), _SIMILAR_KEY_EDITS)
     names_a_key = F.length(bank_key) * 2 > F.length(key)
-    described = traits(
+    return traits(
         amount=amount,
         lag=lag,
-        usual_lag=[channel(key), F.col("currency") == HOME_CURRENCY, lag],
+        usual_lag=[channel(key), booked["currency"] == HOME_CURRENCY, lag],
         currency=same_currency,
         key=[edits, names_a_key],
-        settled_elsewhere=F.col("settled_count") > 0,
-        record_status=F.col("record.status"),
+        settled_elsewhere=booked["settled_count"] > 0,
+        record_status=record["status"],
         fit=[amount, in_time, same_currency],
     )
-    joined = proposed.attach(transactions.attach(pairs, "left"), "left")
-    return joined.select(*pairs.columns, described)
 
 
 def learn_match_acceptance(

@@ -9,17 +9,15 @@ from tieout.domain import HOME_CURRENCY
 from tieout.functions.keys import channel
 from tieout.models.classifier import band, load, score, train, train_and_score, traits
 from tieout.operators.integrity import is_broken
-from tieout.operators.lookups import Lookup
-from tieout.operators.matching import classify, match_keys, of_keys
+from tieout.operators.lookups import Lookup, for_keys_in
+from tieout.operators.matching import classify, match_keys
 
 _AMOUNT_LIMITS = (0.3, 1, 3, 10, 30, 100, 300, 1000, 3000, 10_000)
 
 
-def describe_keys(cases: DataFrame, legs: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to each row the `traits` of its `txn_id`, which need not have any leg or record."""
+def _evidence(legs: DataFrame, records: DataFrame) -> DataFrame:
+    """The `traits` of every key that has a leg or a record."""
     foreign = F.bool_or(F.col("currency") != HOME_CURRENCY).alias("foreign")
-    evidence = Lookup(classify(of_keys(match_keys(legs, records, foreign), cases)), "txn_id")
-
     status = F.col("status")
     described = traits(
         status=status,
@@ -31,7 +29,14 @@ def describe_keys(cases: DataFrame, legs: DataFrame, records: DataFrame) -> Data
         at_risk=band(F.col("break_amount"), *_AMOUNT_LIMITS),
         value=band(F.col("internal_amount"), *_AMOUNT_LIMITS),
     )
-    return evidence.attach(cases, "left").select(*cases.columns, described)
+    return classify(match_keys(legs, records, foreign)).select("txn_id", described)
+
+
+def describe_keys(cases: DataFrame, legs: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to each row the `traits` of its `txn_id`, which need not have any leg or record."""
+    known = Lookup(for_keys_in(cases, "txn_id", _evidence, legs, records), "txn_id")
+    described = F.coalesce("traits", traits(status=F.lit(None))).alias("traits")
+    return known.attach(cases, "left").select(*cases.columns, described)
 
 
 def learn_write_offs(

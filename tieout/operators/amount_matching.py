@@ -19,7 +19,7 @@ from tieout.sources.scratch import stage
 MAX_LAG_DAYS = 7
 
 # Items with equal currency, amount and date are looked up in runs of this many.
-_ITEMS_PER_RUN = 100_000
+ITEMS_PER_RUN = 100_000
 _CELL = ("currency", "amount", "date")
 
 
@@ -82,7 +82,7 @@ def pair_off(items: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
 
 
 def _run_of(rank: str) -> Column:
-    return F.floor(F.col(rank) / _ITEMS_PER_RUN)
+    return F.floor(F.col(rank) / ITEMS_PER_RUN)
 
 
 def _quotas(items: DataFrame, max_lag: int) -> DataFrame:

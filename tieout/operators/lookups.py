@@ -5,7 +5,7 @@ of a shuffle join. Such a hot key is cut into slices here, and each slice gets i
 key's one row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,14 +95,14 @@ class Lookup:
         self.table = staged.where(_WANTED).drop(_WANTED, _ROW_COUNT)
 
         threshold = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
-        self._is_small = size_in_bytes(spark, folder) <= threshold
+        self.is_small = size_in_bytes(spark, folder) <= threshold
         self._hot_keys = None
-        if counted_by and not self._is_small:
+        if counted_by and not self.is_small:
             self._hot_keys = HotKeys(staged, on, F.col(_ROW_COUNT))
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The rows with the table's columns. With `how="left"`, rows without a match stay."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
         hot_keys = self._hot_keys or HotKeys.among(rows, self.on)
         return hot_keys.join(rows, self.table, how)
@@ -116,3 +116,17 @@ def with_shared_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` some other row has too."""
     counts = rows.groupBy(key).count()
     return Lookup(counts, key, where=F.col("count") > 1, counted_by="count").keep(rows)
+
+
+def for_keys_in(
+    wanted: DataFrame, key: str, summarise: Callable[..., DataFrame], *tables: DataFrame
+) -> DataFrame:
+    """`summarise(*tables)`, which groups by `key`, for just the keys that occur in `wanted`.
+
+    Keys few enough to broadcast filter the tables before any shuffle. More of them filter the
+    summary instead, in which no key has many rows.
+    """
+    keys = Lookup(wanted.select(key).distinct(), key)
+    if keys.is_small:
+        return summarise(*map(keys.keep, tables))
+    return summarise(*tables).join(keys.table, key, "left_semi")

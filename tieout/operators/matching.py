@@ -102,15 +102,6 @@ def match_keys(
     return keys.agg(*ledger_totals(), *feed_totals(), *extra)
 
 
-def of_keys(totals: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `totals` of just the keys that occur in `rows`.
-
-    If those keys are few enough to broadcast, Spark moves the filter in front of the grouping.
-    Otherwise it applies after it, when no key has many rows any more.
-    """
-    return totals.join(rows.select("txn_id").distinct(), "txn_id", "left_semi")
-
-
 def status(tolerance: Decimal = TOLERANCE) -> Column:
     """The status that a key's totals earn. The first rule that fits decides."""
     return (

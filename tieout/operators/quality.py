@@ -7,8 +7,8 @@ from tieout.domain import FEED, STUCK_UNSETTLED, Layout
 from tieout.functions.cells import holds, is_filled, to_day
 from tieout.functions.money import total
 from tieout.functions.rows import received_day
-from tieout.operators.lookups import Lookup, with_shared_key
-from tieout.operators.matching import of_keys, outcomes
+from tieout.operators.lookups import Lookup, for_keys_in, with_shared_key
+from tieout.operators.matching import outcomes
 from tieout.operators.validation import is_valid, rejected_rows, valid_rows
 from tieout.sources.scratch import stage
 
@@ -21,7 +21,7 @@ _HAS_ROWS = r"[^\r\n][\r\n]*\n[^\r\n]"
 def feed_rejects(raw_feed: DataFrame, legs: DataFrame) -> DataFrame:
     """The invalid bank rows. `key_stuck` marks those whose transaction now looks unsettled."""
     rejects = stage(rejected_rows(raw_feed, FEED).select(*FEED.columns, "bad_fields"))
-    affected = of_keys(outcomes(legs, valid_rows(raw_feed, FEED)), rejects)
+    affected = for_keys_in(rejects, "txn_id", outcomes, legs, valid_rows(raw_feed, FEED))
     stuck = affected.select("txn_id", (F.col("status") == STUCK_UNSETTLED).alias("key_stuck"))
     marked = Lookup(stuck, "txn_id").attach(rejects, "left")
     return marked.select(*rejects.columns, holds(F.col("key_stuck")).alias("key_stuck"))

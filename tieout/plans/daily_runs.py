@@ -11,7 +11,8 @@ from tieout.domain import OUTCOME_FIELDS, TOTAL_TYPE, ddl
 from tieout.functions.rows import received_day
 from tieout.functions.shapes import no_rows
 from tieout.operators import history
-from tieout.operators.matching import of_keys, stack
+from tieout.operators.lookups import for_keys_in
+from tieout.operators.matching import stack
 from tieout.sources.scratch import checkpoint, stage
 from tieout.sources.storage import list_names, write_text
 from tieout.sources.stored_table import StoredTable
@@ -62,10 +63,11 @@ class DailyRuns:
         """Run one day, or all from `first` to `last` at once, replacing just those days."""
         last = last or first
         legs, records = (rows.where(received_day() <= last) for rows in (legs, records))
-        outcomes = history.daily_outcomes(legs, records)
         if first == last:
-            active = stack(legs, records).where(received_day() == first).select("txn_id")
-            outcomes = of_keys(outcomes, stage(active.distinct()))
+            active = stack(legs, records).where(received_day() == first)
+            outcomes = for_keys_in(active, "txn_id", history.daily_outcomes, legs, records)
+        else:
+            outcomes = history.daily_outcomes(legs, records)
         self._write(outcomes.where(F.col("run_date") >= first), _days(first, last))
         write_text(self.spark, f"{self.path}/_finished/{first}_{last}", "")
 

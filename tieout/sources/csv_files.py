@@ -1,5 +1,6 @@
 """CSV files whose text survives unchanged: nothing is trimmed and a backslash is plain text."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _UNPARSED = "_unparsed"
+# Quoted names may spread a header over up to this many lines.
+_HEADER_LINES = 100
 # How the names begin that Spark leaves in a folder that it writes.
 _WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
@@ -51,41 +54,54 @@ def read_cells(spark: SparkSession, path: str | list[str], columns: Sequence[str
     An absent column is null, other columns are ignored, and of equal names the last counts. The
     result also has `source_file` and the `ragged` flag. All files of one call must have the same
     header; one that differs fails the read rather than being bound wrongly.
+
+    Large files are split among many tasks, after a parallel scan has shown that no quoted cell
+    holds a line break. If one does, each file is read by one task.
     """
-    options = _DIALECT | {"multiLine": not _should_split(spark, path)}
-    unnamed = spark.read.options(**options).csv(path)
-    names = _distinct_names(unnamed.first() or (), columns)
+    lines = spark.read.text(path)
+    names = _distinct_names(_header(lines), columns)
     # With column pruning, the parser would not notice that a row is short or long.
-    rows = spark.read.options(**options, columnPruning=False).csv(
+    reader = spark.read.options(**_DIALECT, columnPruning=False)
+    rows = reader.csv(
         path,
         StructType([StructField(name, StringType()) for name in [*names, _UNPARSED]]),
         header=True,
-        enforceSchema=len(unnamed.inputFiles()) == 1,
+        multiLine=not _has_large_file(spark, path) or _has_line_break_in_cell(lines),
+        enforceSchema=len(lines.inputFiles()) == 1,
         columnNameOfCorruptRecord=_UNPARSED,
     )
+    # Spark refuses to read the unparsed text alone, so the flag mentions a cell as well.
+    ragged = F.concat(_UNPARSED, F.concat_ws("", _quoted(names[0]))).isNotNull()
     absent = F.lit(None).cast("string")
     return rows.select(
         *((F.col(name) if name in names else absent).alias(name) for name in columns),
         F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col(_UNPARSED).isNotNull().alias(RAGGED),
+        ragged.alias(RAGGED),
     )
 
 
-def _should_split(spark: SparkSession, path: str | list[str]) -> bool:
-    """Whether some file is too large for one task, and the files can be cut at any line end.
+def _header(lines: DataFrame) -> list[str]:
+    """The names in the first row of the files. An empty file has one blank name."""
+    opening = lines.where(F.col("value") != "").take(_HEADER_LINES)
+    return next(csv.reader(f"{line.value}\n" for line in opening), [""])
 
-    They can unless a quoted cell holds a line break. Looking for one is a parallel scan, which
-    stops at the first find and is skipped when all files are small.
-    """
+
+def _has_large_file(spark: SparkSession, path: str | list[str]) -> bool:
     one_task = size_setting(spark, "spark.sql.files.maxPartitionBytes")
     files = spark.read.load(path, "binaryFile").select("length")
-    if files.where(F.col("length") > one_task).isEmpty():
-        return False
+    return not files.where(F.col("length") > one_task).isEmpty()
+
+
+def _has_line_break_in_cell(lines: DataFrame) -> bool:
     line = F.col("value")
-    return spark.read.text(path).where(line.contains('"') & line.rlike(UNFINISHED_LINE)).isEmpty()
+    return not lines.where(line.contains('"') & line.rlike(UNFINISHED_LINE)).isEmpty()
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
-def _distinct_names(header: Sequence[str | None], wanted: Sequence[str]) -> list[str]:
+def _distinct_names(header: Sequence[str], wanted: Sequence[str]) -> list[str]:
     """The header with stand-ins for the names Spark can't tell apart: blank or repeated ones."""
     places = {name: place for place, name in enumerate(header) if name}
     owners = {name.lower(): place for name, place in places.items()}
