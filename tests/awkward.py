@@ -26,7 +26,10 @@ ODD_TEXTS = [
     "two\r\nlines",
     "lone\rreturn",
     "ends\n",
+    "\r",
     "\ttab",
+    "\0nul",
+    "\ufeffmark",
     "#comment",
     "null",
     "NA",

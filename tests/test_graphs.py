@@ -1,11 +1,12 @@
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 from random import Random
 
 import pytest
 
 from tests.rows import frame, lines
+from tieout.operators import graphs
 from tieout.operators.graphs import ancestry, connected_components, earliest_arrivals
 
 
@@ -38,7 +39,10 @@ def test_components_that_span_many_tasks(spark, shapes, as_if_large):
     assert components_of(spark, edges) == expected
 
 
-def test_arrivals_respect_time_and_can_improve_by_a_longer_way(spark):
+@pytest.mark.parametrize("single_hops", [0, 2, 16])
+def test_arrivals_respect_time_and_can_improve_by_a_longer_way(spark, monkeypatch, single_hops):
+    monkeypatch.setattr(graphs, "SINGLE_HOPS", single_hops)
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 3)
     moves = "s a 1, s a 9, s b 2, b c 2, c a 3, a d 5, d s 6, d too_early 4, unreached a 1"
     edges = [(a, b, date(2026, 1, int(day))) for a, b, day in map(str.split, moves.split(","))]
     reached = earliest_arrivals(
@@ -49,6 +53,16 @@ def test_arrivals_respect_time_and_can_improve_by_a_longer_way(spark):
     assert days == {"s": 2, "b": 2, "c": 2, "a": 3, "d": 5}
 
 
+def test_a_chain_of_thousands_of_hops_is_followed_to_its_end(spark):
+    days = {str(number): date(2026, 1, 1) + timedelta(number // 500) for number in range(3000)}
+    edges = [(a, b, days[b]) for a, b in pairwise(days)]
+    reached = earliest_arrivals(
+        frame(spark, "node string, day date", [("0", days["0"])]),
+        frame(spark, "node string, target string, day date", edges),
+    )
+    assert dict(reached.collect()) == days
+
+
 def test_ancestry_goes_once_through_a_cycle_and_stops_at_an_unknown_parent(spark):
     parents = [("a", "b"), ("b", "c"), ("c", "b"), ("x", "gone"), ("y", None)]
     pairs = ancestry(frame(spark, "node string, parent string", parents))

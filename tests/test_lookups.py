@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import lines, rows_per_task
 from tieout.operators import lookups
-from tieout.operators.lookups import Lookup, with_shared_key
+from tieout.operators.lookups import Lookup, join_sliced, with_shared_key
 
 
 @pytest.fixture
@@ -36,5 +36,17 @@ def test_a_table_that_measures_small_spares_the_rows_a_shuffle(rows):
     assert rows_per_task(joined) == [125] * 32
 
 
+def test_keys_that_are_hot_on_either_side_give_every_pair_once(spark, as_if_large):
+    def side(name, *sizes):
+        keys = F.lit([key for key, size in enumerate(sizes) for _ in range(size)])
+        numbered = spark.range(sum(sizes), numPartitions=16)
+        return numbered.select(keys[F.col("id").cast("int")].alias("key"), F.col("id").alias(name))
+
+    left, right = side("left", 60, 30, 1, 1), side("right", 60, 1, 30, 1)
+    joined = join_sliced(left, right, "key")
+    assert lines(joined) == lines(left.join(right, "key"))
+    assert max(rows_per_task(joined)) < 1800
+
+
 def test_rows_with_a_key_of_their_own_are_filtered_out(rows):
     assert lines(with_shared_key(rows, "key")) == ["0"] * 3600

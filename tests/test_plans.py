@@ -38,7 +38,6 @@ def books(spark, sample_tables):
         ("integrity_gate", 1, 1),
         ("short_transactions", 1, 1),
         ("account_balances", 1, 1),
-        ("approx_key_overlap", 2, 0),
         ("global_balance", 1, 0),
         ("ledger_rejects", 1, 0),
         ("validate_journals", 1, 0),
@@ -51,6 +50,13 @@ def test_each_input_is_scanned_once_and_never_joined(spark, books, plan_of, name
     assert not re.search("Join|Python|CartesianProduct", plan)
 
 
+def test_the_key_overlap_shuffles_only_sketches(spark, books, plan_of):
+    plan = plan_of(all_queries()["approx_key_overlap"](spark, books.folder))
+    assert plan.count("FileScan") == 2
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["group"]
+    assert "partial_hll_sketch_agg" in plan.partition("hashpartitioning")[2]
+
+
 def test_matching_prunes_columns_pushes_filters_and_combines_before_the_shuffle(books, plan_of):
     after_shuffle, before_shuffle = plan_of(books.outcomes).split("Exchange")
     assert "HashAggregate" in after_shuffle and "partial_sum" in before_shuffle

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.rows import frame, lines
@@ -13,7 +15,11 @@ def rows(spark):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), FIELDS, key=["name"], compact_after=2)
+    return StoredTable(spark, str(tmp_path), FIELDS, key=["name"], most_batches=3)
+
+
+def batches_read(table):
+    return {Path(file).parent.name for file in table.read().inputFiles()}
 
 
 def test_a_new_table_is_empty_and_typed(keyed):
@@ -36,9 +42,20 @@ def test_upserts_supersede_by_key_before_and_after_compaction(keyed, rows):
     assert lines(keyed.read(keys=rows(y=0, unknown=0))) == ["y 2"]
 
     keyed.upsert("3", rows(z=3))
+    keyed.upsert("4", rows(z=4))
     keyed.upsert("1", rows(x=1, y=1))
-    assert lines(keyed.read()) == ["x 1", "y 2", "z 3"]
-    assert all("batch=2" in path for path in keyed.read().inputFiles())
+    assert lines(keyed.read()) == ["x 1", "y 2", "z 4"]
+    assert batches_read(keyed) == {"batch=3"}
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_batch(spark, keyed, rows):
+    keyed.upsert("base", spark.range(20_000).selectExpr("concat('k', id) AS name", "id AS value"))
+    for step in range(1, 5):
+        keyed.upsert(str(step), rows(k0=-step, **{f"k{step}": 0}))
+
+    assert batches_read(keyed) == {"batch=0", "batch=3", "batch=4"}
+    current = keyed.read().where("value < 6")
+    assert lines(current) == ["k0 -4", "k1 0", "k2 0", "k3 0", "k4 0", "k5 5"]
 
 
 def test_a_stop_leaves_the_last_complete_state(keyed, rows, stop_before_commit):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.sources.scratch import checkpoint
-from tieout.sources.storage import list_names, write_text
+from tieout.sources.storage import list_names, partition_values, write_text
 
 _HASH_SLOTS = 2**14
 _REGULARISATION = 0.001
@@ -90,5 +90,4 @@ def _with_features(rows: DataFrame, slots: int) -> DataFrame:
 
 
 def _versions(spark: SparkSession, model_dir: str) -> list[int]:
-    names = (name.partition("=") for name in list_names(spark, model_dir))
-    return [int(number) for prefix, _, number in names if prefix == "version"]
+    return list(map(int, partition_values(spark, model_dir, "version")))

@@ -14,11 +14,12 @@ from tieout.domain import HOME_CURRENCY
 from tieout.functions.keys import channel
 from tieout.functions.rows import received_day, smallest
 from tieout.operators.timing import transaction_dates
-from tieout.sources.scratch import stage
+from tieout.sources.scratch import checkpoint
 
 MIN_CASES = 5
 
-# A coarser segment drops traits from the end.
+# A coarser segment drops traits from the end. The traits have 46,657, 2 and 7 possible values,
+# so a model has under 750,000 short rows whatever the data, and is safe to broadcast.
 _TRAITS = ("channel", "domestic", "weekday")
 
 
@@ -59,7 +60,8 @@ def predict_delays(model: DataFrame, legs: DataFrame, since: date) -> DataFrame:
     for depth in range(1, len(_TRAITS) + 1):
         shared, estimate = list(_TRAITS[:depth]), f"median_{depth}"
         segments = model.where(F.col("depth") == depth).withColumnRenamed("median_days", estimate)
-        transactions = transactions.join(segments.select(*shared, estimate), shared, "left")
+        segments = F.broadcast(segments.select(*shared, estimate))
+        transactions = transactions.join(segments, shared, "left")
         estimates.insert(0, F.col(estimate))
     predicted = F.coalesce(*estimates).cast("double").alias("predicted_days")
     return transactions.select("txn_id", "posted_date", predicted)
@@ -68,4 +70,4 @@ def predict_delays(model: DataFrame, legs: DataFrame, since: date) -> DataFrame:
 def learn_delays(legs: DataFrame, records: DataFrame, cutoff: date) -> DataFrame:
     """Fit on the rows received before `cutoff`, and predict the transactions posted since."""
     known = (rows.where(received_day() < cutoff) for rows in (legs, records))
-    return predict_delays(stage(fit_delays(*known)), legs, cutoff)
+    return predict_delays(checkpoint(fit_delays(*known)), legs, cutoff)

@@ -8,6 +8,7 @@ from tieout.functions.keys import account_code
 from tieout.functions.money import agree, or_zero, total
 from tieout.functions.rows import is_credit, is_debit, received_day, signed_amount, smallest
 from tieout.operators.graphs import ancestry
+from tieout.operators.lookups import Lookup
 from tieout.operators.ordering import running_totals
 from tieout.sources.scratch import stage
 
@@ -15,13 +16,14 @@ from tieout.sources.scratch import stage
 CLOSING_DAY = 3
 
 
-def with_holder(legs: DataFrame, chart: DataFrame) -> DataFrame:
-    """Add the `holder` of each leg's account, which is null if the chart doesn't know it.
-
-    The chart has one row per code and doesn't grow with the books. Spark broadcasts it by its size.
-    """
+def _against_chart(legs: DataFrame, chart: DataFrame, how: str) -> DataFrame:
     coded = legs.withColumn("code", account_code(F.col("account")))
-    return coded.join(chart.select("code", "holder"), "code", "left").drop("code")
+    return Lookup(chart, "code", values=["holder"]).attach(coded, how)
+
+
+def with_holder(legs: DataFrame, chart: DataFrame) -> DataFrame:
+    """Add the `holder` of each leg's account, which is null if the chart doesn't know it."""
+    return _against_chart(legs, chart, "left").drop("code")
 
 
 def account_balances(legs: DataFrame) -> DataFrame:
@@ -119,8 +121,7 @@ def overdrawn_customers(legs: DataFrame, chart: DataFrame) -> DataFrame:
 
 def unknown_accounts(legs: DataFrame, chart: DataFrame) -> DataFrame:
     """The accounts whose code the chart doesn't have, with what was posted to them."""
-    coded = legs.withColumn("code", account_code(F.col("account")))
-    unknown = coded.join(chart.select("code"), "code", "left_anti")
+    unknown = _against_chart(legs, chart, "left_anti")
     return unknown.groupBy("account", "code").agg(
         F.count("*").alias("leg_count"),
         F.count_distinct("txn_id").alias("txn_count"),

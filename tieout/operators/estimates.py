@@ -17,6 +17,8 @@ QUANTILE_ACCURACY = 10_000
 # A sketch with 2 ** bits registers has a standard error of 1.04 / sqrt(2 ** bits).
 OVERLAP_SKETCH_BITS = 18
 DAILY_SKETCH_BITS = 14
+# The sketches of all tasks are merged in this many groups before one task merges those.
+MERGE_GROUPS = 256
 
 
 def break_quantiles(outcomes: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -37,12 +39,17 @@ def break_quantiles(outcomes: DataFrame, percents: Sequence[int] = (50, 90, 99))
 
 def key_overlap(legs: DataFrame, records: DataFrame) -> DataFrame:
     """One row: how many keys each side has and how many lack a counterpart. No key is shuffled."""
-    sketches = stack(legs, records).agg(
+    grouped = stack(legs, records).withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+    partial = grouped.groupBy("group").agg(
         F.count("side").alias("leg_count"),
         F.count("status").alias("record_count"),
         F.hll_sketch_agg(F.when(is_leg(), F.col("txn_id")), OVERLAP_SKETCH_BITS).alias("ledger"),
         F.hll_sketch_agg(F.when(~is_leg(), F.col("txn_id")), OVERLAP_SKETCH_BITS).alias("feed"),
     )
+    sketches = partial.agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("leg_count", "record_count")),
+        *(F.hll_union_agg(name).alias(name) for name in ("ledger", "feed")),
+    )
     counts = sketches.select(
         "leg_count",
         "record_count",

@@ -4,16 +4,19 @@ Every pass is written out, which cuts its lineage, and is removed once the resul
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.local_components import OFFER_SCHEMA, link_up
+from tieout.operators.graph_shares import LINKED_SCHEMA, REACHED_SCHEMA, follow, link_up
 from tieout.operators.lookups import HotKeys, Lookup
 from tieout.sources.scratch import checkpoint, scratch_scope, stage
 
-# About this many edges are linked up in the memory of one task.
+# About this many edges are held in the memory of one task.
 EDGES_PER_TASK = 250_000
+# A search that is still going after this many single hops is taken to be on a long chain.
+SINGLE_HOPS = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges: list[DataFrame] = []
         edges = stage(_simple(edges))
         while edge_count := edges.count():
-            shares = edges.repartition(math.ceil(edge_count / EDGES_PER_TASK), "a", "b")
+            shares = edges.repartition(_tasks(edge_count), "a", "b")
             merge = Lookup(_merge_targets(shares, len(merges)), "node", counted_by="degree")
             merges.append(merge.table.select("node", F.col("target").alias("component")))
             for end in ("a", "b"):
@@ -45,6 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return checkpoint(components)
 
 
+def _tasks(edge_count: int) -> int:
+    return max(math.ceil(edge_count / EDGES_PER_TASK), 1)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops or repeats."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -54,7 +61,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _merge_targets(shares: DataFrame, salt: int) -> DataFrame:
     """Every `node` with its `degree` and the `target` that it merges into in this pass."""
     draws = {f"{end}_draw": F.xxhash64(F.lit(salt), end) for end in ("a", "b")}
-    offers = shares.withColumns(draws).mapInArrow(link_up, OFFER_SCHEMA)
+    offers = shares.withColumns(draws).mapInArrow(link_up, LINKED_SCHEMA)
     return offers.groupBy("node").agg(
         F.sum("degree").alias("degree"), F.min_by("target", "draw").alias("target")
     )
@@ -64,14 +71,24 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The first `day` on which each `node` is reached from the `(node, day)` rows of `starts`.
 
     An edge `(node, target, day)` can be taken only on its day, and only if its node was reached on
-    or before that day. Each pass goes on from just the nodes whose day has improved.
+    or before that day. A pass takes one hop from just the nodes whose day has improved. Long
+    chains get dearer passes that go much further: each task follows all the edges of its own
+    stretch of time as far as they lead.
     """
     with scratch_scope(edges.sparkSession):
         hot_nodes = HotKeys.among(edges, ["node"])
-        reached = _improve(starts.select("node", "day", F.lit(None).cast("date").alias("known")))
-        while not (frontier := reached.where("improved")).isEmpty():
-            taken = hot_nodes.join(edges, frontier).where("day >= known")
-            offers = taken.select(F.col("target").alias("node"), "day")
+        reached = _improve(starts.withColumn("known", F.lit(None).cast("date")))
+        for hops in count():
+            frontier = reached.where("improved")
+            if frontier.isEmpty():
+                break
+            if hops < SINGLE_HOPS:
+                taken = hot_nodes.join(edges, frontier).where("day >= known")
+                offers = taken.select(F.col("target").alias("node"), "day")
+            else:
+                marked = hot_nodes.join(edges, frontier, "left").distinct()
+                shares = marked.repartitionByRange(_tasks(edges.count()), "day", "node", "target")
+                offers = shares.mapInArrow(follow, REACHED_SCHEMA)
             reached = _improve(offers.unionByName(reached, allowMissingColumns=True))
         return checkpoint(reached.select("node", F.col("known").alias("day")))
 

@@ -61,18 +61,6 @@ def short_transactions(raw_ledger: DataFrame) -> DataFrame:
     return transactions.where(is_short()).select("txn_id", "leg.*", "rejected_rows")
 
 
-def nest_transactions(legs: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """One row per transaction with its sorted legs, its value and whether it is sound.
-
-    A row holds a whole transaction, so this is for handing transactions to other systems. No
-    check or match in the library nests legs.
-    """
-    nested = F.sort_array(F.collect_list(F.struct(*LEDGER.columns))).alias("legs")
-    return transaction_totals(legs, nested).select(
-        "txn_id", "legs", F.col("debits").alias("amount"), (~is_broken(tolerance)).alias("is_sound")
-    )
-
-
 def check_books(
     totals: DataFrame, *extra: Column, by: Sequence[str] = (), tolerance: Decimal = TOLERANCE
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from tieout.functions.keys import (
 )
 from tieout.functions.money import agree
 from tieout.functions.rows import is_settled
+from tieout.operators.lookups import join_sliced
 from tieout.operators.matching import match_keys
 from tieout.sources.scratch import stage
 
@@ -31,7 +32,7 @@ def folded_key_matches(legs: DataFrame, records: DataFrame) -> DataFrame:
     stuck, stray = _stuck_and_stray(legs, records)
     stuck = stuck.withColumn("folded_key", folded(F.col("txn_id"))).where("folded_key != ''")
     stray = stray.withColumn("folded_key", folded(F.col("bank_txn_id")))
-    return stuck.join(stray, "folded_key").select(
+    return join_sliced(stuck, stray, "folded_key").select(
         "txn_id",
         "bank_txn_id",
         "folded_key",

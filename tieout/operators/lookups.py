@@ -47,18 +47,27 @@ class HotKeys:
         return cls(counts, on, F.col("count") / share)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """The inner, left, semi or anti join of `rows` to a `table` with one row per key."""
+        """The inner, left, semi or anti join of `rows` to a `table` with few rows per key."""
         if self._hot is None:
             return rows.join(table, self.on, how)
-        slices = F.coalesce(_SLICES, F.lit(1))
+        sliced, copies = self.slice(rows, _SLICE), self.copy(table, _SLICE)
+        return sliced.join(copies, [*self.on, _SLICE], how).drop(_SLICE)
+
+    def slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's slice, which is 0 unless its key is hot."""
         # The source partition tells identical rows apart and, unlike a random number, comes out
         # the same when a lost task is run again.
-        sliced = self._tagged(rows, F.spark_partition_id() % slices)
-        copies = self._tagged(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return sliced.join(copies, [*self.on, _SLICE], how).drop(_SLICE)
+        return self._numbered(rows, name, F.spark_partition_id() % F.col(_SLICES))
 
-    def _tagged(self, rows: DataFrame, slice_number: Column) -> DataFrame:
-        return rows.join(self._hot, self.on, "left").withColumn(_SLICE, slice_number).drop(_SLICES)
+    def copy(self, table: DataFrame, name: str) -> DataFrame:
+        """Repeat each row for every slice of its key, and add that slice's number."""
+        return self._numbered(table, name, F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1)))
+
+    def _numbered(self, rows: DataFrame, name: str, number: Column) -> DataFrame:
+        if self._hot is None:
+            return rows.withColumn(name, F.lit(0))
+        tagged = rows.join(self._hot, self.on, "left").fillna(1, _SLICES)
+        return tagged.withColumn(name, number).drop(_SLICES)
 
 
 class Lookup:
@@ -112,6 +121,15 @@ class Lookup:
         return self.attach(rows, "left_semi")
 
 
+def join_sliced(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner join of two tables of which either, or both, may have many rows for a `key`."""
+    left_hot, right_hot = HotKeys.among(left, [key]), HotKeys.among(right, [key])
+    across, down = "_left_slice", "_right_slice"
+    left = right_hot.copy(left_hot.slice(left, across), down)
+    right = left_hot.copy(right_hot.slice(right, down), across)
+    return left.join(right, [key, across, down]).drop(across, down)
+
+
 def with_shared_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` some other row has too."""
     counts = rows.groupBy(key).count()

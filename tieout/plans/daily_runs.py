@@ -14,7 +14,7 @@ from tieout.operators import history
 from tieout.operators.lookups import for_keys_in
 from tieout.operators.matching import stack
 from tieout.sources.scratch import checkpoint, stage
-from tieout.sources.storage import list_names, write_text
+from tieout.sources.storage import list_names, partition_values, write_text
 from tieout.sources.stored_table import StoredTable
 
 DAYS_PER_PASS = 366
@@ -104,8 +104,7 @@ class DailyRuns:
         writer.parquet(self.path, mode="overwrite", partitionBy="run_date")
 
     def _stored_days(self) -> set[date]:
-        names = (name.partition("=") for name in list_names(self.spark, self.path))
-        return {date.fromisoformat(day) for column, _, day in names if column == "run_date"}
+        return set(map(date.fromisoformat, partition_values(self.spark, self.path, "run_date")))
 
 
 def _days(first: date, last: date) -> list[date]:

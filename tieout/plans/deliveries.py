@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tieout.domain import FEED, LEDGER, OUTCOME_FIELDS, TOLERANCE, Layout
 from tieout.operators.integrity import ACCEPTED, check_books
+from tieout.operators.lookups import Lookup
 from tieout.operators.matching import breaks, classify, match_keys
 from tieout.operators.summary import REPORT_ORDER, break_summary, headline_totals
 from tieout.operators.validation import rejected_rows, screened_rows, valid_rows
@@ -52,12 +53,13 @@ def reconcile_deliveries(
     """
     legs, records = (screened_rows(_cells(deliveries, side), side) for side in (LEDGER, FEED))
     outcomes = classify(stage(match_keys(legs, records, by=["delivery_id"])), tolerance)
-    verdicts = stage(_verdicts(deliveries, outcomes, tolerance))
+    judged = _verdicts(deliveries, outcomes, tolerance)
+    verdicts = Lookup(judged, "delivery_id", counted_by="break_count")
     _publish(verdicts, outcomes, out_dir)
 
     accepted = F.col("verdict") == ACCEPTED
     figures = [F.when(accepted, F.coalesce(name, F.lit(0))).alias(name) for name in _FIGURES]
-    return verdicts.select("delivery_id", "verdict", *figures)
+    return verdicts.table.select("delivery_id", "verdict", *figures)
 
 
 def _verdicts(deliveries: DataFrame, outcomes: DataFrame, tolerance: Decimal) -> DataFrame:
@@ -76,17 +78,18 @@ def _verdicts(deliveries: DataFrame, outcomes: DataFrame, tolerance: Decimal) ->
     return folders.join(books, "delivery_id", "left").withColumn("verdict", verdict)
 
 
-def _publish(verdicts: DataFrame, outcomes: DataFrame, out_dir: str) -> None:
+def _publish(verdicts: Lookup, outcomes: DataFrame, out_dir: str) -> None:
     is_accepted = F.col("verdict") == ACCEPTED
-    refused = verdicts.where(~is_accepted).select("delivery_id", "verdict", *_EVIDENCE)
-    accepted = verdicts.where(is_accepted).select("delivery_id")
+    refused = verdicts.table.where(~is_accepted).select("delivery_id", "verdict", *_EVIDENCE)
+    accepted = verdicts.table.where(is_accepted).select("delivery_id")
 
-    found = breaks(outcomes).join(accepted, "delivery_id").select("delivery_id", *OUTCOME_FIELDS)
+    found = breaks(outcomes).select("delivery_id", *OUTCOME_FIELDS)
+    found = verdicts.attach(found).where(is_accepted).select(*found.columns)
     # The bare ids give deliveries without a break their five lines of zeros.
     books = found.unionByName(accepted, allowMissingColumns=True)
     lines = break_summary(books, by=["delivery_id"]).sortWithinPartitions("delivery_id", "position")
     run_together(
-        verdicts.sparkSession,
+        outcomes.sparkSession,
         lambda: write_csv(refused, out_dir, REFUSED_FILE),
         lambda: write_csv(found.orderBy("delivery_id", *REPORT_ORDER), out_dir, BREAKS_FILE),
         lambda: write_csv(lines.drop("position"), out_dir, SUMMARY_FILE),

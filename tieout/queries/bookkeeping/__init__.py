@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.domain import LEDGER, ddl
-from tieout.operators import accounts, currencies, integrity, journals, sampling
+from tieout.operators import accounts, currencies, integrity, journals, nesting, sampling
 from tieout.queries.books import Books
 from tieout.sources.csv_files import read_written_csv, write_ledger_csv
 from tieout.sources.scratch import scratch_folder
@@ -31,7 +31,12 @@ def unbalanced_transactions(spark: SparkSession, tables: str) -> DataFrame:
 
 def nest_transactions(spark: SparkSession, tables: str) -> DataFrame:
     """The flat ledger as transactions with their legs, value and soundness."""
-    return integrity.nest_transactions(Books(spark, tables).legs)
+    return nesting.nest_transactions(Books(spark, tables).legs)
+
+
+def transaction_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The transactions with their legs in pages of a hundred, so that no row grows too large."""
+    return nesting.transaction_pages(Books(spark, tables).legs)
 
 
 def foreign_legs(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tieout.operators.validation import rejected_rows
 from tieout.plans.deliveries import read_delivered
 from tieout.plans.ingestion import Ingestion
 from tieout.queries.books import Books
+from tieout.session import run_together
 from tieout.sources.csv_files import write_csv
 from tieout.sources.scratch import scratch_folder, scratch_scope
 
@@ -72,7 +73,12 @@ def input_quality_by_day(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_ids(spark: SparkSession, tables: str) -> DataFrame:
     """The entry and record ids that occur more than once, as copies or as conflicts."""
     books = Books(spark, tables)
-    return quality.repeated_ids(books.legs, LEDGER).union(quality.repeated_ids(books.records, FEED))
+    of_ledger, of_feed = run_together(
+        spark,
+        lambda: quality.repeated_ids(books.legs, LEDGER),
+        lambda: quality.repeated_ids(books.records, FEED),
+    )
+    return of_ledger.union(of_feed)
 
 
 def feed_sequence_gaps(spark: SparkSession, tables: str) -> DataFrame:

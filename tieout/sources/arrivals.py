@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.rows import received_month
 from tieout.sources.scratch import scratch_folder
-from tieout.sources.storage import list_names
+from tieout.sources.storage import partition_values
 
 
 def split_by_arrival(rows: DataFrame, months: int = 1) -> dict[date, str]:
@@ -21,9 +21,8 @@ def split_by_arrival(rows: DataFrame, months: int = 1) -> dict[date, str]:
     period = F.add_months(received_month(), -((F.month("received_at") - 1) % months))
     rows.withColumn("period", period).write.parquet(folder, partitionBy="period")
     return {
-        date.fromisoformat(name.removeprefix("period=")): f"{folder}/{name}"
-        for name in list_names(spark, folder)
-        if name.startswith("period=")
+        date.fromisoformat(start): f"{folder}/period={start}"
+        for start in partition_values(spark, folder, "period")
     }
 
 

@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The sorted values of the subfolders that are named `column=value`."""
+    names = (name.partition("=") for name in list_names(spark, folder))
+    return [value for prefix, _, value in names if prefix == column]
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total length of the files under a folder."""
     file_system, location = locate(spark, folder)

@@ -5,6 +5,7 @@ Each batch is written to a new `batch=N` folder and counts only when its marker
 folder is never read. Nothing is rewritten in place. A table has one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,15 +16,20 @@ from pyspark.sql import functions as F
 
 from tieout.domain import ddl
 from tieout.functions.shapes import no_rows
-from tieout.sources.storage import list_names, read_text, write_text
-
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+from tieout.sources.storage import (
+    list_names,
+    partition_values,
+    read_text,
+    size_in_bytes,
+    write_text,
+)
 
 
 class _Commit(NamedTuple):
+    """A complete batch. It stands in for all batches from `since` up to its own `number`."""
+
     number: int
-    kind: str
+    since: int
     label: str
 
 
@@ -32,8 +38,9 @@ class StoredTable:
     """A table at `path`. Every batch has a label, and a label seen before changes nothing.
 
     With a `key`, a row supersedes the rows of earlier batches that have its key, so an upsert
-    writes only the changed rows. After `compact_after` batches the next upsert is written as a
-    snapshot, which bounds the versions that a reader has to choose from.
+    writes only the changed rows. Once there are `most_batches`, an upsert also absorbs the recent
+    ones. That bounds the versions which a reader chooses from, while a large old batch is rewritten
+    only when as much again has come after it.
     """
 
     spark: SparkSession
@@ -41,7 +48,7 @@ class StoredTable:
     fields: dict[str, str]
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    compact_after: int = 32
+    most_batches: int = 32
 
     def has(self, label: str) -> bool:
         """Whether the batch with this label is complete."""
@@ -49,64 +56,71 @@ class StoredTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in `keys`, which has each key once."""
-        folders = [self._folder(commit.number) for commit in self._live_commits()]
-        if not folders:
-            return no_rows(self.spark, self.fields)
-        reader = self.spark.read.schema(ddl(self.fields | {"batch": "int"}))
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
-        if self.key and len(folders) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*self.fields)
+        return self._read(self._live_batches(), keys)
 
     def notes(self) -> list[str]:
-        """The notes of the batches from the last snapshot on, oldest first."""
-        folders = [self._folder(commit.number) for commit in self._live_commits()]
+        """The notes of the batches that make up the table now, oldest first."""
+        folders = map(self._folder, self._live_batches())
         return [read_text(self.spark, f"{folder}/_note") for folder in folders]
 
     def append(self, label: str, rows: DataFrame, note: str = "") -> None:
         """Add rows. The `note` is a short text that becomes visible together with them."""
-        self._commit(_CHANGES, label, rows, note)
+        self._commit(label, rows, note)
 
     def replace(self, label: str, rows: DataFrame, note: str = "") -> None:
         """Make these rows the whole table."""
-        self._commit(_SNAPSHOT, label, rows, note)
+        self._commit(label, rows, note, since=0)
 
     def upsert(self, label: str, rows: DataFrame, note: str = "") -> None:
         """Insert the rows with a new key and update the others. A key may occur once in `rows`."""
-        if len(self._live_commits()) < self.compact_after:
+        batches = self._live_batches()
+        if len(batches) < self.most_batches:
             self.append(label, rows, note)
-        else:
-            untouched = self.read().join(rows, list(self.key), "left_anti")
-            self.replace(label, untouched.unionByName(rows.select(*self.fields)), note)
+            return
+        sizes = [size_in_bytes(self.spark, self._folder(number)) for number in batches]
+        while len(batches) > 1 and sizes[0] > sum(sizes[1:]):
+            del batches[0], sizes[0]
+        untouched = self._read(batches).join(rows, list(self.key), "left_anti")
+        self._commit(label, untouched.unionByName(rows.select(*self.fields)), note, batches[0])
+
+    def _read(self, batches: list[int], keys: DataFrame | None = None) -> DataFrame:
+        if not batches:
+            return no_rows(self.spark, self.fields)
+        reader = self.spark.read.schema(ddl(self.fields | {"batch": "int"}))
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, batches))
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
+        if self.key and len(batches) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.select(*self.fields)
 
-    def _commit(self, kind: str, label: str, rows: DataFrame, note: str) -> None:
+    def _commit(self, label: str, rows: DataFrame, note: str, since: int | None = None) -> None:
         if self.has(label):
             return
-        rows = rows.select(*(F.col(name).cast(to) for name, to in self.fields.items()))
+        rows = rows.select(*(F.col(name).cast(kind) for name, kind in self.fields.items()))
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         number = self._unused_number()
         folder = self._folder(number)
         rows.write.parquet(folder, partitionBy=list(self.partition_by))
         write_text(self.spark, f"{folder}/_note", note)
-        marker = f"{number:09d}.{kind}.{quote(label, safe='')}"
+        marker = f"{number:09d}.{number if since is None else since}.{quote(label, safe='')}"
         write_text(self.spark, f"{self.path}/_commits/{marker}", "")
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split(".", 2) for name in list_names(self.spark, f"{self.path}/_commits"))
-        return [_Commit(int(number), kind, unquote(label)) for number, kind, label in markers]
+        return [_Commit(int(own), int(since), unquote(label)) for own, since, label in markers]
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+    def _live_batches(self) -> list[int]:
+        live: list[int] = []
+        for commit in self._commits():
+            del live[bisect_left(live, commit.since) :]
+            live.append(commit.number)
+        return live
 
     def _unused_number(self) -> int:
-        begun = [name for name in list_names(self.spark, self.path) if name.startswith("batch=")]
-        return max((int(name.removeprefix("batch=")) for name in begun), default=-1) + 1
+        return max(map(int, partition_values(self.spark, self.path, "batch")), default=-1) + 1
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"
