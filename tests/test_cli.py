@@ -71,6 +71,26 @@ def test_a_senseless_tolerance_is_a_usage_error(run, tolerance):
         run("reconcile", tolerance=tolerance)
 
 
+@pytest.mark.parametrize("mix", ["1:2", "0:0:0:0:0", "a:b:c:d:e"])
+def test_a_senseless_mix_is_a_usage_error(run, mix, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("data", tables="any", mix=mix)
+    assert "not five possible proportions" in capsys.readouterr().err
+
+
+def test_a_missing_file_is_named(run, tmp_path, capsys):
+    assert run("reconcile", data_dir=tmp_path, out_dir=tmp_path) == 1
+    assert f"{tmp_path}/ledger.csv" in capsys.readouterr().err
+
+
+def test_planted_faults_are_never_written_beside_a_real_ledger(run, tables, tmp_path):
+    real = tmp_path / "real"
+    real.mkdir()
+    (real / "ledger.csv").write_text("entry_id")
+    assert run("data", tables=tables, data_dir=real) == 1
+    assert [path.name for path in real.iterdir()] == ["ledger.csv"]
+
+
 def test_ingest_reports_the_new_files(run, tmp_path, capsys):
     write_folder(tmp_path, transaction("A"), [])
     for new_files in (1, 0):

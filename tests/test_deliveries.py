@@ -10,7 +10,7 @@ from tieout.plans.deliveries import read_delivered, reconcile_deliveries
 from tieout.sources.tables import read_table
 
 
-def judge(delivery):
+def expected_run(delivery):
     """The verdict and, for an accepted delivery, the legs and the outcomes."""
     if None in (delivery["ledger_csv"], delivery["external_csv"]):
         return "MISSING_FILE", None, None
@@ -54,7 +54,7 @@ def test_each_delivery_is_judged_and_published_on_its_own(
     verdicts, breaks = [], []
     for delivery in mixed_rows["deliveries"]:
         number = delivery["delivery_id"]
-        verdict, legs, outcomes = judge(delivery)
+        verdict, legs, outcomes = expected_run(delivery)
         if verdict != "ACCEPTED":
             verdicts.append((number, verdict, None, None, None, None))
             continue

@@ -65,7 +65,8 @@ def test_the_file_job_publishes_three_reports_and_a_rerun_replaces_them(spark, t
     ]
     page = (out / "audit_report.md").read_text()
     assert "2026-06-26" in page
-    assert "At-risk amount: **$1,238.50**, in 3 breaks among 4" in page
+    assert "| **At-risk amount** | **$1,238.50** | 3 of 4 |" in page
+    assert "| $1,500.00 | 1 of 4 |" in page
     assert "| TOTAL | 3 | 1,238.50 |  |" in page
 
     data_dir = write_folder(tmp_path / "later", transaction("A"), [record("A")])

@@ -1,21 +1,22 @@
 """Reconcile double-entry books against bank settlement feeds.
 
-The exit code is 0 when a job ran, whether or not it found breaks. It is 1 when a strict job refused
-its input or a drill missed a planted fault.
+The exit code is 0 when a job ran, whether or not it found breaks. It is 1 when an input is missing
+or was refused, an output may not be replaced, or a drill missed a planted fault.
 """
 
 import argparse
 import inspect
 import sys
 from collections.abc import Sequence
-from dataclasses import astuple
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
+
 from tieout import commands
 from tieout.domain import TOLERANCE
 from tieout.errors import FaultsMissed, InputRefused
-from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED
+from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED, FaultMix
 from tieout.queries.catalog import all_queries
 from tieout.session import session_builder
 from tieout.sources.scratch import scratch_scope
@@ -43,6 +44,14 @@ def _amount(text: str) -> Decimal:
     raise argparse.ArgumentTypeError(f"not an amount of 0 or more: {text!r}")
 
 
+def _mix(text: str) -> FaultMix:
+    try:
+        clean, mismatched, stuck, duplicated, orphaned = map(int, text.split(":"))
+        return FaultMix(clean, mismatched, stuck, duplicated, orphaned)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"not five possible proportions: {text!r}") from None
+
+
 _POSITIONALS = {
     "day": {"type": date.fromisoformat, "help": "the day of the run or batch, as YYYY-MM-DD"},
     "job": {"choices": list(commands.STREAMING_JOBS)},
@@ -58,11 +67,9 @@ _OPTIONS = {
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "lenient": {"action": "store_true", "help": "report bad input instead of refusing it"},
     "mix": {
-        "type": int,
-        "nargs": 5,
-        "default": astuple(DEFAULT_MIX),
-        "metavar": ("CLEAN", "MISMATCHED", "STUCK", "DUPLICATED", "ORPHANED"),
-        "help": "the proportions of the scenarios",
+        "type": _mix,
+        "default": DEFAULT_MIX,
+        "help": "the proportions CLEAN:MISMATCHED:STUCK:DUPLICATED:ORPHANED, such as 80:6:5:3:4",
     },
     "out_dir": {"default": "reports", "help": "the folder for the reports"},
     "retrain": {"action": "store_true", "help": "first learn from all decided reviews"},
@@ -99,6 +106,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         with scratch_scope(spark):
             command(spark, **arguments)
     except (InputRefused, FaultsMissed, FileExistsError, FileNotFoundError) as error:
-        print(f"tieout: {error}", file=sys.stderr)
-        return 1
+        return _fail(error)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return _fail(error)
     return 0
+
+
+def _fail(error: Exception) -> int:
+    print(f"tieout: {error}", file=sys.stderr)
+    return 1

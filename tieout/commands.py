@@ -1,6 +1,5 @@
 """What each command of the command line does. A command's parameters are its arguments."""
 
-from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -42,11 +41,9 @@ STREAMING_JOBS = {
 WORKLIST_FILE = "worklist.csv"
 
 
-def make_data(
-    spark: SparkSession, tables: str, data_dir: str, seed: int, mix: Sequence[int]
-) -> None:
+def make_data(spark: SparkSession, tables: str, data_dir: str, seed: int, mix: FaultMix) -> None:
     """Post the payments as a data folder whose bank file has planted faults."""
-    drill.write_drill_books(read_table(spark, tables, "payments"), data_dir, seed, FaultMix(*mix))
+    drill.write_drill_books(read_table(spark, tables, "payments"), data_dir, seed, mix)
     print(f"wrote {LEDGER.file_name} and {FEED.file_name} to {data_dir}")
 
 
@@ -72,11 +69,11 @@ def run_drill(
     out_dir: str,
     run_date: date | None,
     seed: int,
-    mix: Sequence[int],
+    mix: FaultMix,
 ) -> None:
     """Run data, then reconcile, and compare the breaks found with those planted."""
     payments = read_table(spark, tables, "payments")
-    lines = drill.run_drill(payments, data_dir, out_dir, seed, FaultMix(*mix), run_date).collect()
+    lines = drill.run_drill(payments, data_dir, out_dir, seed, mix, run_date).collect()
     print(read_text(spark, f"{out_dir}/{AUDIT_FILE}"))
     for status, planted, detected, missed, _ in lines:
         print(f"{status}: {planted} planted, {detected} detected, {missed} missed")

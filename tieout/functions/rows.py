@@ -37,15 +37,6 @@ def signed_amount() -> Column:
     return F.when(is_debit(), F.col("amount")).otherwise(-F.col("amount"))
 
 
-def received_day() -> Column:
-    return F.col("received_at").cast("date")
-
-
-def received_month() -> Column:
-    """The first day of the month in which the row arrived."""
-    return F.trunc(received_day(), "month")
-
-
 def smallest(column: str, where: Column) -> Column:
     """Aggregate: the least value among the rows that meet `where`."""
     return F.min(F.when(where, F.col(column)))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tieout.domain import HOME_CURRENCY
 from tieout.functions.keys import channel
-from tieout.functions.rows import received_day, smallest
+from tieout.functions.rows import smallest
+from tieout.functions.times import received_day
 from tieout.operators.timing import transaction_dates
 from tieout.sources.scratch import checkpoint
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tieout.domain import CUSTOMER, TOTAL_TYPE
 from tieout.functions.keys import account_code
 from tieout.functions.money import agree, or_zero, total
-from tieout.functions.rows import is_credit, is_debit, received_day, signed_amount, smallest
+from tieout.functions.rows import is_credit, is_debit, signed_amount, smallest
+from tieout.functions.times import received_day
 from tieout.operators.graphs import ancestry
 from tieout.operators.lookups import Lookup
 from tieout.operators.ordering import running_totals

@@ -3,8 +3,6 @@
 No operator here lists the candidate pairs, of which a popular price has quadratically many.
 """
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +63,7 @@ def pair_off(items: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
     items = stage(items.select("id", *_CELL, "is_due"))
     ranked = running_totals(items, [*_CELL, "is_due"], ["id"], rank=F.lit(1))
     quotas = _quotas(items, max_lag)
-    placed = ranked.withColumn("run", _run_of("rank")).join(quotas, [*_CELL, "run"])
+    placed = ranked.withColumn("run", _run_of(F.col("rank"))).join(quotas, [*_CELL, "run"])
 
     is_due = F.col("is_due")
     filled = F.when(is_due, F.col("dues_filled")).otherwise(F.col("payments_filled"))
@@ -81,39 +79,38 @@ def pair_off(items: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
     return pairs.select("id", "amount", "payment_id", lag_if_paired.alias("lag_days"))
 
 
-def _run_of(rank: str) -> Column:
-    return F.floor(F.col(rank) / ITEMS_PER_RUN)
+def _run_of(rank: Column) -> Column:
+    return F.floor(rank / ITEMS_PER_RUN)
 
 
 def _quotas(items: DataFrame, max_lag: int) -> DataFrame:
     """Per cell and run, how many of the cell's dues and payments are paired up to each lag."""
+    # The columns dues_N and payments_N count what is still free when it is the turn of lag N.
     cells = items.groupBy(*_CELL).agg(
-        F.count_if("is_due").alias("dues"),
-        F.count_if(~F.col("is_due")).alias("payments"),
-        F.count("*").alias("size"),
+        F.count_if("is_due").alias("dues_0"), F.count_if(~F.col("is_due")).alias("payments_0")
     )
     days = Window.partitionBy("currency", "amount").orderBy(F.unix_date("date"))
 
-    def free(side: str, days_later: int) -> Column:
-        return F.coalesce(F.max(side).over(days.rangeBetween(days_later, days_later)), F.lit(0))
+    def left_over(own: str, other: str, days_later: int) -> Column:
+        partners = F.max(other).over(days.rangeBetween(days_later, days_later))
+        return F.greatest(F.col(own) - F.zeroifnull(partners), F.lit(0))
 
     lags = range(max_lag + 1)
     for lag in lags:
+        dues, payments = f"dues_{lag}", f"payments_{lag}"
         cells = cells.withColumns(
             {
-                f"dues_{lag}": F.least("dues", free("payments", lag)),
-                f"payments_{lag}": F.least("payments", free("dues", -lag)),
+                f"dues_{lag + 1}": left_over(dues, payments, lag),
+                f"payments_{lag + 1}": left_over(payments, dues, -lag),
             }
         )
-        cells = cells.withColumns(
-            {side: F.col(side) - F.col(f"{side}_{lag}") for side in ("dues", "payments")}
-        )
-    filled = [
-        F.array(*accumulate(F.col(f"{side}_{lag}") for lag in lags)).alias(f"{side}_filled")
-        for side in ("dues", "payments")
-    ]
-    runs = F.explode(F.sequence(F.lit(0), _run_of("size"))).alias("run")
-    return cells.select(*_CELL, *filled, runs)
+
+    def filled(side: str) -> Column:
+        paired = [F.col(f"{side}_0") - F.col(f"{side}_{lag + 1}") for lag in lags]
+        return F.array(*paired).alias(f"{side}_filled")
+
+    runs = F.sequence(F.lit(0), _run_of(F.greatest("dues_0", "payments_0")))
+    return cells.select(*_CELL, filled("dues"), filled("payments"), F.explode(runs).alias("run"))
 
 
 def one_to_one_matching(

@@ -6,7 +6,7 @@ Invalid rows count too: they show that the link was up and that their number was
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.rows import received_day
+from tieout.functions.times import elapsed, received_day
 from tieout.operators.ordering import previous_values
 from tieout.sources.scratch import checkpoint
 
@@ -71,5 +71,5 @@ def outages(raw_feed: DataFrame, min_hours: int = OUTAGE_HOURS) -> DataFrame:
         "link", F.col("last").alias("last_heard_at"), heard_again.alias("heard_again_at")
     )
     until = F.coalesce("heard_again_at", hours.agg(F.max("last")).scalar())
-    timed = silences.withColumn("silent_hours", F.timestamp_diff("HOUR", "last_heard_at", until))
+    timed = silences.withColumn("silent_hours", elapsed("hour", F.col("last_heard_at"), until))
     return timed.where(F.col("silent_hours") >= min_hours)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tieout.domain import TOTAL_TYPE
 from tieout.functions.cells import holds
 from tieout.functions.money import or_zero, total
-from tieout.functions.rows import is_break, received_day, received_month
+from tieout.functions.rows import is_break
+from tieout.functions.times import received_day, received_month
 from tieout.operators.matching import DECIDING_TOTALS, classify, match_keys, merged_totals
 from tieout.sources.scratch import checkpoint, stage
 

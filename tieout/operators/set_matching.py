@@ -14,7 +14,7 @@ from tieout.domain import TOTAL_TYPE
 from tieout.functions.money import total
 from tieout.operators.amount_matching import MAX_LAG_DAYS, pair_off
 from tieout.operators.lookups import Lookup
-from tieout.sources.scratch import stage
+from tieout.sources.scratch import checkpoint, scratch_scope, stage
 
 TRANSACTION = "TRANSACTION"
 RECEIPT = "RECEIPT"
@@ -60,7 +60,8 @@ def many_to_many_matching(
     )
     cleared = []
     for rule in _RULES:
-        judged = stage(_apply(rule, free, max_lag))
+        with scratch_scope(free.sparkSession):
+            judged = checkpoint(_apply(rule, free, max_lag))
         cleared.append(judged.where("match_id IS NOT NULL").withColumn("rule", F.lit(rule.name)))
         free = judged.where("match_id IS NULL").drop("match_id")
     return reduce(DataFrame.union, cleared).select(

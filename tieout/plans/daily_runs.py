@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.domain import OUTCOME_FIELDS, TOTAL_TYPE, ddl
-from tieout.functions.rows import received_day
 from tieout.functions.shapes import no_rows
+from tieout.functions.times import received_day
 from tieout.operators import history
 from tieout.operators.lookups import for_keys_in
 from tieout.operators.matching import stack
-from tieout.sources.scratch import checkpoint, stage
+from tieout.sources.scratch import checkpoint, scratch_scope, stage
 from tieout.sources.storage import list_names, partition_values, write_text
 from tieout.sources.stored_table import StoredTable
 
@@ -63,12 +63,13 @@ class DailyRuns:
         """Run one day, or all from `first` to `last` at once, replacing just those days."""
         last = last or first
         legs, records = (rows.where(received_day() <= last) for rows in (legs, records))
-        if first == last:
-            active = stack(legs, records).where(received_day() == first)
-            outcomes = for_keys_in(active, "txn_id", history.daily_outcomes, legs, records)
-        else:
-            outcomes = history.daily_outcomes(legs, records)
-        self._write(outcomes.where(F.col("run_date") >= first), _days(first, last))
+        with scratch_scope(self.spark):
+            if first == last:
+                active = stack(legs, records).where(received_day() == first)
+                outcomes = for_keys_in(active, "txn_id", history.daily_outcomes, legs, records)
+            else:
+                outcomes = history.daily_outcomes(legs, records)
+            self._write(outcomes.where(F.col("run_date") >= first), _days(first, last))
         write_text(self.spark, f"{self.path}/_finished/{first}_{last}", "")
 
     def backfill(
@@ -176,5 +177,6 @@ class StatusHistory:
         if since is not None:
             new &= received_day() > since
         current = self.table.read().where(F.col("valid_to").isNull())
-        versions = history.status_versions(legs.where(new), records.where(new), current)
-        self.table.upsert(str(through), versions, note=str(through))
+        with scratch_scope(self.spark):
+            versions = history.status_versions(legs.where(new), records.where(new), current)
+            self.table.upsert(str(through), versions, note=str(through))

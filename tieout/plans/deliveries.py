@@ -68,7 +68,7 @@ def _verdicts(deliveries: DataFrame, outcomes: DataFrame, tolerance: Decimal) ->
     )
     incomplete = F.col("ledger_csv").isNull() | F.col("external_csv").isNull()
     folders = deliveries.select("delivery_id", incomplete.alias("incomplete"))
-    # A delivery whose files have no rows has no book to judge, and nothing wrong with it.
+    # A delivery whose files have no rows has no book to check, and nothing wrong with it.
     verdict = (
         F.when(F.col("incomplete"), "MISSING_FILE")
         .when(F.col("invalid_legs") > 0, "BAD_LEDGER_ROW")

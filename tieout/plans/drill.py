@@ -13,7 +13,14 @@ from tieout.operators.matching import match_keys
 from tieout.operators.posting import post_legs, unusable_payments
 from tieout.plans.reconciliation import reconcile_folder
 from tieout.session import run_together
-from tieout.sources.csv_files import read_written_csv, write_csv, write_feed_csv, write_ledger_csv
+from tieout.sources.csv_files import (
+    read_written_csv,
+    require_replaceable,
+    write_csv,
+    write_feed_csv,
+    write_ledger_csv,
+)
+from tieout.sources.scratch import checkpoint, scratch_scope
 
 UNUSABLE_PAYMENTS_FILE = "unusable_payments.csv"
 
@@ -31,6 +38,8 @@ def write_drill_books(
 
     Returns the answer key, which is not part of the folder.
     """
+    spark = payments.sparkSession
+    require_replaceable(spark, data_dir, LEDGER.file_name, FEED.file_name)
 
     def write_feed() -> DataFrame:
         plan = faults.plan_faults(payments, seed, mix)
@@ -40,7 +49,7 @@ def write_drill_books(
     def write_ledger() -> None:
         write_ledger_csv(post_payments(payments, data_dir), data_dir)
 
-    plan, _ = run_together(payments.sparkSession, write_feed, write_ledger)
+    plan, _ = run_together(spark, write_feed, write_ledger)
     return plan
 
 
@@ -77,5 +86,6 @@ def run_drill(
 ) -> DataFrame:
     """Write faulty books, run the strict file job on them and score it against the answer key."""
     plan = write_drill_books(payments, data_dir, seed, mix)
-    run = reconcile_folder(payments.sparkSession, data_dir, out_dir, run_date=run_date)
-    return faults.score_detection(plan, run.outcomes)
+    with scratch_scope(payments.sparkSession):
+        run = reconcile_folder(payments.sparkSession, data_dir, out_dir, run_date=run_date)
+        return checkpoint(faults.score_detection(plan, run.outcomes))

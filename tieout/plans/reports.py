@@ -23,9 +23,10 @@ _SUMMARY_FIELDS = {"break_type": "string", "count": "bigint", "amount": TOTAL_TY
 _PAGE = """\
 # Audit report for {run_date}
 
-At-risk amount: **{at_risk_text}**, in {break_count} breaks among {key_count} transaction keys.
-
-The other {matched_count} keys, worth {reconciled_text}, each agree with exactly one settlement.
+| Headline | Amount | Transaction keys |
+| :-- | --: | --: |
+| **At-risk amount** | **{at_risk_text}** | {break_count} of {key_count} |
+| Agreed with the bank | {reconciled_text} | {matched_count} of {key_count} |
 
 | Finding | Keys | Amount | Meaning |
 | :-- | --: | --: | :-- |

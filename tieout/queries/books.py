@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.domain import FEED, LEDGER
-from tieout.functions.rows import received_day
+from tieout.functions.times import received_day
 from tieout.operators import matching
 from tieout.operators.validation import valid_rows
 from tieout.sources.tables import read_table

@@ -38,8 +38,9 @@ def publish_audit_report(
     spark: SparkSession, tables: str, run_date: date = PERIOD_END
 ) -> DataFrame:
     """Publish the three reports for the period and return the audit report's content."""
-    outcomes = reconcile_outcomes(spark, tables)
-    return reports.write_reports(outcomes, scratch_folder(spark, "reports"), run_date)
+    out_dir = scratch_folder(spark, "reports")
+    with scratch_scope(spark):
+        return reports.write_reports(reconcile_outcomes(spark, tables), out_dir, run_date)
 
 
 def ledger_rollup(spark: SparkSession, tables: str) -> DataFrame:

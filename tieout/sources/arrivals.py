@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.rows import received_month
+from tieout.functions.times import received_month
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.storage import partition_values
 

@@ -29,17 +29,24 @@ _WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
-    """Write `name` in `folder` as CSV parts, each with a header. Null is an empty cell.
+    """Write `name` in `folder` as CSV parts, each with a header, in place of earlier parts.
 
-    The parts of an earlier write are replaced. Anything else under that name, such as a ledger
-    that a person put there, raises `FileExistsError` and stays as it is.
+    Null is an empty cell.
     """
-    path = f"{folder}/{name}"
-    for found in list_names(rows.sparkSession, path):
-        if not found.startswith(_WRITTEN_BY_SPARK):
-            raise FileExistsError(f"will not replace {path}: {found} is not from an earlier run")
+    require_replaceable(rows.sparkSession, folder, name)
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", header=True)
+    writer.csv(f"{folder}/{name}", mode="overwrite", header=True)
+
+
+def require_replaceable(spark: SparkSession, folder: str, *names: str) -> None:
+    """Raise `FileExistsError` if a name holds more than an earlier run's parts.
+
+    That keeps a job from writing over, say, a ledger that a person put there.
+    """
+    for name in names:
+        found = list_names(spark, f"{folder}/{name}")
+        if not all(entry.startswith(_WRITTEN_BY_SPARK) for entry in found):
+            raise FileExistsError(f"will not replace {folder}/{name}: no earlier run wrote it")
 
 
 def read_written_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

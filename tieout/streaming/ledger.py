@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.domain import LEDGER, TOTAL_TYPE
 from tieout.functions.money import or_zero, total
 from tieout.functions.rows import signed_amount
+from tieout.functions.times import elapsed
 from tieout.operators.integrity import is_broken
 from tieout.operators.lookups import Lookup
 from tieout.operators.matching import ledger_totals
@@ -72,7 +73,7 @@ def _batch_stretches(movements: DataFrame) -> DataFrame:
         total("movement").alias("net_amount"),
         *(F.lit(None).cast(TOTAL_TYPE).alias(name) for name in ("low", "high")),
     )
-    minute = F.timestamp_diff("MINUTE", instant("0001-01-01"), "first_at")
+    minute = elapsed("minute", instant("0001-01-01"), F.col("first_at"))
     return _joined(_joined(instants.withColumn("minute", minute), "minute"))
 
 
