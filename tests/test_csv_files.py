@@ -39,6 +39,7 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
         ("a,b,a\n0,2,1\n", ["1 2 False"]),
         ("a,A,,B\n1,x,y,z\n", ["1 - False"]),
         ('\r\n"a","b"\r\n\r\n"1","2"\r\n', ["1 2 False"]),
+        ("a,b\n1,2\r\n3,4\n", ["1 2 False", "3 4 False"]),
         ("\ufeffa,b\n1,2\n", ["1 2 False"]),
         ("a,b\n1\n1,2,3\n", ["1 - True", "1 2 True"]),
         ("a,b\na,b\n", ["a b False"]),

@@ -2,52 +2,64 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.domain import AMOUNT_MISMATCH, DUPLICATE, TOTAL_TYPE
 from tieout.functions.keys import one_swap_apart
 from tieout.functions.money import agree, to_cents, total
-from tieout.functions.rows import is_leg, is_settled
+from tieout.functions.rows import is_settled
 from tieout.operators.integrity import is_unbalanced
 from tieout.operators.lookups import Lookup
-from tieout.operators.matching import classify, match_keys, outcomes
+from tieout.operators.matching import classify, match_keys, merged_totals, outcomes
 
 HIGHEST_FEE_SHARE = Decimal("0.03")
 
 
-def _with_currencies(legs: DataFrame, records: DataFrame) -> DataFrame:
-    """Outcomes with the sorted distinct currencies of their legs and of their settled records."""
-
-    def currencies(where: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(where, F.col("currency"))))
-
-    ledger = currencies(is_leg()).alias("ledger_currencies")
-    feed = currencies(is_settled()).alias("feed_currencies")
-    return classify(match_keys(legs, records.where(is_settled()), ledger, feed))
+def _totals_by_currency(legs: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per key and currency among its legs and settled records."""
+    return match_keys(legs, records.where(is_settled()), by=["currency"])
 
 
 def currency_conflicts(legs: DataFrame, records: DataFrame) -> DataFrame:
     """The keys whose amounts were added or compared across currencies, matched ones included."""
-    keys = _with_currencies(legs, records)
-    mixed = keys.where(F.size(F.array_union("ledger_currencies", "feed_currencies")) > 1)
-    return mixed.select("txn_id", "status", "ledger_currencies", "feed_currencies")
+
+    def currencies(rows: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col(rows) > 0, F.col("currency"))))
+
+    currency_count = F.count("*").over(Window.partitionBy("txn_id"))
+    parts = _totals_by_currency(legs, records).withColumn("currency_count", currency_count)
+    mixed = parts.where("currency_count > 1").groupBy("txn_id")
+    keys = mixed.agg(
+        *merged_totals(),
+        currencies("leg_count").alias("ledger_currencies"),
+        currencies("settled_count").alias("feed_currencies"),
+    )
+    return classify(keys).select("txn_id", "status", "ledger_currencies", "feed_currencies")
 
 
 def mismatch_diagnosis(legs: DataFrame, records: DataFrame) -> DataFrame:
     """Every amount mismatch with its signed difference and the first cause that explains it."""
+    on_both_sides = (F.col("leg_count") > 0) & (F.col("settled_count") > 0)
+    parts = _totals_by_currency(legs, records).groupBy("txn_id")
+    keys = parts.agg(
+        *merged_totals(),
+        total("credits").alias("credits"),
+        F.bool_or(on_both_sides).alias("shares_currency"),
+    )
+
     booked, paid = F.col("internal_amount"), F.col("settled_amount")
     shifted = paid.isin(booked * 10, booked * 100) | booked.isin(paid * 10, paid * 100)
     swapped = one_swap_apart(to_cents(booked).cast("string"), to_cents(paid).cast("string"))
     cause = (
         F.when(is_unbalanced(), "LEDGER")
-        .when(~F.arrays_overlap("ledger_currencies", "feed_currencies"), "CURRENCY")
+        .when(~F.col("shares_currency"), "CURRENCY")
         .when(shifted, "DECIMAL_SHIFT")
         .when(swapped, "SWAPPED_DIGITS")
         .when((paid < booked) & (booked - paid <= booked * HIGHEST_FEE_SHARE), "FEE")
         .otherwise("OTHER")
     )
-    mismatches = _with_currencies(legs, records).where(F.col("status") == AMOUNT_MISMATCH)
+    mismatches = classify(keys).where(F.col("status") == AMOUNT_MISMATCH)
     difference = (paid - booked).cast(TOTAL_TYPE).alias("difference")
     return mismatches.select("txn_id", booked, paid, difference, cause.alias("cause"))
 

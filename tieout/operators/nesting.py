@@ -26,9 +26,7 @@ def nest_transactions(legs: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFr
 
     The row must fit in memory. Use `transaction_pages` if a transaction may be of any size.
     """
-    # Lists don't shrink when they are combined, so the plain legs are shuffled instead.
-    together = legs.repartition("txn_id")
-    return transaction_totals(together, _sorted_legs()).select(
+    return transaction_totals(legs, _sorted_legs()).select(
         "txn_id", "legs", F.col("debits").alias("amount"), (~is_broken(tolerance)).alias("is_sound")
     )
 

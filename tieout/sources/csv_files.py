@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tieout.domain import FEED, LEDGER, RAGGED, SOURCE_FILE
-from tieout.session import run_together, size_setting
+from tieout.session import run_together
 from tieout.sources.csv_syntax import UNFINISHED_LINE
 from tieout.sources.storage import list_names
 
@@ -62,8 +62,9 @@ def read_cells(spark: SparkSession, path: str | list[str], columns: Sequence[str
     result also has `source_file` and the `ragged` flag. All files of one call must have the same
     header; one that differs fails the read rather than being bound wrongly.
 
-    Large files are split among many tasks, after a parallel scan has shown that no quoted cell
-    holds a line break. If one does, each file is read by one task.
+    A quick scan first looks for a quoted cell that holds a line break. Without one, large files are
+    split among many tasks and may mix LF and CRLF. With one, each file is read by one task and
+    must keep to one kind of line end.
     """
     lines = spark.read.text(path)
     names = _distinct_names(_header(lines), columns)
@@ -73,7 +74,7 @@ def read_cells(spark: SparkSession, path: str | list[str], columns: Sequence[str
         path,
         StructType([StructField(name, StringType()) for name in [*names, _UNPARSED]]),
         header=True,
-        multiLine=not _has_large_file(spark, path) or _has_line_break_in_cell(lines),
+        multiLine=_has_line_break_in_cell(lines),
         enforceSchema=len(lines.inputFiles()) == 1,
         columnNameOfCorruptRecord=_UNPARSED,
     )
@@ -93,12 +94,6 @@ def _header(lines: DataFrame) -> list[str]:
     return next(csv.reader(f"{line.value}\n" for line in opening), [""])
 
 
-def _has_large_file(spark: SparkSession, path: str | list[str]) -> bool:
-    one_task = size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    files = spark.read.load(path, "binaryFile").select("length")
-    return not files.where(F.col("length") > one_task).isEmpty()
-
-
 def _has_line_break_in_cell(lines: DataFrame) -> bool:
     line = F.col("value")
     return not lines.where(line.contains('"') & line.rlike(UNFINISHED_LINE)).isEmpty()
