@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tieout.domain import FEED, LEDGER
 from tieout.errors import FaultsMissed
+from tieout.functions.times import received_day
 from tieout.models.write_offs import score_write_offs, train_write_offs
 from tieout.operators.faults import FaultMix
 from tieout.operators.matching import breaks
@@ -98,7 +99,7 @@ def close_day(
     spark: SparkSession, day: date, tables: str, store: str, backfill_from: date | None
 ) -> None:
     """Run a finished day, and bring the status history and the risk alerts up to it."""
-    sides = Books(spark, tables).received_by(day)
+    sides = Books(spark, tables).sides_where(received_day() <= day)
     runs = DailyRuns(spark, f"{store}/daily_runs")
     if backfill_from:
         runs.backfill(*sides, backfill_from, day)

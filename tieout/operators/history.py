@@ -15,7 +15,7 @@ from tieout.functions.money import or_zero, total
 from tieout.functions.rows import is_break
 from tieout.functions.times import received_day, received_month
 from tieout.operators.matching import DECIDING_TOTALS, classify, match_keys, merged_totals
-from tieout.sources.scratch import checkpoint, stage
+from tieout.sources.scratch import checkpoint
 
 ALERT_FACTOR = Decimal("1.10")
 NEW = "NEW"
@@ -41,39 +41,48 @@ def _period_totals(legs: DataFrame, records: DataFrame, period: str, of_row: Col
     return totals.select("txn_id", period, *DECIDING_TOTALS)
 
 
-def _accumulate(totals: DataFrame, period: str, *kept: str) -> DataFrame:
-    so_far = _in_time(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return classify(totals.select("txn_id", period, *kept, *merged_totals(over=so_far)))
+def _so_far(period: str) -> WindowSpec:
+    return _in_time(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _accumulate(totals: DataFrame, period: str, *extra: Column) -> DataFrame:
+    return classify(totals.select("txn_id", period, *merged_totals(over=_so_far(period)), *extra))
+
+
+def daily_totals(legs: DataFrame, records: DataFrame) -> DataFrame:
+    """The totals of the rows that each key received on each `run_date`."""
+    return _period_totals(legs, records, "run_date", received_day())
 
 
 def daily_outcomes(legs: DataFrame, records: DataFrame) -> DataFrame:
     """Each key's outcome at the end of every `run_date` on which it received a row."""
-    return _accumulate(_period_totals(legs, records, "run_date", received_day()), "run_date")
+    return _accumulate(daily_totals(legs, records), "run_date")
 
 
-def status_versions(legs: DataFrame, records: DataFrame, current: DataFrame) -> DataFrame:
-    """The versions that newly arrived rows change or add, given the keys' `current` versions.
+def status_versions(new_days: DataFrame, current: DataFrame) -> DataFrame:
+    """The versions that new `daily_totals` change or add, given their keys' `current` versions.
 
-    A version is a run of days with the same status and break amount. The rows must all have
-    arrived on later days than those that made `current`.
+    A version is a run of days with the same status and break amount. The new days must all be
+    later than those that made `current`.
     """
-    days = stage(_period_totals(legs, records, "valid_from", received_day()))
-    resumed = current.join(days, "txn_id", "left_semi").select(*days.columns, "version")
-    periods = resumed.unionByName(days, allowMissingColumns=True)
-    states = _accumulate(periods, "valid_from", "version")
-
-    in_time = _in_time("valid_from")
-    state = F.struct("status", "break_amount")
-    marked = states.withColumn("changed", holds(state != F.lag(state).over(in_time)))
-    first_version = F.coalesce(F.max("version").over(in_time), F.lit(1))
-    numbered = marked.withColumn("version", first_version + F.count_if("changed").over(in_time))
-    # The totals only ever grow, so their maximum is their latest value.
-    versions = numbered.groupBy("txn_id", "version", "status", "break_amount").agg(
-        F.min("valid_from").alias("valid_from"),
-        *(F.max(name).alias(name) for name in DECIDING_TOTALS),
+    resumed = current.withColumnRenamed("valid_from", "run_date")
+    resumed = resumed.select(*new_days.columns, "version")
+    days = resumed.unionByName(new_days, allowMissingColumns=True)
+    first_day = F.min("run_date").over(_so_far("run_date")).alias("first_day")
+    stored_version = F.max("version").over(_so_far("run_date")).alias("stored_version")
+    states = _accumulate(days, "run_date", first_day, stored_version)
+
+    # A version's last active day has the totals that it reached and sees the day that ends it.
+    in_time, state = _in_time("run_date"), F.struct("status", "break_amount")
+    goes_on = holds(state == F.lead(state).over(in_time))
+    ends = states.withColumns({"goes_on": goes_on, "valid_to": F.lead("run_date").over(in_time)})
+    versions = ends.where(~F.col("goes_on")).withColumns(
+        {
+            "version": F.coalesce("stored_version", F.lit(1)) + F.row_number().over(in_time) - 1,
+            "valid_from": F.coalesce(F.lag("valid_to").over(in_time), "first_day"),
+        }
     )
-    closed = versions.withColumn("valid_to", F.lead("valid_from").over(in_time))
-    return closed.select(*STORED_VERSION_FIELDS)
+    return versions.select(*STORED_VERSION_FIELDS)
 
 
 def at_risk_by_day(

@@ -10,6 +10,9 @@ from tieout.sources.scratch import checkpoint
 
 SAMPLE_POINTS = 500
 
+# A share of the distance between two points that is far above the error of a double.
+_MARGIN = 1e-4
+
 
 def audit_sample(legs: DataFrame, points: int = SAMPLE_POINTS) -> DataFrame:
     """A repeatable sample of transactions in which every cent has the same weight.
@@ -19,18 +22,24 @@ def audit_sample(legs: DataFrame, points: int = SAMPLE_POINTS) -> DataFrame:
     """
     debits = legs.where(is_debit() & (F.col("amount") > 0))
     values = checkpoint(debits.groupBy("txn_id").agg(total("amount").alias("amount")))
-    line = to_cents(values.agg(total("amount")).scalar())
+    length = values.agg(total("amount")).scalar()
 
     def points_before(amount: Column) -> Column:
-        """How many k have (2k - 1) * line / (2 * points) below this many cents."""
+        """How many k have (2k - 1) * length / (2 * points) below this amount."""
+        line = to_cents(length)
         return whole_quotient(to_cents(amount) * (2 * points) + line - 1, line * 2).cast("int")
 
+    def roughly(amount: Column, margin: float) -> Column:
+        return F.floor(amount.cast("double") / length.cast("double") * points + 0.5 + margin)
+
     laid_out = running_totals(values, by=[], order=["txn_id"], end=F.col("amount"))
-    passed = points_before(F.col("end") - F.col("amount"))
-    hits = laid_out.select(
+    start, end = F.col("end") - F.col("amount"), F.col("end")
+    # Exact division is slow, so only the transactions that come close to a point are put to it.
+    near = laid_out.where(roughly(start, -_MARGIN) < roughly(end, _MARGIN))
+    hits = near.select(
         "txn_id",
         "amount",
-        (points_before(F.col("end")) - passed).alias("hit_count"),
-        (passed + 1).alias("first_hit"),
+        (points_before(end) - points_before(start)).alias("hit_count"),
+        (points_before(start) + 1).alias("first_hit"),
     )
     return hits.where("hit_count > 0")

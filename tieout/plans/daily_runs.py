@@ -176,7 +176,9 @@ class StatusHistory:
         new = received_day() <= through
         if since is not None:
             new &= received_day() > since
-        current = self.table.read().where(F.col("valid_to").isNull())
         with scratch_scope(self.spark):
-            versions = history.status_versions(legs.where(new), records.where(new), current)
-            self.table.upsert(str(through), versions, note=str(through))
+            days = history.daily_totals(legs.where(new), records.where(new))
+            if since is not None:
+                days = stage(days)
+            current = self.table.read(keys=days).where(F.col("valid_to").isNull())
+            self.table.upsert(str(through), history.status_versions(days, current), str(through))

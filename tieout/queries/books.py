@@ -3,10 +3,9 @@
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tieout.domain import FEED, LEDGER
-from tieout.functions.times import received_day
 from tieout.operators import matching
 from tieout.operators.validation import valid_rows
 from tieout.sources.tables import read_table
@@ -51,10 +50,13 @@ class Books:
         """The legs and the records."""
         return self.legs, self.records
 
-    def received_by(self, day: date) -> tuple[DataFrame, DataFrame]:
-        """The legs and the records that had arrived by the end of a day."""
-        arrived = received_day() <= day
-        return self.legs.where(arrived), self.records.where(arrived)
+    def sides_where(self, arrived: Column) -> tuple[DataFrame, DataFrame]:
+        """The legs and the records that meet a condition on `received_at`.
+
+        The other rows are dropped before validation, which is the dearer test.
+        """
+        ledger, feed = self.ledger.where(arrived), self.feed.where(arrived)
+        return valid_rows(ledger, LEDGER), valid_rows(feed, FEED)
 
     @cached_property
     def outcomes(self) -> DataFrame:

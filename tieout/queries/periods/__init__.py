@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.functions.times import received_day
 from tieout.operators import history, timing
 from tieout.plans.daily_runs import DailyRuns, RiskAlerts, StatusHistory, arrival_span
 from tieout.plans.incremental import CurrentFeed, OutcomeTable
@@ -30,7 +31,7 @@ def status_history(spark: SparkSession, tables: str) -> DataFrame:
     if span := arrival_span(books.ledger, books.feed):
         _, last_day = span
         trail.load(*books.sides, through=last_day - timedelta(days=1))
-        trail.load(*books.sides, through=last_day)
+        trail.load(*books.sides_where(received_day() == last_day), through=last_day)
     return trail.read()
 
 

@@ -55,7 +55,7 @@ class StoredTable:
         return any(commit.label == label for commit in self._commits())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in `keys`, which has each key once."""
+        """The current rows, or only those that match `keys` in the key columns that it has."""
         return self._read(self._live_batches(), keys)
 
     def notes(self) -> list[str]:
@@ -89,7 +89,7 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(self.fields | {"batch": "int"}))
         rows = reader.option("basePath", self.path).parquet(*map(self._folder, batches))
         if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
+            rows = rows.join(keys, [name for name in self.key if name in keys.columns], "left_semi")
         if self.key and len(batches) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
