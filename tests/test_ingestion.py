@@ -1,3 +1,5 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.rows import lines, record, write_csv_file
@@ -49,6 +51,13 @@ def test_only_new_files_are_loaded(ingestion, source):
     assert lines(ingestion.read().select("txn_id")) == ["A", "A", "B", "B", "D"]
 
 
+def test_rows_without_an_arrival_time_arrive_with_their_load(ingestion, tmp_path):
+    write_csv_file(tmp_path / "plain.csv", FEED.columns, [record("A")])
+    started = datetime.now(UTC).replace(microsecond=0)
+    ingestion.load(str(tmp_path / "plain.csv"))
+    assert started <= ingestion.read().first().received_at.replace(tzinfo=UTC) <= datetime.now(UTC)
+
+
 def test_a_load_that_stopped_is_done_once_by_its_rerun(ingestion, source, stop_before_commit):
     with stop_before_commit():
         ingestion.load(str(source), strict=False)

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import leg, lines, raw_sides, read_csv, record, transaction, write_folder
 from tieout import BrokenBooks, InvalidRows, reconcile, reconcile_folder
@@ -35,6 +36,13 @@ def test_a_result_offers_its_breaks_matches_and_totals(spark):
     assert lines(run.headline) == ["1238.50 1500.00 1 3 4"]
 
 
+def test_currency_is_optional_and_other_columns_do_not_matter(spark):
+    ledger, feed = raw_sides(spark, LEGS, RECORDS)
+    ledger = ledger.drop("currency").withColumn("note", F.array())
+    run = reconcile(ledger, feed.withColumns({"note": F.lit(1), "side": F.lit("debit")}))
+    assert lines(run.headline) == ["1238.50 1500.00 1 3 4"]
+
+
 def test_lenient_mode_reports_bad_rows_and_keeps_broken_transactions(spark, caplog):
     legs = [leg("A"), *[leg("A", "credit", "-10")] * 3]
     run = reconcile(*raw_sides(spark, legs, [record("A"), record("A", date="")]), strict=False)

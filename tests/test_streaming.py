@@ -80,6 +80,7 @@ def test_a_job_with_an_interval_keeps_running_and_leaves_no_scratch(spark, tmp_p
         query.stop()
 
     assert lines(job.read()) == ["2026-01-01 00:00:00 USD 3 1 3.00 7"]
+    assert list(tmp_path.glob("checkpoints/main/state/**/*.changelog")), "state is kept in RocksDB"
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("tieout/micro-batch-*"))
 
 

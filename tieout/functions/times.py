@@ -14,6 +14,11 @@ def received_month() -> Column:
     return F.trunc(received_day(), "month")
 
 
+def instant(text: str) -> Column:
+    """A time written as ISO text, as a constant; null for empty text."""
+    return F.lit(text or None).cast("timestamp_ntz")
+
+
 def elapsed(unit: str, start: Column, end: Column) -> Column:
     """The whole hours or minutes from `start` to `end`.
 

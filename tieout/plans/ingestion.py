@@ -2,11 +2,13 @@
 
 import hashlib
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.domain import Layout
+from tieout.functions.times import instant
 from tieout.operators.validation import (
     REJECTED,
     rejected_rows,
@@ -55,7 +57,7 @@ class Ingestion:
         """Load the files at `source` that are not in the table yet, and return their paths.
 
         A file is known by its path. In strict mode one invalid row raises `InvalidRows` and nothing
-        is stored. A row's `received_at` is null if its file gives none.
+        is stored. A row whose file gives no `received_at` gets the time of the load, in UTC.
         """
         loaded = {path for note in self.table.notes() for path in note.splitlines()}
         files = sorted(set(self.spark.read.text(source).inputFiles()) - loaded)
@@ -75,4 +77,6 @@ class Ingestion:
     def _read_files(self, files: list[str]) -> DataFrame:
         columns = [*self.layout.columns, "received_at"]
         cells = read_cells(self.spark, list(map(literal_path, files)), columns)
-        return cells.withColumn("received_at", F.col("received_at").try_cast("timestamp_ntz"))
+        given = F.col("received_at").try_cast("timestamp_ntz")
+        now = instant(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}")
+        return cells.withColumn("received_at", F.coalesce(given, now))

@@ -71,6 +71,8 @@ def reconcile(
 ) -> Reconciliation:
     """Validate, check and match raw ledger and feed rows, in one scan of each and one shuffle.
 
+    `currency` may be absent, and further columns are ignored.
+
     Strict mode raises `InvalidRows` or `BrokenBooks`. Otherwise such findings are logged and
     returned: invalid rows are left out, while short and unbalanced transactions stay in.
     """
@@ -108,7 +110,7 @@ def reconcile_folder(
 
 
 def _examine(ledger: DataFrame, feed: DataFrame, tolerance: Decimal) -> Reconciliation:
-    legs, records = screened_rows(ledger, LEDGER), screened_rows(feed, FEED)
+    legs, records = _screened(ledger, LEDGER), _screened(feed, FEED)
     totals = stage(matching.match_keys(legs, records, by=[REJECTED]))
     keys = totals.where(F.col("txn_id").isNotNull())
     return Reconciliation(
@@ -120,6 +122,12 @@ def _examine(ledger: DataFrame, feed: DataFrame, tolerance: Decimal) -> Reconcil
     )
 
 
+def _screened(raw: DataFrame, layout: Layout) -> DataFrame:
+    if "currency" not in raw.columns:
+        raw = raw.withColumn("currency", F.lit(""))
+    return screened_rows(raw, layout).select(*layout.columns, REJECTED)
+
+
 def _rejected(totals: DataFrame, layout: Layout, row_count: Column) -> DataFrame:
     rejected = totals.where(F.col("txn_id").isNull() & (row_count > 0))
     return rejected.select(*rejection(layout), row_count.alias("row_count"))

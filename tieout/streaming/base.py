@@ -125,8 +125,3 @@ def latest_arrival(rows: DataFrame, at_least: list[str]) -> str:
     """A stream's clock as text: the latest `received_at` among the rows and earlier readings."""
     latest = rows.agg(F.max("received_at").cast("string")).first()[0]
     return max([latest or "", *at_least])
-
-
-def instant(clock: str) -> Column:
-    """A clock reading as a timestamp; null before the first row."""
-    return F.lit(clock or None).cast("timestamp_ntz")

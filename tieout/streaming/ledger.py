@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.domain import LEDGER, TOTAL_TYPE
 from tieout.functions.money import or_zero, total
 from tieout.functions.rows import signed_amount
-from tieout.functions.times import elapsed
+from tieout.functions.times import elapsed, instant
 from tieout.operators.integrity import is_broken
 from tieout.operators.lookups import Lookup
 from tieout.operators.matching import ledger_totals
 from tieout.sources.scratch import stage
 from tieout.sources.stored_table import StoredTable
-from tieout.streaming.base import StreamingJob, instant, latest_arrival
+from tieout.streaming.base import StreamingJob, latest_arrival
 
 # A stretch of an account's time: its net movement, and the lowest and highest level that it stood
 # at before the stretch's last instant, both counted from the level at which the stretch began.

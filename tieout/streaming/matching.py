@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.domain import FEED, LEDGER, OUTCOME_FIELDS
 from tieout.functions.rows import is_leg, is_settled, smallest
+from tieout.functions.times import instant
 from tieout.operators.matching import outcomes, stack
 from tieout.sources.stored_table import StoredTable
-from tieout.streaming.base import StreamingJob, instant, latest_arrival
+from tieout.streaming.base import StreamingJob, latest_arrival
 
 
 class ContinuousReconciliation(StreamingJob):
