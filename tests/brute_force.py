@@ -44,7 +44,7 @@ def typed(row: dict, layout: Layout) -> dict | None:
 def valid_sides(tables: dict[str, list[dict]]) -> list[list[dict]]:
     """The legs and the records among the rows of the tables."""
     return [
-        list(filter(None, (typed(row, layout) for row in tables[name])))
+        [row | cells for row in tables[name] if (cells := typed(row, layout))]
         for name, layout in (("ledger_entries", LEDGER), ("bank_records", FEED))
     ]
 
@@ -69,6 +69,12 @@ def side_total(legs: Iterable[dict], side: str = "debit") -> Decimal:
     return sum((leg["amount"] for leg in legs if leg["side"] == side), Decimal("0.00"))
 
 
+def main_account(legs: list[dict], side: str) -> str | None:
+    """The account of the side's largest leg, ties to the smaller account."""
+    ranked = sorted((-leg["amount"], leg["account"]) for leg in legs if leg["side"] == side)
+    return ranked[0][1] if ranked else None
+
+
 def is_balanced(legs: list[dict]) -> bool:
     return abs(side_total(legs) - side_total(legs, "credit")) <= CENT
 

@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_rows
 from tests.rows import write_tables
-from tieout.operators import amount_matching, graphs, lookups
+from tieout import storage
+from tieout.operators import amount_matching
+from tieout.scale import graphs, lookups
 from tieout.session import default_settings, session_builder
-from tieout.sources import storage, stored_table
+from tieout.sources import stored_table
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tieout.domain import FEED, LEDGER
 from tieout.operators.validation import valid_rows
-from tieout.sources.scratch import checkpoint
+from tieout.scratch import checkpoint
 from tieout.sources.tables import SCHEMAS
 
 FILES_PER_TABLE = 3

@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 
 from tests.awkward import ODD_TEXTS
-from tests.rows import frame, lines, read_csv
+from tests.rows import frame, lines, read_csv, rows_per_task, write_csv_file
 from tieout.session import default_settings
 from tieout.sources.csv_files import read_cells, read_written_csv, write_csv
 
@@ -70,10 +72,26 @@ def test_a_large_file_is_split_among_tasks(spark, read):
         assert rows.collect() == [('x,"y"', '5" nail', False)] * 300
 
 
-def test_a_large_file_is_not_cut_inside_a_cell(spark, read):
+def test_large_files_with_line_breaks_in_cells_are_split_too(spark, tmp_path):
+    texts = [text for text in ODD_TEXTS if len(text) < 100] + ["\n\n", '"\n"', "tall\n" * 900]
+    rows = [{"a": left, "b": right} for left in texts for right in texts[:-1]]
+    write_csv_file(tmp_path / "one.csv", ["a", "b"], rows)
+    write_csv_file(tmp_path / "two.csv", ["b", "a"], rows[::-1])
+    (tmp_path / "three.csv").write_text('\ufeff\n"odd\nname",a,b\n\nshort\nx,"open\n')
+
+    with default_settings(spark, SMALL_SPLITS):
+        found = read_cells(spark, str(tmp_path), ["a", "b"]).drop("source_file")
+        expected = [(row["a"], row["b"], False) for row in rows] * 2
+        assert Counter(found.collect()) == Counter(
+            [*expected, (None, None, True), ("open", None, True)]
+        )
+        assert max(rows_per_task(found)) < len(rows)
+
+
+def test_a_stray_quote_does_not_make_a_large_file_be_cut_inside_a_cell(spark, read):
     with default_settings(spark, SMALL_SPLITS):
-        rows = read("a,b\n" + "1,2\n" * 900 + '5" nail,"two\nlines"\n')
-        assert rows.collect() == [("1", "2", False)] * 900 + [('5" nail', "two\nlines", False)]
+        rows = read("a,b\n" + "1,2\n" * 3000 + '5" nail,"two\nlines"\n')
+        assert rows.collect() == [("1", "2", False)] * 3000 + [('5" nail', "two\nlines", False)]
 
 
 @pytest.mark.parametrize("theirs", ["out.csv", "out.csv/notes.txt"])

@@ -6,8 +6,8 @@ from random import Random
 import pytest
 
 from tests.rows import frame, lines
-from tieout.operators import graphs
-from tieout.operators.graphs import ancestry, connected_components, earliest_arrivals
+from tieout.scale import graphs
+from tieout.scale.graphs import ancestry, connected_components, earliest_arrivals
 
 
 def components_of(spark, edges):

@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import lines, rows_per_task
-from tieout.operators import lookups
-from tieout.operators.lookups import Lookup, join_sliced, with_shared_key
+from tieout.scale import lookups
+from tieout.scale.lookups import Lookup, join_sliced, with_shared_key
 
 
 @pytest.fixture

@@ -8,12 +8,11 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, frame, lines, record, sides, transfer
+from tests.rows import at, frame, lines
 from tieout.models import classifier
 from tieout.models.match_acceptance import learn_match_acceptance, score_pairs
 from tieout.models.settlement_delay import learn_delays
 from tieout.models.settlement_volume import forecast_volume
-from tieout.models.unusual_postings import rank_unusual
 from tieout.models.write_offs import learn_write_offs, score_write_offs
 from tieout.operators.timing import transaction_dates
 from tieout.queries import predictions
@@ -136,23 +135,3 @@ def test_rare_currencies_get_a_full_forecast_without_later_records(mixed):
     assert len(forecasts) == 28 * currencies
     assert min(forecasts.values()) >= 0
     assert forecasts == pytest.approx(blind)
-
-
-def test_postings_unlike_their_accounts_past_come_first(spark, as_if_large):
-    # Made-up purchases on working days around noon, and three that break the habit.
-    def purchase(key, amount="20", shop="21210:grocer", arrival=None):
-        return transfer(key, "21111:ann", shop, amount, received_at=arrival or at(5))
-
-    usual = [purchase(f"usual {number}", str(16 + number % 15)) for number in range(60)]
-    odd = [
-        purchase("huge", "9000"),
-        purchase("at night", arrival=at(4, 3)),
-        purchase("strange", shop="31000:equity"),
-    ]
-    legs = [row for rows in [*usual, *odd, purchase("unsettled", "5000")] for row in rows]
-    records = [record(debit["txn_id"], debit["amount"]) for debit, _ in usual + odd]
-
-    ranked = sorted(rank_unusual(*sides(spark, legs, records)).collect())
-    assert [row.position for row in ranked] == list(range(1, 64))
-    reasons = {row.txn_id: row.reason for row in ranked[:3]}
-    assert reasons == {"huge": "AMOUNT", "at night": "TIMING", "strange": "COUNTER_ACCOUNT"}

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, rows_per_task
-from tieout.operators.ordering import number_rows, previous_values, running_totals
+from tieout.scale.ordering import number_rows, previous_values, running_totals
 
 SCHEMA = "owner string, step int, value int"
 

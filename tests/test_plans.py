@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from tieout.operators.lookups import for_keys_in
 from tieout.operators.matching import outcomes
 from tieout.plans.reconciliation import reconcile
 from tieout.queries.books import Books
 from tieout.queries.catalog import all_queries
+from tieout.scale.lookups import for_keys_in
 
 
 @pytest.fixture

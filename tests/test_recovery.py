@@ -1,10 +1,11 @@
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date
-from itertools import product
+from itertools import product, starmap
 
 import pytest
 
 from tests import brute_force
+from tests.brute_force import Item
 from tests.rows import lines, record, sides, transaction, transfer
 from tieout.operators.accounts import account_balances
 from tieout.operators.amount_matching import open_items
@@ -76,25 +77,54 @@ def matches_of(cleared):
     return list(matches.values())
 
 
-def test_every_set_match_balances_and_uses_open_items_once(
+def totals(items, group_of):
+    """The groups of items that lie within a week, each as one item with its first date."""
+    groups = defaultdict(list)
+    for item in items:
+        groups[group_of(item), item.currency].append(item)
+    for (_, currency), members in groups.items():
+        first, last = (pick(item.date for item in members) for pick in (min, max))
+        if (last - first).days <= 7:
+            yield Item("", first, sum(item.amount for item in members), currency)
+
+
+def fits(due, payment):
+    in_time = 0 <= (payment.date - due.date).days <= 7
+    return in_time and (due.amount, due.currency) == (payment.amount, payment.currency)
+
+
+def test_set_matches_balance_use_each_item_once_and_leave_nothing_that_fits(
     spark, mixed_tables, valid_sides, as_if_large
 ):
-    transactions, receipts = brute_force.open_items(*valid_sides)
+    transactions, receipts = map(set, brute_force.open_items(*valid_sides))
     matches = matches_of(recovery.many_to_many_matching(spark, mixed_tables))
     assert len(matches) > 20
 
-    used = Counter()
     for items in matches:
         dues, payments = (
-            [(i.item_id, i.date, i.amount, i.currency) for i in items if i.item_type == item_type]
-            for item_type in ("TRANSACTION", "RECEIPT")
+            [Item(i.item_id, i.date, i.amount, i.currency) for i in items if i.item_type == kind]
+            for kind in ("TRANSACTION", "RECEIPT")
         )
-        assert set(dues) <= set(transactions) and set(payments) <= receipts
-        assert sum(due[2] for due in dues) == sum(payment[2] for payment in payments)
-        assert 0 <= (min(payment[1] for payment in payments) - dues[0][1]).days <= 7
-        assert len({item.currency for item in items}) == 1
-        used.update(dues + payments)
-    assert set(used.values()) == {1}
+        [owed], [paid] = (totals(side, lambda _: "all") for side in (dues, payments))
+        assert fits(owed, paid)
+        for used, free in ((dues, transactions), (payments, receipts)):
+            for item in used:
+                free.remove(item)
+
+    booked = brute_force.by_key(valid_sides[0])
+    bank_keys = {
+        Item(row["record_id"], row["date"], row["amount"], row["currency"]): key
+        for key, rows in sorted(brute_force.by_key(valid_sides[1]).items(), reverse=True)
+        for row in brute_force.settled(rows)
+        if key not in booked
+    }
+
+    def payee_day(due):
+        return brute_force.main_account(booked[due.id], "credit") or due.id, due.date
+
+    assert not any(starmap(fits, product(transactions, receipts)))
+    sets = product(totals(transactions, payee_day), totals(receipts, bank_keys.get))
+    assert not any(starmap(fits, sets))
 
 
 def test_each_kind_of_set_is_found(spark):

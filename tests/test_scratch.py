@@ -3,8 +3,8 @@ from unittest.mock import Mock
 
 import pytest
 
+from tieout.scratch import checkpoint, scratch_folder, scratch_scope, stage
 from tieout.session import default_settings, run_together, size_setting
-from tieout.sources.scratch import checkpoint, scratch_folder, scratch_scope, stage
 
 
 def folder_of(staged):

@@ -3,7 +3,7 @@
 from tieout.errors import BrokenBooks, InputRefused, InvalidRows
 from tieout.plans.reconciliation import Reconciliation, reconcile, reconcile_folder
 from tieout.plans.reports import write_reports
-from tieout.sources.scratch import scratch_scope
+from tieout.scratch import scratch_scope
 
 __all__ = [
     "BrokenBooks",

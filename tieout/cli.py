@@ -18,8 +18,8 @@ from tieout.domain import TOLERANCE
 from tieout.errors import FaultsMissed, InputRefused
 from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED, FaultMix
 from tieout.queries.catalog import all_queries
+from tieout.scratch import scratch_scope
 from tieout.session import session_builder
-from tieout.sources.scratch import scratch_scope
 
 _COMMANDS = {
     "data": commands.make_data,

@@ -20,10 +20,10 @@ from tieout.plans.reconciliation import reconcile_folder
 from tieout.plans.reports import AUDIT_FILE
 from tieout.queries.books import Books
 from tieout.queries.catalog import all_queries
+from tieout.scratch import stage
 from tieout.sources.csv_files import write_csv
-from tieout.sources.scratch import stage
-from tieout.sources.storage import read_text
 from tieout.sources.tables import read_table
+from tieout.storage import read_text
 from tieout.streaming.feed import DuplicateAlerts, FeedIntake, FeedWindows
 from tieout.streaming.inbox import run_on_inbox
 from tieout.streaming.ledger import BalanceWatch, LiveBalances

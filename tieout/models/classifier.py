@@ -12,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.sources.scratch import checkpoint
-from tieout.sources.storage import list_names, partition_values, write_text
+from tieout.scratch import checkpoint
+from tieout.storage import list_names, partition_values, write_text
 
 _HASH_SLOTS = 2**14
 _REGULARISATION = 0.001

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tieout.domain import HOME_CURRENCY
 from tieout.functions.keys import channel, folded
 from tieout.models.classifier import band, load, score, train_and_score, traits
-from tieout.operators.lookups import Lookup, for_keys_in
 from tieout.operators.matching import winning_version
 from tieout.operators.timing import transaction_dates
+from tieout.scale.lookups import Lookup, for_keys_in
 from tieout.session import run_together
 
 _SIMILAR_KEY_EDITS = 2

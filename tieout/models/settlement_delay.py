@@ -15,7 +15,7 @@ from tieout.functions.keys import channel
 from tieout.functions.rows import smallest
 from tieout.functions.times import received_day
 from tieout.operators.timing import transaction_dates
-from tieout.sources.scratch import checkpoint
+from tieout.scratch import checkpoint
 
 MIN_CASES = 5
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tieout.functions.keys import account_code
 from tieout.functions.rows import is_break, is_credit, is_debit, is_settled, main_account
 from tieout.operators.integrity import is_broken
-from tieout.operators.lookups import Lookup
 from tieout.operators.matching import classify, match_keys
-from tieout.operators.ordering import number_rows
-from tieout.sources.scratch import stage
+from tieout.scale.lookups import Lookup
+from tieout.scale.ordering import number_rows
+from tieout.scratch import stage
 
 # The peers' shares count for as much as this many postings of the account's own.
 PEER_WEIGHT = 10

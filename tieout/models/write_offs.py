@@ -9,8 +9,8 @@ from tieout.domain import HOME_CURRENCY
 from tieout.functions.keys import channel
 from tieout.models.classifier import band, load, score, train, train_and_score, traits
 from tieout.operators.integrity import is_broken
-from tieout.operators.lookups import Lookup, for_keys_in
 from tieout.operators.matching import classify, match_keys
+from tieout.scale.lookups import Lookup, for_keys_in
 
 _AMOUNT_LIMITS = (0.3, 1, 3, 10, 30, 100, 300, 1000, 3000, 10_000)
 

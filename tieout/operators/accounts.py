@@ -8,10 +8,10 @@ from tieout.functions.keys import account_code
 from tieout.functions.money import agree, or_zero, total
 from tieout.functions.rows import is_credit, is_debit, signed_amount, smallest
 from tieout.functions.times import received_day
-from tieout.operators.graphs import ancestry
-from tieout.operators.lookups import Lookup
-from tieout.operators.ordering import running_totals
-from tieout.sources.scratch import stage
+from tieout.scale.graphs import ancestry
+from tieout.scale.lookups import Lookup
+from tieout.scale.ordering import running_totals
+from tieout.scratch import stage
 
 # A month closes at the end of this day of the next month.
 CLOSING_DAY = 3

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tieout.domain import TOLERANCE, TOTAL_TYPE
 from tieout.functions.money import total
 from tieout.functions.rows import is_credit, is_settled, main_account
-from tieout.operators.lookups import Lookup
 from tieout.operators.matching import match_keys
-from tieout.operators.ordering import running_totals
-from tieout.sources.scratch import stage
+from tieout.scale.lookups import Lookup
+from tieout.scale.ordering import running_totals
+from tieout.scratch import stage
 
 MAX_LAG_DAYS = 7
 

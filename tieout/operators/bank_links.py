@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.times import elapsed, received_day
-from tieout.operators.ordering import previous_values
-from tieout.sources.scratch import checkpoint
+from tieout.scale.ordering import previous_values
+from tieout.scratch import checkpoint
 
 OUTAGE_HOURS = 24
 

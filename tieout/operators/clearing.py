@@ -9,10 +9,10 @@ from tieout.domain import TOTAL_TYPE
 from tieout.functions.keys import folded
 from tieout.functions.money import agree, total
 from tieout.functions.rows import is_break, is_leg, is_settled, smallest
-from tieout.operators.lookups import Lookup
 from tieout.operators.matching import classify, match_keys
 from tieout.operators.posting import balanced_legs
-from tieout.sources.scratch import stage
+from tieout.scale.lookups import Lookup
+from tieout.scratch import stage
 
 ADJUSTMENT_PREFIX = "ADJ-"
 BANK_ACCOUNT = "bank"

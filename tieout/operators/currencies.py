@@ -8,9 +8,9 @@ from tieout.functions.keys import account_code
 from tieout.functions.money import from_cents, to_cents
 from tieout.functions.rows import is_leg, smallest
 from tieout.operators.accounts import trial_balance
-from tieout.operators.lookups import Lookup
 from tieout.operators.matching import breaks, classify, match_keys
-from tieout.sources.scratch import stage
+from tieout.scale.lookups import Lookup
+from tieout.scratch import stage
 
 RATE_TYPE = "decimal(12,6)"
 

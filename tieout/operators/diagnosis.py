@@ -10,8 +10,8 @@ from tieout.functions.keys import one_swap_apart
 from tieout.functions.money import agree, to_cents, total
 from tieout.functions.rows import is_settled
 from tieout.operators.integrity import is_unbalanced
-from tieout.operators.lookups import Lookup
 from tieout.operators.matching import classify, match_keys, merged_totals, outcomes
+from tieout.scale.lookups import Lookup
 
 HIGHEST_FEE_SHARE = Decimal("0.03")
 

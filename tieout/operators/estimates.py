@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tieout.functions.money import or_zero
 from tieout.functions.rows import is_leg
 from tieout.functions.shapes import unfold
-from tieout.operators.lookups import Lookup
 from tieout.operators.matching import breaks, feed_totals, stack
-from tieout.sources.scratch import checkpoint
+from tieout.scale.lookups import Lookup
+from tieout.scratch import checkpoint
 
 # Percentiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 10_000

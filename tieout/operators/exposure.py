@@ -17,10 +17,10 @@ from tieout.functions.keys import channel
 from tieout.functions.money import from_cents, to_cents, total, whole_quotient
 from tieout.functions.rows import is_break, is_debit, is_settled
 from tieout.functions.shapes import unfold
-from tieout.operators.lookups import Lookup
 from tieout.operators.matching import breaks, classify, match_keys
-from tieout.operators.ordering import running_totals
-from tieout.sources.scratch import checkpoint, stage
+from tieout.scale.lookups import Lookup
+from tieout.scale.ordering import running_totals
+from tieout.scratch import checkpoint, stage
 
 # Each age band with its last day. The final band has no end.
 AGE_BANDS = {"0-7": 7, "8-30": 30, "31-60": 60, "61-90": 90, "91+": None}

@@ -24,8 +24,8 @@ from tieout.domain import (
 )
 from tieout.functions.money import from_cents, total
 from tieout.functions.shapes import unfold
-from tieout.operators.ordering import number_rows
 from tieout.operators.posting import settle_cleanly, usable_payments
+from tieout.scale.ordering import number_rows
 
 DEFAULT_SEED = 20260626
 

@@ -15,7 +15,7 @@ from tieout.functions.money import or_zero, total
 from tieout.functions.rows import is_break
 from tieout.functions.times import received_day, received_month
 from tieout.operators.matching import DECIDING_TOTALS, classify, match_keys, merged_totals
-from tieout.sources.scratch import checkpoint
+from tieout.scratch import checkpoint
 
 ALERT_FACTOR = Decimal("1.10")
 NEW = "NEW"

@@ -13,9 +13,9 @@ from tieout.functions.keys import (
 )
 from tieout.functions.money import agree
 from tieout.functions.rows import is_settled
-from tieout.operators.lookups import join_sliced
 from tieout.operators.matching import match_keys
-from tieout.sources.scratch import stage
+from tieout.scale.lookups import join_sliced
+from tieout.scratch import stage
 
 
 def _stuck_and_stray(legs: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:

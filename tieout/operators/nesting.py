@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tieout.domain import LEDGER, TOLERANCE
 from tieout.operators.integrity import is_broken, transaction_totals
-from tieout.operators.lookups import Lookup
-from tieout.operators.ordering import running_totals
-from tieout.sources.scratch import stage
+from tieout.scale.lookups import Lookup
+from tieout.scale.ordering import running_totals
+from tieout.scratch import stage
 
 LEGS_PER_PAGE = 100
 

@@ -20,10 +20,10 @@ from tieout.functions.rows import (
     smallest,
 )
 from tieout.operators.accounts import with_holder
-from tieout.operators.graphs import connected_components, earliest_arrivals
-from tieout.operators.lookups import Lookup
 from tieout.operators.matching import classify, match_keys
-from tieout.sources.scratch import stage
+from tieout.scale.graphs import connected_components, earliest_arrivals
+from tieout.scale.lookups import Lookup
+from tieout.scratch import stage
 
 
 def _transaction_node() -> Column:

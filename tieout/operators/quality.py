@@ -7,10 +7,10 @@ from tieout.domain import FEED, STUCK_UNSETTLED, Layout
 from tieout.functions.cells import holds, is_filled, to_day
 from tieout.functions.money import total
 from tieout.functions.times import received_day
-from tieout.operators.lookups import Lookup, for_keys_in, with_shared_key
 from tieout.operators.matching import outcomes
 from tieout.operators.validation import is_valid, rejected_rows, valid_rows
-from tieout.sources.scratch import stage
+from tieout.scale.lookups import Lookup, for_keys_in, with_shared_key
+from tieout.scratch import stage
 
 LATE_AFTER_DAYS = 3
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import to_cents, total, whole_quotient
 from tieout.functions.rows import is_debit
-from tieout.operators.ordering import running_totals
-from tieout.sources.scratch import checkpoint
+from tieout.scale.ordering import running_totals
+from tieout.scratch import checkpoint
 
 SAMPLE_POINTS = 500
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tieout.domain import TOTAL_TYPE
 from tieout.functions.money import total
 from tieout.operators.amount_matching import MAX_LAG_DAYS, pair_off
-from tieout.operators.lookups import Lookup
-from tieout.sources.scratch import checkpoint, scratch_scope, stage
+from tieout.scale.lookups import Lookup
+from tieout.scratch import checkpoint, scratch_scope, stage
 
 TRANSACTION = "TRANSACTION"
 RECEIPT = "RECEIPT"

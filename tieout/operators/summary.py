@@ -11,7 +11,7 @@ from tieout.domain import AMOUNT_TYPE, BREAK_DESCRIPTIONS, BREAK_TYPES
 from tieout.functions.money import money_text, total
 from tieout.functions.rows import is_break
 from tieout.functions.shapes import unfold
-from tieout.operators.ordering import number_rows
+from tieout.scale.ordering import number_rows
 
 REPORT_ORDER = ("status", "txn_id")
 TOTAL_LINE = "TOTAL"

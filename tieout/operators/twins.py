@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tieout.functions.money import total
 from tieout.functions.rows import is_credit, is_debit
 from tieout.operators.integrity import transaction_totals
-from tieout.operators.lookups import with_shared_key
-from tieout.operators.ordering import previous_values
-from tieout.sources.scratch import stage
+from tieout.scale.lookups import with_shared_key
+from tieout.scale.ordering import previous_values
+from tieout.scratch import stage
 
 DOUBLE_POSTING_DAYS = 3
 

@@ -11,11 +11,11 @@ from tieout.domain import OUTCOME_FIELDS, TOTAL_TYPE, ddl
 from tieout.functions.shapes import no_rows
 from tieout.functions.times import received_day
 from tieout.operators import history
-from tieout.operators.lookups import for_keys_in
 from tieout.operators.matching import stack
-from tieout.sources.scratch import checkpoint, scratch_scope, stage
-from tieout.sources.storage import list_names, partition_values, write_text
+from tieout.scale.lookups import for_keys_in
+from tieout.scratch import checkpoint, scratch_scope, stage
 from tieout.sources.stored_table import StoredTable
+from tieout.storage import list_names, partition_values, write_text
 
 DAYS_PER_PASS = 366
 

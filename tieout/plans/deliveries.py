@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from tieout.domain import FEED, LEDGER, OUTCOME_FIELDS, TOLERANCE, Layout
 from tieout.operators.integrity import ACCEPTED, check_books
-from tieout.operators.lookups import Lookup
 from tieout.operators.matching import breaks, classify, match_keys
 from tieout.operators.summary import REPORT_ORDER, break_summary, headline_totals
 from tieout.operators.validation import rejected_rows, screened_rows, valid_rows
 from tieout.plans.reconciliation import QUARANTINE_FOLDER, invalid_row_counts
 from tieout.plans.reports import BREAKS_FILE, SUMMARY_FILE
+from tieout.scale.lookups import Lookup
+from tieout.scratch import stage
 from tieout.session import run_together
 from tieout.sources.csv_files import write_csv
 from tieout.sources.csv_text import explode_csv
-from tieout.sources.scratch import stage
 
 REFUSED_FILE = "refused.csv"
 

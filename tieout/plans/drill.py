@@ -12,6 +12,7 @@ from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED, FaultMix
 from tieout.operators.matching import match_keys
 from tieout.operators.posting import post_legs, unusable_payments
 from tieout.plans.reconciliation import reconcile_folder
+from tieout.scratch import checkpoint, scratch_scope
 from tieout.session import run_together
 from tieout.sources.csv_files import (
     read_written_csv,
@@ -20,7 +21,6 @@ from tieout.sources.csv_files import (
     write_feed_csv,
     write_ledger_csv,
 )
-from tieout.sources.scratch import checkpoint, scratch_scope
 
 UNUSABLE_PAYMENTS_FILE = "unusable_payments.csv"
 

@@ -16,8 +16,8 @@ from tieout.operators.matching import (
     stack,
     winning_version,
 )
+from tieout.scratch import scratch_scope, stage
 from tieout.sources.arrivals import monthly_batches
-from tieout.sources.scratch import scratch_scope, stage
 from tieout.sources.stored_table import StoredTable
 
 _BATCH_FIELDS = {"first_batch": "date", "last_batch": "date"}

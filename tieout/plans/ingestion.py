@@ -17,8 +17,8 @@ from tieout.operators.validation import (
     screened_rows,
 )
 from tieout.sources.csv_files import read_cells
-from tieout.sources.storage import literal_path
 from tieout.sources.stored_table import StoredTable
+from tieout.storage import literal_path
 
 _VALID = "valid"
 _QUARANTINE = "quarantine"

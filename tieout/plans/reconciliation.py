@@ -12,9 +12,9 @@ from tieout.domain import FEED, LEDGER, OUTCOME_FIELDS, TOLERANCE, Layout
 from tieout.operators import integrity, matching, summary
 from tieout.operators.validation import REJECTED, rejection, require_none_rejected, screened_rows
 from tieout.plans.reports import write_reports
+from tieout.scratch import stage
 from tieout.session import run_together
 from tieout.sources.csv_files import read_data_folder, write_csv
-from tieout.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 

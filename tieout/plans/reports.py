@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tieout.domain import OUTCOME_FIELDS, TOTAL_TYPE, ddl
 from tieout.operators.matching import breaks
-from tieout.operators.ordering import number_rows
 from tieout.operators.summary import REPORT_ORDER, audit_report, break_summary, headline_totals
+from tieout.scale.ordering import number_rows
+from tieout.scratch import checkpoint
 from tieout.session import run_together
 from tieout.sources.csv_files import read_written_csv, write_csv
-from tieout.sources.scratch import checkpoint
-from tieout.sources.storage import write_text
+from tieout.storage import write_text
 
 BREAKS_FILE = "breaks.csv"
 SUMMARY_FILE = "summary.csv"

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.domain import LEDGER, ddl
 from tieout.operators import accounts, currencies, integrity, journals, nesting, sampling
 from tieout.queries.books import Books
+from tieout.scratch import scratch_folder
 from tieout.sources.csv_files import read_written_csv, write_ledger_csv
-from tieout.sources.scratch import scratch_folder
 
 
 def integrity_gate(spark: SparkSession, tables: str) -> DataFrame:

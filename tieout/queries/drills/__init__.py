@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.domain import FEED, ddl
 from tieout.operators import faults, posting
 from tieout.plans import drill
+from tieout.scratch import scratch_folder
 from tieout.sources.csv_files import read_written_csv, write_feed_csv
-from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import read_table
 
 

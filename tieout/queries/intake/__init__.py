@@ -8,9 +8,9 @@ from tieout.operators.validation import rejected_rows
 from tieout.plans.deliveries import read_delivered
 from tieout.plans.ingestion import Ingestion
 from tieout.queries.books import Books
+from tieout.scratch import scratch_folder, scratch_scope
 from tieout.session import run_together
 from tieout.sources.csv_files import write_csv
-from tieout.sources.scratch import scratch_folder, scratch_scope
 
 
 def _export_and_ingest(raw: DataFrame, layout: Layout) -> DataFrame:

@@ -9,7 +9,7 @@ from tieout.operators import history, timing
 from tieout.plans.daily_runs import DailyRuns, RiskAlerts, StatusHistory, arrival_span
 from tieout.plans.incremental import CurrentFeed, OutcomeTable
 from tieout.queries.books import Books
-from tieout.sources.scratch import scratch_folder
+from tieout.scratch import scratch_folder
 
 
 def scheduled_daily_runs(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tieout.models import match_acceptance, settlement_delay, settlement_volume,
 from tieout.models.unusual_postings import rank_unusual
 from tieout.operators import estimates
 from tieout.queries.books import Books
-from tieout.sources.scratch import scratch_folder
+from tieout.scratch import scratch_folder
 
 # The models learn from what came before these days and are run on what came from them on.
 TRAINING_CUTOFF = date(2026, 5, 15)

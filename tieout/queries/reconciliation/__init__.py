@@ -8,8 +8,8 @@ from tieout.operators import matching, summary
 from tieout.plans import deliveries, reports
 from tieout.plans.reconciliation import reconcile, reconcile_folder
 from tieout.queries.books import PERIOD_END, Books
+from tieout.scratch import scratch_folder, scratch_scope
 from tieout.sources.csv_files import write_data_folder
-from tieout.sources.scratch import scratch_folder, scratch_scope
 
 
 def reconcile_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.queries.books import Books
-from tieout.sources.scratch import scratch_folder
+from tieout.scratch import scratch_folder
 from tieout.streaming.feed import DuplicateAlerts, FeedIntake, FeedWindows
 from tieout.streaming.inbox import replay
 from tieout.streaming.ledger import BalanceWatch, LiveBalances

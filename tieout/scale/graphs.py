@@ -9,9 +9,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.graph_shares import LINKED_SCHEMA, REACHED_SCHEMA, follow, link_up
-from tieout.operators.lookups import HotKeys, Lookup
-from tieout.sources.scratch import checkpoint, scratch_scope, stage
+from tieout.scale.graph_shares import LINKED_SCHEMA, REACHED_SCHEMA, follow, link_up
+from tieout.scale.lookups import HotKeys, Lookup
+from tieout.scratch import checkpoint, scratch_scope, stage
 
 # About this many edges are held in the memory of one task.
 EDGES_PER_TASK = 250_000

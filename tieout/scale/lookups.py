@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.scratch import checkpoint, scratch_folder, stage_in
 from tieout.session import size_setting
-from tieout.sources.scratch import checkpoint, scratch_folder, stage_in
-from tieout.sources.storage import size_in_bytes
+from tieout.storage import size_in_bytes
 
 # A key with more rows than this is hot.
 ROWS_PER_SLICE = 50_000

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tieout.sources.scratch import checkpoint
+from tieout.scratch import checkpoint
 
 _RANGE = "_range"
 _CARRY = "_carry"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.times import received_month
-from tieout.sources.scratch import scratch_folder
-from tieout.sources.storage import partition_values
+from tieout.scratch import scratch_folder
+from tieout.storage import partition_values
 
 
 def split_by_arrival(rows: DataFrame, months: int = 1) -> dict[date, str]:

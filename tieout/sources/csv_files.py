@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tieout.domain import FEED, LEDGER, RAGGED, SOURCE_FILE
-from tieout.session import run_together
+from tieout.session import run_together, size_setting
+from tieout.sources.csv_lines import read_by_lines
 from tieout.sources.csv_syntax import UNFINISHED_LINE
-from tieout.sources.storage import list_names
+from tieout.storage import list_names
 
-# A file with quoted line breaks is read by one task, so no written file may grow large.
+# A file with quoted line breaks is cheapest to read in one task, so written files are kept small.
 ROWS_PER_FILE = 500_000
+# A file is too large for one task if it would fill more than this many input splits.
+MOST_SPLITS_PER_TASK = 8
 
 _DIALECT = {
     "escape": '"',
@@ -62,11 +65,16 @@ def read_cells(spark: SparkSession, path: str | list[str], columns: Sequence[str
     result also has `source_file` and the `ragged` flag. All files of one call must have the same
     header; one that differs fails the read rather than being bound wrongly.
 
-    A quick scan first looks for a quoted cell that holds a line break. Without one, large files are
-    split among many tasks and may mix LF and CRLF. With one, each file is read by one task and
-    must keep to one kind of line end.
+    A quick scan first looks for a quoted cell that holds a line break. Without one, Spark splits
+    the files among tasks, and they may mix LF and CRLF. With one, it gives each file to one task,
+    so very large files are read line by line instead.
     """
     lines = spark.read.text(path)
+    multiline = _has_line_break_in_cell(lines)
+    if multiline and _has_very_large_file(spark, path):
+        if (rows := read_by_lines(spark, path, columns)) is not None:
+            return rows.select(*columns, SOURCE_FILE, RAGGED)
+
     names = _distinct_names(_header(lines), columns)
     # With column pruning, the parser would not notice that a row is short or long.
     reader = spark.read.options(**_DIALECT, columnPruning=False)
@@ -74,7 +82,7 @@ def read_cells(spark: SparkSession, path: str | list[str], columns: Sequence[str
         path,
         StructType([StructField(name, StringType()) for name in [*names, _UNPARSED]]),
         header=True,
-        multiLine=_has_line_break_in_cell(lines),
+        multiLine=multiline,
         enforceSchema=len(lines.inputFiles()) == 1,
         columnNameOfCorruptRecord=_UNPARSED,
     )
@@ -99,6 +107,12 @@ def _has_line_break_in_cell(lines: DataFrame) -> bool:
     return not lines.where(line.contains('"') & line.rlike(UNFINISHED_LINE)).isEmpty()
 
 
+def _has_very_large_file(spark: SparkSession, path: str | list[str]) -> bool:
+    limit = MOST_SPLITS_PER_TASK * size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    files = spark.read.load(path, "binaryFile").select("length")
+    return not files.where(F.col("length") > limit).isEmpty()
+
+
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 

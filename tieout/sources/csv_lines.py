@@ -1,0 +1,69 @@
+"""Very large CSV files whose quoted cells hold line breaks.
+
+Spark's CSV source gives such a file to one task. Here its lines are read in parallel, and a running
+count of quotes shows which of them belong together.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tieout.domain import SOURCE_FILE
+from tieout.scale.lookups import Lookup
+from tieout.scale.ordering import running_totals
+from tieout.scratch import stage
+from tieout.sources.csv_syntax import UNFINISHED_LINE
+from tieout.sources.csv_text import bind_header, named_cells
+
+
+def read_by_lines(
+    spark: SparkSession, path: str | list[str], columns: Sequence[str]
+) -> DataFrame | None:
+    """The named cells of every row, with `ragged` and `source_file`.
+
+    Returns None if counting would mislead, because some quote stands inside an unquoted cell.
+    """
+    lines = stage(_counted_lines(spark, path))
+    resumed = F.concat(F.when(_begins_in_cell(), '"').otherwise(""), "line")
+    if not lines.where(resumed.rlike(UNFINISHED_LINE) != _ends_in_cell()).isEmpty():
+        return None
+
+    rows = _whole_rows(lines)
+    headers = bind_header(rows.where("line_no = 1"), F.col("line"), columns).drop("line", "line_no")
+    bound = Lookup(headers, SOURCE_FILE).attach(rows.where("line_no > 1"))
+    return named_cells(bound, [SOURCE_FILE], columns)
+
+
+def _counted_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every `line` with two counts up to it: of lines with an odd quote, and of lines with text."""
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        line.alias("line"),
+        (F.regexp_count(line, F.lit('"')) % 2).alias("odd"),
+    )
+    has_text = (~F.col("line").isin("", "\r")).cast("int")
+    order = ["block", "serial"]
+    return running_totals(lines, [SOURCE_FILE], order, odd_lines=F.col("odd"), line_no=has_text)
+
+
+def _begins_in_cell() -> Column:
+    return (F.col("odd_lines") - F.col("odd")) % 2 == 1
+
+
+def _ends_in_cell() -> Column:
+    return F.col("odd_lines") % 2 == 1
+
+
+def _whole_rows(lines: DataFrame) -> DataFrame:
+    """The rows that are not empty. A row of several lines runs from one odd line to the next."""
+    is_part = _begins_in_cell() | _ends_in_cell()
+    in_order = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
+    parts = lines.where(is_part).groupBy(SOURCE_FILE, F.ceil(F.col("odd_lines") / 2))
+    joined = parts.agg(F.min("line_no").alias("line_no"), F.concat_ws("\n", in_order).alias("line"))
+
+    kept = [SOURCE_FILE, "line_no", F.regexp_replace("line", r"\r\z", "").alias("line")]
+    return lines.where(~is_part).select(kept).union(joined.select(kept)).where("line != ''")

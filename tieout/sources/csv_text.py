@@ -22,24 +22,28 @@ def explode_csv(files: DataFrame, file_id: str, text: str, columns: Sequence[str
     Empty lines are skipped, and `row_no` counts the others from 1, after the header.
     """
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(LINE)), "")
-    split = files.select(file_id, lines.alias("lines"))
-    headed = split.withColumn("header", _cells(F.get("lines", 0)))
-    bound = headed.select(
-        file_id,
-        "lines",
-        F.size("header").alias("width"),
-        F.struct(*(_last_place(F.col("header"), name).alias(name) for name in columns)).alias("at"),
-    )
+    bound = bind_header(files.select(file_id, lines.alias("lines")), F.get("lines", 0), columns)
     # A plain posexplode would make Spark split every file again to test it for emptiness.
     rows = (
         bound.select(file_id, "width", "at", F.posexplode_outer("lines").alias("row_no", "line"))
         .where(F.col("row_no") > 0)
         .repartition(file_id, F.floor(F.col("row_no") / _LINES_PER_RUN))
-        .withColumn("cells", _cells(F.col("line")))
     )
-    return rows.select(
-        file_id,
-        F.col("row_no").cast("bigint"),
+    return named_cells(rows, [file_id, F.col("row_no").cast("bigint")], columns)
+
+
+def bind_header(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    """Add the `width` of each file's header line and `at`, the place in it of each column."""
+    places = [_last_place(F.col("header"), name).alias(name) for name in columns]
+    return files.withColumn("header", _cells(header)).select(
+        *files.columns, F.size("header").alias("width"), F.struct(*places).alias("at")
+    )
+
+
+def named_cells(rows: DataFrame, kept: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+    """For rows with a `line` and a bound header: the `kept` columns, the cells and `ragged`."""
+    return rows.withColumn("cells", _cells(F.col("line"))).select(
+        *kept,
         *(F.get("cells", F.col("at")[name]).alias(name) for name in columns),
         (F.size("cells") != F.col("width")).alias(RAGGED),
     )

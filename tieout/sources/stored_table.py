@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 
 from tieout.domain import ddl
 from tieout.functions.shapes import no_rows
-from tieout.sources.storage import (
-    list_names,
-    partition_values,
-    read_text,
-    size_in_bytes,
-    write_text,
-)
+from tieout.storage import list_names, partition_values, read_text, size_in_bytes, write_text
 
 
 class _Commit(NamedTuple):

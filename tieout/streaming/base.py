@@ -18,8 +18,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tieout.domain import Layout
 from tieout.operators.validation import rejected_rows, valid_rows
+from tieout.scratch import scratch_folder, scratch_scope, stage_in
 from tieout.session import default_settings
-from tieout.sources.scratch import scratch_folder, scratch_scope, stage_in
 from tieout.sources.tables import raw_schema
 
 STATE_STORE_SETTINGS = {

@@ -10,8 +10,8 @@ from tieout.domain import AMOUNT_TYPE, FEED, TOTAL_TYPE
 from tieout.functions.money import total
 from tieout.functions.rows import is_pending, is_settled
 from tieout.functions.times import received_day
-from tieout.operators.lookups import Lookup
-from tieout.operators.ordering import running_totals
+from tieout.scale.lookups import Lookup
+from tieout.scale.ordering import running_totals
 from tieout.sources.stored_table import StoredTable
 from tieout.streaming.base import StreamingJob
 

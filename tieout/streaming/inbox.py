@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.domain import Layout
+from tieout.scratch import scratch_folder, scratch_scope
 from tieout.session import run_together
 from tieout.sources.arrivals import split_by_arrival
-from tieout.sources.scratch import scratch_folder, scratch_scope
-from tieout.sources.storage import make_folder, move
 from tieout.sources.tables import raw_schema
+from tieout.storage import make_folder, move
 from tieout.streaming.base import StreamingJob
 
 MONTHS_PER_BATCH = 2

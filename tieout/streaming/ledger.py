@@ -12,9 +12,9 @@ from tieout.functions.money import or_zero, total
 from tieout.functions.rows import signed_amount
 from tieout.functions.times import elapsed, instant
 from tieout.operators.integrity import is_broken
-from tieout.operators.lookups import Lookup
 from tieout.operators.matching import ledger_totals
-from tieout.sources.scratch import stage
+from tieout.scale.lookups import Lookup
+from tieout.scratch import stage
 from tieout.sources.stored_table import StoredTable
 from tieout.streaming.base import StreamingJob, latest_arrival
 
