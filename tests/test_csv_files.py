@@ -94,7 +94,7 @@ def test_a_stray_quote_does_not_make_a_large_file_be_cut_inside_a_cell(spark, re
         assert rows.collect() == [("1", "2", False)] * 3000 + [('5" nail', "two\nlines", False)]
 
 
-@pytest.mark.parametrize("theirs", ["out.csv", "out.csv/notes.txt"])
+@pytest.mark.parametrize("theirs", ["out.csv", "out.csv/notes.txt", "out.csv/part-00000.csv"])
 def test_files_that_no_run_wrote_are_never_replaced(spark, tmp_path, theirs):
     precious = tmp_path / theirs
     precious.parent.mkdir(exist_ok=True)
@@ -102,3 +102,14 @@ def test_files_that_no_run_wrote_are_never_replaced(spark, tmp_path, theirs):
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path), "out.csv")
     assert precious.read_text() == "keep"
+
+
+def test_a_write_replaces_a_stopped_or_finished_one_unless_a_file_was_added(spark, tmp_path):
+    (tmp_path / "out.csv" / "_temporary").mkdir(parents=True)
+    for row_count in (3, 1):
+        write_csv(spark.range(row_count), str(tmp_path), "out.csv")
+
+    (tmp_path / "out.csv" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(2), str(tmp_path), "out.csv")
+    assert read_csv(tmp_path / "out.csv") == [{"id": "0"}]

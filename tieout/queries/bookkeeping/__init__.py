@@ -10,27 +10,42 @@ from tieout.sources.csv_files import read_written_csv, write_ledger_csv
 
 
 def integrity_gate(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether the books may be reconciled, and the counts behind the verdict."""
+    """Whether the books may be reconciled, and the counts behind the verdict.
+
+    A comparison with the bank means little if the ledger contradicts itself.
+    """
     return integrity.integrity_gate(Books(spark, tables).legs, strict=False)
 
 
 def global_balance(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether the ledger as a whole balances: the one check that needs no shuffle by key."""
+    """Whether the ledger as a whole balances: the one check that needs no shuffle by key.
+
+    It is a quick first test of a new extract.
+    """
     return accounts.global_balance(Books(spark, tables).legs)
 
 
 def short_transactions(spark: SparkSession, tables: str) -> DataFrame:
-    """The transactions with a single leg, and whether validation took the others."""
+    """The transactions with a single leg, and whether validation took the others.
+
+    That tells a bad cell from a leg that was never exported.
+    """
     return integrity.short_transactions(Books(spark, tables).ledger)
 
 
 def unbalanced_transactions(spark: SparkSession, tables: str) -> DataFrame:
-    """The transactions whose debits and credits disagree, with both totals."""
+    """The transactions whose debits and credits disagree, with both totals.
+
+    Each one creates or destroys money in the books.
+    """
     return integrity.unbalanced_transactions(Books(spark, tables).legs)
 
 
 def nest_transactions(spark: SparkSession, tables: str) -> DataFrame:
-    """The flat ledger as transactions with their legs, value and soundness."""
+    """The flat ledger as transactions with their legs, value and soundness.
+
+    Other systems often take a transaction as one message.
+    """
     return nesting.nest_transactions(Books(spark, tables).legs)
 
 
@@ -40,66 +55,102 @@ def transaction_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def foreign_legs(spark: SparkSession, tables: str) -> DataFrame:
-    """The nested transactions that hold legs of other transactions."""
+    """The nested transactions that hold legs of other transactions.
+
+    Posting such a message would put money under the wrong key.
+    """
     return journals.foreign_legs(Books(spark, tables).table("journals"))
 
 
 def validate_journals(spark: SparkSession, tables: str) -> DataFrame:
-    """The verdict on every nested transaction, and the value of the sound ones."""
+    """The verdict on every nested transaction, and the value of the sound ones.
+
+    Manual entries get the same rules as the ledger before they reach it.
+    """
     return journals.validate_journals(Books(spark, tables).table("journals"))
 
 
 def export_journal_legs(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the legs of the sound nested transactions as ledger CSV and read it back."""
+    """Write the legs of the sound nested transactions as ledger CSV and read it back.
+
+    That is how manual entries join the ledger.
+    """
     folder = scratch_folder(spark, "export")
     write_ledger_csv(journals.sound_journal_legs(Books(spark, tables).table("journals")), folder)
     return read_written_csv(spark, folder, LEDGER.file_name, ddl(LEDGER.fields))
 
 
 def account_balances(spark: SparkSession, tables: str) -> DataFrame:
-    """The net balance of every account."""
+    """The net balance of every account.
+
+    In sound books they add up to zero.
+    """
     return accounts.account_balances(Books(spark, tables).legs)
 
 
 def account_statements(spark: SparkSession, tables: str) -> DataFrame:
-    """Every account's statement, with the running balance after each leg."""
+    """Every account's statement, with the running balance after each leg.
+
+    A holder can see which posting brought the account to any level.
+    """
     return accounts.account_statements(Books(spark, tables).legs)
 
 
 def trial_balance(spark: SparkSession, tables: str) -> DataFrame:
-    """Each account's opening balance, movements and closing balance for every month."""
+    """Each account's opening balance, movements and closing balance for every month.
+
+    It is the starting point of a month's close.
+    """
     return accounts.trial_balance(Books(spark, tables).legs)
 
 
 def account_tree_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """The balances rolled up through all levels of the chart of accounts."""
+    """The balances rolled up through all levels of the chart of accounts.
+
+    Financial statements report groups of accounts, not single ones.
+    """
     books = Books(spark, tables)
     return accounts.account_tree_rollup(books.legs, books.table("gl_accounts"))
 
 
 def unknown_accounts(spark: SparkSession, tables: str) -> DataFrame:
-    """The postings to accounts that the chart doesn't know."""
+    """The postings to accounts that the chart doesn't know.
+
+    That money is missing from every roll-up.
+    """
     books = Books(spark, tables)
     return accounts.unknown_accounts(books.legs, books.table("gl_accounts"))
 
 
 def late_postings(spark: SparkSession, tables: str) -> DataFrame:
-    """How legs that arrived after a month's close restate its account movements."""
+    """How legs that arrived after a month's close restate its account movements.
+
+    Figures that were published for that month may need correcting.
+    """
     return accounts.late_postings(Books(spark, tables).legs)
 
 
 def overdrawn_customers(spark: SparkSession, tables: str) -> DataFrame:
-    """The spells in which a customer had spent more than was paid in, and how deep they went."""
+    """The spells in which a customer had spent more than was paid in, and how deep they went.
+
+    Each spell is credit that the firm never meant to give.
+    """
     books = Books(spark, tables)
     return accounts.overdrawn_customers(books.legs, books.table("gl_accounts"))
 
 
 def fx_revaluation(spark: SparkSession, tables: str) -> DataFrame:
-    """The foreign balances in dollars at each month end, and what the rates alone did to them."""
+    """The foreign balances in dollars at each month end, and what the rates alone did to them.
+
+    That part is a gain or loss for which no transaction accounts.
+    """
     books = Books(spark, tables)
     return currencies.revalue_balances(books.legs, books.table("fx_rates"))
 
 
 def audit_sample(spark: SparkSession, tables: str) -> DataFrame:
-    """A repeatable sample of transactions in which every cent has the same weight."""
+    """A repeatable sample of transactions in which every cent has the same weight.
+
+    Large transactions, where a misstatement matters most, are the likeliest to be drawn.
+    """
     return sampling.audit_sample(Books(spark, tables).legs)

@@ -11,31 +11,46 @@ from tieout.sources.tables import read_table
 
 
 def post_legs(spark: SparkSession, tables: str) -> DataFrame:
-    """The payments as balanced debit and credit legs. Unusable ones are set aside."""
+    """The payments as balanced debit and credit legs. Unusable ones are set aside.
+
+    Books made this way are sound by construction.
+    """
     payments = read_table(spark, tables, "payments")
     return drill.post_payments(payments, scratch_folder(spark, "posting"))
 
 
 def expected_feed(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the bank file that clean settlement of every payment would give, and read it back."""
+    """Write the bank file that clean settlement of every payment would give, and read it back.
+
+    A real feed can be held against it.
+    """
     folder = scratch_folder(spark, "expected")
     write_feed_csv(posting.expected_feed(read_table(spark, tables, "payments")), folder)
     return read_written_csv(spark, folder, FEED.file_name, ddl(FEED.fields))
 
 
 def assign_scenarios(spark: SparkSession, tables: str) -> DataFrame:
-    """Pick exact numbers of payments at random, repeatably, to carry each fault."""
+    """Pick exact numbers of payments at random, repeatably, to carry each fault.
+
+    Known counts make a drill's result checkable.
+    """
     return faults.assign_scenarios(read_table(spark, tables, "payments"))
 
 
 def build_test_books(spark: SparkSession, tables: str) -> DataFrame:
-    """Write a ledger and a feed with planted faults, and describe each key as it was written."""
+    """Write a ledger and a feed with planted faults, and describe each key as it was written.
+
+    The folder can test this job, or any other, on realistic payments.
+    """
     data_dir = scratch_folder(spark, "books")
     plan = drill.write_drill_books(read_table(spark, tables, "payments"), data_dir)
     return drill.describe_drill_books(spark, data_dir, plan)
 
 
 def fault_drill(spark: SparkSession, tables: str) -> DataFrame:
-    """Plant faults, run the strict file job and compare what it found with what was planted."""
+    """Plant faults, run the strict file job and compare what it found with what was planted.
+
+    A clean report is worth trusting only if faults would have shown up.
+    """
     payments, folder = read_table(spark, tables, "payments"), scratch_folder(spark, "drill")
     return drill.run_drill(payments, f"{folder}/data", f"{folder}/reports")

@@ -24,54 +24,81 @@ def _export_and_ingest(raw: DataFrame, layout: Layout) -> DataFrame:
 
 
 def ingest_ledger(spark: SparkSession, tables: str) -> DataFrame:
-    """Export the raw ledger as CSV, load that into a typed table and read the table."""
+    """Export the raw ledger as CSV, load that into a typed table and read the table.
+
+    Later jobs can then skip validation and read only the dates that they need.
+    """
     return _export_and_ingest(Books(spark, tables).ledger, LEDGER)
 
 
 def ingest_feed(spark: SparkSession, tables: str) -> DataFrame:
-    """Export the raw feed as CSV, load that into a typed table and read the table."""
+    """Export the raw feed as CSV, load that into a typed table and read the table.
+
+    Later jobs can then skip validation and read only the dates that they need.
+    """
     return _export_and_ingest(Books(spark, tables).feed, FEED)
 
 
 def read_delivered_ledgers(spark: SparkSession, tables: str) -> DataFrame:
-    """The valid rows of all delivered ledger files, whatever their column order and quoting."""
+    """The valid rows of all delivered ledger files, whatever their column order and quoting.
+
+    Branches export with tools of their own, and head office needs one table.
+    """
     delivered = Books(spark, tables).table("deliveries")
     return read_delivered(delivered, LEDGER, scratch_folder(spark, "quarantine"))
 
 
 def read_delivered_feeds(spark: SparkSession, tables: str) -> DataFrame:
-    """The valid rows of all delivered bank files, whatever their column order and quoting."""
+    """The valid rows of all delivered bank files, whatever their column order and quoting.
+
+    Each branch's bank has a format of its own, and head office needs one table.
+    """
     delivered = Books(spark, tables).table("deliveries")
     return read_delivered(delivered, FEED, scratch_folder(spark, "quarantine"))
 
 
 def ledger_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Every invalid ledger row, with all the fields at fault."""
+    """Every invalid ledger row, with all the fields at fault.
+
+    The sender can then mend a row in one go.
+    """
     return rejected_rows(Books(spark, tables).ledger, LEDGER).drop("received_at")
 
 
 def feed_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Every invalid bank row, and whether its loss leaves a transaction looking unsettled."""
+    """Every invalid bank row, and whether its loss leaves a transaction looking unsettled.
+
+    Such a break is cured by a corrected row, not by chasing the bank.
+    """
     books = Books(spark, tables)
     return quality.feed_rejects(books.feed, books.legs)
 
 
 def rounding_residue(spark: SparkSession, tables: str) -> DataFrame:
-    """What rounding to cents and defaulting the currency did to each input."""
+    """What rounding to cents and defaulting the currency did to each input.
+
+    It accounts for small differences from the senders' own totals.
+    """
     books = Books(spark, tables)
     of_ledger = quality.rounding_residue(books.ledger, LEDGER)
     return of_ledger.union(quality.rounding_residue(books.feed, FEED))
 
 
 def input_quality_by_day(spark: SparkSession, tables: str) -> DataFrame:
-    """Each day's invalid, repeated and late rows in both inputs."""
+    """Each day's invalid, repeated and late rows in both inputs.
+
+    A jump points to a faulty export before its breaks pile up.
+    """
     books = Books(spark, tables)
     of_ledger = quality.quality_by_day(books.ledger, LEDGER)
     return of_ledger.union(quality.quality_by_day(books.feed, FEED))
 
 
 def repeated_ids(spark: SparkSession, tables: str) -> DataFrame:
-    """The entry and record ids that occur more than once, as copies or as conflicts."""
+    """The entry and record ids that occur more than once, as copies or as conflicts.
+
+    Every repeat counts in matching, so each can cause a break.
+    """
     books = Books(spark, tables)
     of_ledger, of_feed = run_together(
         spark,
@@ -82,15 +109,24 @@ def repeated_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_sequence_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """The record numbers that each bank link never sent."""
+    """The record numbers that each bank link never sent.
+
+    A lost record makes a paid transaction look unsettled.
+    """
     return bank_links.sequence_gaps(Books(spark, tables).feed)
 
 
 def feed_outages(spark: SparkSession, tables: str) -> DataFrame:
-    """The times when a bank link sent nothing for a day or more."""
+    """The times when a bank link sent nothing for a day or more.
+
+    Transactions of those days look unsettled through no fault of their own.
+    """
     return bank_links.outages(Books(spark, tables).feed)
 
 
 def resent_deliveries(spark: SparkSession, tables: str) -> DataFrame:
-    """The data folders that were handed in again, each with the first one like it."""
+    """The data folders that were handed in again, each with the first one like it.
+
+    Their figures would otherwise be counted twice.
+    """
     return quality.resent_deliveries(Books(spark, tables).table("deliveries"))

@@ -9,58 +9,91 @@ from tieout.queries.books import PERIOD_END, Books
 
 
 def break_aging(spark: SparkSession, tables: str, as_of: date = PERIOD_END) -> DataFrame:
-    """The open breaks by type and by their age at the period's end."""
+    """The open breaks by type and by their age at the period's end.
+
+    Money gets harder to recover the longer it is open.
+    """
     return exposure.break_aging(*Books(spark, tables).sides, as_of)
 
 
 def top_breaks(spark: SparkSession, tables: str) -> DataFrame:
-    """The hundred largest breaks of each type and the share of the risk that they cover."""
+    """The hundred largest breaks of each type and the share of the risk that they cover.
+
+    A few breaks often hold much of the money, so they are worked first.
+    """
     return exposure.top_breaks(Books(spark, tables).outcomes)
 
 
 def at_risk_by_account(spark: SparkSession, tables: str) -> DataFrame:
-    """The money at risk spread over the debited accounts, to the cent."""
+    """The money at risk spread over the debited accounts, to the cent.
+
+    It shows whose balances are in doubt.
+    """
     return exposure.at_risk_by_account(*Books(spark, tables).sides)
 
 
 def outcome_cube(spark: SparkSession, tables: str) -> DataFrame:
-    """Keys, match rate and risk by month, channel and status, with all subtotals."""
+    """Keys, match rate and risk by month, channel and status, with all subtotals.
+
+    A fault that is confined to one channel or month stands out.
+    """
     return exposure.outcome_cube(*Books(spark, tables).sides)
 
 
 def at_risk_in_usd(spark: SparkSession, tables: str) -> DataFrame:
-    """Every break valued in dollars at the rate in force on its date."""
+    """Every break valued in dollars at the rate in force on its date.
+
+    Matching ignores currencies, so its own totals mix them.
+    """
     books = Books(spark, tables)
     return currencies.at_risk_in_usd(*books.sides, books.table("fx_rates"))
 
 
 def ledger_to_bank_bridge(spark: SparkSession, tables: str) -> DataFrame:
-    """The signed reconciling items that lead from the ledger's total to the bank's."""
+    """The signed reconciling items that lead from the ledger's total to the bank's.
+
+    It proves that the outcomes account for the whole difference.
+    """
     return exposure.ledger_to_bank_bridge(*Books(spark, tables).sides)
 
 
 def currency_conflicts(spark: SparkSession, tables: str) -> DataFrame:
-    """The keys whose amounts were compared or summed across currencies."""
+    """The keys whose amounts were compared or summed across currencies.
+
+    Equal numbers in different currencies pass as a match.
+    """
     return diagnosis.currency_conflicts(*Books(spark, tables).sides)
 
 
 def duplicate_diagnosis(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each duplicate is a re-send, a split settlement or money paid again."""
+    """Whether each duplicate is a re-send, a split settlement or money paid again.
+
+    Only money that was really paid again has to be claimed back.
+    """
     return diagnosis.duplicate_diagnosis(*Books(spark, tables).sides)
 
 
 def mismatch_diagnosis(spark: SparkSession, tables: str) -> DataFrame:
-    """Every amount mismatch with its signed difference and likely cause."""
+    """Every amount mismatch with its signed difference and likely cause.
+
+    A fee needs booking, while a slip of the keyboard needs correcting.
+    """
     return diagnosis.mismatch_diagnosis(*Books(spark, tables).sides)
 
 
 def break_cases(spark: SparkSession, tables: str) -> DataFrame:
-    """The breaks bundled into cases by the customer accounts that link them."""
+    """The breaks bundled into cases by the customer accounts that link them.
+
+    One person can then deal with all of a customer's breaks at once.
+    """
     books = Books(spark, tables)
     return networks.break_cases(*books.sides, books.table("gl_accounts"))
 
 
 def trace_unsettled_funds(spark: SparkSession, tables: str) -> DataFrame:
-    """The customers whom unsettled money reached, directly or through later transfers."""
+    """The customers whom unsettled money reached, directly or through later transfers.
+
+    They are the ones affected if that money has to be taken back.
+    """
     books = Books(spark, tables)
     return networks.trace_unsettled_funds(*books.sides, books.table("gl_accounts"))

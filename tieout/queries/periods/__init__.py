@@ -13,7 +13,10 @@ from tieout.scratch import scratch_folder
 
 
 def scheduled_daily_runs(spark: SparkSession, tables: str) -> DataFrame:
-    """Backfill a run for every day of arrivals, and read the table of all runs."""
+    """Backfill a run for every day of arrivals, and read the table of all runs.
+
+    Each day's partition is that day's work list, as it looked at the time.
+    """
     books, runs = Books(spark, tables), DailyRuns(spark, scratch_folder(spark, "daily-runs"))
     if span := arrival_span(books.ledger, books.feed):
         runs.backfill(*books.sides, *span)
@@ -21,12 +24,18 @@ def scheduled_daily_runs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def at_risk_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    """The money at risk at each day's end. The days on which it jumps are stored as alerts."""
+    """The money at risk at each day's end. The days on which it jumps are stored as alerts.
+
+    A jump usually means a missing file or an outage rather than many separate faults.
+    """
     return RiskAlerts(spark, scratch_folder(spark, "alerts")).track(*Books(spark, tables).sides)
 
 
 def status_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the audit trail of statuses up to the day before last, add the last day and read it."""
+    """Load the audit trail of statuses up to the day before last, add the last day and read it.
+
+    It answers what was known about a key on any past day.
+    """
     books, trail = Books(spark, tables), StatusHistory(spark, scratch_folder(spark, "history"))
     if span := arrival_span(books.ledger, books.feed):
         _, last_day = span
@@ -36,34 +45,52 @@ def status_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def incremental_outcome_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge each month's arrivals into a stored outcome table, and read the table."""
+    """Merge each month's arrivals into a stored outcome table, and read the table.
+
+    A batch then costs no second reading of the earlier input.
+    """
     table = OutcomeTable(spark, scratch_folder(spark, "outcomes"))
     table.catch_up(*Books(spark, tables).sides)
     return table.read()
 
 
 def feed_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge each month's records into a table of their current versions, and read the table."""
+    """Merge each month's records into a table of their current versions, and read the table.
+
+    A bank announces, confirms and re-sends the same record, and users want it once.
+    """
     table = CurrentFeed(spark, scratch_folder(spark, "feed"))
     table.catch_up(Books(spark, tables).records)
     return table.read()
 
 
 def break_rollforward(spark: SparkSession, tables: str) -> DataFrame:
-    """Each month's change in money at risk, by how keys moved between statuses."""
+    """Each month's change in money at risk, by how keys moved between statuses.
+
+    A steady total can hide many new breaks and many cleared ones.
+    """
     return history.break_rollforward(*Books(spark, tables).sides)
 
 
 def settlement_lag(spark: SparkSession, tables: str) -> DataFrame:
-    """How many days the bank takes to settle, by month and currency."""
+    """How many days the bank takes to settle, by month and currency.
+
+    It tells how long to wait before an open item is worth chasing.
+    """
     return timing.settlement_lag(*Books(spark, tables).sides)
 
 
 def month_end_in_transit(spark: SparkSession, tables: str) -> DataFrame:
-    """The items that one side dates before a month end and the other after it."""
+    """The items that one side dates before a month end and the other after it.
+
+    They make the two sides differ at the close although nothing is wrong.
+    """
     return timing.month_end_in_transit(*Books(spark, tables).sides)
 
 
 def daily_control_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Ledger and bank totals day by day, with their running differences."""
+    """Ledger and bank totals day by day, with their running differences.
+
+    They date a problem without matching a single key.
+    """
     return timing.daily_control_totals(*Books(spark, tables).sides)

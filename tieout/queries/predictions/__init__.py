@@ -16,27 +16,42 @@ FORECAST_START = date(2026, 5, 18)
 
 
 def approx_break_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """The typical and extreme break sizes of each type, estimated."""
+    """The typical and extreme break sizes of each type, estimated.
+
+    They help to set thresholds, and need no sort of all breaks.
+    """
     return estimates.break_quantiles(Books(spark, tables).outcomes)
 
 
 def approx_key_overlap(spark: SparkSession, tables: str) -> DataFrame:
-    """How many keys each side has and how many lack a counterpart, estimated."""
+    """How many keys each side has and how many lack a counterpart, estimated.
+
+    It catches a wrong or partial extract before a full run is paid for.
+    """
     return estimates.key_overlap(*Books(spark, tables).sides)
 
 
 def approx_rolling_activity(spark: SparkSession, tables: str) -> DataFrame:
-    """The accounts and transactions active over each trailing 30 days, estimated."""
+    """The accounts and transactions active over each trailing 30 days, estimated.
+
+    A dip suggests that part of the ledger was not delivered.
+    """
     return estimates.rolling_activity(Books(spark, tables).legs)
 
 
 def orphan_prescreen(spark: SparkSession, tables: str) -> DataFrame:
-    """The bank keys with no ledger entry, found cheaply and without false alarms."""
+    """The bank keys with no ledger entry, found cheaply and without false alarms.
+
+    Unbooked money can be looked into while the full run is still under way.
+    """
     return estimates.orphan_prescreen(*Books(spark, tables).sides)
 
 
 def write_off_model(spark: SparkSession, tables: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """For every recent review, the chance that its break is written off."""
+    """For every recent review, the chance that its break is written off.
+
+    Analysts' time is best spent on money that can still be recovered.
+    """
     books, path = Books(spark, tables), scratch_folder(spark, "write-off-model")
     reviews = books.table("break_reviews")
     return write_offs.learn_write_offs(reviews, *books.sides, cutoff, path)
@@ -45,7 +60,10 @@ def write_off_model(spark: SparkSession, tables: str, cutoff: date = TRAINING_CU
 def match_acceptance_model(
     spark: SparkSession, tables: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """For every recently proposed pair, the chance that an analyst accepts it."""
+    """For every recently proposed pair, the chance that an analyst accepts it.
+
+    Clear cases can then be settled in bulk and doubtful ones looked at.
+    """
     books, path = Books(spark, tables), scratch_folder(spark, "match-model")
     reviews = books.table("match_reviews")
     return match_acceptance.learn_match_acceptance(reviews, *books.sides, cutoff, path)
@@ -54,17 +72,26 @@ def match_acceptance_model(
 def settlement_delay_model(
     spark: SparkSession, tables: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """For every recent transaction, the days that it should take to settle."""
+    """For every recent transaction, the days that it should take to settle.
+
+    An open item is worrying only once it is later than its like.
+    """
     return settlement_delay.learn_delays(*Books(spark, tables).sides, cutoff)
 
 
 def settlement_volume_forecast(
     spark: SparkSession, tables: str, start: date = FORECAST_START
 ) -> DataFrame:
-    """The number of settlements to expect per currency on each day of four weeks."""
+    """The number of settlements to expect per currency on each day of four weeks.
+
+    A day far from its forecast suggests that a bank file was lost or sent twice.
+    """
     return settlement_volume.forecast_volume(Books(spark, tables).records, start)
 
 
 def unusual_postings(spark: SparkSession, tables: str) -> DataFrame:
-    """The transactions that balance and match, ranked by how unlike their accounts they are."""
+    """The transactions that balance and match, ranked by how unlike their accounts they are.
+
+    A posting to the wrong account passes every arithmetic check.
+    """
     return rank_unusual(*Books(spark, tables).sides)

@@ -13,7 +13,10 @@ from tieout.sources.csv_files import write_data_folder
 
 
 def reconcile_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Export both inputs as a data folder, run the file job on it and read its breaks report."""
+    """Export both inputs as a data folder, run the file job on it and read its breaks report.
+
+    This is the whole path that a data folder takes, from raw text to published reports.
+    """
     books, out_dir = Books(spark, tables), scratch_folder(spark, "reports")
     with scratch_scope(spark):
         data_dir = scratch_folder(spark, "export")
@@ -23,13 +26,19 @@ def reconcile_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reconcile_outcomes(spark: SparkSession, tables: str) -> DataFrame:
-    """Validate, check the books and give every key its status and the money at risk."""
+    """Validate, check the books and give every key its status and the money at risk.
+
+    Nearly every other result is derived from these outcomes.
+    """
     books = Books(spark, tables)
     return reconcile(books.ledger, books.feed, strict=False).outcomes
 
 
 def reconcile_deliveries(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the strict job on every branch's folder: refuse broken ones, report on the rest."""
+    """Run the strict job on every branch's folder: refuse broken ones, report on the rest.
+
+    One branch's bad file must not hold up the other branches.
+    """
     delivered = Books(spark, tables).table("deliveries")
     return deliveries.reconcile_deliveries(delivered, scratch_folder(spark, "deliveries"))
 
@@ -37,44 +46,68 @@ def reconcile_deliveries(spark: SparkSession, tables: str) -> DataFrame:
 def publish_audit_report(
     spark: SparkSession, tables: str, run_date: date = PERIOD_END
 ) -> DataFrame:
-    """Publish the three reports for the period and return the audit report's content."""
+    """Publish the three reports for the period and return the audit report's content.
+
+    All three come from the same outcomes, so their figures always agree.
+    """
     out_dir = scratch_folder(spark, "reports")
     with scratch_scope(spark):
         return reports.write_reports(reconcile_outcomes(spark, tables), out_dir, run_date)
 
 
 def ledger_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per transaction with its value."""
+    """One row per transaction with its value.
+
+    This is the ledger as matching sees it.
+    """
     return matching.ledger_rollup(Books(spark, tables).legs)
 
 
 def feed_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per bank key with its settlements."""
+    """One row per bank key with its settlements.
+
+    This is the feed as matching sees it.
+    """
     return matching.feed_rollup(Books(spark, tables).records)
 
 
 def matched_transactions(spark: SparkSession, tables: str) -> DataFrame:
-    """The cleanly reconciled transactions, each with the record that proves it."""
+    """The cleanly reconciled transactions, each with the record that proves it.
+
+    An auditor can follow any match back to the bank's own record.
+    """
     return matching.matched_transactions(*Books(spark, tables).sides)
 
 
 def ordered_outcomes(spark: SparkSession, tables: str) -> DataFrame:
-    """The full register of outcomes, numbered in report order."""
+    """The full register of outcomes, numbered in report order.
+
+    Numbers without gaps show that nothing was left out of an extract.
+    """
     return summary.ordered_outcomes(Books(spark, tables).outcomes)
 
 
 def headline_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """The money at risk and reconciled, and the counts behind them."""
+    """The money at risk and reconciled, and the counts behind them.
+
+    These are the figures that finance reads first.
+    """
     return summary.headline(Books(spark, tables).outcomes)
 
 
 def break_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the summary of breaks by type and read it back."""
+    """Write the summary of breaks by type and read it back.
+
+    Each type is a different risk and goes to different people.
+    """
     out_dir = scratch_folder(spark, "reports")
     reports.write_summary_csv(summary.break_summary(Books(spark, tables).outcomes), out_dir)
     return reports.read_summary_csv(spark, out_dir)
 
 
 def tolerance_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    """How many mismatches, and how much money, each candidate tolerance would let pass."""
+    """How many mismatches, and how much money, each candidate tolerance would let pass.
+
+    It shows what a looser rule would save in work and cost in money.
+    """
     return summary.tolerance_sweep(Books(spark, tables).outcomes)

@@ -10,45 +10,72 @@ from tieout.queries.books import PERIOD_END, Books
 
 
 def folded_key_matches(spark: SparkSession, tables: str) -> DataFrame:
-    """Unsettled and unexplained keys that differ only in case, padding or punctuation."""
+    """Unsettled and unexplained keys that differ only in case, padding or punctuation.
+
+    Banks often reformat a key, which turns one payment into two breaks.
+    """
     return key_repair.folded_key_matches(*Books(spark, tables).sides)
 
 
 def mistyped_key_matches(spark: SparkSession, tables: str) -> DataFrame:
-    """Unsettled and unexplained keys that are one typing error apart."""
+    """Unsettled and unexplained keys that are one typing error apart.
+
+    A key that was typed by hand turns one payment into two breaks.
+    """
     return key_repair.mistyped_key_matches(*Books(spark, tables).sides)
 
 
 def one_to_one_matching(spark: SparkSession, tables: str) -> DataFrame:
-    """Receipts without a usable key, assigned to unsettled transactions by amount and date."""
+    """Receipts without a usable key, assigned to unsettled transactions by amount and date.
+
+    Many receipts carry only a placeholder where the key should be.
+    """
     return amount_matching.one_to_one_matching(*open_items(*Books(spark, tables).sides))
 
 
 def lump_sum_matches(spark: SparkSession, tables: str) -> DataFrame:
-    """Single receipts that pay all of one payee's unsettled transactions of a day."""
+    """Single receipts that pay all of one payee's unsettled transactions of a day.
+
+    A bank may pool a day's payments under a key of its own.
+    """
     return amount_matching.lump_sum_matches(*open_items(*Books(spark, tables).sides))
 
 
 def many_to_many_matching(spark: SparkSession, tables: str) -> DataFrame:
-    """Sets of unsettled transactions and of unexplained receipts whose totals are equal."""
+    """Sets of unsettled transactions and of unexplained receipts whose totals are equal.
+
+    It clears pooled and split payments, which no single pair explains.
+    """
     return set_matching.many_to_many_matching(*open_items(*Books(spark, tables).sides))
 
 
 def double_postings(spark: SparkSession, tables: str) -> DataFrame:
-    """The transactions that were booked a second time under a new key."""
+    """The transactions that were booked a second time under a new key.
+
+    Each copy balances and may even settle, so no other check objects.
+    """
     return twins.double_postings(Books(spark, tables).legs)
 
 
 def reversal_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    """Each reversing transaction with the posting that it undoes."""
+    """Each reversing transaction with the posting that it undoes.
+
+    The two cancel out and should be read together.
+    """
     return twins.reversal_pairs(Books(spark, tables).legs)
 
 
 def explained_breaks(spark: SparkSession, tables: str) -> DataFrame:
-    """The breaks that re-sends, split settlements or miswritten keys explain in full."""
+    """The breaks that re-sends, split settlements or miswritten keys explain in full.
+
+    They can be closed without an analyst, and overstate the money at risk until then.
+    """
     return clearing.explained_breaks(*Books(spark, tables).sides)
 
 
 def adjusting_entries(spark: SparkSession, tables: str, posted_on: date = PERIOD_END) -> DataFrame:
-    """Balanced legs that book every break's gap between bank and ledger to suspense."""
+    """Balanced legs that book every break's gap between bank and ledger to suspense.
+
+    The period can then be closed while the breaks are still being worked.
+    """
     return clearing.adjusting_entries(*Books(spark, tables).sides, posted_on)

@@ -11,44 +11,65 @@ from tieout.streaming.matching import ContinuousReconciliation, SettlementTimeou
 
 
 def stream_reconcile(spark: SparkSession, tables: str) -> DataFrame:
-    """Every key's outcome, revised as legs and records arrive."""
+    """Every key's outcome, revised as legs and records arrive.
+
+    Breaks show up within one batch rather than after the next full run.
+    """
     books = Books(spark, tables)
     job = ContinuousReconciliation(spark, scratch_folder(spark, "live-outcomes"))
     return replay(job, books.ledger, books.feed)
 
 
 def stream_settlement_timeouts(spark: SparkSession, tables: str) -> DataFrame:
-    """Alerts on the transactions that the bank didn't settle within seven days."""
+    """Alerts on the transactions that the bank didn't settle within seven days.
+
+    An alert is completed when its settlement does come.
+    """
     books = Books(spark, tables)
     job = SettlementTimeouts(spark, scratch_folder(spark, "timeouts"))
     return replay(job, books.ledger, books.feed)
 
 
 def stream_feed_intake(spark: SparkSession, tables: str) -> DataFrame:
-    """Each distinct bank record once, with its first arrival."""
+    """Each distinct bank record once, with its first arrival.
+
+    Re-sent rows would otherwise count as duplicate settlements.
+    """
     job = FeedIntake(spark, scratch_folder(spark, "intake"))
     return replay(job, Books(spark, tables).feed)
 
 
 def stream_duplicate_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    """Alerts on each further settlement of a key."""
+    """Alerts on each further settlement of a key.
+
+    A second payout is easiest to recall right away.
+    """
     job = DuplicateAlerts(spark, scratch_folder(spark, "duplicates"))
     return replay(job, Books(spark, tables).feed)
 
 
 def stream_feed_windows(spark: SparkSession, tables: str) -> DataFrame:
-    """The feed's volume, pending count and delay over sliding one-day windows."""
+    """The feed's volume, pending count and delay over sliding one-day windows.
+
+    A bank link that slows down shows here first.
+    """
     job = FeedWindows(spark, scratch_folder(spark, "windows"))
     return replay(job, Books(spark, tables).feed)
 
 
 def stream_account_balances(spark: SparkSession, tables: str) -> DataFrame:
-    """Live account balances, with the lowest and highest level of each."""
+    """Live account balances, with the lowest and highest level of each.
+
+    The extremes reveal an overdraft that a day-end balance hides.
+    """
     job = LiveBalances(spark, scratch_folder(spark, "live-balances"))
     return replay(job, Books(spark, tables).ledger)
 
 
 def stream_balance_watch(spark: SparkSession, tables: str) -> DataFrame:
-    """Alerts on the transactions still short or unbalanced an hour after their first leg."""
+    """Alerts on the transactions still short or unbalanced an hour after their first leg.
+
+    Legs may come apart for a while, but after that one is probably lost.
+    """
     job = BalanceWatch(spark, scratch_folder(spark, "balance-watch"))
     return replay(job, Books(spark, tables).ledger)

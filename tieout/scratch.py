@@ -1,6 +1,6 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
 
-Nothing is kept on executors, so losing one never costs more than its running tasks.
+None of them lives on an executor, so Spark can redo whatever the loss of one takes away.
 """
 
 import tempfile

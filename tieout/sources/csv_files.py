@@ -11,7 +11,7 @@ from tieout.domain import FEED, LEDGER, RAGGED, SOURCE_FILE
 from tieout.session import run_together, size_setting
 from tieout.sources.csv_lines import read_by_lines
 from tieout.sources.csv_syntax import UNFINISHED_LINE
-from tieout.storage import list_names
+from tieout.storage import list_names, write_text
 
 # A file with quoted line breaks is cheapest to read in one task, so written files are kept small.
 ROWS_PER_FILE = 500_000
@@ -27,8 +27,10 @@ _DIALECT = {
 _UNPARSED = "_unparsed"
 # Quoted names may spread a header over up to this many lines.
 _HEADER_LINES = 100
-# How the names begin that Spark leaves in a folder that it writes.
-_WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+# What a write leaves in its folder: the library's own mark, and names that begin as Spark's do.
+_OWN_MARK = "_written_by_tieout"
+_UNFINISHED = "_temporary"
+_WRITTEN = (_OWN_MARK, f".{_OWN_MARK}", "part-", ".part-", "_SUCCESS", "._SUCCESS")
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
@@ -39,16 +41,18 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     require_replaceable(rows.sparkSession, folder, name)
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(f"{folder}/{name}", mode="overwrite", header=True)
+    write_text(rows.sparkSession, f"{folder}/{name}/{_OWN_MARK}", "")
 
 
 def require_replaceable(spark: SparkSession, folder: str, *names: str) -> None:
-    """Raise `FileExistsError` if a name holds more than an earlier run's parts.
+    """Raise `FileExistsError` if a name holds anything that `write_csv` did not write.
 
-    That keeps a job from writing over, say, a ledger that a person put there.
+    That keeps a job from writing over, say, a real ledger that someone exported there.
     """
     for name in names:
         found = list_names(spark, f"{folder}/{name}")
-        if not all(entry.startswith(_WRITTEN_BY_SPARK) for entry in found):
+        is_own = _OWN_MARK in found and all(entry.startswith(_WRITTEN) for entry in found)
+        if not is_own and found not in ([], [_UNFINISHED]):
             raise FileExistsError(f"will not replace {folder}/{name}: no earlier run wrote it")
 
 
