@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import lines, rows_per_task
 from tieout.scale import lookups
-from tieout.scale.lookups import Lookup, join_sliced, with_shared_key
+from tieout.scale.lookups import HotKeys, Lookup, join_sliced, with_shared_key
 
 
 @pytest.fixture
@@ -23,6 +23,14 @@ def test_a_hot_key_is_spread_whether_or_not_it_finds_a_match(rows, as_if_large,
     assert max(rows_per_task(joined)) < 1800
 
 
+def test_a_hot_key_in_a_single_split_fills_all_its_slices(spark):
+    rows = spark.range(1_000_000, numPartitions=1).withColumn("key", F.lit(0))
+    hot = HotKeys(rows.groupBy("key").count(), ["key"], F.col("count"))
+    sizes = dict(hot.slice(rows, "slice").groupBy("slice").count().collect())
+    assert sorted(sizes) == list(range(20))
+    assert max(sizes.values()) < 1.05 * lookups.ROWS_PER_SLICE
+
+
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 def test_more_hot_keys_than_may_be_sliced_lose_no_rows(spark, as_if_large, monkeypatch, how):
     monkeypatch.setattr(lookups, "MOST_SLICES", 2)

@@ -50,3 +50,8 @@ def largest(column: str, where: Column) -> Column:
 def main_account(where: Column) -> Column:
     """Aggregate: the account of the largest leg that meets `where`, ties to the smaller account."""
     return F.min(F.when(where, F.struct(-F.col("amount"), "account")))["account"]
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -9,21 +9,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-LINKED_SCHEMA = "node string, degree bigint, draw bigint, target string"
 REACHED_SCHEMA = "node string, day date"
 
 # This module travels with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def link_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def link_up(batches: Iterator[pa.RecordBatch], most_edges: int) -> Iterator[pa.RecordBatch]:
     """Offer every node, as its `target`, the node with the lowest `draw` that it is linked to.
 
-    The edges have the columns `a`, `a_draw`, `b` and `b_draw`.
+    The edges have the columns `a`, `a_draw`, `b` and `b_draw`. They are taken in shares that end
+    with the batch that goes beyond `most_edges`.
     """
-    if not (share := list(batches)):
-        return
-    edges = pa.Table.from_batches(share)
+    share: list[pa.RecordBatch] = []
+    for batch in batches:
+        share.append(batch)
+        if sum(map(len, share)) > most_edges:
+            yield from _offers(pa.Table.from_batches(share))
+            share = []
+    if share:
+        yield from _offers(pa.Table.from_batches(share))
+
+
+def _offers(edges: pa.Table) -> list[pa.RecordBatch]:
     ends = pa.concat_tables(
         edges.select([end, f"{end}_draw"]).rename_columns(["node", "draw"]) for end in ("a", "b")
     )
@@ -31,7 +39,7 @@ def link_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     a, b = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("a", "b"))
     targets = nodes.take(_lowest_linked(a, b, len(nodes)))
     offers = [nodes["node"], nodes["count_all"], targets["draw"], targets["node"]]
-    yield from pa.table(offers, ["node", "degree", "draw", "target"]).to_batches()
+    return pa.table(offers, ["node", "degree", "draw", "target"]).to_batches()
 
 
 def _lowest_linked(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:

@@ -4,12 +4,13 @@ Every pass is written out, which cuts its lineage, and is removed once the resul
 """
 
 import math
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.scale.graph_shares import LINKED_SCHEMA, REACHED_SCHEMA, follow, link_up
+from tieout.scale.graph_shares import REACHED_SCHEMA, follow, link_up
 from tieout.scale.lookups import HotKeys, Lookup
 from tieout.scratch import checkpoint, scratch_scope, stage
 
@@ -20,7 +21,7 @@ SINGLE_HOPS = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges `(a, b)` of text nodes, every linked `node` and its `component`.
+    """For undirected edges `(a, b)`, every linked `node` and a member that names its `component`.
 
     In each pass every task links up its own share of the edges, and every node merges into the
     node with the lowest hash that any task could link it to. With a fresh hash each time, a fixed
@@ -32,8 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges: list[DataFrame] = []
         edges = stage(_simple(edges))
         while edge_count := edges.count():
-            shares = edges.repartition(_tasks(edge_count), "a", "b")
-            merge = Lookup(_merge_targets(shares, len(merges)), "node", counted_by="degree")
+            targets = _merge_targets(edges.coalesce(_tasks(edge_count)), len(merges))
+            if edge_count <= EDGES_PER_TASK:
+                merges.append(targets.select("node", F.col("target").alias("component")))
+                break
+            merge = Lookup(targets, "node", counted_by="degree")
             merges.append(merge.table.select("node", F.col("target").alias("component")))
             for end in ("a", "b"):
                 moved = merge.attach(edges.withColumnRenamed(end, "node"))
@@ -61,7 +65,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _merge_targets(shares: DataFrame, salt: int) -> DataFrame:
     """Every `node` with its `degree` and the `target` that it merges into in this pass."""
     draws = {f"{end}_draw": F.xxhash64(F.lit(salt), end) for end in ("a", "b")}
-    offers = shares.withColumns(draws).mapInArrow(link_up, LINKED_SCHEMA)
+    node = shares.schema["a"].dataType.simpleString()
+    offers = shares.withColumns(draws).mapInArrow(
+        partial(link_up, most_edges=EDGES_PER_TASK),
+        f"node {node}, degree bigint, draw bigint, target {node}",
+    )
     return offers.groupBy("node").agg(
         F.sum("degree").alias("degree"), F.min_by("target", "draw").alias("target")
     )

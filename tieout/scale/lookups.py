@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tieout.functions.rows import column
 from tieout.scratch import checkpoint, scratch_folder, stage_in
 from tieout.session import size_setting
 from tieout.storage import size_in_bytes
@@ -22,6 +24,16 @@ MOST_SLICES = 10_000
 # A sample that counts keys sees about this many rows of a key that is only just hot.
 _SAMPLED_PER_SLICE = 50
 
+_EXACT_TYPES = (
+    T.IntegralType,
+    T.DecimalType,
+    T.StringType,
+    T.BinaryType,
+    T.DateType,
+    T.TimestampType,
+    T.TimestampNTZType,
+)
+
 _SLICES = "_slices"
 _SLICE = "_slice"
 _WANTED = "_wanted"
@@ -55,9 +67,11 @@ class HotKeys:
 
     def slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's slice, which is 0 unless its key is hot."""
-        # The source partition tells identical rows apart and, unlike a random number, comes out
-        # the same when a lost task is run again.
-        return self._numbered(rows, name, F.spark_partition_id() % F.col(_SLICES))
+        # The content spreads the rows of one partition, and the partition tells identical rows
+        # apart. Unlike a random number, both come out the same when a lost task is run again.
+        content = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+        draw = F.hash(F.lit(name), *map(column, content)).cast("bigint") + F.spark_partition_id()
+        return self._numbered(rows, name, F.pmod(draw, F.col(_SLICES)))
 
     def copy(self, table: DataFrame, name: str) -> DataFrame:
         """Repeat each row for every slice of its key, and add that slice's number."""

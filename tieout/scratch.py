@@ -3,27 +3,35 @@
 None of them lives on an executor, so Spark can redo whatever the loss of one takes away.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.session import default_settings
 from tieout.storage import locate
 
+# Otherwise shuffle files stay on disk until their plan happens to be garbage-collected.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder.
+
+    A local session without one uses the application's own folder, which Spark removes at the end.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tieout-")
+        folder = Path(SparkFiles.getRootDirectory()).as_uri()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -70,5 +78,6 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def stage_in(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows to a new folder and read them back in the given session."""
-    rows.write.parquet(folder)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
