@@ -36,7 +36,9 @@ def near_fingerprints(fingerprints: list[int], distance: int) -> np.ndarray:
 
 def repeated_spans(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """For each text, the maximal runs of bytes that some repeated window covers."""
-    windows = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
+    windows = [
+        [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts
+    ]
     counts = Counter(window for of_text in windows for window in of_text)
     spans = []
     for text, of_text in zip(texts, windows, strict=True):

@@ -29,7 +29,9 @@ CLASHING_NAMES = (
 def prose(seed: int, words: int, syllables: str = "th er on an re he in ed nd ha at en") -> str:
     """Sentences of random words."""
     random = Random(seed)
-    made = ["".join(random.choices(syllables.split(), k=random.randint(1, 3))) for _ in range(words)]
+    made = [
+        "".join(random.choices(syllables.split(), k=random.randint(1, 3))) for _ in range(words)
+    ]
     return " ".join(word + "." * (at % 11 == 10) for at, word in enumerate(made))
 
 

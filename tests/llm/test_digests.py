@@ -39,14 +39,18 @@ def plain_difference(first, second):
 def test_digests_and_differences_equal_their_plain_versions(spark, as_if_crowded):
     texts = [*ODD_TEXTS[:-1], prose(1, 100), prose(1, 110), prose(2, 100)]
     pairs = list(combinations(texts, 2))
-    digests = frame(spark, "a string, b string", pairs).select(digest("a"), digest("b")).toDF("a", "b")
+    digests = frame(spark, "a string, b string", pairs).select(
+        digest("a"), digest("b")
+    ).toDF("a", "b")
     found = digests.withColumn("difference", difference("a", "b")).collect()
     assert found == [(plain_digest(a), plain_digest(b), plain_difference(a, b)) for a, b in pairs]
 
 
 def test_likeness_falls_as_more_of_a_text_changes(spark):
     text, other = prose(1, 400), prose(2, 400)
-    versions = [text[: len(text) - changed] + other[:changed] for changed in (0, 20, 300, 1000, len(text))]
+    versions = [
+        text[: len(text) - changed] + other[:changed] for changed in (0, 20, 300, 1000, len(text))
+    ]
     rows = documents(spark, versions).withColumn("original", F.lit(text))
     compared = compare_texts(rows, "original", {"new": "text"}).orderBy("doc_id")
     scores = [row.near_new for row in compared.collect()]

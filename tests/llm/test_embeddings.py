@@ -48,7 +48,9 @@ def test_crowded_lists_count_every_link_once(spark, as_if_crowded):
     labels = (np.arange(len(vectors)) % 7 == 3).astype(int)
     linked = near_vectors(vectors, labels, 0.93)
     leaders = smallest_reachable(list(range(len(vectors))), linked)
-    expected = [(key, linked[key].sum(), leader, key == leader) for key, leader in enumerate(leaders)]
+    expected = [
+        (key, linked[key].sum(), leader, key == leader) for key, leader in enumerate(leaders)
+    ]
     assert search(spark, vectors, labels, recall=1) == expected
 
 
@@ -65,9 +67,19 @@ def test_codes_rule_out_most_pairs_and_no_true_neighbour():
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(key, vector, 1) for key, vector in enumerate(unusable * 2)]
-    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1)]
+    rows += [
+        (20, [1.0, 2.0], None),
+        (21, [1.0, 2.0], None),
+        (22, [1.0, 2.0], 2),
+        (23, [1.0, 2.0, 0.0], 1),
+    ]
     alone = [(key, 0, key, True) for key, _, _ in rows]
-    rows += [(31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (30, [1e300, 2e300], 1), (None, [1e-300, 2.1e-300], 1)]
+    rows += [
+        (31, [1.0, 2.0], 1),
+        (31, [1.0, 2.0], 1),
+        (30, [1e300, 2e300], 1),
+        (None, [1e-300, 2.1e-300], 1),
+    ]
     rows += [(40, [5.0], 1), (41, [7.0], 1)]
 
     table = with_clashing_columns(frame(spark, SCHEMA.replace("float", "double"), rows))

@@ -33,7 +33,9 @@ def model(spark):
 
 
 def identify(spark, model, texts, **options):
-    return identify_languages(documents(spark, texts), model, **options).orderBy("row.doc_id").collect()
+    return identify_languages(documents(spark, texts), model, **options).orderBy(
+        "row.doc_id"
+    ).collect()
 
 
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_tables, sample_documents):

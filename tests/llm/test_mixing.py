@@ -29,7 +29,9 @@ def rate_by_source(*arguments, **options):
 
 def test_rates_lead_from_actual_to_target_shares(docs):
     weights = {"web": 1, None: 3, "absent": 9}
-    assert rate_by_source(docs, weights, epochs=2) == pytest.approx({"web": 5 / 7, "books": 0, None: 15})
+    assert rate_by_source(docs, weights, epochs=2) == pytest.approx(
+        {"web": 5 / 7, "books": 0, None: 15}
+    )
     assert rate_by_source(docs, temperature=1) == pytest.approx({"web": 1, "books": 1, None: 1})
     assert set(rate_by_source(docs, {}).values()) == {0}
     with pytest.raises(ValueError):
@@ -42,7 +44,9 @@ def test_the_mix_has_the_target_weights_in_one_even_random_order(docs):
     keys = [key for _, key in rows]
     assert keys == sorted(keys) and len(rows) == pytest.approx(20_000, rel=0.03)
     for part in (rows, rows[:3000], rows[-3000:]):
-        shares = {name: count / len(part) for name, count in Counter(row[0] for row in part).items()}
+        shares = {
+            name: count / len(part) for name, count in Counter(row[0] for row in part).items()
+        }
         assert shares == pytest.approx({"web": 0.2, "books": 0.5, None: 0.3}, abs=0.03)
     assert max(rows_per_task(mixed)) < 0.27 * len(rows)
 
@@ -76,7 +80,9 @@ def test_odd_rows_keep_all_their_columns(spark):
     docs = odd_documents(spark).withColumn("source", F.when(F.col("doc_id") % 2 == 0, "even"))
     mixed = mix_sources(docs, repetition_rates(docs, epochs=15)).select("row.*")
     assert mixed.dtypes == docs.dtypes
-    assert set(mixed.select("doc_id", "text").collect()) == set(docs.select("doc_id", "text").collect())
+    assert set(mixed.select("doc_id", "text").collect()) == set(
+        docs.select("doc_id", "text").collect()
+    )
 
 
 def test_the_query_runs_no_python_in_its_tasks(spark, sample_tables, capsys):

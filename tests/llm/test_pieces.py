@@ -45,7 +45,9 @@ def by_document(samples):
     return found
 
 
-def test_the_samples_differ_and_decode_to_the_text(spark, sample_tables, sample_documents, processor):
+def test_the_samples_differ_and_decode_to_the_text(
+    spark, sample_tables, sample_documents, processor
+):
     found = by_document(queries.sampled_segmentations(spark, sample_tables))
     for document in sample_documents:
         samples = found[document["doc_id"]]
@@ -61,7 +63,8 @@ def test_enough_samples_give_every_segmentation_once(spark, vocabulary, chances_
     for key, text in enumerate(texts):
         exact = chances_of(text, 0.5)
         assert len(found[key]) == len(exact)
-        assert {row["ids"]: math.exp(row["log_probability"]) for row in found[key]} == pytest.approx(exact)
+        chances = {row["ids"]: math.exp(row["log_probability"]) for row in found[key]}
+        assert chances == pytest.approx(exact)
         assert {row["log_inclusion"] for row in found[key]} == {0}
 
 
@@ -78,7 +81,9 @@ def test_draws_are_without_replacement_and_their_weights_unbiased(spark, vocabul
         drawn = [row["ids"] for row in samples]
         seen.update([*enumerate(drawn), tuple(drawn[:2])])
         for row in samples:
-            estimates[row["ids"]] += math.exp(row["log_probability"] - row["log_inclusion"]) / trials
+            estimates[row["ids"]] += math.exp(
+                row["log_probability"] - row["log_inclusion"]
+            ) / trials
     for event, chance in expected.items():
         assert abs(seen[event] - chance * trials) < 5 * math.sqrt(chance * trials) + 3
     assert estimates == pytest.approx(exact, rel=0.06, abs=0.006)

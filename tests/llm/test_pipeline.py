@@ -12,7 +12,13 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def corpus(spark, texts):
     rows = [
-        (key, text, "en" if key % 3 else None, f"site {key % 2}" if key % 5 else None, len(text or ""))
+        (
+            key,
+            text,
+            "en" if key % 3 else None,
+            f"site {key % 2}" if key % 5 else None,
+            len(text or ""),
+        )
         for key, text in enumerate(texts)
     ]
     return frame(spark, SCHEMA, rows)
@@ -20,7 +26,14 @@ def corpus(spark, texts):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean, passage = [prose(seed, 400) for seed in range(30)], prose(99, 100)
-    extra = [clean[3], clean[4].upper(), "1 2 3", None, f"{prose(50, 300)}<{passage}", f"{passage}>{prose(51, 300)}"]
+    extra = [
+        clean[3],
+        clean[4].upper(),
+        "1 2 3",
+        None,
+        f"{prose(50, 300)}<{passage}",
+        f"{passage}>{prose(51, 300)}",
+    ]
     docs = corpus(spark, clean + extra)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
@@ -32,7 +45,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.lang for row in results["language_id"]} == {"en"}
     assert [row.doc_id for row in results["simhash_dedup"]] == [*range(30), 34, 35]
     left = [*clean, f"{prose(50, 300)}<", f">{prose(51, 300)}"]
-    assert [(row.text, row.n_chars) for row in results["suffix_array_dedup"]] == [(text, len(text)) for text in left]
+    assert [(row.text, row.n_chars) for row in results["suffix_array_dedup"]] == [
+        (text, len(text)) for text in left
+    ]
     mixed = results["source_mixing"]
     assert set(mixed) < set(results["suffix_array_dedup"]) and len(mixed) > len(set(mixed))
 

@@ -15,7 +15,9 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark, sample_tabl
     labels = queries.read_table(spark, sample_tables, "labels")
     scores = queries.quality_scores(spark, sample_tables).join(labels, "doc_id", "left").collect()
     assert len(scores) == 1000 and all(0 < row.score < 1 for row in scores)
-    judged = [row.predicted == row.quality for row in scores if row.held_out and row.quality is not None]
+    judged = [
+        row.predicted == row.quality for row in scores if row.held_out and row.quality is not None
+    ]
     assert len(judged) > 50 and np.mean(judged) > 0.93
 
 

@@ -27,7 +27,9 @@ def test_the_query_equals_brute_force_on_the_sample(spark, sample_tables, sample
     expected = []
     for key, (text, spans) in enumerate(zip(texts, repeated_spans(texts, 400), strict=True)):
         kept = without(text, spans)
-        expected.append((key, len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest()))
+        expected.append(
+            (key, len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest())
+        )
     assert sorted(queries.removed_repeats(spark, sample_tables).collect()) == expected
 
 
@@ -41,7 +43,9 @@ def test_crowded_buckets_are_cut_down_to_single_windows(spark, as_if_crowded):
     texts += [f"({prose(1, 90)[:399]})", "ab" * 200, "cd" * 201, prose(2, 90) * 2]
     for seed in range(10, 50):
         start = random.randrange(40)
-        texts.append(prose(seed, 50) + passage[start : start + random.randint(390, 460)] + prose(-seed, 9))
+        texts.append(
+            prose(seed, 50) + passage[start : start + random.randint(390, 460)] + prose(-seed, 9)
+        )
     assert_removes_what_brute_force_does(documents(spark, texts), 400)
 
 
@@ -73,11 +77,15 @@ def test_groups_list_every_occurrence_and_cover_what_is_removed(spark):
     assert max(map(len, groups.values())) > 3
     covered = set()
     for (_, string), places in groups.items():
-        everywhere = {(key, at) for key in range(30) for at in range(70) if texts[key].startswith(string, at)}
+        everywhere = {
+            (key, at) for key in range(30) for at in range(70) if texts[key].startswith(string, at)
+        }
         assert places == everywhere and len(places) > 1
         covered |= {(key, at) for key, start in places for at in range(start, start + len(string))}
     spans = enumerate(repeated_spans(texts, 11))
-    assert covered == {(key, at) for key, of_text in spans for span in of_text for at in range(*span)}
+    assert covered == {
+        (key, at) for key, of_text in spans for span in of_text for at in range(*span)
+    }
 
 
 flanks = st.text("ab", max_size=5).map(str.encode)

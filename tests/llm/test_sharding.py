@@ -17,12 +17,14 @@ def shards(spark, tmp_path):
     """Three shards, of which the first has two thirds of the rows."""
     docs = documents(spark, ["x" * (key * 7 % 40) for key in range(1200)])
     stored = ShardSet(spark, str(tmp_path / "shards"))
-    stored.append(docs, F.greatest(F.col("doc_id") % 6 - 3, F.lit(0)), stored_size("text"), "doc_id", 1500)
+    stored.append(
+        docs, F.greatest(F.col("doc_id") % 6 - 3, F.lit(0)), stored_size("text"), "doc_id", 1500
+    )
     return stored
 
 
 def places_of(shards):
-    """Each key's shard and slot, once the slots are seen to be gapless and the sizes to be right."""
+    """Each key's shard and slot, after checking that slots are gapless and sizes right."""
     rows = shards.read().collect()
     slots, sizes = defaultdict(list), Counter()
     for row in rows:
@@ -39,11 +41,17 @@ def test_growing_moves_only_the_surplus_and_rewrites_only_its_blocks(shards):
     transfers = shards.reshard(5)
 
     after, share = places_of(shards), sum(old_sizes.values()) / 5
-    assert sum(transfer.size for transfer in transfers) == pytest.approx(old_sizes[0] - share, abs=1)
+    assert sum(transfer.size for transfer in transfers) == pytest.approx(
+        old_sizes[0] - share, abs=1
+    )
     assert shards.sizes() == pytest.approx(dict.fromkeys(range(5), share), abs=41)
     assert after.keys() == before.keys()
-    assert all(after[key] == place or place[0] == 0 != after[key][0] for key, place in before.items())
-    assert set(old_blocks) & set(shards.blocks) == {block for block in old_blocks if block.end <= share}
+    assert all(
+        after[key] == place or place[0] == 0 != after[key][0] for key, place in before.items()
+    )
+    assert set(old_blocks) & set(shards.blocks) == {
+        block for block in old_blocks if block.end <= share
+    }
 
 
 def test_a_reopened_set_can_shrink_to_unequal_shards_and_take_more_rows(spark, shards):
@@ -72,7 +80,9 @@ def test_odd_rows_keep_all_their_columns(spark, tmp_path):
     assert places_of(shards)[None] == (sharding.UNASSIGNED, 0)
     shards.reshard(3)
     assert {shard for shard, _ in places_of(shards).values()} <= {0, 1, 2}
-    assert sorted(map(str, shards.read().select("row.*").collect())) == sorted(map(str, docs.collect()))
+    assert sorted(map(str, shards.read().select("row.*").collect())) == sorted(
+        map(str, docs.collect())
+    )
 
 
 def test_no_documents(spark, tmp_path):

@@ -19,7 +19,9 @@ def expected_groups(texts, width=4, distance=4):
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_tables, sample_documents):
     expected = expected_groups([row["text"] for row in sample_documents])
-    assert len({(value, leader) for _, value, leader in expected}) > len({row[2] for row in expected})
+    assert len({(value, leader) for _, value, leader in expected}) > len(
+        {row[2] for row in expected}
+    )
     found = sorted(queries.simhash_groups(spark, sample_tables).collect())
     assert found == [(key, f"{value:016x}", leader) for key, value, leader in expected]
 
@@ -59,7 +61,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_a_null_key_ranks_last(spark):
     docs = frame(spark, "doc_id bigint, text string", [(None, "a"), (7, "a"), (None, "b")])
     groups = near_duplicate_groups(docs).select("doc_id", "component_id")
-    assert groups.orderBy(F.col("component_id"), "doc_id").collect() == [(None, None), (None, 7), (7, 7)]
+    assert groups.orderBy(F.col("component_id"), "doc_id").collect() == [
+        (None, None), (None, 7), (7, 7)
+    ]
 
 
 def test_no_documents(spark):

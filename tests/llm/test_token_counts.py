@@ -42,7 +42,9 @@ def test_any_edits_leave_the_count_of_the_whole_text(full_count, text, edits):
             end = min(start + removed, len(text))
             tree.replace(start, end, replacement)
             text = text[:start] + replacement + text[end:]
-            assert (tree.text, tree.characters[1], tree.tokens[1]) == (text, len(text), full_count(text))
+            assert (tree.text, tree.characters[1], tree.tokens[1]) == (
+                text, len(text), full_count(text)
+            )
 
 
 def test_stored_trees_serve_later_jobs_that_recount_little(spark, tokenizer, full_count):

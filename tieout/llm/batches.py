@@ -25,7 +25,8 @@ _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "16m
 def text_function(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that runs `kernel` on chunks of its arguments, of which text is the first.
 
-    Texts of similar length share a chunk, which suits kernels that step through all of them at once.
+    Texts of similar length share a chunk, which suits kernels that step through all of them at
+    once.
     """
 
     def apply(*columns: pa.Array) -> pa.Array:

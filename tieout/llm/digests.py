@@ -24,7 +24,7 @@ MOST_DIFFERENCE = 2 * BUCKETS
 
 _LENGTH_STEP = 1.2
 _RATIO_STEPS = 15
-# In hex digits: a checksum, the length, two quartile ratios, and the high and low bit of each bucket.
+# In hex digits: a checksum, the length, two quartile ratios, and each bucket's high and low bit.
 _LAYOUT = {"checksum": 2, "length": 2, "lower": 1, "middle": 1, "high": 64, "low": 64}
 _HEADER_PRICES = {"length": 8, "lower": 2, "middle": 2}
 # The price of a bucket whose quartiles are one, two or three apart.
@@ -40,12 +40,13 @@ def digest(text: Column | str) -> Column:
 
 
 def difference(first: Column | str, second: Column | str) -> Column:
-    """How far two digests are apart, from 0 for equal ones to `MOST_DIFFERENCE`. Null gives null."""
+    """How far two digests are apart, from 0 if equal to `MOST_DIFFERENCE`. Null gives null."""
 
     def both(field: str, offset: int = 0) -> list[Column]:
         before = list(_LAYOUT.values())[: list(_LAYOUT).index(field)]
         start, digits = sum(before) + offset + 1, min(_LAYOUT[field], _DIGITS_PER_WORD)
-        return [F.conv(F.substring(of, start, digits), 16, 10).cast("bigint") for of in (first, second)]
+        texts = (F.substring(of, start, digits) for of in (first, second))
+        return [F.conv(text, 16, 10).cast("bigint") for text in texts]
 
     def gap(field: str) -> Column:
         a, b = both(field)
@@ -67,9 +68,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 def compare_texts(rows: DataFrame, text: str, others: Mapping[str, str]) -> DataFrame:
     """Fingerprint a text and other texts of the same row, such as its revisions, and compare them.
 
-    This adds or replaces `fingerprint`, and for each name in `others` the `NAME_fingerprint` of that
-    column and `near_NAME`, its likeness to the text. Null texts count as empty, and equal texts have
-    a likeness of 1. Each row is handled on its own, so repeated rows stay.
+    This adds or replaces `fingerprint`, and for each name in `others` the `NAME_fingerprint` of
+    that column and `near_NAME`, its likeness to the text. Null texts count as empty, and equal
+    texts have a likeness of 1. Each row is handled on its own, so repeated rows stay.
     """
     digests = {f"{name}_fingerprint": digest(column) for name, column in others.items()}
     scores = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in others}

@@ -1,9 +1,9 @@
 """Near-duplicate vectors, found with product quantisation and confirmed by their exact cosine.
 
 Every distinct vector goes to the inverted lists that it probes. In each list, table lookups on the
-members' codes rule out nearly all pairs, and the rest are checked in double precision. Equal vectors
-are merged first, crowded lists are tiled, and a task returns counts and a spanning forest in place
-of its pairs. So a large group of copies neither meets in one task nor multiplies rows.
+members' codes rule out nearly all pairs, and the rest are checked in double precision. Equal
+vectors are merged first, crowded lists are tiled, and a task returns counts and a spanning forest
+in place of its pairs. So a large group of copies neither meets in one task nor multiplies rows.
 """
 
 from collections.abc import Iterator
@@ -53,7 +53,9 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("threshold and recall must be above 0 and at most 1")
     group = F.col(within) if within else F.lit(0)
-    rows = vectors.select(F.col(key).alias("key"), group.alias("group"), F.col(vector).alias("vector"))
+    rows = vectors.select(
+        F.col(key).alias("key"), group.alias("group"), F.col(vector).alias("vector")
+    )
     distinct = (
         rows.where(F.col("group").isNotNull() & _has_direction(F.col("vector")))
         .groupBy("group", "vector")
@@ -153,7 +155,8 @@ def _file(batches: Iterator[pa.RecordBatch], index: VectorIndex) -> Iterator[pa.
                 "codes": binaries(code_bounds, codes.ravel()).take(at_home),
                 "error": pa.array(errors).take(at_home),
             }
-            yield pa.record_batch({name: nodes[name].take(rows) for name in nodes.schema.names} | added)
+            repeated = {name: nodes[name].take(rows) for name in nodes.schema.names}
+            yield pa.record_batch(repeated | added)
 
 
 def _link_tiles(
@@ -168,7 +171,9 @@ def _link_tiles(
         np.add.at(links, b, copies[a])
     counted = np.flatnonzero(links)
     names = ["node", "other", "links"]
-    yield pa.record_batch([nodes[counted], pa.nulls(len(counted), pa.int64()), links[counted]], names)
+    yield pa.record_batch(
+        [nodes[counted], pa.nulls(len(counted), pa.int64()), links[counted]], names
+    )
     children, roots = forest.edges()
     yield pa.record_batch([children, roots, np.zeros_like(roots)], names)
 

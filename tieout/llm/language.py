@@ -31,7 +31,8 @@ _LEAST_SCRIPT_SHARE = 0.02
 _BORROWED = 0.02
 _GRAMS = 2**GRAM_BITS
 _CELLS = _GRAMS + len(SCRIPTS)
-_LANGUAGE_TYPE = "lang string, score double, spans array<struct<start bigint, end bigint, lang string>>"
+_SPAN_TYPE = "struct<start bigint, end bigint, lang string>"
+_LANGUAGE_TYPE = f"lang string, score double, spans array<{_SPAN_TYPE}>"
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,9 @@ def train_language_model(docs: DataFrame, lang: str = "lang", text: str = "text"
     rows = pc.index_in(cells["lang"], pa.array(languages, pa.string())).to_numpy()
     counts = np.zeros((len(languages), _CELLS), np.float32)
     counts[rows, cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [_GRAMS]))
+    grams, scripts = (
+        part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [_GRAMS])
+    )
 
     # Scores are relative to the pooled languages, so an n-gram that nobody has favours nobody.
     pooled = grams.sum(axis=0) / max(len(languages), 1)

@@ -117,8 +117,7 @@ def _distributions(rates: DataFrame) -> DataFrame:
     step = F.when(count > 0, F.log(rate / count)).otherwise(0.0)
     weighted = counts.withColumn("weight", F.exp(F.sum(step).over(so_far)))
     chance = F.sum("weight").over(so_far) / F.sum("weight").over(whole)
-    return (
-        weighted.withColumn("chance", chance)
-        .groupBy("origin")
-        .agg(F.min(count).alias("least"), F.sort_array(F.collect_list("chance")).alias("cumulative"))
+    by_origin = weighted.withColumn("chance", chance).groupBy("origin")
+    return by_origin.agg(
+        F.min(count).alias("least"), F.sort_array(F.collect_list("chance")).alias("cumulative")
     )

@@ -128,7 +128,7 @@ class PerturbedSearch:
         bounds: np.ndarray,
         ceilings: np.ndarray,
     ) -> None:
-        """Put what was passed by on the agenda: per text, as many of the best as can still count."""
+        """Put what was passed by on the agenda: per text, the best few that can still count."""
         entries = np.zeros((len(self._texts), self._most_paths - len(self._forks)), _ENTRY)
         entries["priority"], entries["path"] = -np.inf, len(self._forks)
         for entry in entries.T:

@@ -44,7 +44,7 @@ class PieceVocabulary:
         self._build_trie({spellings[piece]: piece for piece in ordinary})
 
     def _build_trie(self, pieces: dict[bytes, int]) -> None:
-        """A double-array trie: a state's child is at its base plus the byte, and names its parent."""
+        """A double-array trie: a child is at its parent's base plus the byte, and names it."""
         children = defaultdict(set)
         for spelling in pieces:
             for length, byte in enumerate(spelling):

@@ -34,11 +34,11 @@ def sample_segmentations(
 ) -> DataFrame:
     """For every row, `samples` different segmentations of its whole text, or all if it has fewer.
 
-    Each has the key, its `sample` number from 0, the piece `ids` and their `log_probability`. Sample
-    0 is a plain draw, and each later one a draw from what is left. A smaller `alpha` flattens the
-    distribution. `log_inclusion` is the log-chance of being among the samples: weighting them by
-    exp(log_probability - log_inclusion) estimates any mean over all segmentations without bias.
-    `round_trip` tells whether decoding the ids gave the text back.
+    Each has the key, its `sample` number from 0, the piece `ids` and their `log_probability`.
+    Sample 0 is a plain draw, and each later one a draw from what is left. A smaller `alpha`
+    flattens the distribution. `log_inclusion` is the log-chance of being among the samples:
+    weighting them by exp(log_probability - log_inclusion) estimates any mean over all segmentations
+    without bias. `round_trip` tells whether decoding the ids gave the text back.
 
     The draws depend only on the seed, the key and the text, so a repeated row gets the same ones. A
     null key is a key like any other. A null or empty text has one segmentation, without ids.

@@ -68,11 +68,13 @@ class VectorIndex:
     """Finds the unit vectors that may have a cosine of `threshold` or more with a given one.
 
     A vector is a member of the list with the nearest centre. It probes every list whose centre is
-    at most `slack` further in squared distance. The slack is measured: it is what the share `recall`
-    of trial pairs needs, which are made from the sample and lie exactly at the threshold.
+    at most `slack` further in squared distance. The slack is measured: it is what the share
+    `recall` of trial pairs needs, which are made from the sample and lie exactly at the threshold.
     """
 
-    def __init__(self, sample: np.ndarray, population: int, threshold: float, recall: float) -> None:
+    def __init__(
+        self, sample: np.ndarray, population: int, threshold: float, recall: float
+    ) -> None:
         """Fit on a `sample` in random order, for groups of up to `population` vectors."""
         self.dimensions = sample.shape[1]
         self._radius = math.sqrt(2 - 2 * threshold)
@@ -106,7 +108,7 @@ class VectorIndex:
         return np.minimum(detour(origins, turned), detour(turned, origins))
 
     def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a vector's number and a list that it probes, by vector and its own list first."""
+        """Pairs of a vector's number and a list that it probes, by vector, its own list first."""
         rows = np.arange(len(vectors))
         cells, spent = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.float32)
         for table in self._detours(vectors):

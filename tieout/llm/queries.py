@@ -41,7 +41,8 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     measured = measure_documents(read_table(spark, tables, "documents"))
     model = train_quality_model(measured, read_table(spark, tables, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
-    return score_quality(measured, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(measured, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def sampled_segmentations(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,7 +77,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """What removing all repeats of 400 bytes takes from each document, and a hash of what is left."""
+    """What removing all repeats of 400 bytes takes from each document, and a hash of the rest."""
     n_bytes = F.length(utf8_bytes("row.text")).cast("bigint")
     return remove_repeats(read_table(spark, tables, "documents").select("doc_id", "text")).select(
         "row.doc_id",

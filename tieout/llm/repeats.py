@@ -46,7 +46,9 @@ _CHOICE_SHARE, _FINER = 0.64, 16
 Finding = tuple[int, int, int, str | None]
 Report = Callable[[list[Strip], int], Iterator[Finding]]
 
-_FINDING_SCHEMA = "digest_high bigint, digest_low bigint, start bigint, end bigint, repeat_id string"
+_FINDING_SCHEMA = (
+    "digest_high bigint, digest_low bigint, start bigint, end bigint, repeat_id string"
+)
 _CUT_TYPE = "kept binary, removed array<struct<start bigint, end bigint>>"
 
 
@@ -160,7 +162,9 @@ def _with_bytes(strips: DataFrame, texts: DataFrame) -> DataFrame:
     return sources.select(F.inline(filled)).drop("start", "size")
 
 
-def _scan(batches: Iterator[pa.RecordBatch], length: int, report: Report) -> Iterator[pa.RecordBatch]:
+def _scan(
+    batches: Iterator[pa.RecordBatch], length: int, report: Report
+) -> Iterator[pa.RecordBatch]:
     for rows, bounds in whole_groups(batches, ["core"]):
         strips = list(map(Strip, *(rows[name].to_pylist() for name in Strip._fields)))
         found = []

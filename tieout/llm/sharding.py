@@ -1,7 +1,7 @@
 """A corpus stored as numbered shards, which can be resharded by moving as few bytes as possible.
 
-A shard is a sequence of rows, kept in Parquet *blocks* of bounded size, so even a shard with most of
-the data is written and read by many tasks. A numbered layout file lists the blocks in force.
+A shard is a sequence of rows, kept in Parquet *blocks* of bounded size, so even a shard with most
+of the data is written and read by many tasks. A numbered layout file lists the blocks in force.
 Resharding takes rows off the ends of shards that are too large and appends them to others. It
 rewrites only the blocks that lose rows, and takes effect when the next layout is in place. Blocks
 are never changed or removed, so a job that stops halfway leaves the last layout whole.
@@ -110,17 +110,16 @@ class ShardSet:
         # What stays of a block is its shard's first new part, so that it comes before any arrivals.
         pieces = [(block, *piece) for block, pieces in cuts.items() for piece in pieces]
         pieces.sort(key=lambda piece: piece[0].shard != piece[1])
-        routes = [
-            {"shard": block.shard, "block": block.start, "to": to, "low": low, "high": high, "part": part}
-            for part, (block, to, low, high) in enumerate(pieces)
-        ]
+        routes = [(of.shard, of.start, *route, part) for part, (of, *route) in enumerate(pieces)]
+        names = ["shard", "block", "to", "low", "high", "part"]
+        table = self.spark.createDataFrame(pa.table(list(zip(*routes, strict=True)), names))
         with scratch_scope(self.spark):
-            lookup = Lookup(self.spark.createDataFrame(pa.Table.from_pylist(routes)), "shard", "block")
+            routed = Lookup(table, "shard", "block").attach(self._read(list(cuts)))
             middle = F.col("offset") + F.shiftright("size", 1)
-            routed = lookup.attach(self._read(list(cuts)))
             moved = routed.where((middle >= F.col("low")) & (middle < F.col("high")))
             moved = moved.withColumn("shard", F.col("to").cast("int"))
-            self._commit([block for block in self.blocks if block not in cuts], moved, _extents(moved))
+            untouched = [block for block in self.blocks if block not in cuts]
+            self._commit(untouched, moved, _extents(moved))
         return transfers
 
     def _read(self, blocks: list[Block]) -> DataFrame:
@@ -164,7 +163,8 @@ class ShardSet:
 
         blocks = sorted(kept + added, key=lambda block: (block.shard, block.start))
         draft = f"{self.folder}/{batch}/layout.json"
-        write_text(self.spark, draft, json.dumps({"schema": stored.schema.jsonValue(), "blocks": blocks}))
+        layout = {"schema": stored.schema.jsonValue(), "blocks": blocks}
+        write_text(self.spark, draft, json.dumps(layout))
         move(self.spark, draft, self._layout_path(ahead=1))
         self._version, self.blocks, self._schema = self._version + 1, blocks, stored.schema
 
@@ -173,7 +173,7 @@ class ShardSet:
 
 
 def _extents(rows: DataFrame) -> pa.Table:
-    """For each part of each shard, in order: its `rows`, its `bytes` and its first slot and offset."""
+    """For each part of each shard, in order: its `rows` and `bytes`, its first slot and offset."""
     parts = rows.groupBy("shard", "part").agg(
         F.count("*").alias("rows"),
         F.sum("size").alias("bytes"),

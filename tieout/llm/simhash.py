@@ -96,7 +96,9 @@ def _groups(docs: DataFrame, key: str, text: str, shingle_words: int, distance:
     """Each `document` with its fingerprint as `node`, and the `leader` of its group."""
     if shingle_words < 1 or not 0 <= distance < BITS:
         raise ValueError(f"a shingle needs a word, and the distance must be from 0 to {BITS - 1}")
-    hashed = stage(docs.select(_document(key, text), fingerprint(text, shingle_words).alias("node")))
+    hashed = stage(
+        docs.select(_document(key, text), fingerprint(text, shingle_words).alias("node"))
+    )
     nodes = stage(
         hashed.groupBy("node").agg(F.min("document").alias("leader"), F.count("*").alias("copies"))
     )

@@ -68,7 +68,7 @@ def apply_edits(
 
 
 def _unpacked(rows: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Leave just the trees in `token_tree`, and make columns of their root and of other `fields`."""
+    """Leave just the trees in `token_tree`, and make columns of their root and the `fields`."""
     counted = F.col("token_tree")
     own = {
         "n_tokens": counted["tokens"][1].cast("bigint"),

@@ -43,7 +43,7 @@ class TokenTree:
         characters: list[int] | None = None,
         tokens: list[int] | None = None,
     ) -> None:
-        """Take the stored trees of `text`, or build them if they are absent or of another length."""
+        """Take the stored trees of `text`, or build them if absent or of another length."""
         self._count_tokens = count_tokens
         self.text, self.characters, self.tokens = text, characters, tokens
         self.characters_encoded = 0
@@ -51,7 +51,7 @@ class TokenTree:
             self.characters, self.tokens = map(_with_sums, self._measure(text, LEAF_CHARACTERS))
 
     def replace(self, start: int, end: int, replacement: str) -> None:
-        """Put `replacement` in place of the characters `[start, end)`, which must be in the text."""
+        """Put `replacement` in place of the characters `[start, end)`, which must exist."""
         # The character on either side is included, so that the region's own ends stay firm.
         first, region_start = self._leaf_at(max(start - 1, 0))
         last, last_start = self._leaf_at(max(min(end, len(self.text) - 1), 0))

@@ -70,8 +70,10 @@ class Network:
                     pending.append(self._heads[arc])
         return distances
 
-    def _open_path(self, onward: dict[Hashable, list[int]], source: Hashable, sink: Hashable) -> list[int]:
-        """A path with room along the `onward` arcs. Full arcs and dead ends are dropped for good."""
+    def _open_path(
+        self, onward: dict[Hashable, list[int]], source: Hashable, sink: Hashable
+    ) -> list[int]:
+        """A path with room along the `onward` arcs, from which full arcs and dead ends go."""
         nodes = [source]
         while nodes and nodes[-1] != sink:
             arcs = onward[nodes[-1]]
