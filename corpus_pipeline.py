@@ -51,7 +51,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     shortened = F.col("row").withField("text", text).withField("n_chars", n_chars)
     untouched = F.size("removed") == 0
     left = remove_repeats(docs, whole_characters=True).where(untouched | (F.length("kept") > 0))
-    return left.select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
+    row = F.when(untouched, F.col("row")).otherwise(shortened)
+    return left.select(row.alias("row")).select("row.*")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
