@@ -19,6 +19,8 @@ from tieout.scratch import scratch_folder, scratch_scope, stage_in
 
 # At least this share of a document's letters must clearly be in one known language.
 LEAST_LANGUAGE_SCORE = 0.5
+# A passage counts as a repeat from about fifty short words on.
+LEAST_REPEAT_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs twice, and correct `n_chars`.
+    """Cut every long passage that occurs more than once, and correct `n_chars`.
 
     A document of which nothing is left goes, as the twins of a long repeated row do. One that loses
     nothing is unchanged, even if it is null or empty.
@@ -50,7 +52,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
     shortened = F.col("row").withField("text", text).withField("n_chars", n_chars)
     untouched = F.size("removed") == 0
-    left = remove_repeats(docs, whole_characters=True).where(untouched | (F.length("kept") > 0))
+    cut = remove_repeats(docs, LEAST_REPEAT_BYTES, whole_characters=True)
+    left = cut.where(untouched | (F.length("kept") > 0))
     row = F.when(untouched, F.col("row")).otherwise(shortened)
     return left.select(row.alias("row")).select("row.*")
 
