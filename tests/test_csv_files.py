@@ -1,10 +1,14 @@
+import csv
 from collections import Counter
+from pathlib import Path
+from random import Random
 
 import pytest
 
 from tests.awkward import ODD_TEXTS
 from tests.rows import frame, lines, read_csv, rows_per_task, write_csv_file
 from tieout.session import default_settings
+from tieout.sources import csv_files, csv_rows
 from tieout.sources.csv_files import read_cells, read_written_csv, write_csv
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1k"}
@@ -58,11 +62,52 @@ def test_a_short_row_is_noticed_even_if_no_cell_is_asked_for(read):
     assert read("a,b,note\n1,2\n1,2,3\n").where("ragged").count() == 1
 
 
-def test_parts_with_different_headers_fail_rather_than_swap_columns(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_cells(spark, str(tmp_path), ["a", "b"]).collect()
+def random_file(random):
+    """Made-up CSV text in which quotes, commas and line ends fall anywhere."""
+    header = random.choice(["a,b\n", "b,a\r\n", '"a",b,"x\ny"\r\n'])
+    body = random.choices(
+        ['"', '"', '""', ",", ",", "\n", "\r\n", "x", " "], k=random.randint(0, 80)
+    )
+    return header + "".join(body) + "."
+
+
+@pytest.mark.parametrize("split_size", ["24", "128m"])
+def test_every_file_reads_as_in_the_standard_library_at_any_split_size(spark, tmp_path, split_size):
+    random = Random(0)
+    texts = [
+        'a,b\r\n"A\r\nB",1\r\n',
+        'a,b\n"A\r\nB",1\n',
+        'a,b\n"A\nB",settled\r\nC,settled\r\n',
+        'a,b\r\n"A\nB",1\nC,2\r\n',
+        'a,b\n"C"x,"D" \n"A\nB",\n',
+        'b,a\n1,"A\nB\rC"\n',
+        *(random_file(random) for _ in range(30)),
+    ]
+    expected = Counter()
+    for number, text in enumerate(texts):
+        path = tmp_path / f"{number}.csv"
+        path.write_bytes(text.encode())
+        with path.open(newline="") as file:
+            for row in csv.DictReader(file):
+                expected[row["a"], row["b"], path.name, None in [*row, *row.values()]] += 1
+
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        found = read_cells(spark, str(tmp_path), ["a", "b"]).collect()
+    assert Counter((a, b, Path(file).name, ragged) for a, b, file, ragged in found) == expected
+
+
+def test_the_files_are_not_read_again_once_their_lines_are_scanned(read, tmp_path):
+    rows = read("a,b\n1,2\n")
+    (tmp_path / "file.csv").write_text("")
+    assert lines(rows) == ["1 2 False"]
+
+
+def test_a_quote_that_would_swallow_a_large_file_is_refused(spark, read, monkeypatch):
+    monkeypatch.setattr(csv_rows, "MOST_ROW_BYTES", 3000)
+    with default_settings(spark, SMALL_SPLITS):
+        assert read('a,b\n1,"two\nlines"\n' + "1,2\n" * 2000).count() == 2001
+        with pytest.raises(Exception, match="a quote is never closed in .*file.csv"):
+            read('a,b\n1,"open\n' + "1,2\n" * 2000)
 
 
 def test_a_large_file_is_split_among_tasks(spark, read):
@@ -113,3 +158,12 @@ def test_a_write_replaces_a_stopped_or_finished_one_unless_a_file_was_added(spar
     with pytest.raises(FileExistsError):
         write_csv(spark.range(2), str(tmp_path), "out.csv")
     assert read_csv(tmp_path / "out.csv") == [{"id": "0"}]
+
+
+def test_a_write_that_stopped_right_after_its_commit_can_be_run_again(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(csv_files, "move", lambda *_: 1 / 0)
+        write_csv(spark.range(3), str(tmp_path), "out.csv")
+    write_csv(spark.range(1), str(tmp_path), "out.csv")
+    assert read_csv(tmp_path / "out.csv") == [{"id": "0"}]
+    assert [path.name for path in tmp_path.iterdir()] == ["out.csv"]

@@ -38,7 +38,18 @@ def test_every_row_is_stored_by_date_or_quarantined(ingestion, source, tmp_path)
 def test_strict_mode_stores_nothing(ingestion, source, tmp_path):
     with pytest.raises(InvalidRows, match="invalid feed rows: 2"):
         ingestion.load(str(source))
-    assert not (tmp_path / "store").exists()
+    assert list(tmp_path.glob("store/*/*")) == []
+
+
+def test_files_with_different_column_orders_load_together(ingestion, source):
+    write_csv_file(source / "second.csv", FEED.columns, [record("two\r\nlines")])
+    assert len(ingestion.load(str(source), strict=False)) == 2
+    assert lines(ingestion.read().select("txn_id")) == ["A", "A", "B", "B", "two\r\nlines"]
+
+
+def test_a_file_without_rows_is_loaded_once(ingestion, tmp_path):
+    write_csv_file(tmp_path / "empty.csv", FEED.columns, [])
+    assert [len(ingestion.load(str(tmp_path / "empty.csv"))) for _ in range(2)] == [1, 0]
 
 
 def test_only_new_files_are_loaded(ingestion, source):

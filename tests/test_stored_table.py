@@ -1,8 +1,13 @@
+import json
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.rows import frame, lines
+from tieout import storage
 from tieout.sources.stored_table import StoredTable
 
 FIELDS = {"name": "string", "value": "bigint"}
@@ -32,7 +37,7 @@ def test_a_label_is_applied_once(spark, rows, tmp_path):
     for label in ("a/b.c", "other", "a/b.c"):
         table.append(label, rows(x=1), note=label)
     assert lines(table.read()) == ["x 1", "x 1"]
-    assert table.notes() == ["a/b.c", "other"]
+    assert table.note() == "other"
 
 
 def test_upserts_supersede_by_key_before_and_after_compaction(keyed, rows):
@@ -73,3 +78,42 @@ def test_a_reader_keeps_the_state_that_it_began_with(keyed, rows):
     reader = keyed.read()
     keyed.replace("2", rows(y=2))
     assert (lines(reader), lines(keyed.read())) == (["x 1"], ["y 2"])
+
+
+def test_a_label_whose_commit_stopped_does_not_count_after_another_one(
+    keyed, rows, stop_before_commit
+):
+    with stop_before_commit():
+        keyed.upsert("stopped", rows(x=1))
+    keyed.upsert("other", rows(y=1))
+    assert (keyed.has("stopped"), keyed.has("other")) == (False, True)
+
+
+def test_appended_batches_are_compacted_without_losing_rows(keyed, rows):
+    table = replace(keyed, key=())
+    for step in range(7):
+        table.append(str(step), rows(x=1))
+    assert lines(table.read()) == ["x 1"] * 7 and len(batches_read(table)) <= 3
+
+
+def test_ten_thousand_commits_cost_few_more_file_operations_than_one(keyed, rows, tmp_path):
+    keyed.upsert("1", rows(x=1))
+    for version in range(2, 10_001):
+        manifest = {"version": version, "label": str(version), "note": str(version), "batches": [0]}
+        (tmp_path / "_commits" / f"{version:09d}").write_text(json.dumps(manifest))
+
+    with patch.object(storage, "locate", wraps=storage.locate) as operations:
+        assert keyed.has("1") and not keyed.has("new")
+        assert lines(keyed.read()) == ["x 1"]
+    assert operations.call_count < 40 and keyed.note() == "10000"
+
+
+def test_a_job_removes_its_own_superseded_batches_and_no_others(keyed, rows, tmp_path):
+    (tmp_path / "batch=0").mkdir()
+    table = replace(keyed, retention=timedelta(0))
+    for step in range(5):
+        table.replace(str(step), rows(x=step))
+    assert sorted(path.name for path in tmp_path.glob("batch=*")) == [
+        "batch=0", "batch=4", "batch=5"
+    ]
+    assert lines(table.read()) == ["x 4"]

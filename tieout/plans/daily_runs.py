@@ -162,7 +162,8 @@ class StatusHistory:
 
     def loaded_through(self) -> date | None:
         """The last day that the trail covers."""
-        return max(map(date.fromisoformat, self.table.notes()), default=None)
+        note = self.table.note()
+        return date.fromisoformat(note) if note else None
 
     def load(self, legs: DataFrame, records: DataFrame, through: date) -> None:
         """Take in the rows received since the last load, up to the end of the day `through`.

@@ -4,7 +4,8 @@ import hashlib
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.domain import Layout
@@ -16,20 +17,22 @@ from tieout.operators.validation import (
     require_none_rejected,
     screened_rows,
 )
+from tieout.scratch import scratch_scope
 from tieout.sources.csv_files import read_cells
 from tieout.sources.stored_table import StoredTable
 from tieout.storage import literal_path
 
 _VALID = "valid"
 _QUARANTINE = "quarantine"
+_FILES = "files"
 
 
 @dataclass(frozen=True)
 class Ingestion:
     """The typed table of one input under `folder`, and its quarantine.
 
-    The two are zones of one stored table, so a load fills both in one pass and commits both or
-    neither.
+    These two and the list of loaded files are zones of one stored table, so a load fills them in
+    one pass and commits all or none.
     """
 
     spark: SparkSession
@@ -38,8 +41,13 @@ class Ingestion:
 
     @property
     def table(self) -> StoredTable:
-        """All rows loaded. Each batch's note lists the files that it came from."""
-        added = {"received_at": "timestamp_ntz", REJECTED: "array<string>", "zone": "string"}
+        """All rows loaded, and a row for each `file` that they came from."""
+        added = {
+            "received_at": "timestamp_ntz",
+            REJECTED: "array<string>",
+            "file": "string",
+            "zone": "string",
+        }
         path, fields = f"{self.folder}/{self.layout.name}", self.layout.fields | added
         return StoredTable(self.spark, path, fields, partition_by=["zone", "date"])
 
@@ -59,20 +67,32 @@ class Ingestion:
         A file is known by its path. In strict mode one invalid row raises `InvalidRows` and nothing
         is stored. A row whose file gives no `received_at` gets the time of the load, in UTC.
         """
-        loaded = {path for note in self.table.notes() for path in note.splitlines()}
-        files = sorted(set(self.spark.read.text(source).inputFiles()) - loaded)
-        if not files:
-            return files
-
-        raw = self._read_files(files)
-        if strict:
-            rejected = rejected_rows(raw, self.layout)
-            require_none_rejected(rejected, self.layout, rejected.count())
+        offered = self._listing(self.spark.read.text(source).inputFiles())
+        unseen = offered.join(self.table.read_versions(f"zone={_FILES}"), "file", "left_anti")
+        files = sorted(row.file for row in unseen.collect())
+        if files:
+            with scratch_scope(self.spark):
+                self._store(files, strict)
+        return files
+
+    def _listing(self, files: list[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
+
+    def _store(self, files: list[str], strict: bool) -> None:
+        raw, counts = self._read_files(files), Observation()
         zone = F.when(F.col(REJECTED).isNull(), _VALID).otherwise(_QUARANTINE)
         rows = screened_rows(raw, self.layout).withColumn("zone", zone)
-        listing = "\n".join(files)
-        self.table.append(hashlib.sha256(listing.encode()).hexdigest(), rows, note=listing)
-        return files
+        listed = self._listing(files).withColumn("zone", F.lit(_FILES))
+        batch = rows.unionByName(listed, allowMissingColumns=True)
+
+        def check() -> None:
+            if strict:
+                rejected = rejected_rows(raw, self.layout)
+                require_none_rejected(rejected, self.layout, counts.get["invalid"])
+
+        label = hashlib.sha256("\n".join(files).encode()).hexdigest()
+        counted = batch.observe(counts, F.count(REJECTED).alias("invalid"))
+        self.table.append(label, counted, check=check)
 
     def _read_files(self, files: list[str]) -> DataFrame:
         columns = [*self.layout.columns, "received_at"]

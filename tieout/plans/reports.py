@@ -11,7 +11,7 @@ from tieout.operators.summary import REPORT_ORDER, audit_report, break_summary,
 from tieout.scale.ordering import number_rows
 from tieout.scratch import checkpoint
 from tieout.session import run_together
-from tieout.sources.csv_files import read_written_csv, write_csv
+from tieout.sources.csv_files import read_written_csv, require_replaceable, write_csv
 from tieout.storage import write_text
 
 BREAKS_FILE = "breaks.csv"
@@ -49,6 +49,7 @@ def write_reports(outcomes: DataFrame, out_dir: str, run_date: date | None = Non
         return content
 
     spark = outcomes.sparkSession
+    require_replaceable(spark, out_dir, BREAKS_FILE)
     content, _ = run_together(spark, write_figures, lambda: write_breaks_csv(outcomes, out_dir))
     return content
 

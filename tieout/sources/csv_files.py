@@ -1,22 +1,18 @@
 """CSV files whose text survives unchanged: nothing is trimmed and a backslash is plain text."""
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tieout.domain import FEED, LEDGER, RAGGED, SOURCE_FILE
-from tieout.session import run_together, size_setting
-from tieout.sources.csv_lines import read_by_lines
-from tieout.sources.csv_syntax import UNFINISHED_LINE
-from tieout.storage import list_names, write_text
+from tieout.scale.lookups import Lookup
+from tieout.session import run_together
+from tieout.sources.csv_rows import read_rows
+from tieout.sources.csv_text import bind_header, named_cells
+from tieout.storage import exists, list_names, move, write_text
 
-# A file with quoted line breaks is cheapest to read in one task, so written files are kept small.
+# Most readers give a file with quoted line breaks to one task, so written files are kept small.
 ROWS_PER_FILE = 500_000
-# A file is too large for one task if it would fill more than this many input splits.
-MOST_SPLITS_PER_TASK = 8
 
 _DIALECT = {
     "escape": '"',
@@ -24,13 +20,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_UNPARSED = "_unparsed"
-# Quoted names may spread a header over up to this many lines.
-_HEADER_LINES = 100
 # What a write leaves in its folder: the library's own mark, and names that begin as Spark's do.
 _OWN_MARK = "_written_by_tieout"
 _UNFINISHED = "_temporary"
-_WRITTEN = (_OWN_MARK, f".{_OWN_MARK}", "part-", ".part-", "_SUCCESS", "._SUCCESS")
+_WRITTEN = (_OWN_MARK, f".{_OWN_MARK}", "part-", ".part-", "_SUCCESS", "._SUCCESS", _UNFINISHED)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
@@ -39,9 +32,10 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     Null is an empty cell.
     """
     require_replaceable(rows.sparkSession, folder, name)
+    write_text(rows.sparkSession, _mark_beside(folder, name), "")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(f"{folder}/{name}", mode="overwrite", header=True)
-    write_text(rows.sparkSession, f"{folder}/{name}/{_OWN_MARK}", "")
+    move(rows.sparkSession, _mark_beside(folder, name), f"{folder}/{name}/{_OWN_MARK}")
 
 
 def require_replaceable(spark: SparkSession, folder: str, *names: str) -> None:
@@ -51,11 +45,17 @@ def require_replaceable(spark: SparkSession, folder: str, *names: str) -> None:
     """
     for name in names:
         found = list_names(spark, f"{folder}/{name}")
-        is_own = _OWN_MARK in found and all(entry.startswith(_WRITTEN) for entry in found)
+        is_marked = _OWN_MARK in found or exists(spark, _mark_beside(folder, name))
+        is_own = is_marked and all(entry.startswith(_WRITTEN) for entry in found)
         if not is_own and found not in ([], [_UNFINISHED]):
             raise FileExistsError(f"will not replace {folder}/{name}: no earlier run wrote it")
 
 
+def _mark_beside(folder: str, name: str) -> str:
+    """Where the mark waits during a write, so that neither the overwrite nor a stop loses it."""
+    return f"{folder}/{_OWN_MARK}.{name}"
+
+
 def read_written_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """Read back what the library wrote, failing on anything that doesn't fit the schema."""
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n")
@@ -65,69 +65,15 @@ def read_written_csv(spark: SparkSession, folder: str, name: str, schema: str) -
 def read_cells(spark: SparkSession, path: str | list[str], columns: Sequence[str]) -> DataFrame:
     """Read the named columns of a CSV file or folder as text, binding them by header name.
 
-    An absent column is null, other columns are ignored, and of equal names the last counts. The
-    result also has `source_file` and the `ragged` flag. All files of one call must have the same
-    header; one that differs fails the read rather than being bound wrongly.
-
-    A quick scan first looks for a quoted cell that holds a line break. Without one, Spark splits
-    the files among tasks, and they may mix LF and CRLF. With one, it gives each file to one task,
-    so very large files are read line by line instead.
+    Each file is bound by its own header. An absent column is null, other columns are ignored, and
+    of equal names the last counts. Lines may end in LF or CRLF in any mixture, and text in quotes
+    stays exactly as it is. The result also has `source_file` and the `ragged` flag. The files are
+    scanned once, in parallel, and the result doesn't read them again.
     """
-    lines = spark.read.text(path)
-    multiline = _has_line_break_in_cell(lines)
-    if multiline and _has_very_large_file(spark, path):
-        if (rows := read_by_lines(spark, path, columns)) is not None:
-            return rows.select(*columns, SOURCE_FILE, RAGGED)
-
-    names = _distinct_names(_header(lines), columns)
-    # With column pruning, the parser would not notice that a row is short or long.
-    reader = spark.read.options(**_DIALECT, columnPruning=False)
-    rows = reader.csv(
-        path,
-        StructType([StructField(name, StringType()) for name in [*names, _UNPARSED]]),
-        header=True,
-        multiLine=multiline,
-        enforceSchema=len(lines.inputFiles()) == 1,
-        columnNameOfCorruptRecord=_UNPARSED,
-    )
-    # Spark refuses to read the unparsed text alone, so the flag mentions a cell as well.
-    ragged = F.concat(_UNPARSED, F.concat_ws("", _quoted(names[0]))).isNotNull()
-    absent = F.lit(None).cast("string")
-    return rows.select(
-        *((F.col(name) if name in names else absent).alias(name) for name in columns),
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-        ragged.alias(RAGGED),
-    )
-
-
-def _header(lines: DataFrame) -> list[str]:
-    """The names in the first row of the files. An empty file has one blank name."""
-    opening = lines.where(F.col("value") != "").take(_HEADER_LINES)
-    return next(csv.reader(f"{line.value}\n" for line in opening), [""])
-
-
-def _has_line_break_in_cell(lines: DataFrame) -> bool:
-    line = F.col("value")
-    return not lines.where(line.contains('"') & line.rlike(UNFINISHED_LINE)).isEmpty()
-
-
-def _has_very_large_file(spark: SparkSession, path: str | list[str]) -> bool:
-    limit = MOST_SPLITS_PER_TASK * size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    files = spark.read.load(path, "binaryFile").select("length")
-    return not files.where(F.col("length") > limit).isEmpty()
-
-
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
-def _distinct_names(header: Sequence[str], wanted: Sequence[str]) -> list[str]:
-    """The header with stand-ins for the names Spark can't tell apart: blank or repeated ones."""
-    places = {name: place for place, name in enumerate(header) if name}
-    owners = {name.lower(): place for name, place in places.items()}
-    owners |= {name.lower(): places[name] for name in wanted if name in places}
-    kept = set(owners.values())
-    return [name if place in kept else f"_ignored_{place}" for place, name in enumerate(header)]
+    headers, rows = read_rows(spark, path)
+    bound = Lookup(bind_header(headers, headers["line"], columns).drop("line"), SOURCE_FILE)
+    cells = named_cells(bound.attach(rows), [SOURCE_FILE], columns)
+    return cells.select(*columns, SOURCE_FILE, RAGGED)
 
 
 def read_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,69 +1,139 @@
-"""Very large CSV files whose quoted cells hold line breaks.
+"""The rows of CSV files, from one scan of their lines by Spark's text source.
 
-Spark's CSV source gives such a file to one task. Here its lines are read in parallel, and a running
-count of quotes shows which of them belong together.
+Files are split among tasks whatever they hold, and nearly every line is a row as it stands. Only a
+line with a quote can open or close a cell that goes on in the next line. Windows over just those
+lines, within each split and then over the splits of each file, tell which lines belong together.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.domain import SOURCE_FILE
+from tieout.functions.rows import smallest
 from tieout.scale.lookups import Lookup
-from tieout.scale.ordering import running_totals
 from tieout.scratch import stage
 from tieout.sources.csv_syntax import UNFINISHED_LINE
-from tieout.sources.csv_text import bind_header, named_cells
 
+# A quote that is still open after this many bytes fails the read, before it can exhaust a task.
+MOST_ROW_BYTES = 2**28
 
-def read_by_lines(
-    spark: SparkSession, path: str | list[str], columns: Sequence[str]
-) -> DataFrame | None:
-    """The named cells of every row, with `ragged` and `source_file`.
+_SPLIT = (SOURCE_FILE, "block")
 
-    Returns None if counting would mislead, because some quote stands inside an unquoted cell.
-    """
-    lines = stage(_counted_lines(spark, path))
-    resumed = F.concat(F.when(_begins_in_cell(), '"').otherwise(""), "line")
-    if not lines.where(resumed.rlike(UNFINISHED_LINE) != _ends_in_cell()).isEmpty():
-        return None
 
-    rows = _whole_rows(lines)
-    headers = bind_header(rows.where("line_no = 1"), F.col("line"), columns).drop("line", "line_no")
-    bound = Lookup(headers, SOURCE_FILE).attach(rows.where("line_no > 1"))
-    return named_cells(bound, [SOURCE_FILE], columns)
+def read_rows(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """The header of each file, and its other rows that aren't empty: `source_file` and `line`."""
+    lines = stage(_lines(spark, path))
+    parts = Lookup(_parts(lines), "serial")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
+    rows = parts.attach(lines).groupBy(SOURCE_FILE, "row", "is_header")
+    joined = stage(rows.agg(F.concat_ws("\n", in_order).alias("line")))
+
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    headers, tall, plain = (
+        some.select(SOURCE_FILE, text.alias("line"))
+        for some in (
+            joined.where("is_header"),
+            joined.where("NOT is_header"),
+            parts.attach(lines.where("filled"), "left_anti"),
+        )
+    )
+    return headers, plain.union(tall)
+
 
+def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every line, with a `serial` number that has no gaps within the split that starts at `block`.
 
-def _counted_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every `line` with two counts up to it: of lines with an odd quote, and of lines with text."""
+    A line `opens` if, begun outside quotes, it ends inside. It `depends` on the lines before it if,
+    begun inside quotes, it ends the other way round.
+    """
     line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
+    has_quote = line.contains('"')
+    opens = has_quote & line.rlike(UNFINISHED_LINE)
+    stays_open = ~has_quote | F.concat(F.lit('"'), line).rlike(UNFINISHED_LINE)
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         line.alias("line"),
-        (F.regexp_count(line, F.lit('"')) % 2).alias("odd"),
+        (~line.isin("", "\r")).alias("filled"),
+        opens.alias("opens"),
+        (opens != stays_open).alias("depends"),
     )
-    has_text = (~F.col("line").isin("", "\r")).cast("int")
-    order = ["block", "serial"]
-    return running_totals(lines, [SOURCE_FILE], order, odd_lines=F.col("odd"), line_no=has_text)
 
 
-def _begins_in_cell() -> Column:
-    return (F.col("odd_lines") - F.col("odd")) % 2 == 1
+def _marks(lines: DataFrame) -> DataFrame:
+    """The lines that can open or close a cell, and before each split a mark that does neither."""
+    mark = F.when(F.col("opens") | ~F.col("depends"), F.struct("serial", "opens", "depends"))
+    start = F.struct(
+        (F.min("serial") - 1).alias("serial"),
+        F.lit(False).alias("opens"),
+        F.lit(True).alias("depends"),
+    )
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.array_append(F.collect_list(mark), start).alias("marks"),
+        F.max("serial").alias("last"),
+        smallest("serial", F.col("filled")).alias("first_filled"),
+        smallest("serial", F.col("opens")).alias("first_opening"),
+    )
+    return splits.select("*", F.inline("marks")).drop("marks")
 
 
-def _ends_in_cell() -> Column:
-    return F.col("odd_lines") % 2 == 1
+def _accumulated(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Make `opens` and `depends` describe all rows of the window taken together."""
+    opens = F.col("opens").cast("int")
+    counted = rows.withColumn("openings", F.sum(opens).over(so_far))
+    forgotten = F.max(F.when(~F.col("depends"), F.col("openings") - opens)).over(so_far)
+    is_open = (F.col("openings") - F.zeroifnull(forgotten)) % 2 == 1
+    return counted.withColumns({"opens": is_open, "depends": forgotten.isNull()})
 
 
-def _whole_rows(lines: DataFrame) -> DataFrame:
-    """The rows that are not empty. A row of several lines runs from one odd line to the next."""
-    is_part = _begins_in_cell() | _ends_in_cell()
-    in_order = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
-    parts = lines.where(is_part).groupBy(SOURCE_FILE, F.ceil(F.col("odd_lines") / 2))
-    joined = parts.agg(F.min("line_no").alias("line_no"), F.concat_ws("\n", in_order).alias("line"))
+def _ends_inside(begun_inside: Column | bool) -> Column:
+    return F.col("opens") != (F.col("depends") & begun_inside)
 
-    kept = [SOURCE_FILE, "line_no", F.regexp_replace("line", r"\r\z", "").alias("line")]
-    return lines.where(~is_part).select(kept).union(joined.select(kept)).where("line != ''")
+
+def _parts(lines: DataFrame) -> DataFrame:
+    """The `serial` of each line of a header or a tall row, with that of the `row`'s first line."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("serial")
+    in_file = Window.partitionBy(SOURCE_FILE).orderBy("block")
+
+    def last_opened(begun_inside: bool) -> Column:
+        inside = _ends_inside(begun_inside)
+        opening = inside & ~F.lag(inside, 1, begun_inside).over(in_split)
+        return F.max(F.when(opening, F.col("serial"))).over(in_split)
+
+    # A split doesn't know yet whether it begins inside quotes, so it works out both cases.
+    cases = {"if_outside": last_opened(False), "if_inside": last_opened(True)}
+    marks = _accumulated(_marks(lines), in_split).withColumns(
+        cases | {"next": F.lead("serial").over(in_split)}
+    )
+    splits = _accumulated(marks.where("next IS NULL"), in_file).withColumns(
+        {
+            "begun_inside": F.lag("opens", 1, False).over(in_file),
+            "block_end": F.lead("block").over(in_file),
+            "header": F.first("first_filled", ignorenulls=True).over(in_file),
+        }
+    )
+    own_row = F.when(F.col("begun_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    opened = F.when(own_row.isNotNull(), F.struct(own_row.alias("row"), "block_end"))
+    carried = F.lag(F.last(opened, ignorenulls=True).over(in_file)).over(in_file).alias("carried")
+    known = marks.join(splits.select(*_SPLIT, "begun_inside", "header", carried), list(_SPLIT))
+
+    runaway = F.col("block") - F.col("carried.block_end") > MOST_ROW_BYTES
+    refusal = F.raise_error(F.concat(F.lit("a quote is never closed in "), SOURCE_FILE))
+    row = F.coalesce(own_row, F.when(runaway, refusal).otherwise(F.col("carried.row")))
+    first = F.when(own_row == F.col("serial"), own_row).otherwise(F.col("serial") + 1)
+    last, header = F.coalesce("next", "last"), F.col("header")
+    has_plain_header = (header == F.col("first_filled")) & ~header.eqNullSafe(
+        F.col("first_opening")
+    )
+    stretches = F.array(
+        F.when(_ends_inside(F.col("begun_inside")) & (first <= last), F.array(row, first, last)),
+        F.when(F.col("next").isNull() & has_plain_header, F.array(header, header, header)),
+    )
+    stretch = F.col("stretch")
+    return known.select("header", F.explode_outer(stretches).alias("stretch")).select(
+        F.explode(F.sequence(stretch[1], stretch[2])).alias("serial"),
+        stretch[0].alias("row"),
+        (stretch[0] == header).alias("is_header"),
+    )

@@ -1,30 +1,41 @@
 """A Parquet table that takes batches atomically and at most once.
 
-Each batch is written to a new `batch=N` folder and counts only when its marker exists in
-`_commits`. A job that stops halfway leaves the last complete state readable, and its unfinished
-folder is never read. Nothing is rewritten in place. A table has one writer at a time.
+Each batch is written to a new `batch=N` folder and counts only once a numbered manifest in
+`_commits` lists it. The last manifest names all the batches of the table, and it is found without
+listing the others, so no operation slows down as commits add up. A job that stops halfway leaves
+the last complete state readable. Nothing is rewritten in place. A table has one writer at a time.
 """
 
+import json
+import time
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from itertools import count
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.domain import ddl
+from tieout.errors import InputRefused
 from tieout.functions.shapes import no_rows
-from tieout.storage import list_names, partition_values, read_text, size_in_bytes, write_text
+from tieout.storage import exists, locate, move, read_text, size_in_bytes, write_text
 
+# By table, the batches that this process wrote and when each was last in use. It removes no others.
+_written_here: dict[str, dict[int, float]] = defaultdict(dict)
 
-class _Commit(NamedTuple):
-    """A complete batch. It stands in for all batches from `since` up to its own `number`."""
 
-    number: int
-    since: int
+class _Manifest(NamedTuple):
+    """The state after a commit: its number, label and note, and the batches, oldest first."""
+
+    version: int
     label: str
+    note: str
+    batches: list[int]
 
 
 @dataclass(frozen=True)
@@ -32,9 +43,12 @@ class StoredTable:
     """A table at `path`. Every batch has a label, and a label seen before changes nothing.
 
     With a `key`, a row supersedes the rows of earlier batches that have its key, so an upsert
-    writes only the changed rows. Once there are `most_batches`, an upsert also absorbs the recent
-    ones. That bounds the versions which a reader chooses from, while a large old batch is rewritten
-    only when as much again has come after it.
+    writes only the changed rows. Once there are `most_batches`, a new batch also absorbs the recent
+    ones. That bounds the batches which a reader opens, while a large old batch is rewritten only
+    when as much again has come after it.
+
+    A running job removes the batches that it wrote once they have been out of use for `retention`,
+    which must outlast any reader.
     """
 
     spark: SparkSession
@@ -43,45 +57,92 @@ class StoredTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     most_batches: int = 32
+    retention: timedelta = timedelta(hours=6)
 
     def has(self, label: str) -> bool:
         """Whether the batch with this label is complete."""
-        return any(commit.label == label for commit in self._commits())
+        claim = self._claim_path(label)
+        version = int(read_text(self.spark, claim) or 0) if exists(self.spark, claim) else 0
+        return self._is_committed(version) and self._manifest(version).label == label
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `keys` in the key columns that it has."""
-        return self._read(self._live_batches(), keys)
+        return self._current(self._latest().batches, keys)
+
+    def read_versions(self, partition: str = "") -> DataFrame:
+        """All stored rows, superseded ones too, or only those in a folder such as `zone=valid`."""
+        return self._versions(self._latest().batches, partition).select(*self.fields)
 
-    def notes(self) -> list[str]:
-        """The notes of the batches that make up the table now, oldest first."""
-        folders = map(self._folder, self._live_batches())
-        return [read_text(self.spark, f"{folder}/_note") for folder in folders]
+    def note(self) -> str:
+        """The note of the last batch, or an empty text if there is none."""
+        return self._latest().note
 
-    def append(self, label: str, rows: DataFrame, note: str = "") -> None:
-        """Add rows. The `note` is a short text that becomes visible together with them."""
-        self._commit(label, rows, note)
+    def append(
+        self, label: str, rows: DataFrame, note: str = "", check: Callable[[], None] = lambda: None
+    ) -> None:
+        """Add rows. The `note` is a short text that becomes visible together with them.
+
+        `check` runs once the rows are written. If it raises `InputRefused`, they are taken back.
+        """
+        self._add(label, rows, note, F.lit(False), check)
 
     def replace(self, label: str, rows: DataFrame, note: str = "") -> None:
         """Make these rows the whole table."""
-        self._commit(label, rows, note, since=0)
-
-    def upsert(self, label: str, rows: DataFrame, note: str = "") -> None:
-        """Insert the rows with a new key and update the others. A key may occur once in `rows`."""
-        batches = self._live_batches()
-        if len(batches) < self.most_batches:
-            self.append(label, rows, note)
+        if not self.has(label):
+            self._commit(self._latest(), label, self._typed(rows), note, kept=[])
+
+    def upsert(
+        self, label: str, rows: DataFrame, note: str = "", expired: Column | None = None
+    ) -> None:
+        """Insert the rows with a new key and update the others. A key may occur once in `rows`.
+
+        Earlier rows that are `expired` may be dropped.
+        """
+        self._add(label, rows, note, F.lit(False) if expired is None else expired)
+
+    def _add(
+        self,
+        label: str,
+        rows: DataFrame,
+        note: str,
+        expired: Column,
+        check: Callable[[], None] = lambda: None,
+    ) -> None:
+        if self.has(label):
             return
+        latest, rows = self._latest(), self._typed(rows)
+        kept = self._worth_keeping(latest.batches)
+        if absorbed := latest.batches[len(kept) :]:
+            earlier = self._current(absorbed)
+            # While older batches remain, dropping a row could bring back the one it superseded.
+            earlier = earlier if kept else earlier.where(~expired)
+            rows = rows.unionByName(
+                earlier.join(rows, list(self.key), "left_anti") if self.key else earlier
+            )
+        self._commit(latest, label, rows, note, kept, check)
+
+    def _worth_keeping(self, batches: list[int]) -> list[int]:
+        """The batches that the next one leaves as they are."""
+        if len(batches) < self.most_batches:
+            return batches
         sizes = [size_in_bytes(self.spark, self._folder(number)) for number in batches]
-        while len(batches) > 1 and sizes[0] > sum(sizes[1:]):
-            del batches[0], sizes[0]
-        untouched = self._read(batches).join(rows, list(self.key), "left_anti")
-        self._commit(label, untouched.unionByName(rows.select(*self.fields)), note, batches[0])
-
-    def _read(self, batches: list[int], keys: DataFrame | None = None) -> DataFrame:
-        if not batches:
-            return no_rows(self.spark, self.fields)
-        reader = self.spark.read.schema(ddl(self.fields | {"batch": "int"}))
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, batches))
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return batches[: next(outgrown, -1)]
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(name).cast(kind) for name, kind in self.fields.items()))
+
+    def _versions(self, batches: list[int], partition: str = "") -> DataFrame:
+        folders = [f"{self._folder(number)}/{partition}" for number in batches]
+        if partition:
+            folders = [folder for folder in folders if exists(self.spark, folder)]
+        fields = self.fields | {"batch": "int"}
+        if not folders:
+            return no_rows(self.spark, fields)
+        return self.spark.read.schema(ddl(fields)).option("basePath", self.path).parquet(*folders)
+
+    def _current(self, batches: list[int], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._versions(batches)
         if keys is not None:
             rows = rows.join(keys, [name for name in self.key if name in keys.columns], "left_semi")
         if self.key and len(batches) > 1:
@@ -89,32 +150,68 @@ class StoredTable:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*self.fields)
 
-    def _commit(self, label: str, rows: DataFrame, note: str, since: int | None = None) -> None:
-        if self.has(label):
-            return
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in self.fields.items()))
+    def _commit(
+        self,
+        latest: _Manifest,
+        label: str,
+        rows: DataFrame,
+        note: str,
+        kept: list[int],
+        check: Callable[[], None] = lambda: None,
+    ) -> None:
+        # A job that stopped may have left a folder with the next number.
+        numbers = count(max(latest.batches, default=-1) + 1)
+        number = next(n for n in numbers if not exists(self.spark, self._folder(n)))
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        number = self._unused_number()
-        folder = self._folder(number)
-        rows.write.parquet(folder, partitionBy=list(self.partition_by))
-        write_text(self.spark, f"{folder}/_note", note)
-        marker = f"{number:09d}.{number if since is None else since}.{quote(label, safe='')}"
-        write_text(self.spark, f"{self.path}/_commits/{marker}", "")
-
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split(".", 2) for name in list_names(self.spark, f"{self.path}/_commits"))
-        return [_Commit(int(own), int(since), unquote(label)) for own, since, label in markers]
-
-    def _live_batches(self) -> list[int]:
-        live: list[int] = []
-        for commit in self._commits():
-            del live[bisect_left(live, commit.since) :]
-            live.append(commit.number)
-        return live
-
-    def _unused_number(self) -> int:
-        return max(map(int, partition_values(self.spark, self.path, "batch")), default=-1) + 1
+        rows.write.parquet(self._folder(number), partitionBy=list(self.partition_by))
+        _written_here[self.path][number] = time.monotonic()
+        try:
+            check()
+        except InputRefused:
+            self._remove_own(number)
+            raise
+
+        # The label claims a version first, and counts only if that version's manifest agrees.
+        manifest = _Manifest(latest.version + 1, label, note, [*kept, number])
+        write_text(self.spark, self._claim_path(label), str(manifest.version))
+        draft = f"{self.path}/_commits/draft-{number}"
+        write_text(self.spark, draft, json.dumps(manifest._asdict()))
+        move(self.spark, draft, self._manifest_path(manifest.version))
+        self._remove_expired(just_used={*latest.batches, number})
+
+    def _remove_expired(self, just_used: set[int]) -> None:
+        last_used, now = _written_here[self.path], time.monotonic()
+        for number, since in list(last_used.items()):
+            if number in just_used:
+                last_used[number] = now
+            elif now - since >= self.retention.total_seconds():
+                self._remove_own(number)
+
+    def _remove_own(self, number: int) -> None:
+        del _written_here[self.path][number]
+        file_system, location = locate(self.spark, self._folder(number))
+        file_system.delete(location, True)
+
+    def _latest(self) -> _Manifest:
+        """Versions count from 1 without gaps, so doubling and halving finds the last."""
+        beyond = next(2**power for power in count() if not self._is_committed(2**power))
+        first_missing = bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda at: not self._is_committed(at)
+        )
+        return self._manifest(first_missing - 1) if first_missing > 1 else _Manifest(0, "", "", [])
+
+    def _is_committed(self, version: int) -> bool:
+        return version > 0 and exists(self.spark, self._manifest_path(version))
+
+    def _manifest(self, version: int) -> _Manifest:
+        return _Manifest(**json.loads(read_text(self.spark, self._manifest_path(version))))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:09d}"
+
+    def _claim_path(self, label: str) -> str:
+        return f"{self.path}/_labels/of-{quote(label, safe='')}"
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"

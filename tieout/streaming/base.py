@@ -121,7 +121,7 @@ class StreamingJob(ABC):
         return self._for_each_batch(both, split)
 
 
-def latest_arrival(rows: DataFrame, at_least: list[str]) -> str:
-    """A stream's clock as text: the latest `received_at` among the rows and earlier readings."""
+def latest_arrival(rows: DataFrame, at_least: str) -> str:
+    """A stream's clock as text: the latest `received_at` among the rows and its last reading."""
     latest = rows.agg(F.max("received_at").cast("string")).first()[0]
-    return max([latest or "", *at_least])
+    return max(latest or "", at_least)

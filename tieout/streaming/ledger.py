@@ -140,7 +140,7 @@ class BalanceWatch(StreamingJob):
     def _advance(self, label: str, legs: DataFrame, deadlines: DataFrame) -> None:
         if self.waiting.has(label):
             return
-        clock = latest_arrival(legs, at_least=self.waiting.notes())
+        clock = latest_arrival(legs, at_least=self.waiting.note())
         due = Lookup(deadlines, "txn_id", counted_by="seen")
         in_time = due.attach(legs).where("received_at <= due_at")
         added = in_time.groupBy("txn_id", "due_at").agg(*ledger_totals())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.domain import FEED, LEDGER, OUTCOME_FIELDS
+from tieout.functions.cells import holds
 from tieout.functions.rows import is_leg, is_settled, smallest
 from tieout.functions.times import instant
 from tieout.operators.matching import outcomes, stack
@@ -57,8 +58,8 @@ class SettlementTimeouts(StreamingJob):
 
     @property
     def waiting(self) -> StoredTable:
-        """The unsettled transactions that are not due yet. The note is the clock."""
-        return StoredTable(self.spark, f"{self.folder}/waiting", _DEADLINE_FIELDS)
+        """The deadlines that may still lie ahead. The note is the clock."""
+        return StoredTable(self.spark, f"{self.folder}/waiting", _DEADLINE_FIELDS, key=["txn_id"])
 
     def read(self) -> DataFrame:
         return self.alerts.read().where(_not_settled_in_time())
@@ -75,13 +76,15 @@ class SettlementTimeouts(StreamingJob):
     def _advance(self, label: str, changed: DataFrame) -> None:
         if self.waiting.has(label):
             return
-        readings = self.waiting.notes()
-        clock = latest_arrival(changed, at_least=readings)
-        unchanged = self.waiting.read().join(changed, "txn_id", "left_anti")
-        watched = unchanged.unionByName(changed.drop("received_at"))
-
+        last_reading = self.waiting.note()
+        clock = latest_arrival(changed, at_least=last_reading)
         is_due = F.col("due_at") < instant(clock)
-        may_have_alerted = F.col("due_at") < instant(max(readings, default=""))
-        alerting = is_due & (_not_settled_in_time() | may_have_alerted)
-        self.alerts.upsert(label, watched.where(alerting))
-        self.waiting.replace(label, watched.where(~is_due & F.col("settled_at").isNull()), clock)
+        was_due = holds(F.col("due_at") < instant(last_reading))
+
+        # Only the deadlines that have just passed are looked up, and only changed ones are written.
+        passing = self.waiting.read_versions().where(is_due & ~was_due)
+        unchanged = passing.join(changed, "txn_id", "left_anti")
+        deadlines = changed.drop("received_at").where("due_at IS NOT NULL")
+        watched = self.waiting.read(keys=unchanged).unionByName(deadlines)
+        self.alerts.upsert(label, watched.where(is_due & (_not_settled_in_time() | was_due)))
+        self.waiting.upsert(label, deadlines, clock, expired=is_due)
