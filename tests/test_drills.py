@@ -6,7 +6,14 @@ import pytest
 
 from tests import brute_force
 from tests.rows import lines, read_csv, table
-from tieout.operators.faults import FaultMix, assign_scenarios, plan_faults, score_detection
+from tieout.errors import InputRefused
+from tieout.operators.faults import (
+    FaultCounts,
+    FaultMix,
+    assign_scenarios,
+    plan_faults,
+    score_detection,
+)
 from tieout.operators.matching import outcomes
 from tieout.operators.posting import expected_feed, post_legs
 from tieout.plans.drill import describe_drill_books, post_payments, run_drill, write_drill_books
@@ -127,6 +134,35 @@ def test_tiny_and_huge_amounts_can_all_carry_a_mismatch(payments, usable, tmp_pa
     assert detected.collect() == [("AMOUNT_MISMATCH", len(usable))]
 
 
+def test_exact_counts_with_an_oversized_payment_and_ones_named_like_orphans(spark, tmp_path):
+    rows = [payment(f"P{number}") for number in range(9)] + [
+        payment("TXN-ORPHAN-00001"),
+        payment("TXN-ORPHAN-00003", amount=Decimal(10**15)),
+    ]
+    counts = FaultCounts(mismatched=6, stuck=1, duplicated=2, orphaned=3)
+    score = run_drill(
+        table(spark, "payments", rows), str(tmp_path), str(tmp_path / "out"), mix=counts
+    )
+
+    assert lines(score.drop("break_amount")) == [
+        "AMOUNT_MISMATCH 6 6 0",
+        "DUPLICATE 2 2 0",
+        "EXCESS_CREDIT 3 3 0",
+        "MATCHED 1 1 0",
+        "STUCK_UNSETTLED 1 1 0",
+    ]
+    breaks = read_csv(tmp_path / "out" / "breaks.csv")
+    orphans = [row["txn_id"][-5:] for row in breaks if row["status"] == "EXCESS_CREDIT"]
+    assert orphans == ["00002", "00004", "00005"]
+    oversized = read_csv(tmp_path / "oversized_payments.csv")
+    assert oversized == [{"txn_id": "TXN-ORPHAN-00003", "amount": "1000000000000000.00"}]
+
+
+def test_more_faults_than_payments_are_refused(spark):
+    with pytest.raises(InputRefused, match="2 usable payments are too few"):
+        plan_faults(plain_payments(spark, 2), mix=FaultCounts(stuck=3))
+
+
 def test_the_score_shows_faults_that_went_unnoticed(spark):
     ninety_four = plain_payments(spark, 94)
     all_clean = outcomes(post_legs(ninety_four), expected_feed(ninety_four))

@@ -16,7 +16,7 @@ RECORDS = [record("paid", "1500"), record("short", "1999"), record("stray", "3")
         ([leg("A", amount="x")], [record("")], InvalidRows, r"ledger rows: 1.*A-debit' \(amount\)"),
         ([leg("A", None)] * 2, [], InvalidRows, r"ledger rows: 2.*\(side\)"),
         ([leg("A")], [record("A", status=None)], InvalidRows, r"feed rows: 1.*\(status\)"),
-        ([leg("A")], [], BrokenBooks, "BROKEN_TRANSACTION"),
+        ([leg("A")], [], BrokenBooks, r"BROKEN_TRANSACTION.*'A' \(debits 10.00, credits 0.00\)"),
     ],
 )
 def test_strict_mode_is_the_default_and_names_the_first_failed_check(

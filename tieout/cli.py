@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from tieout import commands
 from tieout.domain import TOLERANCE
 from tieout.errors import FaultsMissed, InputRefused
-from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED, FaultMix
+from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED, FaultCounts, FaultMix, Faults
 from tieout.queries.catalog import all_queries
 from tieout.scratch import scratch_scope
 from tieout.session import session_builder
@@ -44,12 +44,13 @@ def _amount(text: str) -> Decimal:
     raise argparse.ArgumentTypeError(f"not an amount of 0 or more: {text!r}")
 
 
-def _mix(text: str) -> FaultMix:
+def _mix(text: str) -> Faults:
     try:
-        clean, mismatched, stuck, duplicated, orphaned = map(int, text.split(":"))
-        return FaultMix(clean, mismatched, stuck, duplicated, orphaned)
-    except ValueError:
-        raise argparse.ArgumentTypeError(f"not five possible proportions: {text!r}") from None
+        numbers = list(map(int, text.split(":")))
+        return {4: FaultCounts, 5: FaultMix}[len(numbers)](*numbers)
+    except (KeyError, ValueError):
+        message = f"neither four counts nor five possible proportions: {text!r}"
+        raise argparse.ArgumentTypeError(message) from None
 
 
 _POSITIONALS = {
@@ -69,7 +70,10 @@ _OPTIONS = {
     "mix": {
         "type": _mix,
         "default": DEFAULT_MIX,
-        "help": "the proportions CLEAN:MISMATCHED:STUCK:DUPLICATED:ORPHANED, such as 80:6:5:3:4",
+        "help": (
+            "the proportions CLEAN:MISMATCHED:STUCK:DUPLICATED:ORPHANED, such as 80:6:5:3:4,"
+            " or exact counts of the four faults, such as 6:5:3:4"
+        ),
     },
     "out_dir": {"default": "reports", "help": "the folder for the reports"},
     "retrain": {"action": "store_true", "help": "first learn from all decided reviews"},

@@ -9,7 +9,7 @@ from tieout.domain import FEED, LEDGER
 from tieout.errors import FaultsMissed
 from tieout.functions.times import received_day
 from tieout.models.write_offs import score_write_offs, train_write_offs
-from tieout.operators.faults import FaultMix
+from tieout.operators.faults import Faults
 from tieout.operators.matching import breaks
 from tieout.plans import drill
 from tieout.plans.daily_runs import DailyRuns, RiskAlerts, StatusHistory
@@ -42,7 +42,7 @@ STREAMING_JOBS = {
 WORKLIST_FILE = "worklist.csv"
 
 
-def make_data(spark: SparkSession, tables: str, data_dir: str, seed: int, mix: FaultMix) -> None:
+def make_data(spark: SparkSession, tables: str, data_dir: str, seed: int, mix: Faults) -> None:
     """Post the payments as a data folder whose bank file has planted faults."""
     drill.write_drill_books(read_table(spark, tables, "payments"), data_dir, seed, mix)
     print(f"wrote {LEDGER.file_name} and {FEED.file_name} to {data_dir}")
@@ -70,7 +70,7 @@ def run_drill(
     out_dir: str,
     run_date: date | None,
     seed: int,
-    mix: FaultMix,
+    mix: Faults,
 ) -> None:
     """Run data, then reconcile, and compare the breaks found with those planted."""
     payments = read_table(spark, tables, "payments")

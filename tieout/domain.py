@@ -6,6 +6,8 @@ from decimal import Decimal
 # The type of one leg or bank record, and the type of any total of them.
 AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(28,2)"
+# A valid amount is below this.
+AMOUNT_LIMIT = Decimal(10**15)
 
 # Two amounts agree when they are at most this far apart.
 TOLERANCE = Decimal("0.01")

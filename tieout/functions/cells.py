@@ -1,9 +1,10 @@
-"""Tests and conversions of single text cells. A test of a null cell gives null."""
+"""Tests and conversions of single cells. A test of a null cell gives null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tieout.domain import AMOUNT_TYPE, HOME_CURRENCY
+from tieout.domain import AMOUNT_LIMIT, AMOUNT_TYPE, HOME_CURRENCY
+from tieout.functions.money import from_cents
 
 # \z rather than $, which would let a trailing line break through.
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -25,6 +26,27 @@ def is_positive_amount(cell: Column) -> Column:
     return cell.rlike(_POSITIVE_AMOUNT)
 
 
+def is_positive_float(number: Column) -> Column:
+    """Whether a floating-point amount is above 0 and below the limit. NaN and infinity aren't."""
+    return (number > 0) & (number.cast("double") < float(AMOUNT_LIMIT))
+
+
+def float_to_amount(number: Column) -> Column:
+    """A valid floating-point amount at the nearest cent, else null. True ties go to the even cent.
+
+    The exact binary value counts, so 2.675, which is stored a little lower, gives 2.67. A cast
+    would round its printed digits instead. The fraction is cut in two so that no product here is
+    rounded.
+    """
+    value = F.when(is_positive_float(number), number.cast("double"))
+    fraction = value - F.floor(value)
+    coarse = F.floor(fraction * 2**30) / float(2**30)
+    cents = F.floor(value) * 100 + F.floor(coarse * 100)
+    past_half = coarse * 100 - F.floor(coarse * 100) - 0.5 + (fraction - coarse) * 100
+    rounded = cents + F.when(past_half == 0, cents % 2).otherwise((past_half > 0).cast("int"))
+    return from_cents(rounded).cast(AMOUNT_TYPE)
+
+
 def to_day(cell: Column) -> Column:
     """The cell as a date, or null."""
     return cell.try_cast("date")

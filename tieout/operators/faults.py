@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.domain import (
+    AMOUNT_LIMIT,
     AMOUNT_MISMATCH,
     AMOUNT_TYPE,
     BREAK_TYPES,
@@ -22,6 +23,7 @@ from tieout.domain import (
     STUCK_UNSETTLED,
     TOLERANCE,
 )
+from tieout.errors import InputRefused
 from tieout.functions.money import from_cents, total
 from tieout.functions.shapes import unfold
 from tieout.operators.posting import settle_cleanly, usable_payments
@@ -37,7 +39,7 @@ ORPHAN_RANGE = (Decimal("10.00"), Decimal("5000.00"))
 ORPHAN_KEY = "TXN-ORPHAN-%05d"
 DUPLICATE_SUFFIX = "-DUP"
 
-_HIGHEST_VALID_AMOUNT = Decimal("999999999999999.99")
+_HIGHEST_VALID_AMOUNT = AMOUNT_LIMIT - Decimal("0.01")
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,27 @@ class FaultMix:
         }
 
 
+@dataclass(frozen=True)
+class FaultCounts:
+    """Exact numbers of faults, whatever the number of payments."""
+
+    mismatched: int = 0
+    stuck: int = 0
+    duplicated: int = 0
+    orphaned: int = 0
+
+    def __post_init__(self) -> None:
+        if min(vars(self).values()) < 0:
+            raise ValueError(f"not possible counts: {self}")
+
+    def expected_breaks(self, payment_count: int) -> dict[str, int]:
+        """The counts by break type. Raises `InputRefused` if the payments are too few for them."""
+        if max(self.mismatched + self.stuck + self.duplicated, self.orphaned) > payment_count:
+            raise InputRefused(f"{payment_count} usable payments are too few for {self}")
+        return dict(zip(BREAK_TYPES, vars(self).values(), strict=True))
+
+
+Faults = FaultMix | FaultCounts
 DEFAULT_MIX = FaultMix()
 
 
@@ -83,7 +106,7 @@ def _planted(scenario: str) -> Column:
     return F.col("scenario") == scenario
 
 
-def _deal(payments: DataFrame, seed: int, mix: FaultMix) -> tuple[DataFrame, dict[str, int]]:
+def _deal(payments: DataFrame, seed: int, mix: Faults) -> tuple[DataFrame, dict[str, int]]:
     """Shuffle the usable payments and deal the scenarios from the top, so counts are exact."""
     usable = usable_payments(payments).select("txn_id", "date", "amount")
     shuffled = number_rows(usable, [_draw(seed, "scenario"), "txn_id"], "place")
@@ -97,7 +120,7 @@ def _deal(payments: DataFrame, seed: int, mix: FaultMix) -> tuple[DataFrame, dic
 
 
 def assign_scenarios(
-    payments: DataFrame, seed: int = DEFAULT_SEED, mix: FaultMix = DEFAULT_MIX
+    payments: DataFrame, seed: int = DEFAULT_SEED, mix: Faults = DEFAULT_MIX
 ) -> DataFrame:
     """Every usable payment with the `scenario` it is to have. All have the same chances."""
     dealt, _ = _deal(payments, seed, mix)
@@ -105,23 +128,28 @@ def assign_scenarios(
 
 
 def plan_faults(
-    payments: DataFrame, seed: int = DEFAULT_SEED, mix: FaultMix = DEFAULT_MIX
+    payments: DataFrame, seed: int = DEFAULT_SEED, mix: Faults = DEFAULT_MIX
 ) -> DataFrame:
     """The answer key: `txn_id`, `date`, `amount` and `scenario` of every payment and orphan."""
     dealt, counts = _deal(payments, seed, mix)
-    return inject_orphans(dealt, counts[EXCESS_CREDIT], seed).drop("place")
+    return inject_orphans(dealt, counts[EXCESS_CREDIT], seed, payments).drop("place")
 
 
-def inject_orphans(dealt: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add keys that will have no legs. They take their dates from randomly chosen payments."""
-    orphans = dealt.where(F.col("place") <= count).withColumns(
-        {
-            "txn_id": F.format_string(ORPHAN_KEY, "place"),
-            "amount": _draw_amount(seed, "orphan", *ORPHAN_RANGE),
-            "scenario": F.lit(EXCESS_CREDIT),
-        }
+def inject_orphans(dealt: DataFrame, count: int, seed: int, payments: DataFrame) -> DataFrame:
+    """Add keys that will have no legs. They take their dates from randomly chosen payments.
+
+    They are numbered from 1, skipping any number whose key one of the `payments` has.
+    """
+    chosen = dealt.where(F.col("place") <= count).withColumns(
+        {"amount": _draw_amount(seed, "orphan", *ORPHAN_RANGE), "scenario": F.lit(EXCESS_CREDIT)}
     )
-    return dealt.unionByName(orphans)
+    taken = payments.where(F.col("txn_id").startswith(ORPHAN_KEY.partition("%")[0]))
+    if not (taken_count := taken.count()):
+        return dealt.unionByName(chosen.withColumn("txn_id", F.format_string(ORPHAN_KEY, "place")))
+    numbers = dealt.sparkSession.range(1, count + taken_count + 1)
+    keys = numbers.withColumn("txn_id", F.format_string(ORPHAN_KEY, "id"))
+    unused = number_rows(keys.join(taken, "txn_id", "left_anti"), ["id"], "place").drop("id")
+    return dealt.unionByName(chosen.drop("txn_id").join(unused, "place"))
 
 
 def inject_mismatches(records: DataFrame, seed: int) -> DataFrame:

@@ -10,7 +10,7 @@ from tieout.domain import LEDGER, TOLERANCE, TOTAL_TYPE
 from tieout.errors import BrokenBooks
 from tieout.functions.money import agree, total
 from tieout.operators.matching import ledger_totals
-from tieout.operators.validation import is_valid, typed
+from tieout.operators.validation import EXAMPLES_IN_ERROR, is_valid, typed
 
 ACCEPTED = "ACCEPTED"
 BROKEN_TRANSACTION = "BROKEN_TRANSACTION"
@@ -102,19 +102,29 @@ def describe_verdict(book: Row) -> str:
     return f"all {book.txn_count} transactions and the ledger as a whole balance"
 
 
-def require_accepted(book: Row) -> None:
-    """Raise `BrokenBooks` unless a row of `check_books` accepts the book."""
-    if book.verdict != ACCEPTED:
-        raise BrokenBooks(f"{book.verdict}: {describe_verdict(book)}")
+def require_accepted(book: Row, broken: DataFrame) -> None:
+    """Raise `BrokenBooks` unless a row of `check_books` accepts the book.
+
+    The error names a few of the `broken` transactions, with both their totals.
+    """
+    if book.verdict == ACCEPTED:
+        return
+    examples = "; ".join(
+        f"{row.txn_id!r} (debits {row.debits}, credits {row.credits})"
+        for row in broken.orderBy("txn_id").take(EXAMPLES_IN_ERROR)
+    )
+    named = f", such as {examples}" if examples else ""
+    raise BrokenBooks(f"{book.verdict}: {describe_verdict(book)}{named}")
 
 
 def integrity_gate(
     legs: DataFrame, *, strict: bool = True, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """One row that says whether the ledger may be reconciled. Strict mode raises if it may not."""
-    gate = check_books(transaction_totals(legs), tolerance=tolerance)
+    totals = transaction_totals(legs)
+    gate = check_books(totals, tolerance=tolerance)
     if not strict:
         return gate
     book = gate.first()
-    require_accepted(book)
+    require_accepted(book, totals.where(is_broken(tolerance)))
     return legs.sparkSession.createDataFrame([book], gate.schema)

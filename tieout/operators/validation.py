@@ -27,10 +27,17 @@ REJECTED = "rejected"
 EXAMPLES_IN_ERROR = 3
 
 
+def _has_float_amounts(raw: DataFrame) -> bool:
+    return dict(raw.dtypes)["amount"] in ("float", "double")
+
+
 def _tests(raw: DataFrame, layout: Layout) -> dict[str, Column]:
     shape = {"cell_count": ~F.col(RAGGED)} if RAGGED in raw.columns else {}
     ruled = [name for name in layout.columns if name in _RULES]
-    return shape | {name: _RULES[name](F.col(name).cast("string")) for name in ruled}
+    tests = shape | {name: _RULES[name](F.col(name).cast("string")) for name in ruled}
+    if _has_float_amounts(raw):
+        tests["amount"] = cells.is_positive_float(F.col("amount"))
+    return tests
 
 
 def is_valid(raw: DataFrame, layout: Layout) -> Column:
@@ -39,8 +46,10 @@ def is_valid(raw: DataFrame, layout: Layout) -> Column:
 
 
 def typed(raw: DataFrame) -> DataFrame:
-    """Parse the date, round the amount half up to cents and fill in a missing currency."""
+    """Parse the date, round the amount to cents and fill in a missing currency."""
     conversions = {name: convert(F.col(name)) for name, convert in _CONVERSIONS.items()}
+    if _has_float_amounts(raw):
+        conversions["amount"] = cells.float_to_amount(F.col("amount"))
     return raw.withColumns(conversions).drop(RAGGED)
 
 

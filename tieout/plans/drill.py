@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.domain import AMOUNT_TYPE, FEED, LEDGER, ddl
+from tieout.domain import AMOUNT_LIMIT, AMOUNT_TYPE, FEED, LEDGER, ddl
 from tieout.functions.rows import is_leg, largest
 from tieout.operators import faults
-from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED, FaultMix
+from tieout.operators.faults import DEFAULT_MIX, DEFAULT_SEED, Faults
 from tieout.operators.matching import match_keys
 from tieout.operators.posting import post_legs, unusable_payments
 from tieout.plans.reconciliation import reconcile_folder
@@ -23,6 +23,7 @@ from tieout.sources.csv_files import (
 )
 
 UNUSABLE_PAYMENTS_FILE = "unusable_payments.csv"
+OVERSIZED_PAYMENTS_FILE = "oversized_payments.csv"
 
 
 def post_payments(payments: DataFrame, out_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def post_payments(payments: DataFrame, out_dir: str) -> DataFrame:
 
 
 def write_drill_books(
-    payments: DataFrame, data_dir: str, seed: int = DEFAULT_SEED, mix: FaultMix = DEFAULT_MIX
+    payments: DataFrame, data_dir: str, seed: int = DEFAULT_SEED, mix: Faults = DEFAULT_MIX
 ) -> DataFrame:
     """Write a sound ledger and a feed with planted faults as a data folder.
 
@@ -81,11 +82,19 @@ def run_drill(
     data_dir: str,
     out_dir: str,
     seed: int = DEFAULT_SEED,
-    mix: FaultMix = DEFAULT_MIX,
+    mix: Faults = DEFAULT_MIX,
     run_date: date | None = None,
 ) -> DataFrame:
-    """Write faulty books, run the strict file job on them and score it against the answer key."""
-    plan = write_drill_books(payments, data_dir, seed, mix)
+    """Write faulty books, run the strict file job on them and score it against the answer key.
+
+    Payments too large for a valid ledger row are listed in `data_dir` first. They then count as
+    having no amount, so the drill goes on without them.
+    """
+    require_replaceable(payments.sparkSession, data_dir, LEDGER.file_name, FEED.file_name)
+    fits = F.col("amount") < AMOUNT_LIMIT
+    write_csv(payments.where(~fits).select("txn_id", "amount"), data_dir, OVERSIZED_PAYMENTS_FILE)
+    fitting = payments.withColumn("amount", F.when(fits, F.col("amount")))
+    plan = write_drill_books(fitting, data_dir, seed, mix)
     with scratch_scope(payments.sparkSession):
         run = reconcile_folder(payments.sparkSession, data_dir, out_dir, run_date=run_date)
         return checkpoint(faults.score_detection(plan, run.outcomes))

@@ -71,7 +71,8 @@ def reconcile(
 ) -> Reconciliation:
     """Validate, check and match raw ledger and feed rows, in one scan of each and one shuffle.
 
-    `currency` may be absent, and further columns are ignored.
+    Amounts may be text, decimals or floating-point numbers. `currency` may be absent, and further
+    columns are ignored.
 
     Strict mode raises `InvalidRows` or `BrokenBooks`. Otherwise such findings are logged and
     returned: invalid rows are left out, while short and unbalanced transactions stay in.
@@ -138,7 +139,7 @@ def _enforce(run: Reconciliation, strict: bool) -> None:
     if strict:
         require_none_rejected(run.rejected_legs, LEDGER, checks.invalid_legs)
         require_none_rejected(run.rejected_records, FEED, checks.invalid_records)
-        integrity.require_accepted(checks)
+        integrity.require_accepted(checks, run.broken_transactions)
     elif checks.invalid_legs or checks.invalid_records or checks.verdict != integrity.ACCEPTED:
         log.warning(
             "left out %d invalid ledger rows and %d invalid feed rows; %s",
