@@ -2,6 +2,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -39,10 +40,7 @@ def test_components_that_span_many_tasks(spark, shapes, as_if_large):
     assert components_of(spark, edges) == expected
 
 
-@pytest.mark.parametrize("single_hops", [0, 2, 16])
-def test_arrivals_respect_time_and_can_improve_by_a_longer_way(spark, monkeypatch, single_hops):
-    monkeypatch.setattr(graphs, "SINGLE_HOPS", single_hops)
-    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 3)
+def test_arrivals_respect_time_and_can_improve_by_a_longer_way(spark):
     moves = "s a 1, s a 9, s b 2, b c 2, c a 3, a d 5, d s 6, d too_early 4, unreached a 1"
     edges = [(a, b, date(2026, 1, int(day))) for a, b, day in map(str.split, moves.split(","))]
     reached = earliest_arrivals(
@@ -63,6 +61,32 @@ def test_a_chain_of_thousands_of_hops_is_followed_to_its_end(spark):
     assert dict(reached.collect()) == days
 
 
+def test_a_same_day_chain_over_many_tasks_takes_logarithmically_many_passes(spark):
+    day, names = date(2026, 1, 1), list(map(str, Random(0).sample(range(4000), 4000)))
+    edges = [(a, b, day) for a, b in pairwise(names)] + [("unreached", b, day) for b in names[::3]]
+    with patch.object(graphs, "_advance", wraps=graphs._advance) as passes:
+        reached = earliest_arrivals(
+            frame(spark, "node string, day date", [(names[0], day)]),
+            frame(spark, "node string, target string, day date", edges).repartition(16),
+        )
+    assert reached.count() == 4000 and passes.call_count <= 15
+
+
+def test_arrivals_in_a_random_graph_equal_those_from_relaxing_edge_by_edge(spark):
+    random = Random(2)
+    days = [date(2026, 1, day) for day in range(1, 5)]
+    edges = [(*map(str, random.choices(range(150), k=2)), random.choice(days)) for _ in range(400)]
+    expected = {str(node): random.choice(days[:2]) for node in range(3)}
+    reached = earliest_arrivals(
+        frame(spark, "node string, day date", list(expected.items())),
+        frame(spark, "node string, target string, day date", edges),
+    )
+    for node, target, day in edges * 150:
+        if expected.get(node, date.max) <= day < expected.get(target, date.max):
+            expected[target] = day
+    assert dict(reached.collect()) == expected and 20 < len(expected) < 150
+
+
 def test_ancestry_goes_once_through_a_cycle_and_stops_at_an_unknown_parent(spark):
     parents = [("a", "b"), ("b", "c"), ("c", "b"), ("x", "gone"), ("y", None)]
     pairs = ancestry(frame(spark, "node string, parent string", parents))

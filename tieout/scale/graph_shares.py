@@ -1,7 +1,6 @@
 """What one task does with its bounded share of a graph's edges, within a pass that Spark runs."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,8 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-REACHED_SCHEMA = "node string, day date"
-
 # This module travels with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -50,29 +47,3 @@ def _lowest_linked(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
         while (root[root] != root).any():
             root = root[root]
     return root
-
-
-def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The `target` and `day` of every edge that can be taken, over any number of hops.
-
-    The edges have the columns `node`, `target`, `day` and `known`: the day on which their node is
-    known to be reached, or null.
-    """
-    leaving, starts = defaultdict(list), set()
-    for batch in batches:
-        for edge in batch.to_pylist():
-            leaving[edge["node"]].append((edge["day"], edge["target"]))
-            if edge["known"] is not None:
-                starts.add((edge["known"], edge["node"]))
-    for edges in leaving.values():
-        edges.sort()
-
-    pending, taken = list(starts), []
-    while pending:
-        since, node = pending.pop()
-        while leaving[node] and leaving[node][-1][0] >= since:
-            taken.append(leaving[node].pop())
-            pending.append(taken[-1])
-    if taken:
-        days, nodes = zip(*taken, strict=True)
-        yield pa.record_batch({"node": nodes, "day": days})

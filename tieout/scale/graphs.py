@@ -4,20 +4,18 @@ Every pass is written out, which cuts its lineage, and is removed once the resul
 """
 
 import math
-from functools import partial
-from itertools import count
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.scale.graph_shares import REACHED_SCHEMA, follow, link_up
+from tieout.functions.shapes import unfold
+from tieout.scale.graph_shares import link_up
 from tieout.scale.lookups import HotKeys, Lookup
 from tieout.scratch import checkpoint, scratch_scope, stage
 
 # About this many edges are held in the memory of one task.
 EDGES_PER_TASK = 250_000
-# A search that is still going after this many single hops is taken to be on a long chain.
-SINGLE_HOPS = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -79,33 +77,45 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The first `day` on which each `node` is reached from the `(node, day)` rows of `starts`.
 
     An edge `(node, target, day)` can be taken only on its day, and only if its node was reached on
-    or before that day. A pass takes one hop from just the nodes whose day has improved. Long
-    chains get dearer passes that go much further: each task follows all the edges of its own
-    stretch of time as far as they lead.
+    or before that day. Each pass takes the edges out of the nodes just reached, and drops those
+    that can no longer be taken. Where a node has a single way in left, its edges are hooked on to
+    that way, which doubles their reach. So a chain needs logarithmically many passes.
     """
     with scratch_scope(edges.sparkSession):
-        hot_nodes = HotKeys.among(edges, ["node"])
-        reached = _improve(starts.withColumn("known", F.lit(None).cast("date")))
-        for hops in count():
-            frontier = reached.where("improved")
-            if frontier.isEmpty():
-                break
-            if hops < SINGLE_HOPS:
-                taken = hot_nodes.join(edges, frontier).where("day >= known")
-                offers = taken.select(F.col("target").alias("node"), "day")
-            else:
-                marked = hot_nodes.join(edges, frontier, "left").distinct()
-                shares = marked.repartitionByRange(_tasks(edges.count()), "day", "node", "target")
-                offers = shares.mapInArrow(follow, REACHED_SCHEMA)
-            reached = _improve(offers.unionByName(reached, allowMissingColumns=True))
-        return checkpoint(reached.select("node", F.col("known").alias("day")))
-
-
-def _improve(candidates: DataFrame) -> DataFrame:
-    """Per node, the earliest of its `known` day and the offered ones, and whether that is new."""
-    best = F.least(F.min("known"), F.min("day"))
-    improved = ~best.eqNullSafe(F.min("known"))
-    return stage(candidates.groupBy("node").agg(best.alias("known"), improved.alias("improved")))
+        # A way leaves its node by one day and arrives on another. One that is taken has no node.
+        taken = starts.select(F.col("node").alias("target"), F.col("day").alias("arrives"))
+        untaken = edges.select("node", "target", F.col("day").alias("leaves"))
+        untaken = untaken.withColumn("arrives", F.col("leaves")).distinct()
+        ways = stage(untaken.unionByName(taken, allowMissingColumns=True))
+        hot_nodes = HotKeys.among(ways, ["node"])
+        frontiers = [ways.where("node IS NULL")]
+        while not frontiers[-1].isEmpty():
+            ways = stage(_advance(ways, hot_nodes))
+            frontiers.append(ways.where("node IS NULL"))
+        arrivals = reduce(DataFrame.unionByName, frontiers).groupBy(F.col("target").alias("node"))
+        return checkpoint(arrivals.agg(F.min("arrives").alias("day")))
+
+
+def _advance(ways: DataFrame, hot_nodes: HotKeys) -> DataFrame:
+    """The ways that can be taken now, and those that may be later."""
+    is_open = F.col("node").isNotNull()
+    way_in = F.when(is_open, F.struct("arrives", "node", "leaves"))
+    nodes = ways.groupBy("target").agg(
+        F.min(F.when(~is_open, F.col("arrives"))).alias("reached"),
+        F.min(way_in).alias("earliest"),
+        (F.min(way_in) == F.max(way_in)).alias("is_only"),
+    )
+    joined = hot_nodes.join(ways.where(is_open), nodes.withColumnRenamed("target", "node"))
+
+    is_taken, is_only = F.col("reached") <= F.col("leaves"), F.col("is_only")
+    node = F.when(is_taken, None).when(is_only, F.col("earliest.node")).otherwise(F.col("node"))
+    leaves = F.when(is_only, F.col("earliest.leaves")).otherwise(F.col("leaves"))
+    possible = joined.where(is_taken | (F.col("earliest.arrives") <= F.col("leaves")))
+    way = {"node": node, "target": F.col("target"), "leaves": leaves, "arrives": F.col("arrives")}
+    # Other edges may just have been hooked on to a way that is taken, so its node stays reached.
+    start = way | {"target": F.when(is_taken, F.col("node")), "arrives": F.col("reached")}
+    moved = possible.select(unfold([way, start]))
+    return moved.where(F.col("target").isNotNull() & ~F.col("node").eqNullSafe(F.col("target")))
 
 
 def ancestry(parents: DataFrame) -> DataFrame:
