@@ -34,7 +34,7 @@ def books(spark, sample_tables):
         ("ledger_to_bank_bridge", 2, 1),
         ("matched_transactions", 2, 1),
         ("month_end_in_transit", 2, 1),
-        ("adjusting_entries", 2, 1),
+        ("adjusting_entries", 2, 3),
         ("integrity_gate", 1, 1),
         ("short_transactions", 1, 1),
         ("account_balances", 1, 1),

@@ -1,12 +1,15 @@
 from collections import defaultdict
 from datetime import date
-from itertools import product, starmap
+from decimal import Decimal
+from itertools import chain, combinations, product
+from random import Random
 
 import pytest
 
 from tests import brute_force
 from tests.brute_force import Item
-from tests.rows import lines, record, sides, transaction, transfer
+from tests.rows import at, lines, record, sides, transaction, transfer
+from tieout.operators import set_matching
 from tieout.operators.accounts import account_balances
 from tieout.operators.amount_matching import open_items
 from tieout.operators.clearing import adjusting_entries, explained_breaks
@@ -70,87 +73,104 @@ def test_one_to_one_matching_equals_going_through_all_candidates(
     assert sorted(recovery.one_to_one_matching(spark, mixed_tables).collect()) == sorted(expected)
 
 
-def matches_of(cleared):
+def matches_of(items):
+    """The items by `match_id`. Those left over are under None."""
     matches = defaultdict(list)
-    for item in cleared.collect():
+    for item in items.collect():
         matches[item.match_id].append(item)
-    return list(matches.values())
+    return matches
 
 
-def totals(items, group_of):
-    """The groups of items that lie within a week, each as one item with its first date."""
-    groups = defaultdict(list)
-    for item in items:
-        groups[group_of(item), item.currency].append(item)
-    for (_, currency), members in groups.items():
-        first, last = (pick(item.date for item in members) for pick in (min, max))
-        if (last - first).days <= 7:
-            yield Item("", first, sum(item.amount for item in members), currency)
-
-
-def fits(due, payment):
-    in_time = 0 <= (payment.date - due.date).days <= 7
-    return in_time and (due.amount, due.currency) == (payment.amount, payment.currency)
+def is_match(items):
+    dues, receipts = (
+        [i for i in items if i.item_type == kind] for kind in ("TRANSACTION", "RECEIPT")
+    )
+    if not (dues and receipts) or len({item.currency for item in items}) > 1:
+        return False
+    first, last = (pick(receipt.date for receipt in receipts) for pick in (min, max))
+    in_time = all(0 <= (first - due.date).days <= 7 for due in dues) and (last - first).days <= 7
+    gap = sum(due.amount for due in dues) - sum(receipt.amount for receipt in receipts)
+    return in_time and abs(gap) <= Decimal("0.01")
 
 
-def test_set_matches_balance_use_each_item_once_and_leave_nothing_that_fits(
-    spark, mixed_tables, valid_sides, as_if_large
-):
-    transactions, receipts = map(set, brute_force.open_items(*valid_sides))
+def test_set_matches_agree_and_use_each_item_once(spark, mixed_tables, valid_sides, as_if_large):
     matches = matches_of(recovery.many_to_many_matching(spark, mixed_tables))
-    assert len(matches) > 20
-
-    for items in matches:
-        dues, payments = (
-            [Item(i.item_id, i.date, i.amount, i.currency) for i in items if i.item_type == kind]
-            for kind in ("TRANSACTION", "RECEIPT")
+    listed = [Item(i.item_id, i.date, i.amount, i.currency) for of in matches.values() for i in of]
+    assert sorted(listed) == sorted(chain(*brute_force.open_items(*valid_sides)))
+
+    left_over = matches.pop(None)
+    assert len(matches) > 20 and all(map(is_match, matches.values()))
+    assert not any(map(is_match, combinations(left_over, 2)))
+
+
+def test_no_match_remains_among_any_subset_of_what_is_left_over(spark):
+    random, legs, records = Random(3), [], []
+    for currency, number in product(range(25), range(7)):
+        due, paid = (
+            {
+                "date": str(at(currency + random.randint(1, 12) + late).date()),
+                "currency": str(currency),
+            }
+            for late in (0, 3)
         )
-        [owed], [paid] = (totals(side, lambda _: "all") for side in (dues, payments))
-        assert fits(owed, paid)
-        for used, free in ((dues, transactions), (payments, receipts)):
-            for item in used:
-                free.remove(item)
-
-    booked = brute_force.by_key(valid_sides[0])
-    bank_keys = {
-        Item(row["record_id"], row["date"], row["amount"], row["currency"]): key
-        for key, rows in sorted(brute_force.by_key(valid_sides[1]).items(), reverse=True)
-        for row in brute_force.settled(rows)
-        if key not in booked
-    }
-
-    def payee_day(due):
-        return brute_force.main_account(booked[due.id], "credit") or due.id, due.date
+        amounts = [f"{random.randint(1, 30)}.0{random.randint(0, 2)}" for _ in range(2)]
+        legs += transfer(f"T{currency}-{number}", "cash", random.choice("abc"), amounts[0], **due)
+        records.append(record(random.choice("xyz"), amounts[1], record_id=str(number), **paid))
 
-    assert not any(starmap(fits, product(transactions, receipts)))
-    sets = product(totals(transactions, payee_day), totals(receipts, bank_keys.get))
-    assert not any(starmap(fits, sets))
+    matches = matches_of(many_to_many_matching(*open_items(*sides(spark, legs, records))))
+    left_over = matches.pop(None)
+    assert all(map(is_match, matches.values())) and max(map(len, matches.values())) > 4
+    assert all(item.searched_in_full for item in left_over)
+    for currency in range(25):
+        items = [item for item in left_over if item.currency == str(currency)]
+        assert not any(is_match(some) for size in range(15) for some in combinations(items, size))
 
 
 def test_each_kind_of_set_is_found(spark):
-    owed = {"a": [1, 2, 4], "b": [100, 200, 400], "c": [1000, 3000], "d": [50, 70], "e": [999]}
+    # Each case has a currency of its own. An item is a payee or bank key, an amount and a day.
+    cases = [
+        ("PAYEE_DAY", "a 1 1, a 2 1, a 4 1", "NOREF 7 8", ""),
+        ("PAYEE_DAY", "a 100 1, a 200 1, a 400 1", "NOREF 500 8", "200"),
+        ("SINGLE", "a 1000 1, a 3000 1", "NOREF 3000 8", "1000"),
+        ("SAME_PARTIES", "a 50 1, a 70 1", "SUM 30 8, SUM 90 15", ""),
+        ("SAME_PARTIES", "a 10 1, a 20 1", "NOREF 30.01 2", ""),
+        ("SAME_PARTIES", "a 100 1, a 200 2", "NOREF 300 3", ""),
+        ("SAME_PARTIES", "a 1000 1", "NOREF 600 2, NOREF 400 3, NOREF 5 60", "5"),
+        ("ANY_ITEMS", "a 5000 1", "one 2000 2, two 3000 2", ""),
+        ("ANY_ITEMS", "a 11 1, b 32 2", "one 20 3, two 23 4", ""),
+        (None, "a 999 1", "NOREF 998.98 2, TOO-LATE 999 9", ""),
+    ]
+    legs, records, expected = [], [], []
+    for number, (rule, owed, paid, left_over) in enumerate(cases):
+        for is_due, items in ((True, owed), (False, paid)):
+            for party, amount, day in map(str.split, items.split(",")):
+                name = f"{number} {party} {amount}"
+                cells = {"date": str(at(int(day)).date()), "currency": str(number)}
+                legs += transfer(name, "cash", party, amount, **cells) * is_due
+                records += [record(party, amount, record_id=name, **cells)] * (not is_due)
+                expected.append((name, None if amount == left_over else rule))
+
+    found = many_to_many_matching(*open_items(*sides(spark, legs, records))).collect()
+    assert sorted((item.item_id, item.rule) for item in found) == sorted(expected)
+    assert len({item.match_id for item in found} - {None}) == len(cases) - 1
+
+
+def test_stretches_too_crowded_for_a_full_search_say_so(spark, monkeypatch):
+    monkeypatch.setattr(set_matching, "ITEMS_PER_BLOCK", 30)
+    sizes = {"few": 3, "many subsets": 20, "many items": 40}
     legs = [
         row
-        for payee, amounts in owed.items()
-        for amount in amounts
-        for row in transfer(f"{payee}{amount}", "cash", payee, str(amount))
+        for name, size in sizes.items()
+        for n in range(size)
+        for row in transaction(f"{name}{n}", currency=name)
     ]
-    paid = {"NOREF": [7, 500, 3000, 998], "SUM-1": [30, 90]}
-    records = [
-        record(key, str(amount), record_id=f"r{amount}", date="2026-01-08")
-        for key, amounts in paid.items()
-        for amount in amounts
+    records = [record("NOREF", "7", currency=name) for name in sizes]
+    found = many_to_many_matching(*open_items(*sides(spark, legs, records)))
+    assert lines(found.groupBy("currency", "searched_in_full").count()) == [
+        "few True 4",
+        "many items False 41",
+        "many subsets False 21",
     ]
-    records.append(record("TOO-LATE", "999", date="2026-01-09"))
-
-    matches = matches_of(many_to_many_matching(*open_items(*sides(spark, legs, records))))
-    found = {" ".join(sorted(item.item_id for item in items)): items[0].rule for items in matches}
-    assert found == {
-        "a1 a2 a4 r7": "PAYEE_DAY",
-        "b100 b400 r500": "PAYEE_DAY",
-        "c3000 r3000": "SINGLE",
-        "d50 d70 r30 r90": "INSTALMENTS",
-    }
 
 
 def test_only_breaks_whose_money_is_all_there_are_explained(spark):
@@ -181,3 +201,22 @@ def test_adjusting_entries_book_what_the_bank_paid_beyond_the_ledger(spark):
         "suspense:excess_credit -5.00",
         "suspense:stuck_unsettled 30.00",
     ]
+
+
+def test_adjusting_entries_book_no_resend_and_never_mix_currencies(spark):
+    legs = transaction("resent") + transaction("twice") + transaction(
+        "abroad", "100", currency="EUR"
+    )
+    records = [
+        *[record("resent")] * 2,
+        *(record("twice", record_id=name) for name in ("first", "second", "second")),
+        record("abroad", "16000", currency="JPY"),
+    ]
+    entries = adjusting_entries(*sides(spark, legs, records), date(2026, 1, 31))
+    assert lines(
+        entries.where("account = 'bank'").select("txn_id", "side", "amount", "currency")
+    ) == [
+        "ADJ-abroad/EUR credit 100.00 EUR",
+        "ADJ-abroad/JPY debit 16000.00 JPY",
+        "ADJ-twice/USD debit 10.00 USD",
+    ]

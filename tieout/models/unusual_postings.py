@@ -4,7 +4,7 @@ A posting has three traits: the size of its amount, when it was booked and the c
 on the other side. A trait's surprise is -log2 of its share among the account's other postings. An
 account with a short past is judged mostly by its peers, the accounts with the same code.
 
-Each trait has a bounded number of values. So once postings are counted per combination of them,
+Sizes, times and the codes of a chart are few. So once postings are counted per combination of them,
 even the busiest account has few enough rows for a window.
 """
 
@@ -28,7 +28,8 @@ POSSIBLE_VALUES = 20
 
 _TRAITS = ("amount", "timing", "counter_account")
 _HOURS_PER_SLOT = 4
-_CODE_SLOTS = 4096
+# Stands for a side without legs. No account's code has a colon.
+_NO_CODE = ":"
 _ACCOUNT = ("account", "side")
 _PEERS = ("code", "side")
 
@@ -58,10 +59,10 @@ def rank_unusual(legs: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _postings(legs: DataFrame, records: DataFrame) -> DataFrame:
-    """The legs of the sound, matched transactions, with each trait as a whole number."""
+    """The legs of the sound, matched transactions, with their traits."""
 
     def main_code(side: Column) -> Column:
-        return F.pmod(F.hash(account_code(main_account(side))), F.lit(_CODE_SLOTS))
+        return F.coalesce(account_code(main_account(side)), F.lit(_NO_CODE))
 
     totals = match_keys(
         legs,

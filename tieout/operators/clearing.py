@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.domain import TOTAL_TYPE
 from tieout.functions.keys import folded
 from tieout.functions.money import agree, total
 from tieout.functions.rows import is_break, is_leg, is_settled, smallest
-from tieout.operators.matching import classify, match_keys
+from tieout.operators.matching import classify, match_keys, merged_totals
 from tieout.operators.posting import balanced_legs
 from tieout.scale.lookups import Lookup
 from tieout.scratch import stage
@@ -19,26 +19,31 @@ BANK_ACCOUNT = "bank"
 SUSPENSE_PREFIX = "suspense:"
 
 
-def explained_breaks(legs: DataFrame, records: DataFrame) -> DataFrame:
-    """The breaks whose money is all there, so that they can be closed without an analyst.
-
-    A family is all keys that differ only in case, padding or punctuation, and a payout is a key's
-    distinct record id and amount among settled records. A family's breaks are explained if just one
-    of its keys, `booked_as`, is in the ledger and the family's payouts add up to that key's value.
-    The `reason` is REKEYED if the family has several keys, else RESENT for one payout, else SPLIT.
-    """
-    payouts = records.groupBy("txn_id", "record_id", "amount", "status").count()
+def _with_payouts(legs: DataFrame, records: DataFrame, *by: str) -> DataFrame:
+    """Each key's totals, with the `payout_count` and the money `paid` once re-sends are ignored."""
+    payouts = records.groupBy("txn_id", "record_id", "amount", "status", *by).count()
     totals = match_keys(
         legs,
         payouts,
         F.coalesce(F.sum(F.when(is_settled(), F.col("count"))), F.lit(0)).alias("sent_count"),
         total("amount", is_settled()).alias("paid"),
+        by=by,
     )
-    counted = totals.withColumns(
+    return totals.withColumns(
         {"payout_count": F.col("settled_count"), "settled_count": F.col("sent_count")}
     )
+
+
+def explained_breaks(legs: DataFrame, records: DataFrame) -> DataFrame:
+    """The breaks whose money is all there, so that they can be closed without an analyst.
+
+    A family is all keys that differ only in case, padding or punctuation, and a payout is a key's
+    distinct record id and amount among settled records. A family's breaks are explained if just one
+    of its keys, `booked_as`, is in the ledger and the family's payouts add up to that key's value.
+    The `reason` is REKEYED if the family has several keys, else RESENT for one payout, else SPLIT.
+    """
     family = F.coalesce(F.nullif(folded(F.col("txn_id")), F.lit("")), "txn_id")
-    keys = stage(classify(counted).withColumn("family", family))
+    keys = stage(classify(_with_payouts(legs, records)).withColumn("family", family))
 
     is_booked = F.col("leg_count") > 0
     families = keys.groupBy("family").agg(
@@ -70,17 +75,23 @@ def adjusting_entries(
 ) -> DataFrame:
     """Balanced legs that bring the books to what the bank paid, for an accountant to approve.
 
-    A break's gap is all its settled money less its value in the ledger. The gap is booked to
-    `bank_account`, against a suspense account named after the break type, in the key's currency.
+    In each currency, a break's gap is its payouts less its debits, and a re-sent record is no new
+    payout. Each gap is booked to `bank_account`, against a suspense account named after the break
+    type, as a transaction of its own. So no amount is ever set against another currency's.
     """
-    currency = F.coalesce(smallest("currency", is_leg()), F.min("currency")).alias("currency")
-    paid = total("amount", is_settled()).alias("paid")
-    keys = classify(match_keys(legs, records, paid, currency))
-
-    gap = F.col("paid") - F.col("debits")
+    by_currency = _with_payouts(legs, records, "currency")
+    gap = F.col("gap")
+    keys = classify(
+        by_currency.select(
+            "txn_id",
+            "currency",
+            (F.col("paid") - F.col("debits")).alias("gap"),
+            *merged_totals(Window.partitionBy("txn_id")),
+        )
+    )
     bank, suspense = F.lit(bank_account), F.concat(F.lit(SUSPENSE_PREFIX), F.lower("status"))
     adjustments = keys.where(is_break() & (gap != 0)).select(
-        F.concat(F.lit(ADJUSTMENT_PREFIX), "txn_id").alias("txn_id"),
+        F.concat(F.lit(ADJUSTMENT_PREFIX), "txn_id", F.lit("/"), "currency").alias("txn_id"),
         F.lit(posted_on).alias("date"),
         F.abs(gap).cast(TOTAL_TYPE).alias("amount"),
         "currency",

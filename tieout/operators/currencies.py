@@ -1,13 +1,14 @@
 """Value amounts in dollars at the exchange rate in force on a day."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.domain import HOME_CURRENCY, TOTAL_TYPE
 from tieout.functions.keys import account_code
-from tieout.functions.money import from_cents, to_cents
-from tieout.functions.rows import is_leg, smallest
-from tieout.operators.accounts import trial_balance
+from tieout.functions.money import from_cents, or_zero, to_cents, total
+from tieout.functions.rows import is_leg, signed_amount, smallest
 from tieout.operators.matching import breaks, classify, match_keys
 from tieout.scale.lookups import Lookup
 from tieout.scratch import stage
@@ -51,20 +52,31 @@ def at_risk_in_usd(legs: DataFrame, records: DataFrame, fx_rates: DataFrame) ->
     return rated.withColumn("usd_amount", in_usd("break_amount", F.col("usd_rate")))
 
 
-def revalue_balances(legs: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Each account code's foreign balances in dollars at every month end.
+def revalue_balances(legs: DataFrame, fx_rates: DataFrame, through: date) -> DataFrame:
+    """Each account code's foreign balances in dollars at every month end, quiet months included.
 
+    The months run from that of the balance's first leg to that of the day `through`.
     `revaluation` is what the month's change of rate did to the dollar value of the opening
     balance. It is 0 without such a balance, and null if there is one but a rate is missing.
     """
-    months = trial_balance(legs.withColumn("account", account_code(F.col("account"))))
-    foreign = months.where(F.col("currency") != HOME_CURRENCY)
-    closed = stage(foreign.withColumn("month_end", F.last_day("month")))
+    last_month = F.lit(through.replace(day=1))
+    foreign = legs.withColumns(
+        {"account": account_code(F.col("account")), "month": F.trunc("date", "month")}
+    ).where((F.col("currency") != HOME_CURRENCY) & (F.col("month") <= last_month))
+    in_time = Window.partitionBy("account", "currency").orderBy("month")
+    next_active = F.coalesce(F.lead("month").over(in_time), F.add_months(last_month, 1))
+    active = foreign.groupBy("account", "currency", "month").agg(
+        F.sum(total(signed_amount())).over(in_time).cast(TOTAL_TYPE).alias("closing"),
+        F.months_between(next_active, "month").cast("int").alias("months_held"),
+    )
+    held = active.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("months_held") - 1)))
+    monthly = held.withColumn("month", F.add_months("month", "later"))
+    opening = or_zero(F.lag("closing").over(in_time))
+    closed = stage(monthly.withColumns({"opening": opening, "month_end": F.last_day("month")}))
     rated = with_usd_rate(closed, fx_rates, "month_end")
 
     rate = F.col("usd_rate")
-    earlier_rate = F.lag(rate).over(Window.partitionBy("account", "currency").orderBy("month"))
-    change = in_usd("opening", rate) - in_usd("opening", earlier_rate)
+    change = in_usd("opening", rate) - in_usd("opening", F.lag(rate).over(in_time))
     return rated.select(
         F.col("account").alias("code"),
         "currency",

@@ -1,77 +1,125 @@
-"""Clear leftover breaks with sets of open transactions and of receipts whose totals are equal.
+"""Clear leftover breaks with sets of open transactions and of receipts whose totals agree.
 
-Among enough items some subset adds up to any amount, so an equal total alone proves nothing.
-Only sets that belong together for a business reason are tried, and those may be of any size.
+Among enough items some subset adds up to any amount, so the likeliest explanations go first. Sets
+that belong together for a business reason are matched by joins, at any size of data. What they
+leave is cut into overlapping stretches of days, and a task searches the subsets of each on both
+sides.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.domain import TOTAL_TYPE
+from tieout.domain import TOLERANCE, TOTAL_TYPE, ddl
 from tieout.functions.money import total
 from tieout.operators.amount_matching import MAX_LAG_DAYS, pair_off
 from tieout.scale.lookups import Lookup
+from tieout.scale.subset_sums import search_block
 from tieout.scratch import checkpoint, scratch_scope, stage
 
+# A stretch with more open items than this is searched in parts, and reported as incomplete.
+ITEMS_PER_BLOCK = 1500
+
 TRANSACTION = "TRANSACTION"
 RECEIPT = "RECEIPT"
 
 # What the items of one set share. A transaction's party is its payee, a receipt's its bank key.
 _SINGLE = ("currency", "party", "date", "item_id", "amount")
 _PARTY_DAY = ("currency", "party", "date")
-_PARTY = ("currency", "party")
 
 
 @dataclass(frozen=True)
 class _Rule:
     name: str
     transactions_share: tuple[str, ...]
-    receipts_share: tuple[str, ...]
     may_leave_one_out: bool = False
 
 
-# Each rule works on what the earlier ones left.
 _RULES = (
-    _Rule("PAYEE_DAY", _PARTY_DAY, _SINGLE, may_leave_one_out=True),
-    _Rule("SINGLE", _SINGLE, _SINGLE),
-    _Rule("INSTALMENTS", _PARTY_DAY, _PARTY),
+    _Rule("PAYEE_DAY", _PARTY_DAY, may_leave_one_out=True),
+    _Rule("SINGLE", _SINGLE),
 )
 
 
 def many_to_many_matching(
     transactions: DataFrame, receipts: DataFrame, max_lag: int = MAX_LAG_DAYS
 ) -> DataFrame:
-    """One row per cleared transaction or receipt, with its `match_id`. Each is used at most once.
+    """Every open transaction and receipt, with the `match_id` of the one match that clears it.
 
-    Within a match the currency is the same, the two totals are equal and the first receipt is
-    dated up to `max_lag` days after the transactions. The `rule` says what was found:
+    A match has one currency, and totals at most a cent apart. Its first receipt is dated 0 to
+    `max_lag` days after each of its transactions, and its other receipts follow within as many
+    days. The `rule` says what was found, and the later ones are likelier to be chance:
 
     - PAYEE_DAY: one receipt pays a payee's open transactions of a day, or all but one of them.
     - SINGLE: one receipt pays one transaction out of such a day.
-    - INSTALMENTS: the receipts under one unknown key, within `max_lag` days, pay a payee's day.
+    - SAME_PARTIES: some receipts under one bank key pay some transactions of one payee.
+    - ANY_ITEMS: any receipts pay any transactions.
+
+    An item that is left over has neither. No match remains among those that are `searched_in_full`.
+    The others lie in stretches with too many subsets to try them all.
     """
+    steps: list[tuple[str, Callable[..., DataFrame]]] = [
+        *((rule.name, partial(_apply, rule)) for rule in _RULES),
+        *(
+            (name, partial(_search, within_parties, shifted))
+            for name, within_parties in {"SAME_PARTIES": True, "ANY_ITEMS": False}.items()
+            for shifted in (False, True)
+        ),
+    ]
     free = stage(
         _items(transactions, TRANSACTION, "txn_id", F.coalesce("payee", "txn_id")).union(
             _items(receipts, RECEIPT, "record_id", F.col("bank_key"))
         )
     )
-    cleared = []
-    for rule in _RULES:
+    results = []
+    for name, step in steps:
         with scratch_scope(free.sparkSession):
-            judged = checkpoint(_apply(rule, free, max_lag))
-        cleared.append(judged.where("match_id IS NOT NULL").withColumn("rule", F.lit(rule.name)))
+            judged = checkpoint(step(free, max_lag))
+        results.append(judged.where("match_id IS NOT NULL").withColumn("rule", F.lit(name)))
         free = judged.where("match_id IS NULL").drop("match_id")
-    return reduce(DataFrame.union, cleared).select(
-        "match_id", "rule", "item_type", "item_id", "date", "currency", "amount"
+    items = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*results, free])
+    return items.select(
+        "match_id", "rule", "item_type", "item_id", "date", "currency", "amount", "searched_in_full"
     )
 
 
 def _items(rows: DataFrame, item_type: str, item_id: str, party: Column) -> DataFrame:
     columns = {"item_type": F.lit(item_type), "item_id": F.col(item_id), "party": party}
-    return rows.withColumns(columns).select("item_type", *_SINGLE)
+    unsearched = F.lit(True).alias("searched_in_full")
+    return rows.withColumns(columns).select("item_type", *_SINGLE, unsearched)
+
+
+def _search(within_parties: bool, shifted: bool, free: DataFrame, max_lag: int) -> DataFrame:
+    """The free items, with a `match_id` on those that a search of their stretch of days clears.
+
+    A stretch is twice as long as a match can be, so any match lies within one, `shifted` or not.
+    """
+    span = 2 * max_lag + 1
+    stretch = F.floor((F.unix_date("date") + span * shifted) / (2 * span))
+    dated = free.withColumn("stretch", stretch)
+    sizes = dated.groupBy("currency", "stretch").count()
+    parts, item = F.ceil(F.col("count") / ITEMS_PER_BLOCK), _digest("item_type", *_SINGLE)
+    placed = Lookup(sizes, "currency", "stretch", counted_by="count").attach(dated)
+    blocks = placed.withColumns(
+        {
+            "item": item,
+            "part": F.pmod(F.xxhash64(item), parts),
+            "is_due": F.col("item_type") == TRANSACTION,
+            "searched_in_full": F.col("searched_in_full") & (parts == 1),
+            "match_id": F.lit(None).cast("string"),
+        }
+    )
+    tolerance = int(TOLERANCE * 100)
+    searched = blocks.groupBy("currency", "stretch", "part").applyInArrow(
+        lambda block: search_block(block, max_lag, tolerance, within_parties),
+        ddl(dict(blocks.dtypes)),
+    )
+    # Whatever a search within parties missed, the search among all items tries again.
+    reported = searched.withColumn("searched_in_full", F.col("searched_in_full") | within_parties)
+    return reported.select(*free.columns, "match_id")
 
 
 def _digest(*columns: str) -> Column:
@@ -82,12 +130,12 @@ def _apply(rule: _Rule, free: DataFrame, max_lag: int) -> DataFrame:
     """The free items, with a `match_id` on those that this rule clears."""
     is_due = F.col("item_type") == TRANSACTION
     of_transaction = _digest("item_type", *rule.transactions_share)
-    of_receipt = _digest("item_type", *rule.receipts_share)
+    of_receipt = _digest("item_type", *_SINGLE)
     members = free.withColumns(
         {"is_due": is_due, "set": F.when(is_due, of_transaction).otherwise(of_receipt)}
     )
 
-    pairs = pair_off(_offers(rule, members, max_lag), max_lag).dropna(subset="payment_id")
+    pairs = pair_off(_offers(rule, members), max_lag).dropna(subset="payment_id")
     # A set that was paid in several of its forms keeps one: the whole set, if that is among them.
     matches = pairs.groupBy("id.set").agg(F.min(F.struct("id", "payment_id")).alias("pair"))
     both_sets = F.inline(F.array("pair.id", "pair.payment_id"))
@@ -98,12 +146,11 @@ def _apply(rule: _Rule, free: DataFrame, max_lag: int) -> DataFrame:
     return cleared.attach(members, "left").select(*free.columns, match_id)
 
 
-def _offers(rule: _Rule, members: DataFrame, max_lag: int) -> DataFrame:
+def _offers(rule: _Rule, members: DataFrame) -> DataFrame:
     """The sets as single items for `pair_off`. An `id` names the set and who is `left_out`."""
     sets = members.groupBy("set", "currency", "is_due").agg(
         total("amount").alias("amount"),
         F.min("date").alias("date"),
-        F.datediff(F.max("date"), F.min("date")).alias("days_spanned"),
         F.count("*").alias("size"),
         F.lit(None).cast("string").alias("left_out"),
     )
@@ -114,5 +161,4 @@ def _offers(rule: _Rule, members: DataFrame, max_lag: int) -> DataFrame:
         reduced = whole.attach(parts).where("size > 2")
         reduced = reduced.withColumns({"amount": rest, "left_out": F.col("item_id")})
         sets = whole.table.union(reduced.select(*sets.columns))
-    offers = sets.where(F.col("days_spanned") <= max_lag)
-    return offers.withColumn("id", F.struct("set", "left_out"))
+    return sets.withColumn("id", F.struct("set", "left_out"))

@@ -1,10 +1,12 @@
 """Check the double-entry rules and read the ledger by account."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.domain import LEDGER, ddl
 from tieout.operators import accounts, currencies, integrity, journals, nesting, sampling
-from tieout.queries.books import Books
+from tieout.queries.books import PERIOD_END, Books
 from tieout.scratch import scratch_folder
 from tieout.sources.csv_files import read_written_csv, write_ledger_csv
 
@@ -139,13 +141,13 @@ def overdrawn_customers(spark: SparkSession, tables: str) -> DataFrame:
     return accounts.overdrawn_customers(books.legs, books.table("gl_accounts"))
 
 
-def fx_revaluation(spark: SparkSession, tables: str) -> DataFrame:
+def fx_revaluation(spark: SparkSession, tables: str, through: date = PERIOD_END) -> DataFrame:
     """The foreign balances in dollars at each month end, and what the rates alone did to them.
 
     That part is a gain or loss for which no transaction accounts.
     """
     books = Books(spark, tables)
-    return currencies.revalue_balances(books.legs, books.table("fx_rates"))
+    return currencies.revalue_balances(books.legs, books.table("fx_rates"), through)
 
 
 def audit_sample(spark: SparkSession, tables: str) -> DataFrame:

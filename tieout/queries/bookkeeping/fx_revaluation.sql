@@ -1,7 +1,10 @@
 WITH balances AS (
     SELECT code, currency, month_end, sum(signed_amount)::DECIMAL(28, 2) AS balance
     FROM signed_legs
-    JOIN (SELECT DISTINCT last_day(date) AS month_end FROM legs) ON date <= month_end
+    JOIN (
+        SELECT last_day(month::DATE) AS month_end
+        FROM range(DATE '0001-01-01', DATE '2026-07-01', INTERVAL 1 MONTH) AS calendar (month)
+    ) ON date <= month_end
     WHERE currency <> 'USD'
     GROUP BY ALL
 ),

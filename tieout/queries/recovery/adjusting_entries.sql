@@ -1,15 +1,16 @@
 WITH gaps AS (
-    SELECT
-        txn_id,
-        sum(if(status = 'settled', amount, 0)) - sum(if(side = 'debit', amount, 0)) AS gap,
-        first(currency ORDER BY source = 'feed', currency) AS currency
-    FROM typed_rows
-    GROUP BY txn_id
+    SELECT txn_id, currency, sum(amount) AS gap
+    FROM (
+        SELECT DISTINCT txn_id, currency, amount, record_id FROM settlements
+        UNION ALL
+        SELECT txn_id, currency, -amount, NULL FROM legs WHERE side = 'debit'
+    )
+    GROUP BY ALL
 )
 
 SELECT
-    'ADJ-' || txn_id || suffix AS entry_id,
-    'ADJ-' || txn_id AS txn_id,
+    'ADJ-' || txn_id || '/' || currency || suffix AS entry_id,
+    'ADJ-' || txn_id || '/' || currency AS txn_id,
     DATE '2026-06-30' AS date,
     if((side = 'debit') = (gap > 0), 'bank', 'suspense:' || lower(status)) AS account,
     side,
