@@ -110,6 +110,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
         "match_reviews": _reviews(random, "accepted"),
         "gl_accounts": _chart(),
         "fx_rates": _rates(),
+        "bank_statements": _statements(random),
     }
 
 
@@ -306,6 +307,22 @@ def _reviews(random: Random, label: str) -> list[dict]:
     ]
 
 
+def _statements(random: Random) -> list[dict]:
+    balances = [None, *map(Decimal, ["-10", "0", "0.01", "0.02", "10", "20"])]
+    return [
+        {
+            "statement_id": -number,
+            "link": random.choice(["X", "x", "7", "HOT", "", None]),
+            "currency": random.choice(_CURRENCIES),
+            "date": at(random.randint(25, 45)).date(),
+            "opening_balance": random.choice(balances),
+            "closing_balance": random.choice(balances),
+            "received_at": at(random.choice([50, 51])),
+        }
+        for number in range(1, 300)
+    ]
+
+
 def _chart() -> list[dict]:
     """A cycle with a tail, a code that is its own parent and a long chain."""
     parents = {"1000": "4000", "4000": "", "": "1000", "no colon": "4000", "loop": "loop"}

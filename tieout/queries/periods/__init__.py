@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.times import received_day
-from tieout.operators import history, timing
+from tieout.operators import history, statements, timing
 from tieout.plans.daily_runs import DailyRuns, RiskAlerts, StatusHistory, arrival_span
 from tieout.plans.incremental import CurrentFeed, OutcomeTable
 from tieout.queries.books import Books
@@ -94,3 +94,12 @@ def daily_control_totals(spark: SparkSession, tables: str) -> DataFrame:
     They date a problem without matching a single key.
     """
     return timing.daily_control_totals(*Books(spark, tables).sides)
+
+
+def bank_statement_proof(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each bank account's opening balance and settled records give its closing balance.
+
+    Matching trusts the feed, and this shows the days on which the feed and the money disagree.
+    """
+    books = Books(spark, tables)
+    return statements.prove_statements(books.table("bank_statements"), books.records)

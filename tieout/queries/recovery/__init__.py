@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import amount_matching, clearing, key_repair, set_matching, twins
+from tieout.operators import amount_matching, clearing, decisions, key_repair, set_matching, twins
 from tieout.operators.amount_matching import open_items
 from tieout.queries.books import PERIOD_END, Books
 
@@ -42,7 +42,7 @@ def lump_sum_matches(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def many_to_many_matching(spark: SparkSession, tables: str) -> DataFrame:
-    """Sets of unsettled transactions and of unexplained receipts whose totals are equal.
+    """Sets of unsettled transactions and of unexplained receipts whose totals agree.
 
     It clears pooled and split payments, which no single pair explains.
     """
@@ -73,6 +73,16 @@ def explained_breaks(spark: SparkSession, tables: str) -> DataFrame:
     return clearing.explained_breaks(*Books(spark, tables).sides)
 
 
+def apply_review_decisions(spark: SparkSession, tables: str) -> DataFrame:
+    """The breaks before and after analysts' accepted matches, and what write-offs leave of them.
+
+    It shows how much of the money at risk is still worth chasing.
+    """
+    books = Books(spark, tables)
+    reviews = books.table("match_reviews"), books.table("break_reviews")
+    return decisions.apply_decisions(*books.sides, *reviews)
+
+
 def adjusting_entries(spark: SparkSession, tables: str, posted_on: date = PERIOD_END) -> DataFrame:
     """Balanced legs that book every break's gap between bank and ledger to suspense.
 

@@ -29,6 +29,10 @@ SCHEMAS = {
         "review_id bigint, record_id string, txn_id string,"
         " reviewed_at timestamp_ntz, accepted boolean"
     ),
+    "bank_statements": (
+        "statement_id bigint, link string, currency string, date date,"
+        f" opening_balance {AMOUNT_TYPE}, closing_balance {AMOUNT_TYPE}, received_at timestamp_ntz"
+    ),
     "gl_accounts": (
         "code string, title string, parent_code string, account_type string, holder string"
     ),
