@@ -6,11 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.brute_force import maximal_repeats, repeated_spans, without
+from tests.llm import brute_force
+from tests.llm.brute_force import repeated_spans, without
 from tests.llm.corpus import documents, odd_documents, prose
 from tieout.llm import queries
 from tieout.llm.repeats import remove_repeats, repeat_groups
 from tieout.llm.suffix_array import Strip, SuffixArray
+from tieout.llm.whole_repeats import maximal_repeats
 
 
 def assert_removes_what_brute_force_does(docs, length):
@@ -88,6 +90,19 @@ def test_groups_list_every_occurrence_and_cover_what_is_removed(spark):
     }
 
 
+def test_whole_repeats_equal_those_from_listing_every_substring(spark):
+    random, shared = Random(1), prose(0, 20)
+    texts = ["".join(random.choices("ab", k=60)) for _ in range(15)] + ["xy" * 20, ""]
+    texts += [shared, shared, f"{shared[:70]}!", f"<{shared[30:60]}>", f"{shared[20:]} {shared}"]
+    texts = [text.encode() for text in texts]
+    groups, names = defaultdict(set), set()
+    for name, key, start, end in maximal_repeats(documents(spark, [*texts, None]), 11).collect():
+        groups[texts[key][start:end]].add((key, start))
+        names.add(name)
+    assert groups == brute_force.maximal_repeats(texts, 11)
+    assert len(names) == len(groups) and len(groups[shared.encode()]) == 3
+
+
 flanks = st.text("ab", max_size=5).map(str.encode)
 
 
@@ -99,8 +114,9 @@ def test_the_interval_scan_finds_exactly_the_maximal_repeats(sides):
     for length, ranks in suffixes.maximal_repeats():
         number, start = suffixes.places[ranks][0]
         found[strips[number].text[start : start + length]] = set(suffixes.places[ranks])
-    assert found == maximal_repeats([strip.text for strip in strips], 9)
+    assert found == brute_force.maximal_repeats([strip.text for strip in strips], 9)
 
 
 def test_no_documents(spark):
-    assert remove_repeats(documents(spark, [])).count() == 0
+    for operator in (remove_repeats, repeat_groups, maximal_repeats):
+        assert operator(documents(spark, [])).count() == 0

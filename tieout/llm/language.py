@@ -77,9 +77,10 @@ def identify_languages(
 ) -> DataFrame:
     """Every row as the struct `row`, with its `lang`, a `score` from 0 to 1 and its `spans`.
 
-    The spans `(start, end, lang)` count code points from 0. `lang` is the language with the most
-    letters, and the first in sorted order on a tie. `score` is the share of all letters that are in
-    it, each weighted by how sure its span is. Letters of a script that the model lacks add nothing.
+    The spans `(start, end, lang)` count code points from 0. Each letter votes for its span's
+    language, weighted by how sure the span is, unless the model lacks its script. `lang` has the
+    most votes, or is the first in sorted order on a tie, and `score` is its votes per letter.
+
     A null text, one without letters, or a model without languages gives `und`, 0 and no spans.
     Each row is judged on its own, so repeated rows stay.
     """

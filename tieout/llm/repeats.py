@@ -58,12 +58,11 @@ def repeat_groups(
     """All occurrences of the maximal repeats: `repeat_id`, the key, and `start` and `end` in bytes.
 
     Rows with one `repeat_id` hold the same bytes, and no occurrence of those bytes is missing.
-    A repeat that runs through several strips comes as one overlapping group for each. Null is
-    empty. A repeated row repeats its whole text, but its occurrences are listed once.
+    A repeat that runs through several strips comes as one overlapping group for each, which keeps
+    the result in proportion to the input. `maximal_repeats` joins such pieces. Null is empty. A
+    repeated row repeats its whole text, but its occurrences are listed once.
     """
-    found = _findings(_texts(docs, key, text), min_bytes, _occurrences).distinct()
-    keys = docs.select(*identity(key, text), key).toDF(*OWNER, "key").distinct()
-    return found.join(keys, OWNER).select("repeat_id", F.col("key").alias(key), "start", "end")
+    return with_keys(occurrences(owned_texts(docs, key, text), min_bytes), docs, key, text)
 
 
 def remove_repeats(
@@ -85,7 +84,7 @@ def remove_repeats(
     spark = docs.sparkSession
     folder = scratch_folder(spark, "repeats")
     with scratch_scope(spark):
-        found = _findings(_texts(docs, key, text), min_bytes, _coverage)
+        found = _findings(owned_texts(docs, key, text), min_bytes, _coverage)
         spans = F.collect_list(F.struct("start", "end")).alias("spans")
         by_owner = stage_in(spark, found.groupBy(*OWNER).agg(spans), folder)
 
@@ -98,11 +97,24 @@ def remove_repeats(
     return result.select("row", F.coalesce("cut.kept", content).alias("kept"), "cut.removed")
 
 
-def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+def owned_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Every row as one copy of a `text` in bytes, with a hash of key and text as its owner."""
     texts = docs.select(*identity(key, text), utf8_bytes(text), F.lit(1).cast("bigint"))
     return texts.toDF(*OWNER, "text", "copies")
 
 
+def occurrences(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The rows of `repeat_groups` for `owned_texts`, with owners in place of keys."""
+    return _findings(texts, min_bytes, _occurrences)
+
+
+def with_keys(spans: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The distinct spans, with the keys of `docs` in place of their owners."""
+    keys = docs.select(*identity(key, text), key).toDF(*OWNER, "key").distinct()
+    found = spans.select(*OWNER, "repeat_id", "start", "end").distinct()
+    return found.join(keys, OWNER).select("repeat_id", F.col("key").alias(key), "start", "end")
+
+
 def _findings(texts: DataFrame, length: int, report: Report, choices: int = 0) -> DataFrame:
     """What `report` finds in every bucket, as spans of the texts: owner, start, end, repeat_id."""
     if length < 1:
@@ -144,15 +156,13 @@ def _in_shared_buckets(strips: DataFrame) -> DataFrame:
 
 
 def _with_bytes(strips: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct strip with all its `copies`, and its `text` from any one that has it."""
+    """Each distinct strip with all its `copies`, and its `text` from one owner that has it."""
     facts = ["core", "crowded", "lead", "size"]
-    distinct = strips.groupBy(*DIGEST).agg(
-        F.sum("copies").alias("copies"),
-        F.first(F.col("starts")[0]).alias("start"),
-        *(F.first(name).alias(name) for name in [*OWNER, *facts]),
-    )
+    # Any owner would do, but a task that is run again must choose the same one.
+    place = F.min(F.struct(*OWNER, F.col("starts")[0].alias("start"))).alias("place")
+    distinct = strips.groupBy(*DIGEST, *facts).agg(F.sum("copies").alias("copies"), place)
     wanted = F.sort_array(F.collect_list(F.struct("start", *DIGEST, *facts, "copies")))
-    by_owner = distinct.groupBy(*OWNER).agg(wanted.alias("wanted"))
+    by_owner = distinct.select("*", "place.*").groupBy(*OWNER).agg(wanted.alias("wanted"))
     sources = texts.select(*OWNER, "text").join(by_owner.hint("shuffle_hash"), OWNER)
     # Slicing before the rows multiply keeps a long text from being copied for each of its strips.
     filled = F.transform(
