@@ -59,6 +59,11 @@ def test_stored_trees_serve_later_jobs_that_recount_little(spark, tokenizer, ful
         assert 0 < row.n_reencoded < 3 * token_tree.LEAF_CHARACTERS
 
 
+def test_very_long_runs_of_one_character(tokenizer, full_count):
+    text = f"a{' ' * 1_100_000}b\n\n{'x' * 200_000}\n"
+    assert tokenizer.count(text) == full_count(text)
+
+
 def test_odd_edits(spark, tokenizer, full_count):
     cases = [
         ("one two", None, "one two"),

@@ -11,6 +11,7 @@ from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tieout.llm.batches import share, structs, text_function
 from tieout.llm.token_tree import PRE_TOKENS, TokenTree
 
+# The tokenizer's own splitting overflows its stack on a much longer run of white space.
+_LONGEST_SAFE_RUN = 100_000
 _COUNTED_TYPE = "text string, characters array<int>, tokens array<int>, encoded bigint"
 _EDITS_TYPE = "array<struct<start bigint, end bigint, replacement string>>"
 
@@ -36,7 +39,9 @@ class ByteBpe:
 
     def count(self, text: str) -> int:
         """The number of tokens in a text. The strings of special tokens are ordinary text."""
-        return len(self._encoding.encode_ordinary(text))
+        if len(text) <= _LONGEST_SAFE_RUN:
+            return len(self._encoding.encode_ordinary(text))
+        return sum(map(len, map(self._encoding.encode_ordinary, regex.findall(PRE_TOKENS, text))))
 
 
 def count_tokens(docs: DataFrame, tokenizer: ByteBpe, text: str = "text") -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import regex
 
 # How byte-level BPE splits text into pre-tokens. No token reaches across two of them.
-PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 # The ends of pre-tokens that depend on nothing but the two characters around them. The text on
 # either side of one is tokenized the same with and without the other side.
 _FIRM_END = regex.compile(r"\p{L}(?!\p{L})|\p{N}(?!\p{N})|\P{White_Space}(?=\p{White_Space})")
