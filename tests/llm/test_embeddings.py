@@ -57,13 +57,23 @@ def test_crowded_lists_count_every_link_once(spark, as_if_crowded):
 def test_codes_rule_out_most_pairs_and_no_true_neighbour():
     random = np.random.default_rng(2)
     sample, members = np.split(unit(random.normal(size=(4400, 64))), [4000])
-    index = VectorIndex(sample, 100_000, 0.93, 0.99)
+    index = VectorIndex(sample, 28**4, 0.93, 0.99)
     probes = turned(random, members, np.full(400, 0.93))
     assert len(index.probes(probes)[0]) < 400 * 0.05 * 28**2
     possible = index.candidates(0, probes, *index.encode(members, np.zeros(400, int)))
     assert possible.diagonal().all() and possible.mean() < 0.02
 
 
+def test_an_index_for_a_billion_vectors_keeps_its_recall_with_few_probes():
+    random = np.random.default_rng(3)
+    sample, fresh = np.split(unit(random.normal(size=(17_384, 64))), [16_384])
+    index = VectorIndex(sample, 10**9, 0.93, 0.99)
+    rows, cells = index.probes(np.vstack([fresh, turned(random, fresh, np.full(1000, 0.93))]))
+    probed = np.split(cells, np.flatnonzero(np.diff(rows)) + 1)
+    met = [a[0] in b or b[0] in a for a, b in zip(probed[:1000], probed[1000:], strict=True)]
+    assert np.mean(met) > 0.975 and len(cells) < 2000 * 150
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(key, vector, 1) for key, vector in enumerate(unusable * 2)]

@@ -107,6 +107,7 @@ def _search(nodes: DataFrame, threshold: float, recall: float, most_examples: in
         ["scope", "cell"],
         lambda tiles, bounds: _link_tiles(tiles, bounds, index.value, threshold),
         _FOUND_SCHEMA,
+        visits=F.col("cell") != F.col("home"),
     )
 
 

@@ -14,7 +14,8 @@ _ITERATIONS = 6
 _DIMENSIONS_PER_CODE = 8
 _CODES = 256
 _EXAMPLES_PER_CENTROID = 16
-_VECTORS_PER_LIST = 128
+# Each probe ships a vector, so lists grow with the population as far as one task can take them.
+_SHORTEST_LIST, _LONGEST_LIST = 128, 1000
 _TRIAL_PAIRS = 4000
 # Covers the rounding of single-precision distances.
 _ROUNDING = 1e-3
@@ -78,14 +79,17 @@ class VectorIndex:
         """Fit on a `sample` in random order, for groups of up to `population` vectors."""
         self.dimensions = sample.shape[1]
         self._radius = math.sqrt(2 - 2 * threshold)
-        wanted = math.ceil(math.sqrt(population / _VECTORS_PER_LIST))
+        list_size = min(max(math.sqrt(population), _SHORTEST_LIST), _LONGEST_LIST)
+        wanted = math.ceil(math.sqrt(population / list_size))
         per_half = max(min(wanted, len(sample) // _EXAMPLES_PER_CENTROID), 1)
+        # A vector lies unusually near a centre that it helped to place, so trials take others.
+        tried, taught = sample[: len(sample) // 8 + 1], sample[len(sample) // 8 :]
         # Centres closer than the radius would only tear a group of near copies into many lists.
-        self._coarse = ProductQuantizer(sample, 2, per_half, least_gap=self._radius**2 / 2)
+        self._coarse = ProductQuantizer(taught, 2, per_half, least_gap=self._radius**2 / 2)
         residuals = sample - self._coarse.decode(self._coarse.encode(sample))
         code_count = math.ceil(self.dimensions / _DIMENSIONS_PER_CODE)
         self._fine = ProductQuantizer(residuals[: 32 * _CODES], code_count, _CODES)
-        self.slack = float(np.quantile(self._slack_needed(sample, threshold), recall)) + _ROUNDING
+        self.slack = float(np.quantile(self._slack_needed(tried, threshold), recall)) + _ROUNDING
 
     def _detours(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For each half, how much further every centroid is than the nearest one."""

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import whole_groups
@@ -22,29 +22,33 @@ def map_tiles(
     bucket: Sequence[str],
     kernel: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]],
     schema: str,
+    visits: Column | None = None,
 ) -> DataFrame:
     """The rows that `kernel` makes of batches of whole tiles, given with the tiles' bounds.
 
     `bucket` names numeric columns, and `node` must tell the rows of a bucket apart. A tile's rows
     are sorted by a new column `side`. Either all have side 0 and are to be compared with one
-    another, or those with side -1 are to be compared with those with side 1.
+    another, or those with side -1 are to be compared with those with side 1. A row that
+    only `visits` its bucket meets all that don't, but is not copied to meet the other visitors.
     """
-    size = F.col("count")
-    crowded = Lookup(
-        rows.groupBy(*bucket).count(),
-        *bucket,
-        values=[F.ceil(size / ROWS_PER_BLOCK).alias("blocks")],
-        where=size > ROWS_PER_BLOCK,
-        counted_by="count",
+    visits = F.lit(False) if visits is None else visits
+    sizes = rows.groupBy(*bucket).agg(
+        F.count("*").alias("rows"),
+        F.greatest(F.ceil(F.count_if(~visits) / ROWS_PER_BLOCK), F.lit(1)).alias("blocks"),
+        F.ceil(F.count_if(visits) / ROWS_PER_BLOCK).alias("visitor_blocks"),
     )
-    blocks = F.coalesce("blocks", F.lit(1))
-    paired = crowded.attach(rows, "left").withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))
-    )
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
+    crowded = Lookup(sizes, *bucket, where=F.col("rows") > ROWS_PER_BLOCK, counted_by="rows")
+
+    # The blocks of visitors have negative numbers. A bucket that isn't crowded is all block 0.
+    draw, other = F.xxhash64("node"), F.col("other")
+    block = F.when(visits, -1 - F.pmod(draw, "visitor_blocks")).otherwise(F.pmod(draw, "blocks"))
+    first_other = F.zeroifnull(F.when(~visits, -F.col("visitor_blocks")))
+    others = F.sequence(first_other, F.zeroifnull(F.col("blocks") - 1))
+    paired = crowded.attach(rows, "left").withColumn("other", F.explode(others))
+    own = F.zeroifnull(block)
     tiled = paired.select(
         *rows.columns,
-        (F.least(own, other) * blocks + F.greatest(own, other)).alias("tile"),
+        (F.shiftleft(F.least(own, other), 32) + F.greatest(own, other)).alias("tile"),
         F.signum(own - other).cast("tinyint").alias("side"),
     )
     tile = [*bucket, "tile"]
