@@ -1,7 +1,9 @@
 import os
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from random import Random
 from types import ModuleType
 
 import pyarrow.parquet as pq
@@ -90,3 +92,31 @@ def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
             yield
 
     return stopping
+
+
+@pytest.fixture
+def lost_outputs(spark):
+    """While the test runs, take one finished task's output away from every shuffle, once."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, holder = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    first_shuffle = spark._jsc.sc().newShuffleId() + 1
+    lost, random, over = [], Random(0), threading.Event()
+
+    def lose_outputs():
+        unseen, watched = first_shuffle, {}
+        while not over.wait(0.002):
+            while tracker.containsShuffle(unseen):
+                watched[unseen] = len(tracker.shuffleStatuses().apply(unseen).mapStatuses())
+                unseen += 1
+            for shuffle, tasks in list(watched.items()):
+                if tracker.getNumAvailableOutputs(shuffle) == tasks:
+                    del watched[shuffle]
+                    if tasks:
+                        tracker.unregisterMapOutput(shuffle, random.randrange(tasks), holder)
+                        lost.append(shuffle)
+
+    thread = threading.Thread(target=lose_outputs)
+    thread.start()
+    yield lost
+    over.set()
+    thread.join()

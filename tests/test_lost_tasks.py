@@ -1,42 +1,11 @@
 """Results stay exact when finished tasks have to run again, as after the loss of an executor."""
 
-import threading
-from random import Random
-
 import pytest
 
 from tests.comparison import assert_same_table, run_sql
 from tieout.queries.catalog import all_queries, sql_statements
 
 
-@pytest.fixture
-def lost_outputs(spark):
-    """While the test runs, take one finished task's output away from every shuffle, once."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    tracker, holder = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
-    first_shuffle = spark._jsc.sc().newShuffleId() + 1
-    lost, random, over = [], Random(0), threading.Event()
-
-    def lose_outputs():
-        unseen, watched = first_shuffle, {}
-        while not over.wait(0.002):
-            while tracker.containsShuffle(unseen):
-                watched[unseen] = len(tracker.shuffleStatuses().apply(unseen).mapStatuses())
-                unseen += 1
-            for shuffle, tasks in list(watched.items()):
-                if tracker.getNumAvailableOutputs(shuffle) == tasks:
-                    del watched[shuffle]
-                    if tasks:
-                        tracker.unregisterMapOutput(shuffle, random.randrange(tasks), holder)
-                        lost.append(shuffle)
-
-    thread = threading.Thread(target=lose_outputs)
-    thread.start()
-    yield lost
-    over.set()
-    thread.join()
-
-
 @pytest.mark.slow
 @pytest.mark.parametrize(
     "name",
@@ -49,6 +18,7 @@ def lost_outputs(spark):
         "reversal_pairs",
         "folded_key_matches",
         "break_cases",
+        "trace_unsettled_funds",
         "status_history",
         "stream_duplicate_alerts",
     ],
