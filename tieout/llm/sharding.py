@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tieout.llm.transfers import Transfer, apportion, plan_transfers
 from tieout.scale.lookups import Lookup
 from tieout.scratch import scratch_scope
-from tieout.storage import list_names, literal_path, move, read_text, write_text
+from tieout.storage import list_names, move, read_text, write_text
 
 UNASSIGNED = -1
 
@@ -127,7 +127,7 @@ class ShardSet:
             raise FileNotFoundError(f"{self.folder} holds no shards")
         if not blocks:
             return self.spark.createDataFrame([], self._schema)
-        paths = (literal_path(f"{self.folder}/{block.path}") for block in blocks)
+        paths = (f"{self.folder}/{block.path}" for block in blocks)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
     def _commit(self, kept: list[Block], rows: DataFrame, extents: pa.Table) -> None:
