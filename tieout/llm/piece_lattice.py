@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from tieout.llm.arrays import bounds_of, equal_runs, ranges
 from tieout.llm.batches import binaries, bytes_of
-from tieout.llm.piece_vocabulary import PieceVocabulary
+from tieout.llm.piece_vocabulary import Matches, PieceVocabulary
 
 # This byte is never part of UTF-8, so no piece reaches across it.
 _WALL = b"\xff"
@@ -26,57 +26,79 @@ class Lattice:
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         data, self.bounds = bytes_of(spaced)
         starts_word = np.zeros(len(data) + 1, bool)
-        if not vocabulary.spans_words:
-            starts_word[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        starts_word[1:-1] = vocabulary.splits(data)
         starts_word[self.bounds] = True
         word_bounds = np.flatnonzero(starts_word)
         words = binaries(word_bounds, data).dictionary_encode()
         letters, first_nodes = bytes_of(words.dictionary, _WALL)
         self.node_at = ranges(first_nodes[words.indices.to_numpy()], np.diff(word_bounds))
 
-        sources, self.lengths, self.pieces = vocabulary.matches(letters)
-        self.edge_bounds = equal_runs(sources)
+        matches = vocabulary.matches(letters)
+        self._degrees, longest = np.zeros((2, len(letters)), np.uint16)
+        for length, starts, _ in matches:
+            self._degrees[starts] += 1
+            longest[starts] = length
         nodes = np.arange(len(letters))
-        reach = np.maximum.accumulate(nodes + self.lengths[self.edge_bounds[:-1]])
-        is_joint = np.concatenate([[True], reach == nodes + 1])
+        is_joint = np.concatenate([[True], np.maximum.accumulate(nodes + longest) == nodes + 1])
         # No piece crosses a joint, so the stretches between joints are cut independently.
-        self.joints = np.append(np.flatnonzero(is_joint[self.node_at]), len(data))
+        self.joints = np.append(np.flatnonzero(is_joint.take(self.node_at)), len(data))
 
-        weights = (alpha * vocabulary.scores).take(self.pieces)
-        self.log_chances = self._given_node(weights, sources, is_joint)
-        self.chances = np.exp(self.log_chances)
-
-    def _given_node(
-        self, weights: np.ndarray, sources: np.ndarray, is_joint: np.ndarray
-    ) -> np.ndarray:
-        """The backward pass, taking together all nodes that are equally far from the next joint."""
         joints = np.flatnonzero(is_joint)
-        distances = np.repeat(joints[1:], np.diff(joints)) - np.arange(len(is_joint) - 1)
-        distances = distances.astype(np.min_scalar_type(distances.max(initial=0)))
-        nearest_first = np.argsort(distances, kind="stable")
-        targets, degrees = sources + self.lengths, np.diff(self.edge_bounds)
-        totals, ahead = np.zeros((2, len(is_joint)))
-        for start, end in pairwise(equal_runs(distances[nearest_first]).tolist()):
-            nodes = nearest_first[start:end]
-            edges = ranges(self.edge_bounds[nodes], degrees[nodes])
-            through = weights[edges] + ahead[targets[edges]]
-            totals[nodes] = total = np.logaddexp.reduceat(through, bounds_of(degrees[nodes])[:-1])
-            ahead[nodes] = total * ~is_joint[nodes]
-        return weights + ahead[targets] - totals[sources]
+        distances = np.repeat(joints[1:], np.diff(joints)) - nodes
+        distances = distances.astype(np.min_scalar_type(distances.max()))
+        order = np.argsort(distances, kind="stable")
+        edge_bounds = self._lay_out(matches, order)
+        levels = equal_runs(distances.take(order))
+        self._weigh(alpha * vocabulary.scores, order, levels, edge_bounds, is_joint)
+
+    def _lay_out(self, matches: list[Matches], order: np.ndarray) -> np.ndarray:
+        """Store the edges by node in this order, longest first, and return the nodes' bounds."""
+        bounds = bounds_of(self._degrees.take(order))
+        self.first_edges = np.empty(len(order), np.int64)
+        self.first_edges[order] = bounds[1:]
+        self.lengths, self.pieces = np.empty(bounds[-1], np.uint16), np.empty(bounds[-1], np.int32)
+        for length, starts, pieces in matches:
+            self.first_edges[starts] = edges = self.first_edges.take(starts) - 1
+            self.lengths[edges], self.pieces[edges] = length, pieces
+        return bounds
+
+    def _weigh(
+        self,
+        scores: np.ndarray,
+        order: np.ndarray,
+        levels: np.ndarray,
+        edge_bounds: np.ndarray,
+        is_joint: np.ndarray,
+    ) -> None:
+        """The backward pass. A level is all the nodes that are equally far from the next joint."""
+        degrees = np.diff(edge_bounds)
+        self.log_chances, ahead = scores.take(self.pieces), np.zeros(len(is_joint))
+        for start, end in pairwise(levels.tolist()):
+            nodes, edges = order[start:end], slice(edge_bounds[start], edge_bounds[end])
+            through = self.log_chances[edges]
+            through += ahead.take(nodes.repeat(degrees[start:end]) + self.lengths[edges])
+            totals = np.logaddexp.reduceat(through, edge_bounds[start:end] - edges.start)
+            through -= totals.repeat(degrees[start:end])
+            ahead[nodes] = totals * ~is_joint.take(nodes)
+        # A node's last edge takes whatever the others leave, so that rounding can't lead past it.
+        self._shares = np.exp(self.log_chances)
+        self._shares[edge_bounds[1:] - 1] = np.inf
 
     def draw(self, nodes: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
         """An edge out of each node, by inverting the edges' cumulative chances."""
-        edges, last = self.edge_bounds[nodes], self.edge_bounds[nodes + 1] - 1
-        left = uniforms - self.chances[edges]
-        going = np.flatnonzero((left > 0) & (edges < last))
+        edges = self.first_edges.take(nodes)
+        left = uniforms - self._shares.take(edges)
+        going = np.flatnonzero(left > 0)
+        moved, left = edges.take(going), left.take(going)
         while len(going):
-            edges[going] = moved = edges[going] + 1
-            left[going] = still = left[going] - self.chances[moved]
-            going = going[(still > 0) & (moved < last[going])]
+            edges[going] = moved = moved + 1
+            left -= self._shares.take(moved)
+            further = np.flatnonzero(left > 0)
+            going, moved, left = going.take(further), moved.take(further), left.take(further)
         return edges
 
     def fans(self, nodes: np.ndarray) -> np.ndarray:
         """A row for each node with the log-chances of its edges, padded with minus infinity."""
-        edges = self.edge_bounds[nodes, None] + np.arange(np.diff(self.edge_bounds).max())
-        inside = edges < self.edge_bounds[nodes + 1, None]
-        return np.where(inside, self.log_chances.take(edges, mode="clip"), -np.inf)
+        places = np.arange(self._degrees.max())
+        log_chances = self.log_chances.take(self.first_edges[nodes, None] + places, mode="clip")
+        return np.where(places < self._degrees[nodes, None], log_chances, -np.inf)

@@ -14,11 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tieout.llm.arrays import owners, ranges, scramble
+from tieout.llm.arrays import bounds_of, owners, ranges, scramble
 from tieout.llm.piece_lattice import Lattice
 
 # Log-probabilities are summed as whole multiples of this, so no text's sums depend on another's.
 _UNIT = 2.0**-28
+# Beside a step whose log-chance is below minus _DOUBT lies a branch with one above -7. Noise from
+# 52 bits lies between -4 and 37, so that branch beats any whose beginning is _HOPELESS less likely.
+_DOUBT, _HOPELESS = 1e-3, 48
 _STEP, _PASSED_BY, _ROOT = range(3)
 
 # The paths that follow an earlier `path` up to a `position` and then take an edge not yet taken.
@@ -64,19 +67,24 @@ class PerturbedSearch:
 
         positions = np.flatnonzero(path >= 0)
         edges, bounds = path[positions], np.searchsorted(positions, self._lattice.bounds)
-        steps = np.rint(self._lattice.log_chances.take(edges) / _UNIT).astype(np.int64)
-        sums = np.concatenate([[0], np.cumsum(steps)])
-        before = (sums[:-1] - np.repeat(sums[bounds[:-1]], np.diff(bounds))) * _UNIT
+        log_chances = self._lattice.log_chances.take(edges)
+        sums = bounds_of(np.rint(log_chances / _UNIT).astype(np.int64))
 
-        with np.errstate(divide="ignore"):
-            aside = np.log1p(-self._lattice.chances.take(edges))
         forks = np.searchsorted(positions, popped["position"][texts])
-        aside[ranges(bounds[texts], forks - bounds[texts])] = -np.inf
-        aside[forks] = np.logaddexp.reduce(still_open[texts], axis=1)
-        noise = _gumbel(self._uniforms(_PASSED_BY, owners(bounds), positions))
-        bounds = np.append(bounds[texts], len(edges))
-        self._push(texts, before + aside + noise, positions, bounds, popped["priority"][texts])
+        counts = np.minimum(self._horizons(sums, forks), bounds[texts + 1]) - forks
+        steps, step_bounds = ranges(forks, counts), bounds_of(counts)
+        step_texts = texts.repeat(counts)
+        with np.errstate(divide="ignore"):
+            aside = np.log(-np.expm1(log_chances[steps]))
+        aside[step_bounds[:-1]] = np.logaddexp.reduce(still_open[texts], axis=1)
+        passed_by = (sums[steps] - sums[bounds[step_texts]]) * _UNIT + aside
+        noise = _gumbel(self._uniforms(_PASSED_BY, step_texts, positions[steps]))
+        self._push(
+            texts, passed_by + noise, positions[steps], step_bounds, popped["priority"][texts]
+        )
         self._forks.append((popped["position"], still_open))
+
+        bounds = np.append(bounds[texts], len(edges))
         return Paths(texts, self._lattice.pieces.take(edges), bounds, np.diff(sums[bounds]) * _UNIT)
 
     def log_inclusion(self, paths: Paths) -> np.ndarray:
@@ -97,7 +105,7 @@ class PerturbedSearch:
         fans = lattice.fans(nodes)
         for number, (fork_positions, still_open) in enumerate(self._forks):
             own = texts[popped["path"][texts] == number]
-            taken = self._edges[number, popped["position"][own]] - lattice.edge_bounds[nodes[own]]
+            taken = self._edges[number, popped["position"][own]] - lattice.first_edges[nodes[own]]
             fans[own, taken] = -np.inf
             again = own[popped["position"][own] == fork_positions[own]]
             fans[again] = still_open[again]
@@ -106,7 +114,7 @@ class PerturbedSearch:
         drawn = cumulative[:, -1] + np.log(self._uniforms(_STEP, texts, at))
         choices = (cumulative < drawn[:, None]).sum(axis=1)
         fans[texts, choices] = -np.inf
-        path[at] = lattice.edge_bounds[nodes[texts]] + choices
+        path[at] = lattice.first_edges[nodes[texts]] + choices
         resume = lattice.bounds[1:].copy()
         resume[texts] = at + lattice.lengths[path[at]]
         return fans, resume
@@ -116,9 +124,18 @@ class PerturbedSearch:
         lattice, texts = self._lattice, self._stretch_texts
         at, ends = np.maximum(lattice.joints[:-1], resume[texts]), lattice.joints[1:]
         while len(going := np.flatnonzero(at < ends)):
-            at, ends, texts = at[going], ends[going], texts[going]
-            path[at] = edges = lattice.draw(lattice.node_at[at], self._uniforms(_STEP, texts, at))
-            at += lattice.lengths[edges]
+            at, ends, texts = at.take(going), ends.take(going), texts.take(going)
+            edges = lattice.draw(lattice.node_at.take(at), self._uniforms(_STEP, texts, at))
+            path[at] = edges
+            at += lattice.lengths.take(edges)
+
+    def _horizons(self, sums: np.ndarray, forks: np.ndarray) -> np.ndarray:
+        """The step after each fork from which no noise can lift a branch among the best."""
+        doubtful = np.append(np.flatnonzero(np.diff(sums) < -_DOUBT / _UNIT), len(sums) - 1)
+        enough = np.searchsorted(doubtful, forks, "right") + self._most_paths
+        return np.searchsorted(
+            -sums, int(_HOPELESS / _UNIT) - sums[doubtful.take(enough, mode="clip")]
+        )
 
     def _push(
         self,

@@ -1,6 +1,8 @@
 """A SentencePiece vocabulary as arrays: the pieces' bytes, their log-probabilities and a trie."""
 
 from collections import defaultdict
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,14 @@ _SPACE_MARK = "▁"
 _PROBE = " Ａ  ﬁ\t"
 
 
+class Matches(NamedTuple):
+    """Where pieces of one length start in some bytes, and which they are."""
+
+    length: int
+    starts: np.ndarray
+    pieces: np.ndarray
+
+
 class PieceVocabulary:
     """The pieces of a model that has byte fallback and leaves text as it is.
 
@@ -33,8 +43,9 @@ class PieceVocabulary:
         ordinary = [piece for piece in range(len(model)) if not any(is_(piece) for is_ in special)]
         for piece in ordinary:
             spellings[piece] = model.id_to_piece(piece).replace(_SPACE_MARK, " ").encode()
-        self.spellings = pa.array(spellings, pa.binary())
-        self.spans_words = any(b" " in spelling.lstrip(b" ") for spelling in spellings)
+        self._spellings = pa.array([*spellings, b""], pa.binary())
+        pairs = [a << 8 | b for spelling in spellings for a, b in pairwise(spelling)]
+        self._in_no_piece = np.bincount(pairs, minlength=2**16) == 0
 
         self.scores = np.array([model.get_score(piece) for piece in range(len(model))])
         if (self.scores == np.round(self.scores)).all():
@@ -61,41 +72,41 @@ class PieceVocabulary:
                 self._parents[base + byte] = states[prefix]
         self._pieces[[states[spelling] for spelling in pieces]] = list(pieces.values())
 
-    def matches(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, length and id of every piece in UTF-8 `data`, by start and longest first.
+    def splits(self, data: np.ndarray) -> np.ndarray:
+        """For every two neighbouring bytes, whether no piece at all could hold both."""
+        return self._in_no_piece.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
+    def matches(self, data: np.ndarray) -> list[Matches]:
+        """All the pieces in UTF-8 `data`, shortest first.
 
         The data must end with a byte that no piece has. A character that is no piece by itself
         matches byte by byte.
         """
         found = []
-        begins_character = data >> 6 != 0b10
+        continues_character = data >> 6 == 0b10
         starts, states = np.arange(len(data)), np.zeros(len(data), np.int32)
         in_first_character, falls_back = np.ones((2, len(data)), bool)
-        while len(starts):
-            length = len(found) + 1
-            children = self._bases.take(states) + data.take(starts + (length - 1))
-            alive = np.flatnonzero(self._parents.take(children) == states)
+        for length in count(1):
+            children = self._bases.take(states) + data[length - 1 :].take(starts)
+            if not len(alive := np.flatnonzero(self._parents.take(children) == states)):
+                break
             starts, states = starts.take(alive), children.take(alive)
             pieces = self._pieces.take(states)
             whole = np.flatnonzero(pieces >= 0)
-            matched = starts.take(whole)
-            found.append((matched, np.full(len(whole), length, np.int32), pieces.take(whole)))
-            falls_back[matched[in_first_character[matched]]] = False
-            in_first_character[:-length] &= ~begins_character[length:]
+            found.append(Matches(length, matched := starts.take(whole), pieces.take(whole)))
+            falls_back[matched[in_first_character.take(matched)]] = False
+            in_first_character[:-length] &= continues_character[length:]
         lone = np.flatnonzero(falls_back)
-        found.insert(0, (lone, np.ones(len(lone), np.int32), self.byte_ids[data[lone]]))
-        starts, lengths, pieces = map(np.concatenate, zip(*reversed(found), strict=True))
-        order = np.argsort(starts, kind="stable")
-        return starts.take(order), lengths.take(order), pieces.take(order).astype(np.int32)
+        return [Matches(1, lone, self.byte_ids[data[lone]]), *found]
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids spells, less the space that encoding puts first.
 
         Control ids, null ids and ids outside the vocabulary spell nothing. A null list stays null.
         """
-        flat = ids.values.fill_null(-1).to_numpy()
-        known = pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings)))
-        spelled = pa.ListArray.from_arrays(ids.offsets, self.spellings.take(known).fill_null(b""))
+        flat, nothing = ids.values.fill_null(-1).to_numpy(), len(self._spellings) - 1
+        known = np.where((flat < 0) | (flat > nothing), nothing, flat)
+        spelled = pa.ListArray.from_arrays(ids.offsets, self._spellings.take(known))
         joined = pc.if_else(ids.is_valid(), pc.binary_join(spelled, b""), None)
         trimmed = pc.binary_replace_slice(joined, 0, 1, b"")
         return pc.if_else(pc.starts_with(joined, " "), trimmed, joined)
