@@ -1,6 +1,6 @@
-"""Column expressions that several corpus operators share."""
+"""Expressions that several corpus operators share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,12 @@ def identity(key: str, text: str) -> list[Column]:
     return [F.xxhash64(key), F.xxhash64(text)]
 
 
+def one_per(rows: DataFrame, *keys: str) -> DataFrame:
+    """Any one row for each key. Spark drops the surplus rows of a task before it shuffles them."""
+    repeat = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return rows.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
+
+
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends on nothing except the values."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)

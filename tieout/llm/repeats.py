@@ -31,7 +31,7 @@ from tieout.llm.batches import (
     text_function,
     whole_groups,
 )
-from tieout.llm.columns import identity, utf8_bytes
+from tieout.llm.columns import identity, one_per, utf8_bytes
 from tieout.llm.strips import DIGEST, OWNER, STRIP_SCHEMA, cut_strips
 from tieout.llm.suffix_array import Strip, SuffixArray
 from tieout.scale.lookups import Lookup
@@ -85,7 +85,7 @@ def remove_repeats(
     folder = scratch_folder(spark, "repeats")
     with scratch_scope(spark):
         found = _findings(owned_texts(docs, key, text), min_bytes, _coverage)
-        spans = F.collect_list(F.struct("start", "end")).alias("spans")
+        spans = F.collect_set(F.struct("start", "end")).alias("spans")
         by_owner = stage_in(spark, found.groupBy(*OWNER).agg(spans), folder)
 
     rows = docs.select(*identity(key, text), F.struct("*")).toDF(*OWNER, "row")
@@ -163,7 +163,7 @@ def _with_bytes(strips: DataFrame, texts: DataFrame) -> DataFrame:
     distinct = strips.groupBy(*DIGEST, *facts).agg(F.sum("copies").alias("copies"), place)
     wanted = F.sort_array(F.collect_list(F.struct("start", *DIGEST, *facts, "copies")))
     by_owner = distinct.select("*", "place.*").groupBy(*OWNER).agg(wanted.alias("wanted"))
-    sources = texts.select(*OWNER, "text").join(by_owner.hint("shuffle_hash"), OWNER)
+    sources = one_per(texts.select(*OWNER, "text"), *OWNER).join(by_owner, OWNER)
     # Slicing before the rows multiply keeps a long text from being copied for each of its strips.
     filled = F.transform(
         "wanted",
@@ -177,12 +177,11 @@ def _scan(
 ) -> Iterator[pa.RecordBatch]:
     for rows, bounds in whole_groups(batches, ["core"]):
         strips = list(map(Strip, *(rows[name].to_pylist() for name in Strip._fields)))
-        found = []
-        for start, end in pairwise(bounds.tolist()):
-            # A repeated row hands in the same strip again.
-            row_of = {strips[row]: row for row in range(start, end)}
-            numbers = list(row_of.values())
-            found += [(numbers[strip], *span) for strip, *span in report(list(row_of), length)]
+        found = [
+            (start + strip, *span)
+            for start, end in pairwise(bounds.tolist())
+            for strip, *span in report(strips[start:end], length)
+        ]
         if found:
             at, starts, ends, names = zip(*found, strict=True)
             spans = {"start": starts, "end": ends, "repeat_id": pa.array(names, pa.string())}

@@ -71,7 +71,7 @@ class ShardSet:
         rows = rows.select(
             F.coalesce(shard, F.lit(UNASSIGNED)).cast("int").alias("shard"),
             F.greatest(size.cast("bigint"), F.lit(1)).alias("size"),
-            F.xxhash64(key).alias("draw"),
+            F.xxhash64(key, size).alias("draw"),
             F.struct("*").alias("row"),
         )
         with scratch_scope(self.spark):

@@ -15,14 +15,14 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tieout.llm.arrays import bounds_of, owners, ranges
 from tieout.llm.batches import bytes_of, text_function
 from tieout.llm.clusters import cluster_leaders
-from tieout.llm.columns import utf8_bytes
+from tieout.llm.columns import one_per, utf8_bytes
 from tieout.llm.tiles import Forest, map_tiles
 from tieout.scale.lookups import Lookup
 from tieout.scratch import stage
@@ -81,9 +81,7 @@ def drop_near_duplicates(
     groups = _groups(docs, key, text, shingle_words, max_distance)
     leaders = groups.where(F.col("document") == F.col("leader")).select("document").distinct()
     rows = docs.select(_document(key, text), F.struct("*").alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    once = rows.withColumn("repeat", repeat).where("repeat = 1")
-    return once.join(leaders, "document", "left_semi").select("row.*")
+    return one_per(rows, "document").join(leaders, "document", "left_semi").select("row.*")
 
 
 def _document(key: str, text: str) -> Column:
