@@ -15,11 +15,13 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Mapping
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.llm.arrays import bounds_of
 from tieout.llm.transfers import Transfer, apportion, plan_transfers
 from tieout.scale.lookups import Lookup
 from tieout.scratch import scratch_scope
@@ -75,13 +77,10 @@ class ShardSet:
             F.struct("*").alias("row"),
         )
         with scratch_scope(self.spark):
-            parts = F.ceil(F.sum("size") / block_bytes).alias("parts")
-            totals = rows.groupBy("shard").agg(parts, F.count("*").alias("rows"))
-            counted = Lookup(totals, "shard", values=["parts"], counted_by="rows").attach(rows)
-            spread = counted.withColumn("part", F.pmod("draw", "parts"))
-            in_part = Window.partitionBy("shard", "part").orderBy("draw", "size")
+            spread, part_count = _in_parts(rows, block_bytes)
+            in_part = Window.partitionBy("part").orderBy("draw", "size")
             so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            numbered = spread.withColumns(
+            numbered = spread.repartitionById(part_count, "part").withColumns(
                 {
                     "slot": F.row_number().over(in_part) - 1,
                     "offset": F.sum("size").over(so_far) - F.col("size"),
@@ -172,6 +171,21 @@ class ShardSet:
         return f"{self.folder}/layouts/{self._version + ahead:06}.json"
 
 
+def _in_parts(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Cut the shards into parts that are small enough, and enough to keep all tasks busy.
+
+    Returns the rows with their `part`, numbered across all shards, and how many parts there are.
+    """
+    spark = rows.sparkSession
+    totals = rows.groupBy("shard").agg(F.sum("size").alias("bytes")).toArrow().sort_by("shard")
+    sizes, tasks = totals["bytes"].to_numpy(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = np.ceil(sizes / min(block_bytes, sizes.sum() / tasks)).astype(np.int64)
+    table = pa.table({"shard": totals["shard"], "first": bounds_of(parts)[:-1], "parts": parts})
+    part = (F.col("first") + F.pmod("draw", "parts")).cast("int")
+    placed = Lookup(spark.createDataFrame(table), "shard").attach(rows)
+    return placed.withColumn("part", part), max(int(parts.sum()), 1)
+
+
 def _extents(rows: DataFrame) -> pa.Table:
     """For each part of each shard, in order: its `rows` and `bytes`, its first slot and offset."""
     parts = rows.groupBy("shard", "part").agg(
