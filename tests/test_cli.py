@@ -46,6 +46,7 @@ def tables(spark, tmp_path):
 
 def test_all_equals_data_followed_by_reconcile(run, data_dir, tmp_path, capsys):
     books = {"tables": data_dir / "sf0.001", "data_dir": tmp_path / "data", "seed": 7}
+    books["mix"] = "6:5:3:4"
     assert run("data", **books) == 0
     assert run("reconcile", data_dir=tmp_path / "data", out_dir=tmp_path / "apart") == 0
     assert "At-risk amount" in capsys.readouterr().out
@@ -53,7 +54,7 @@ def test_all_equals_data_followed_by_reconcile(run, data_dir, tmp_path, capsys):
     assert run("all", **books, out_dir=tmp_path / "together") == 0
     assert capsys.readouterr().out.count(" 0 missed") == 5
     apart, together = (read_csv(tmp_path / out / "breaks.csv") for out in ("apart", "together"))
-    assert apart and apart == together
+    assert len(apart) == 18 and apart == together
 
 
 def test_broken_books_fail_unless_the_run_is_lenient(run, tmp_path, capsys):
@@ -75,7 +76,7 @@ def test_a_senseless_tolerance_is_a_usage_error(run, tolerance):
 def test_a_senseless_mix_is_a_usage_error(run, mix, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("data", tables="any", mix=mix)
-    assert "not five possible proportions" in capsys.readouterr().err
+    assert "neither four counts nor five possible proportions" in capsys.readouterr().err
 
 
 def test_a_missing_file_is_named(run, tmp_path, capsys):

@@ -23,7 +23,7 @@ def test_any_cut_order_and_repetition_of_batches_gives_one_full_run(spark, mixed
 def test_catching_up_resumes_with_the_first_unfinished_month(spark, tmp_path, stop_before_commit):
     books = sides(spark, transaction("A"), [record("A", received_at=at(40))])
     table = OutcomeTable(spark, str(tmp_path))
-    with stop_before_commit(stored_table, ".2026-02-01"):
+    with stop_before_commit(stored_table, "of-2026-02-01"):
         table.catch_up(*books)
     assert table.read().first().status == "STUCK_UNSETTLED"
 

@@ -57,6 +57,11 @@ def test_the_key_overlap_shuffles_only_sketches(spark, books, plan_of):
     assert "partial_hll_sketch_agg" in plan.partition("hashpartitioning")[2]
 
 
+def test_the_prescreen_scans_each_side_once_and_sums_nothing(spark, books, plan_of):
+    plan = plan_of(all_queries()["orphan_prescreen"](spark, books.folder))
+    assert plan.count("FileScan") == 2 and not re.search(r"sum\(|Sort", plan)
+
+
 def test_matching_prunes_columns_pushes_filters_and_combines_before_the_shuffle(books, plan_of):
     after_shuffle, before_shuffle = plan_of(books.outcomes).split("Exchange")
     assert "HashAggregate" in after_shuffle and "partial_sum" in before_shuffle

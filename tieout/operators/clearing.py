@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.domain import TOTAL_TYPE
 from tieout.functions.keys import folded
 from tieout.functions.money import agree, total
-from tieout.functions.rows import is_break, is_leg, is_settled, smallest
+from tieout.functions.rows import is_break, is_settled, smallest
 from tieout.operators.matching import classify, match_keys, merged_totals
 from tieout.operators.posting import balanced_legs
 from tieout.scale.lookups import Lookup

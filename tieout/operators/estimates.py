@@ -9,7 +9,6 @@ from tieout.functions.money import or_zero
 from tieout.functions.rows import is_leg
 from tieout.functions.shapes import unfold
 from tieout.operators.matching import breaks, feed_totals, stack
-from tieout.scale.lookups import Lookup
 from tieout.scratch import checkpoint
 
 # Percentiles are off by at most one rank in this many.
@@ -87,13 +86,12 @@ def rolling_activity(legs: DataFrame, window_days: int = 30) -> DataFrame:
 
 
 def orphan_prescreen(legs: DataFrame, records: DataFrame) -> DataFrame:
-    """The feed keys that have no legs, found by shuffling nothing but 8-byte hashes of keys.
+    """The feed keys that have no legs, from one scan of each side.
 
-    A collision of hashes can hide an orphan but never invent one.
+    Of the ledger, the larger side, nothing is summed and only 8-byte hashes of keys are shuffled. A
+    collision of hashes can hide an orphan but never invent one.
     """
     tag = F.xxhash64("txn_id").alias("tag")
-    tags = stack(legs, records).groupBy(tag)
-    counts = tags.agg(F.count("side").alias("legs"), F.count("*").alias("rows"))
-    unbooked = Lookup(counts, "tag", where=F.col("legs") == 0, counted_by="rows")
-    totals = unbooked.keep(records.select("*", tag)).groupBy("txn_id").agg(*feed_totals())
+    booked = legs.select(tag).distinct().hint("shuffle_hash")
+    totals = records.groupBy("txn_id").agg(*feed_totals(), tag).join(booked, "tag", "left_anti")
     return totals.select("txn_id", "record_count", or_zero("settled_amount").alias("break_amount"))

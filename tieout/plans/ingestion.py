@@ -5,18 +5,12 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.domain import Layout
 from tieout.functions.times import instant
-from tieout.operators.validation import (
-    REJECTED,
-    rejected_rows,
-    rejection,
-    require_none_rejected,
-    screened_rows,
-)
+from tieout.operators.validation import REJECTED, rejection, require_none_rejected, screened_rows
 from tieout.scratch import scratch_scope
 from tieout.sources.csv_files import read_cells
 from tieout.sources.stored_table import StoredTable
@@ -58,8 +52,7 @@ class Ingestion:
 
     def read_quarantine(self) -> DataFrame:
         """The invalid rows with their cells, their file and the fields at fault."""
-        invalid = self.table.read().where(F.col("zone") == _QUARANTINE)
-        return invalid.select(*rejection(self.layout), "received_at")
+        return self._quarantined(self.table.read())
 
     def load(self, source: str, *, strict: bool = True) -> list[str]:
         """Load the files at `source` that are not in the table yet, and return their paths.
@@ -79,20 +72,22 @@ class Ingestion:
         return self.spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
 
     def _store(self, files: list[str], strict: bool) -> None:
-        raw, counts = self._read_files(files), Observation()
         zone = F.when(F.col(REJECTED).isNull(), _VALID).otherwise(_QUARANTINE)
-        rows = screened_rows(raw, self.layout).withColumn("zone", zone)
+        rows = screened_rows(self._read_files(files), self.layout).withColumn("zone", zone)
         listed = self._listing(files).withColumn("zone", F.lit(_FILES))
-        batch = rows.unionByName(listed, allowMissingColumns=True)
-
-        def check() -> None:
-            if strict:
-                rejected = rejected_rows(raw, self.layout)
-                require_none_rejected(rejected, self.layout, counts.get["invalid"])
-
-        label = hashlib.sha256("\n".join(files).encode()).hexdigest()
-        counted = batch.observe(counts, F.count(REJECTED).alias("invalid"))
-        self.table.append(label, counted, check=check)
+        self.table.append(
+            hashlib.sha256("\n".join(files).encode()).hexdigest(),
+            rows.unionByName(listed, allowMissingColumns=True),
+            check=self._require_all_valid if strict else None,
+        )
+
+    def _require_all_valid(self, batch: DataFrame) -> None:
+        rejected = self._quarantined(batch)
+        require_none_rejected(rejected, self.layout, rejected.count())
+
+    def _quarantined(self, rows: DataFrame) -> DataFrame:
+        invalid = rows.where(F.col("zone") == _QUARANTINE)
+        return invalid.select(*rejection(self.layout), "received_at")
 
     def _read_files(self, files: list[str]) -> DataFrame:
         columns = [*self.layout.columns, "received_at"]

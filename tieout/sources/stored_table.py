@@ -25,6 +25,8 @@ from tieout.errors import InputRefused
 from tieout.functions.shapes import no_rows
 from tieout.storage import exists, locate, move, read_text, size_in_bytes, write_text
 
+Check = Callable[[DataFrame], None]
+
 # By table, the batches that this process wrote and when each was last in use. It removes no others.
 _written_here: dict[str, dict[int, float]] = defaultdict(dict)
 
@@ -78,11 +80,11 @@ class StoredTable:
         return self._latest().note
 
     def append(
-        self, label: str, rows: DataFrame, note: str = "", check: Callable[[], None] = lambda: None
+        self, label: str, rows: DataFrame, note: str = "", check: Check | None = None
     ) -> None:
         """Add rows. The `note` is a short text that becomes visible together with them.
 
-        `check` runs once the rows are written. If it raises `InputRefused`, they are taken back.
+        `check` is given the rows once written. If it raises `InputRefused`, they are taken back.
         """
         self._add(label, rows, note, F.lit(False), check)
 
@@ -106,7 +108,7 @@ class StoredTable:
         rows: DataFrame,
         note: str,
         expired: Column,
-        check: Callable[[], None] = lambda: None,
+        check: Check | None = None,
     ) -> None:
         if self.has(label):
             return
@@ -157,7 +159,7 @@ class StoredTable:
         rows: DataFrame,
         note: str,
         kept: list[int],
-        check: Callable[[], None] = lambda: None,
+        check: Check | None = None,
     ) -> None:
         # A job that stopped may have left a folder with the next number.
         numbers = count(max(latest.batches, default=-1) + 1)
@@ -167,7 +169,8 @@ class StoredTable:
         rows.write.parquet(self._folder(number), partitionBy=list(self.partition_by))
         _written_here[self.path][number] = time.monotonic()
         try:
-            check()
+            if check:
+                check(self._versions([number]))
         except InputRefused:
             self._remove_own(number)
             raise
