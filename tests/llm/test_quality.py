@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, with_clashing_columns
 from tests.rows import frame
