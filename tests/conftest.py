@@ -24,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session that keeps its shuffle partitions, so that even tiny tables are split."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Tiny jobs end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.driver.memory": "4g",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",

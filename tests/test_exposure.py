@@ -59,7 +59,8 @@ def test_only_the_opening_balance_is_revalued(spark):
     rates = euro_rates(spark, {"2026-01-30": "1.10", "2026-02-27": "1.25"})
     rows = [leg("A", amount="100", date=f"2026-0{month}-05", currency="EUR") for month in (1, 2)]
     legs, _ = sides(spark, rows, [])
-    assert lines(revalue_balances(legs, rates).drop("code", "currency", "usd_rate")) == [
+    revalued = revalue_balances(legs, rates, through=date(2026, 2, 28))
+    assert lines(revalued.drop("code", "currency", "usd_rate")) == [
         "2026-01-31 100.00 110.00 0.00",
         "2026-02-28 200.00 250.00 15.00",
     ]

@@ -136,6 +136,7 @@ def test_each_kind_of_set_is_found(spark):
         ("SAME_PARTIES", "a 10 1, a 20 1", "NOREF 30.01 2", ""),
         ("SAME_PARTIES", "a 100 1, a 200 2", "NOREF 300 3", ""),
         ("SAME_PARTIES", "a 1000 1", "NOREF 600 2, NOREF 400 3, NOREF 5 60", "5"),
+        ("SAME_PARTIES", "a 820 1", ", ".join(f"SUM {part} 3" for part in range(1, 41)), ""),
         ("ANY_ITEMS", "a 5000 1", "one 2000 2, two 3000 2", ""),
         ("ANY_ITEMS", "a 11 1, b 32 2", "one 20 3, two 23 4", ""),
         (None, "a 999 1", "NOREF 998.98 2, TOO-LATE 999 9", ""),

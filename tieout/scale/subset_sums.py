@@ -3,16 +3,19 @@
 import math
 import sys
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# A search lists at most this many subsets of one size that begin with the same item, and looks at
-# no more pairs of subsets for two sizes. A block that would need more is reported as incomplete.
+# A search lists at most this many subsets of one size that begin with the same item, and holds at
+# most so many items in candidate matches. A block that would need more is reported as incomplete.
 SUBSETS_PER_ITEM = 1000
-PAIRS_PER_SHAPE = 2_000_000
+CANDIDATE_ITEMS = 8_000_000
+_CANDIDATES_PER_STEP = 2000
+# Fills the rows of sets that are smaller than others in their array. It is free and has no amount.
+_NO_ITEM = -1
 
 # This module travels with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,24 +28,47 @@ def _extended(lows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class _Side:
-    """The free items of one side, and their subsets that lie within `max_lag` days."""
+    """The sets of one side's items that lie within `max_lag` days, as arrays with a row for each.
+
+    A row begins with its earliest item and ends with its latest.
+    """
 
     def __init__(self, items: np.ndarray, times: np.ndarray, max_lag: int) -> None:
         self._items = items[np.argsort(times[items], kind="stable")]
-        self._times, self._max_lag = times, max_lag
-
-    def subsets(self, size: int, free: np.ndarray) -> tuple[np.ndarray, bool]:
-        """A row of items in order of time for each subset, and whether any had to be left out."""
-        items = self._items[free[self._items]]
-        times, places = self._times[items], np.arange(len(items))
-        window_ends = np.searchsorted(times, times + self._max_lag, "right")
-        ways = np.array([math.comb(later, size - 1) for later in window_ends - places - 1], float)
-        chosen = places[(ways > 0) & (ways <= SUBSETS_PER_ITEM), None]
+        self._times = times[self._items]
+        self._window_ends = np.searchsorted(self._times, self._times + max_lag, "right")
+        self.sets: list[np.ndarray] = []
+
+        firsts, crowded = np.arange(len(items)), []
+        for size in count(1):
+            later = self._window_ends[firsts] - firsts - 1
+            ways = np.array([math.comb(choices, size - 1) for choices in later], np.int64)
+            crowded += firsts[ways > SUBSETS_PER_ITEM].tolist()
+            if not len(firsts := firsts[(ways > 0) & (ways <= SUBSETS_PER_ITEM)]):
+                break
+            self.sets.append(self._subsets(firsts, size))
+        self.is_complete = not crowded
+        if crowded:
+            self.sets.append(self._whole_days(self._times[crowded], max_lag))
+
+    def _subsets(self, firsts: np.ndarray, size: int) -> np.ndarray:
+        chosen = firsts[:, None]
         for to_follow in reversed(range(size - 1)):
             lows = chosen[:, -1] + 1
-            rows, added = _extended(lows, window_ends[chosen[:, 0]] - to_follow - lows)
+            rows, added = _extended(lows, self._window_ends[chosen[:, 0]] - to_follow - lows)
             chosen = np.column_stack([chosen[rows], added])
-        return items[chosen], bool((ways > SUBSETS_PER_ITEM).any())
+        return self._items[chosen]
+
+    def _whole_days(self, first_days: np.ndarray, max_lag: int) -> np.ndarray:
+        """Where subsets are too many, the likeliest large ones: all items of some days in a row."""
+        runs = {
+            tuple(np.searchsorted(self._times, [day, day + more + 1]))
+            for day, more in product(set(first_days), range(max_lag + 1))
+        }
+        sets = np.full((len(runs), max(end - start for start, end in runs)), _NO_ITEM)
+        for row, (start, end) in zip(sets, sorted(runs), strict=True):
+            row[: end - start - 1], row[-1] = self._items[start : end - 1], self._items[end - 1]
+        return sets[sets[:, 0] != _NO_ITEM]
 
 
 class SubsetSearch:
@@ -54,33 +80,34 @@ class SubsetSearch:
 
     def __init__(self, block: pa.Table, max_lag: int, tolerance: int, within_parties: bool) -> None:
         cents = [int(amount.scaleb(2)) for amount in block["amount"].to_pylist()]
-        self._cents = np.array(cents, np.int64 if sum(cents) < 2**62 else object)
+        self._cents = np.array([*cents, 0], np.int64 if sum(cents) < 2**62 else object)
         self._days = block["date"].cast(pa.int32()).to_numpy().astype(np.int64)
         self._max_lag, self._tolerance = max_lag, tolerance
-        self._free = np.ones(len(block), bool)
+        self._free = np.ones(len(block) + 1, bool)
         self.is_complete = True
 
         # Setting the parties far apart in time keeps every window within one of them.
         parties = block["party"].combine_chunks().dictionary_encode().indices.to_numpy()
-        times = self._days + (parties.astype(np.int64) << 32) * within_parties
-        is_due = block["is_due"].to_numpy()
-        self._sides = [_Side(np.flatnonzero(of), times, max_lag) for of in (is_due, ~is_due)]
+        self._times = self._days + (parties.astype(np.int64) << 32) * within_parties
+        self._is_due = block["is_due"].to_numpy()
 
     def matches(self) -> Iterator[np.ndarray]:
-        """The rows of each match. No row is in two."""
-        known: list[list[np.ndarray]] = [[], []]
-        for size in count(1):
-            for side, by_size in zip(self._sides, known, strict=True):
-                if len(by_size) == size - 1:
-                    subsets, some_left_out = side.subsets(size, self._free)
-                    self.is_complete &= not some_left_out
-                    by_size += [subsets] if len(subsets) else []
-            dues, payments = known
-            shapes = [(at, size - 1 - at) for at in range(len(dues)) if size - at <= len(payments)]
-            if not shapes:
+        """The rows of each match. No row is in two.
+
+        Once matches have thinned a crowded block, more of its subsets can be tried.
+        """
+        while True:
+            free = np.flatnonzero(self._free[:_NO_ITEM])
+            dues, payments = (
+                _Side(free[self._is_due[free] == is_due], self._times, self._max_lag)
+                for is_due in (True, False)
+            )
+            self.is_complete = dues.is_complete and payments.is_complete
+            shapes = product(dues.sets, payments.sets)
+            for owed, paid in sorted(shapes, key=lambda both: both[0].shape[1] + both[1].shape[1]):
+                yield from self._take(self._pairs(owed, paid))
+            if self.is_complete or self._free[free].all():
                 return
-            for due_size, payment_size in shapes:
-                yield from self._take(self._pairs(dues[due_size], payments[payment_size]))
 
     def _pairs(self, dues: np.ndarray, payments: np.ndarray) -> np.ndarray:
         """The items of all pairs of free subsets that fit, the closest in amount and time first."""
@@ -89,7 +116,7 @@ class SubsetSearch:
         order = np.argsort(paid, kind="stable")
         lows = np.searchsorted(paid[order], owed - self._tolerance)
         counts = np.searchsorted(paid[order], owed + self._tolerance, "right") - lows
-        affordable = np.cumsum(counts) <= PAIRS_PER_SHAPE
+        affordable = np.cumsum(counts) * (dues.shape[1] + payments.shape[1]) <= CANDIDATE_ITEMS
         self.is_complete &= bool(affordable.all())
         due, payment = _extended(lows, counts * affordable)
         payment = order[payment]
@@ -102,10 +129,11 @@ class SubsetSearch:
         return np.hstack([dues[due], payments[payment]])[np.lexsort((lags[fits], gaps))]
 
     def _take(self, candidates: np.ndarray) -> Iterator[np.ndarray]:
-        while len(candidates):
-            self._free[candidates[0]] = False
-            yield candidates[0]
-            candidates = candidates[self._free[candidates].all(axis=1)]
+        for start in range(0, len(candidates), _CANDIDATES_PER_STEP):
+            some = candidates[start : start + _CANDIDATES_PER_STEP]
+            while len(some := some[self._free[some].all(axis=1)]):
+                self._free[match := some[0][some[0] != _NO_ITEM]] = False
+                yield match
 
 
 def search_block(block: pa.Table, max_lag: int, tolerance: int, within_parties: bool) -> pa.Table:
