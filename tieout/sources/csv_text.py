@@ -1,6 +1,6 @@
-"""CSV files that arrive as text in a column, each with a header of its own.
+"""CSV text in a column, bound to the header of the file that it came from.
 
-Spark's CSV source needs one column order for all files, so these are cut up with expressions.
+Spark's CSV source needs one column order for all files, so cells are cut out with expressions.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from tieout.domain import RAGGED
 from tieout.sources.csv_syntax import CELL, LINE, QUOTED_CELL
 
-# The lines of a large file are dealt out to tasks in runs of this many.
-_LINES_PER_RUN = 1000
-
 
 def explode_csv(files: DataFrame, file_id: str, text: str, columns: Sequence[str]) -> DataFrame:
     """One row per data row of every file: `file_id`, `row_no`, the named cells and `ragged`.
@@ -24,12 +21,8 @@ def explode_csv(files: DataFrame, file_id: str, text: str, columns: Sequence[str
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(LINE)), "")
     bound = bind_header(files.select(file_id, lines.alias("lines")), F.get("lines", 0), columns)
     # A plain posexplode would make Spark split every file again to test it for emptiness.
-    rows = (
-        bound.select(file_id, "width", "at", F.posexplode_outer("lines").alias("row_no", "line"))
-        .where(F.col("row_no") > 0)
-        .repartition(file_id, F.floor(F.col("row_no") / _LINES_PER_RUN))
-    )
-    return named_cells(rows, [file_id, F.col("row_no").cast("bigint")], columns)
+    rows = bound.select(file_id, "width", "at", F.posexplode_outer("lines").alias("row_no", "line"))
+    return named_cells(rows.where("row_no > 0"), [file_id, F.col("row_no").cast("bigint")], columns)
 
 
 def bind_header(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
