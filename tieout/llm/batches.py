@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tieout.llm.arrays import bounds_of, equal_runs
 
-BYTES_PER_CHUNK = 2**20
+BYTES_PER_CHUNK = 2**19
 # Every row counts for this many bytes more than its text, which bounds the rows of a chunk.
 _BYTES_PER_ROW = 256
-_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def text_function(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
