@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from tieout.llm.arrays import bounds_of, owners, ranges
 from tieout.llm.batches import bytes_of, text_function
 from tieout.llm.clusters import cluster_leaders
-from tieout.llm.columns import one_per, utf8_bytes
+from tieout.llm.columns import identity, one_per, utf8_bytes
 from tieout.llm.tiles import Forest, map_tiles
 from tieout.scale.lookups import Lookup
 from tieout.scratch import stage
@@ -79,9 +79,12 @@ def drop_near_duplicates(
     All columns pass through unchanged. Of rows with the same key and text, one stays.
     """
     groups = _groups(docs, key, text, shingle_words, max_distance)
-    leaders = groups.where(F.col("document") == F.col("leader")).select("document").distinct()
-    rows = docs.select(_document(key, text), F.struct("*").alias("row"))
-    return one_per(rows, "document").join(leaders, "document", "left_semi").select("row.*")
+    leaders = groups.where(F.col("document") == F.col("leader")).select("document.*")
+    # With plain numbers as keys, the join reuses the shuffle that drops the repeated rows.
+    hashes = ["key_hash", "text_hash"]
+    kept = leaders.select(F.xxhash64("key"), "text_hash").toDF(*hashes).distinct()
+    rows = docs.select(*identity(key, text), F.struct("*")).toDF(*hashes, "row")
+    return one_per(rows, *hashes).join(kept, hashes, "left_semi").select("row.*")
 
 
 def _document(key: str, text: str) -> Column:
