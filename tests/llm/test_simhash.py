@@ -1,14 +1,18 @@
+import subprocess
+import sys
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import near_fingerprints, simhash, smallest_reachable
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose
 from tests.rows import frame
 from tieout.llm import queries, tiles
-from tieout.llm.simhash import Ring, drop_near_duplicates, near_duplicate_groups
+from tieout.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 
 
 def expected_groups(texts, width=4, distance=4):
@@ -45,11 +49,19 @@ def test_the_ring_finds_pairs_at_the_limit_and_none_beyond(spark, monkeypatch, d
     nodes = np.array(sorted(values), np.uint64).view(np.int64).tolist()
     near = np.argwhere(near_fingerprints(sorted(values), distance))
 
-    edges = Ring(distance).link(frame(spark, "node bigint", [(node,) for node in nodes]))
+    edges = link_fingerprints(frame(spark, "node bigint", [(node,) for node in nodes]), distance)
     expected = {frozenset((nodes[a], nodes[b])) for a, b in near if a != b}
     assert set(map(frozenset, edges.collect())) == expected
 
 
+def test_the_tasks_code_loads_where_the_library_is_not_installed(spark):
+    with patch("tieout.llm.simhash.map_tiles") as map_tiles:
+        link_fingerprints(spark.range(1).toDF("node"), 4)
+    script = "import pickle, sys; sys.modules['tieout'] = None; pickle.load(sys.stdin.buffer)"
+    kernel = cloudpickle.dumps(map_tiles.call_args.args[2])
+    subprocess.run([sys.executable, "-c", script], input=kernel, check=True)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)

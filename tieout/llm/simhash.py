@@ -103,11 +103,20 @@ def _groups(docs: DataFrame, key: str, text: str, shingle_words: int, distance:
     nodes = stage(
         hashed.groupBy("node").agg(F.min("document").alias("leader"), F.count("*").alias("copies"))
     )
-    edges = Ring(distance).link(nodes)
+    edges = link_fingerprints(nodes, distance)
     leaders = Lookup(cluster_leaders(nodes, edges), "node", values=["leader"], counted_by="copies")
     return leaders.attach(hashed, "left").withColumn("leader", F.coalesce("leader", "document"))
 
 
+def link_fingerprints(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Edges `(a, b)` that connect all that are near among the distinct fingerprints `node`."""
+    ring = _Ring(max_distance)
+    masks = np.array(ring.key_masks, np.uint64).view(np.int64).tolist()
+    keys = F.array(*(F.col("node").bitwiseAND(mask) for mask in masks))
+    filed = nodes.select("node", F.posexplode(keys).alias("table", "bits"))
+    return map_tiles(filed, ["table", "bits"], ring.link_tiles, "a bigint, b bigint")
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     hashes, bounds = _shingle_hashes(texts, shingle_words)
     cells = owners(bounds) * 256
@@ -149,7 +158,7 @@ def _masks(low: int, high: int, parts: int) -> list[int]:
     return [(1 << end) - (1 << start) for start, end in pairwise(cuts)]
 
 
-class Ring:
+class _Ring:
     """The segments of a fingerprint, and the budgets of the chains that start at each."""
 
     def __init__(self, max_distance: int) -> None:
@@ -160,23 +169,15 @@ class Ring:
         # Row n holds the bits of the chains of n + 1 segments, by the segment at which they start.
         self._chains = np.array([list(accumulate(turn)) for turn in turns], np.uint64).T
         self._budgets = [length * max_distance // count for length in range(1, count + 1)]
-        self._key_masks = [
+        # Fingerprints agree under some mask if a chain's first two links are in budget.
+        self.key_masks = [
             segments[second - 1] | segments[second] & ~part
             for second in [*range(1, count), 0]
             for part in _masks(BITS * second // count, BITS * (second + 1) // count, _PARTS)
         ]
 
-    def link(self, nodes: DataFrame) -> DataFrame:
-        """Edges `(a, b)` that connect all that are near among the distinct fingerprints `node`.
-
-        Two fingerprints share a bucket of some table if a chain's first two links are in budget.
-        """
-        masks = np.array(self._key_masks, np.uint64).view(np.int64).tolist()
-        keys = F.array(*(F.col("node").bitwiseAND(mask) for mask in masks))
-        filed = nodes.select("node", F.posexplode(keys).alias("table", "bits"))
-        return map_tiles(filed, ["table", "bits"], self._link_tiles, "a bigint, b bigint")
-
-    def _link_tiles(self, tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def link_tiles(self, tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Edges that connect the near fingerprints of each tile."""
         nodes, sides = tiles["node"].to_numpy(), tiles["side"].to_numpy()
         fingerprints, chain_starts = nodes.view(np.uint64), tiles["table"].to_numpy() // _PARTS
         tile = owners(bounds)
