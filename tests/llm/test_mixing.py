@@ -76,6 +76,19 @@ def test_the_seed_decides_and_the_layout_does_not(spark, docs):
     assert mix_sources(few, given, seed=1).collect() != first
 
 
+@pytest.mark.parametrize("hot_key", [None, 7])
+def test_rows_that_share_a_key_are_drawn_one_by_one_and_spread_over_all_tasks(spark, docs, hot_key):
+    key = F.when(F.col("doc_id") < 10_000, hot_key).otherwise(F.col("doc_id"))
+    text = F.concat(F.lit("text "), F.col("doc_id") % 2)
+    crowded, given = docs.withColumns({"doc_id": key, "text": text}), rates(spark, web=0.5)
+    mixed = mix_sources(crowded, given)
+    rows = mixed.collect()
+    assert sum(row.row.doc_id == hot_key for row in rows) == pytest.approx(3500, rel=0.07)
+    assert len({row.shuffle_key for row in rows}) == len(rows)
+    assert max(rows_per_task(mixed)) < 0.28 * len(rows)
+    assert mix_sources(crowded.repartition(5), given).collect() == rows
+
+
 def test_odd_rows_keep_all_their_columns(spark):
     docs = odd_documents(spark).withColumn("source", F.when(F.col("doc_id") % 2 == 0, "even"))
     mixed = mix_sources(docs, repetition_rates(docs, epochs=15)).select("row.*")

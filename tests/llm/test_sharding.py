@@ -74,6 +74,14 @@ def test_a_stopped_job_leaves_the_old_layout_whole(spark, shards, stop_before_co
     assert len(places_of(reopened)) == 1200
 
 
+def test_a_row_that_is_repeated_very_often_fills_many_blocks(spark, tmp_path):
+    docs = spark.range(3000).select(F.greatest("id", F.lit(1000)), F.lit("some text"))
+    shards = ShardSet(spark, str(tmp_path))
+    shards.append(docs.toDF("doc_id", "text"), F.lit(0), stored_size("text"), "doc_id", 3000)
+    assert max(block.end - block.start for block in shards.blocks) < 3700
+    assert len(places_of(shards)) == 2000 and shards.sizes() == {0: 30_000}
+
+
 def test_odd_rows_keep_all_their_columns(spark, tmp_path):
     docs, shards = odd_documents(spark), ShardSet(spark, str(tmp_path))
     shards.append(docs, F.col("doc_id") % 2, stored_size("text"), "doc_id")

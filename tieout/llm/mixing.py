@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.columns import stored_size, uniform
+from tieout.llm.seeds import with_own_seeds
 from tieout.scale.lookups import Lookup
 from tieout.scratch import stage
 
@@ -71,8 +72,9 @@ def mix_sources(
     out. The result has the input's columns as the struct `row`, so that no name can clash, a `copy`
     number from 0, and the `shuffle_key` in [0, 1) by which the rows ascend.
 
-    Draws depend only on the seed and the key, so a rerun or a retried task gives the same mix. Rows
-    with equal keys, null included, get the same draws. Null and empty texts are drawn like others.
+    Draws depend on the seed and the key, never on the layout, so a rerun or a retried task gives
+    the same mix. Rows that share a key, null included, are each drawn on their own, even if they
+    are identical. Null and empty texts are drawn like others.
     """
     # As a struct, a null source equals itself in the join.
     rates = rates.select(F.struct("source").alias("origin"), "rate").where("rate > 0")
@@ -82,7 +84,7 @@ def mix_sources(
         F.struct("*").alias("row"),
     )
     tables = Lookup(_distributions(rates), "origin")
-    drawn = tables.attach(rows).withColumn("draw", uniform("seed"))
+    drawn = tables.attach(with_own_seeds(rows)).withColumn("draw", uniform("seed"))
     passed = F.size(F.filter("cumulative", lambda chance: chance <= F.col("draw")))
     counted = drawn.select("row", "seed", (F.col("least") + passed).alias("copies"))
 

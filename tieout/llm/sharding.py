@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.llm.arrays import bounds_of
+from tieout.llm.seeds import with_own_seeds
 from tieout.llm.transfers import Transfer, apportion, plan_transfers
 from tieout.scale.lookups import Lookup
 from tieout.scratch import scratch_scope
@@ -67,18 +68,19 @@ class ShardSet:
         """Add rows to the ends of the shards that `shard` names, in an order that `key` decides.
 
         All columns are kept in the struct `row`, so no name can clash. Repeated rows all stay, and
-        null keys are keys like any other. A size that is null or below 1 counts as 1. Rows with a
-        null shard wait in shard `UNASSIGNED` until the next resharding.
+        rows that share a key, null included, are spread over the blocks like any others. A size
+        that is null or below 1 counts as 1. Rows with a null shard wait in shard `UNASSIGNED` until
+        the next resharding.
         """
         rows = rows.select(
             F.coalesce(shard, F.lit(UNASSIGNED)).cast("int").alias("shard"),
             F.greatest(size.cast("bigint"), F.lit(1)).alias("size"),
-            F.xxhash64(key, size).alias("draw"),
+            F.xxhash64(key).alias("seed"),
             F.struct("*").alias("row"),
         )
         with scratch_scope(self.spark):
-            spread, part_count = _in_parts(rows, block_bytes)
-            in_part = Window.partitionBy("part").orderBy("draw", "size")
+            spread, part_count = _in_parts(with_own_seeds(rows), block_bytes)
+            in_part = Window.partitionBy("part").orderBy("seed", "size")
             so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             numbered = spread.repartitionById(part_count, "part").withColumns(
                 {
@@ -181,7 +183,7 @@ def _in_parts(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     sizes, tasks = totals["bytes"].to_numpy(), int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = np.ceil(sizes / min(block_bytes, sizes.sum() / tasks)).astype(np.int64)
     table = pa.table({"shard": totals["shard"], "first": bounds_of(parts)[:-1], "parts": parts})
-    part = (F.col("first") + F.pmod("draw", "parts")).cast("int")
+    part = (F.col("first") + F.pmod("seed", "parts")).cast("int")
     placed = Lookup(spark.createDataFrame(table), "shard").attach(rows)
     return placed.withColumn("part", part), max(int(parts.sum()), 1)
 
