@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tieout.llm.boosting import BoostedTrees, Boosting
 from tieout.llm.samples import bounded_sample
 from tieout.llm.text_statistics import text_statistics
+from tieout.scale.lookups import Lookup
 from tieout.scratch import stage
 
 
@@ -37,7 +38,7 @@ def train_quality_model(
     usable = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
     targets = usable.where("label IN (0, 1)").groupBy("key").agg(F.avg("label").alias("label"))
     keyed = measured.select(F.col(key).alias("key"), "statistics")
-    examples = bounded_sample(stage(keyed.join(targets, "key")), most_examples)
+    examples = bounded_sample(stage(Lookup(targets, "key").attach(keyed)), most_examples)
     return boosting.fit(_matrix(examples["statistics"]), examples["label"].to_numpy())
 
 
