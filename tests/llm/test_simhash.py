@@ -12,7 +12,12 @@ from tests.llm.brute_force import near_fingerprints, simhash, smallest_reachable
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose
 from tests.rows import frame
 from tieout.llm import queries, tiles
-from tieout.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from tieout.llm.simhash import (
+    cheapest_links,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+)
 
 
 def expected_groups(texts, width=4, distance=4):
@@ -39,8 +44,10 @@ def test_large_groups_of_copies_and_odd_texts(spark, as_if_crowded):
     assert found == expected_groups(texts, 3, 3)
 
 
-@pytest.mark.parametrize("distance", [0, 1, 4, 9])
-def test_the_ring_finds_pairs_at_the_limit_and_none_beyond(spark, monkeypatch, distance):
+@pytest.mark.parametrize(
+    ("distance", "links"), [(0, None), (1, None), (4, None), (4, 3), (4, 4), (4, 5), (9, None)]
+)
+def test_the_ring_finds_pairs_at_the_limit_and_none_beyond(spark, monkeypatch, distance, links):
     monkeypatch.setattr(tiles, "ROWS_PER_BLOCK", 1)
     random, values = Random(distance), set()
     for flips in [distance, distance + 1] * 300:
@@ -49,9 +56,15 @@ def test_the_ring_finds_pairs_at_the_limit_and_none_beyond(spark, monkeypatch, d
     nodes = np.array(sorted(values), np.uint64).view(np.int64).tolist()
     near = np.argwhere(near_fingerprints(sorted(values), distance))
 
-    edges = link_fingerprints(frame(spark, "node bigint", [(node,) for node in nodes]), distance)
+    rows = frame(spark, "node bigint", [(node,) for node in nodes])
     expected = {frozenset((nodes[a], nodes[b])) for a, b in near if a != b}
-    assert set(map(frozenset, edges.collect())) == expected
+    assert set(map(frozenset, link_fingerprints(rows, distance, links).collect())) == expected
+
+
+def test_a_larger_corpus_gets_longer_keys():
+    sizes = [0, 10**6, 10**9, 10**11, 10**13]
+    assert [cheapest_links(size, 4) for size in sizes] == [2, 2, 3, 4, 5]
+    assert {cheapest_links(size, 0) for size in sizes} == {1}
 
 
 def test_the_tasks_code_loads_where_the_library_is_not_installed(spark):

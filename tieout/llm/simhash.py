@@ -2,8 +2,10 @@
 
 The 64 bits form a ring of d + 1 segments. If two fingerprints differ in at most d bits, then from
 some segment on, every chain of consecutive segments stays within its proportional share of d (Qin
-and Xiao, "Pigeonring: a principle for faster thresholded similarity search", 2018). The first two
-links of the chain become Spark's bucket keys, and the others are checked inside the tasks.
+and Xiao, "Pigeonring: a principle for faster thresholded similarity search", 2018). The first links
+of the chain become Spark's bucket keys, and the whole chain is checked inside the tasks. A larger
+corpus puts more links into the keys, so that unrelated fingerprints still seldom meet. That changes
+only the cost: the same pairs are found.
 
 Equal fingerprints are merged first, crowded buckets are tiled, and a task returns a spanning forest
 in place of its pairs. So a large group of copies neither meets in one task nor multiplies rows.
@@ -11,7 +13,8 @@ in place of its pairs. So a large group of copies neither meets in one task nor
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +32,8 @@ from tieout.scratch import stage
 
 BITS = 64
 SEED = 42
-# A chain's second segment may differ in one bit, so all but one of this many parts of it are equal.
-_PARTS = 4
+# Filing a fingerprint under one more key is taken to cost as much as this many comparisons.
+_COMPARISONS_PER_KEY = 50
 _FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
@@ -108,15 +111,30 @@ def _groups(docs: DataFrame, key: str, text: str, shingle_words: int, distance:
     return leaders.attach(hashed, "left").withColumn("leader", F.coalesce("leader", "document"))
 
 
-def link_fingerprints(nodes: DataFrame, max_distance: int) -> DataFrame:
-    """Edges `(a, b)` that connect all that are near among the distinct fingerprints `node`."""
-    ring = _Ring(max_distance)
-    masks = np.array(ring.key_masks, np.uint64).view(np.int64).tolist()
-    keys = F.array(*(F.col("node").bitwiseAND(mask) for mask in masks))
-    filed = nodes.select("node", F.posexplode(keys).alias("table", "bits"))
+def link_fingerprints(nodes: DataFrame, max_distance: int, links: int | None = None) -> DataFrame:
+    """Edges `(a, b)` that connect all that are near among the distinct fingerprints `node`.
+
+    The bucket keys cover so many `links` of each chain, by default the `cheapest_links`.
+    """
+    ring = _Ring(max_distance, links or cheapest_links(nodes.count(), max_distance))
+    masks = F.lit(np.array(ring.key_masks, np.uint64).view(np.int64))
+    masked = nodes.select("node", F.posexplode(masks).alias("table", "bits"))
+    filed = masked.withColumn("bits", F.col("bits").bitwiseAND(F.col("node")))
     return map_tiles(filed, ["table", "bits"], ring.link_tiles, "a bigint, b bigint")
 
 
+def cheapest_links(fingerprints: int, max_distance: int) -> int:
+    """How many links of a chain the keys should cover: more keys, but fewer meetings by chance."""
+    segments = max_distance + 1
+
+    def cost(links: int) -> float:
+        keys_per_chain = comb(2 * links, links) // (links + 1)
+        bits_per_key = (links + 1) * BITS / (2 * segments)
+        return keys_per_chain * (_COMPARISONS_PER_KEY + fingerprints / 2 ** (bits_per_key + 1))
+
+    return min(range(min(2, segments), segments + 1), key=cost)
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     hashes, bounds = _shingle_hashes(texts, shingle_words)
     cells = owners(bounds) * 256
@@ -158,10 +176,23 @@ def _masks(low: int, high: int, parts: int) -> list[int]:
     return [(1 << end) - (1 << start) for start, end in pairwise(cuts)]
 
 
+def _key_masks(halves: list[int]) -> list[int]:
+    """Masks over the halves of a chain's segments. If the chain is in budget, one shows no change.
+
+    A chain of n segments may differ in n - 1 bits. So its first segment is equal, and the nth half
+    that differs lies beyond the nth segment. A mask leaves out one such choice of halves.
+    """
+    return [
+        sum(halves) - sum(halves[half] for half in differing)
+        for differing in combinations(range(2, len(halves)), len(halves) // 2 - 1)
+        if all(half // 2 >= rank for rank, half in enumerate(differing, 1))
+    ]
+
+
 class _Ring:
     """The segments of a fingerprint, and the budgets of the chains that start at each."""
 
-    def __init__(self, max_distance: int) -> None:
+    def __init__(self, max_distance: int, links: int) -> None:
         count = max_distance + 1
         segments = _masks(0, BITS, count)
         turns = [segments[start:] + segments[:start] for start in range(count)]
@@ -169,17 +200,19 @@ class _Ring:
         # Row n holds the bits of the chains of n + 1 segments, by the segment at which they start.
         self._chains = np.array([list(accumulate(turn)) for turn in turns], np.uint64).T
         self._budgets = [length * max_distance // count for length in range(1, count + 1)]
-        # Fingerprints agree under some mask if a chain's first two links are in budget.
+        twice_around = _masks(0, BITS, 2 * count) * 2
         self.key_masks = [
-            segments[second - 1] | segments[second] & ~part
-            for second in [*range(1, count), 0]
-            for part in _masks(BITS * second // count, BITS * (second + 1) // count, _PARTS)
+            mask
+            for start in range(count)
+            for mask in _key_masks(twice_around[2 * start : 2 * (start + links)])
         ]
+        self._keys_per_chain = len(self.key_masks) // count
 
     def link_tiles(self, tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Edges that connect the near fingerprints of each tile."""
         nodes, sides = tiles["node"].to_numpy(), tiles["side"].to_numpy()
-        fingerprints, chain_starts = nodes.view(np.uint64), tiles["table"].to_numpy() // _PARTS
+        fingerprints = nodes.view(np.uint64)
+        chain_starts = tiles["table"].to_numpy() // self._keys_per_chain
         tile = owners(bounds)
         tile_ends = bounds[1:][tile]
         far_sides = (bounds[:-1] + np.add.reduceat(sides < 0, bounds[:-1]))[tile]
@@ -196,9 +229,9 @@ class _Ring:
         yield pa.record_batch(list(forest.edges()), ["a", "b"])
 
     def _near(self, differences: np.ndarray, chain_starts: np.ndarray) -> np.ndarray:
-        """Which candidates keep every longer chain within budget, and then pass the full check."""
+        """Which candidates keep every chain within budget, and then pass the full check."""
         viable = np.arange(len(differences))
-        for chains, budget in zip(self._chains[2:-1], self._budgets[2:-1], strict=True):
+        for chains, budget in zip(self._chains[1:-1], self._budgets[1:-1], strict=True):
             spent = np.bitwise_count(differences[viable] & chains[chain_starts[viable]])
             viable = viable[spent <= budget]
         return viable[np.bitwise_count(differences[viable]) <= self._max_distance]
