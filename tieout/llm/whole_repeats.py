@@ -56,7 +56,7 @@ def _repeated(spans: DataFrame, texts: DataFrame) -> DataFrame:
         return (at_an_edge | (F.min(side) != F.max(side))).alias(f"{side}_diverse")
 
     wanted = F.collect_set(F.struct("chain", "start", "end")).alias("spans")
-    sources = texts.join(spans.groupBy(*OWNER).agg(wanted), OWNER)
+    sources = Lookup(spans.groupBy(*OWNER).agg(wanted), *OWNER).attach(texts)
     rows = stage(sources.select(*OWNER, F.inline(F.transform("spans", described))))
     strings = rows.groupBy("repeat_id").agg(
         F.count("*").alias("copies"), varies("left"), varies("right")
