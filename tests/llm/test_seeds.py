@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import odd_documents
@@ -25,3 +26,10 @@ def test_identical_rows_are_numbered_by_many_tasks_in_any_layout(spark, as_if_la
     found = set(renewed.collect())
     assert len(found) == 3000 and max(rows_per_task(renewed)) < 1100
     assert set(with_own_seeds(rows.repartition(5)).collect()) == found
+
+
+@pytest.mark.slow
+def test_seeds_stay_distinct_when_tasks_are_lost(spark, as_if_large, lost_outputs):
+    rows = seeded(spark.range(6000).select((F.col("id") % 3).alias("doc_id")).repartition(5))
+    found = with_own_seeds(rows).collect()
+    assert lost_outputs and len(set(found)) == len(found) == 6000
