@@ -9,7 +9,6 @@ import pytest
 from tests import brute_force
 from tests.brute_force import Item
 from tests.rows import at, lines, record, sides, transaction, transfer
-from tieout.operators import set_matching
 from tieout.operators.accounts import account_balances
 from tieout.operators.amount_matching import open_items
 from tieout.operators.clearing import adjusting_entries, explained_breaks
@@ -156,8 +155,35 @@ def test_each_kind_of_set_is_found(spark):
     assert len({item.match_id for item in found} - {None}) == len(cases) - 1
 
 
-def test_stretches_too_crowded_for_a_full_search_say_so(spark, monkeypatch):
-    monkeypatch.setattr(set_matching, "ITEMS_PER_BLOCK", 30)
+def test_sets_are_found_among_ten_thousand_unrelated_items(spark):
+    # Made-up items: a payee or bank key, an amount and a day. No case can borrow from another.
+    cases = [
+        ("SAME_PARTIES", "a 0.10 1", "CENT 0.11 2"),
+        ("SAME_PARTIES", "b 1 1, b 2 2", "NOREF 3 3"),
+        ("SAME_PARTIES", "c 40780 1", ", ".join(f"SUM {1000 + n} 3" for n in range(40))),
+        ("ANY_ITEMS", "d 50 1", "one 20 2, two 30 2"),
+        ("ANY_ITEMS", "e 110 1, f 120 1, g 140 2, h 180 2", "pool 550 4"),
+    ]
+    crowd = ", ".join(f"other{n} {100_000 + n} {1 + n % 4}" for n in range(10_000))
+    dues, receipts, expected = [], [], []
+    for rule, *both in [*cases, (None, crowd, "stray 0.03 2")]:
+        names = []
+        for rows, items in zip((dues, receipts), both, strict=True):
+            for party, amount, day in map(str.split, items.split(",")):
+                names.append(f"{party} {amount}")
+                rows.append((names[-1], party, Decimal(amount), at(int(day)).date(), "USD"))
+        expected.append((sorted(names), rule))
+
+    shared = "amount decimal(38, 2), date date, currency string"
+    transactions = spark.createDataFrame(dues, f"txn_id string, payee string, {shared}")
+    paid = spark.createDataFrame(receipts, f"record_id string, bank_key string, {shared}")
+    matches = matches_of(many_to_many_matching(transactions, paid)).values()
+    found = [(sorted(item.item_id for item in items), items[0].rule) for items in matches]
+    assert len(found) == len(expected) and sorted(found) == sorted(expected)
+    assert all(item.searched_in_full for item in chain(*matches))
+
+
+def test_stretches_too_crowded_for_a_full_search_say_so(spark):
     sizes = {"few": 3, "many subsets": 20, "many items": 40}
     legs = [
         row
@@ -166,11 +192,14 @@ def test_stretches_too_crowded_for_a_full_search_say_so(spark, monkeypatch):
         for row in transaction(f"{name}{n}", currency=name)
     ]
     records = [record("NOREF", "7", currency=name) for name in sizes]
+    legs += [row for n in range(20) for row in transaction(f"v{n}", "20000000", currency="vast")]
+    records.append(record("NOREF", "70000000", currency="vast"))
     found = many_to_many_matching(*open_items(*sides(spark, legs, records)))
     assert lines(found.groupBy("currency", "searched_in_full").count()) == [
         "few True 4",
-        "many items False 41",
-        "many subsets False 21",
+        "many items True 41",
+        "many subsets True 21",
+        "vast False 21",
     ]
 
 

@@ -3,7 +3,7 @@
 Among enough items some subset adds up to any amount, so the likeliest explanations go first. Sets
 that belong together for a business reason are matched by joins, at any size of data. What they
 leave is cut into overlapping stretches of days, and a task searches the subsets of each on both
-sides.
+sides. A stretch is never divided, because any of its items may belong together.
 """
 
 from collections.abc import Callable
@@ -20,9 +20,6 @@ from tieout.scale.lookups import Lookup
 from tieout.scale.subset_sums import search_block
 from tieout.scratch import checkpoint, scratch_scope, stage
 
-# A stretch with more open items than this is searched in parts, and reported as incomplete.
-ITEMS_PER_BLOCK = 1500
-
 TRANSACTION = "TRANSACTION"
 RECEIPT = "RECEIPT"
 
@@ -44,6 +41,24 @@ _RULES = (
 )
 
 
+@dataclass(frozen=True)
+class _Search:
+    name: str
+    shifted: bool
+    within_parties: bool = False
+    exhaustive: bool = False
+
+
+# Small sets get their turn in the stretches of both kinds before sets of any size take their items.
+_SEARCHES = (
+    _Search("SAME_PARTIES", shifted=False, within_parties=True),
+    _Search("SAME_PARTIES", shifted=True, within_parties=True),
+    _Search("ANY_ITEMS", shifted=False),
+    _Search("ANY_ITEMS", shifted=True, exhaustive=True),
+    _Search("ANY_ITEMS", shifted=False, exhaustive=True),
+)
+
+
 def many_to_many_matching(
     transactions: DataFrame, receipts: DataFrame, max_lag: int = MAX_LAG_DAYS
 ) -> DataFrame:
@@ -59,15 +74,12 @@ def many_to_many_matching(
     - ANY_ITEMS: any receipts pay any transactions.
 
     An item that is left over has neither. No match remains among those that are `searched_in_full`.
-    The others lie in stretches with too many subsets to try them all.
+    The others lie in stretches with too many subsets to list and over ten million open on both
+    sides, and only a match of such a total can remain among them.
     """
     steps: list[tuple[str, Callable[..., DataFrame]]] = [
         *((rule.name, partial(_apply, rule)) for rule in _RULES),
-        *(
-            (name, partial(_search, within_parties, shifted))
-            for name, within_parties in {"SAME_PARTIES": True, "ANY_ITEMS": False}.items()
-            for shifted in (False, True)
-        ),
+        *((search.name, partial(_search, search)) for search in _SEARCHES),
     ]
     free = stage(
         _items(transactions, TRANSACTION, "txn_id", F.coalesce("payee", "txn_id")).union(
@@ -92,34 +104,25 @@ def _items(rows: DataFrame, item_type: str, item_id: str, party: Column) -> Data
     return rows.withColumns(columns).select("item_type", *_SINGLE, unsearched)
 
 
-def _search(within_parties: bool, shifted: bool, free: DataFrame, max_lag: int) -> DataFrame:
+def _search(search: _Search, free: DataFrame, max_lag: int) -> DataFrame:
     """The free items, with a `match_id` on those that a search of their stretch of days clears.
 
     A stretch is twice as long as a match can be, so any match lies within one, `shifted` or not.
     """
     span = 2 * max_lag + 1
-    stretch = F.floor((F.unix_date("date") + span * shifted) / (2 * span))
-    dated = free.withColumn("stretch", stretch)
-    sizes = dated.groupBy("currency", "stretch").count()
-    parts, item = F.ceil(F.col("count") / ITEMS_PER_BLOCK), _digest("item_type", *_SINGLE)
-    placed = Lookup(sizes, "currency", "stretch", counted_by="count").attach(dated)
-    blocks = placed.withColumns(
+    blocks = free.withColumns(
         {
-            "item": item,
-            "part": F.pmod(F.xxhash64(item), parts),
+            "stretch": F.floor((F.unix_date("date") + span * search.shifted) / (2 * span)),
+            "item": _digest("item_type", *_SINGLE),
             "is_due": F.col("item_type") == TRANSACTION,
-            "searched_in_full": F.col("searched_in_full") & (parts == 1),
             "match_id": F.lit(None).cast("string"),
         }
     )
-    tolerance = int(TOLERANCE * 100)
-    searched = blocks.groupBy("currency", "stretch", "part").applyInArrow(
-        lambda block: search_block(block, max_lag, tolerance, within_parties),
-        ddl(dict(blocks.dtypes)),
+    settings = max_lag, int(TOLERANCE * 100), search.within_parties, search.exhaustive
+    searched = blocks.groupBy("currency", "stretch").applyInArrow(
+        lambda block: search_block(block, *settings), ddl(dict(blocks.dtypes))
     )
-    # Whatever a search within parties missed, the search among all items tries again.
-    reported = searched.withColumn("searched_in_full", F.col("searched_in_full") | within_parties)
-    return reported.select(*free.columns, "match_id")
+    return searched.select(*free.columns, "match_id")
 
 
 def _digest(*columns: str) -> Column:

@@ -1,17 +1,21 @@
-"""What one task does with a bounded block of open items: find subsets whose totals agree."""
+"""What one task does with a block of open items: find subsets whose totals agree."""
 
 import math
 import sys
 from collections.abc import Iterator
-from itertools import count, product
+from itertools import chain, count, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# A search lists at most this many subsets of one size that begin with the same item, and holds at
-# most so many items in candidate matches. A block that would need more is reported as incomplete.
+# A search lists at most this many subsets of one size that begin with the same item. The others are
+# reached through their totals.
 SUBSETS_PER_ITEM = 1000
+# That takes a bit for every total. A block that would need more bits is reported as incomplete.
+TOTAL_BITS = 2**30
+_FIRST_BITS = 2**12
+# Candidate matches are made in batches of about this many items.
 CANDIDATE_ITEMS = 8_000_000
 _CANDIDATES_PER_STEP = 2000
 # Fills the rows of sets that are smaller than others in their array. It is free and has no amount.
@@ -71,11 +75,72 @@ class _Side:
         return sets[sets[:, 0] != _NO_ITEM]
 
 
+def _totals(amounts: list[int], most: int, reached: int = 1) -> int:
+    """Bit N is set if a total `reached` and some of the amounts make N, for N up to `most`."""
+    wanted = (2 << most) - 1
+    for amount in amounts:
+        if amount <= most:
+            reached |= (reached << amount) & wanted
+    return reached
+
+
+def _lowest(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
+
+
+def _least_start(reached: int, amounts: list[int], total: int) -> int:
+    """The least total `reached` that some of the amounts bring to `total`."""
+    missing = 1 << total
+    for amount in amounts:
+        missing |= missing >> amount
+    return _lowest(reached & missing)
+
+
+class _Choice:
+    """All sets of at least one `needed` item and any `optional` ones, known by their totals."""
+
+    def __init__(self, needed: np.ndarray, optional: np.ndarray, cents: np.ndarray) -> None:
+        self._cents = cents
+        self._needed, self._optional = (
+            items[np.argsort(cents[items], kind="stable")] for items in (needed, optional)
+        )
+
+    def largest_total(self, largest_item: int | float) -> int:
+        """The total of all items up to this amount."""
+        amounts = self._amounts(self._needed) + self._amounts(self._optional)
+        return sum(amount for amount in amounts if amount <= largest_item)
+
+    def totals(self, most: int) -> int:
+        """A bit for each total up to `most` that a set has."""
+        return _totals(self._amounts(self._optional), most, self._needed_totals(most))
+
+    def with_total(self, total: int) -> list[int]:
+        """The items of a set that has this total, large ones by preference."""
+        share = _least_start(self._needed_totals(total), self._amounts(self._optional), total)
+        needed = self._subset(self._needed, share) or [self._needed[0]]
+        return needed + self._subset(self._optional, total - share)
+
+    def _amounts(self, items: np.ndarray) -> list[int]:
+        return self._cents[items].tolist()
+
+    def _needed_totals(self, most: int) -> int:
+        amounts = self._amounts(self._needed)
+        # The empty set doesn't count, so a total of zero takes an item of zero.
+        return _totals(amounts, most) - (0 not in amounts)
+
+    def _subset(self, items: np.ndarray, total: int) -> list[int]:
+        if total == 0 or len(items) == 1:
+            return items.tolist() if total else []
+        small, large = np.array_split(items, 2)
+        share = _least_start(_totals(self._amounts(small), total), self._amounts(large), total)
+        return self._subset(small, share) + self._subset(large, total - share)
+
+
 class SubsetSearch:
     """Clears a block greedily, matches with fewer items first.
 
-    The block has the columns `is_due`, `party`, `date` and `amount`. With `within_parties`, all
-    items on one side of a match have the same party.
+    The block has the columns `is_due`, `party`, `date` and `amount`, which is never negative. With
+    `within_parties`, all items on one side of a match have the same party.
     """
 
     def __init__(self, block: pa.Table, max_lag: int, tolerance: int, within_parties: bool) -> None:
@@ -105,28 +170,71 @@ class SubsetSearch:
             self.is_complete = dues.is_complete and payments.is_complete
             shapes = product(dues.sets, payments.sets)
             for owed, paid in sorted(shapes, key=lambda both: both[0].shape[1] + both[1].shape[1]):
-                yield from self._take(self._pairs(owed, paid))
+                for candidates in self._pairs(owed, paid):
+                    yield from self._take(candidates)
             if self.is_complete or self._free[free].all():
                 return
 
-    def _pairs(self, dues: np.ndarray, payments: np.ndarray) -> np.ndarray:
-        """The items of all pairs of free subsets that fit, the closest in amount and time first."""
-        dues, payments = (sets[self._free[sets].all(axis=1)] for sets in (dues, payments))
-        owed, paid = (self._cents[sets].sum(axis=1) for sets in (dues, payments))
-        order = np.argsort(paid, kind="stable")
-        lows = np.searchsorted(paid[order], owed - self._tolerance)
-        counts = np.searchsorted(paid[order], owed + self._tolerance, "right") - lows
-        affordable = np.cumsum(counts) * (dues.shape[1] + payments.shape[1]) <= CANDIDATE_ITEMS
-        self.is_complete &= bool(affordable.all())
-        due, payment = _extended(lows, counts * affordable)
-        payment = order[payment]
-
-        first_paid = self._days[payments[payment, 0]]
-        lags = first_paid - self._days[dues[due, 0]]
-        fits = (lags <= self._max_lag) & (first_paid >= self._days[dues[due, -1]])
-        due, payment = due[fits], payment[fits]
-        gaps = np.abs(owed[due] - paid[payment]).astype(np.int64)
-        return np.hstack([dues[due], payments[payment]])[np.lexsort((lags[fits], gaps))]
+    def remaining_matches(self) -> Iterator[np.ndarray]:
+        """The matches of any size and any parties among the subsets that `matches` did not list."""
+        if self.is_complete:
+            return
+        self.is_complete = True
+        for day in np.unique(self._days[~self._is_due]):
+            while match := self._first_paid_on(day):
+                self._free[match] = False
+                yield np.array(match)
+
+    def _first_paid_on(self, day: int) -> list[int]:
+        """The rows of a match whose first receipt is of this day, if any. Low totals go first."""
+
+        def free(is_due: bool, first: int, last: int) -> np.ndarray:
+            in_time = (self._days >= day + first) & (self._days <= day + last)
+            return np.flatnonzero(self._free[:_NO_ITEM] & (self._is_due == is_due) & in_time)
+
+        owing, paying = free(True, -self._max_lag, 0), free(False, 0, 0)
+        if not (len(owing) and len(paying)):
+            return []
+        dues = _Choice(owing, owing[:0], self._cents)
+        payments = _Choice(paying, free(False, 1, self._max_lag), self._cents)
+
+        # No item or total of a match exceeds all that the other side has.
+        sides, largest = (dues, payments), math.inf
+        while (bound := min(s.largest_total(largest) for s in sides) + self._tolerance) < largest:
+            largest = bound
+
+        most = -1
+        while most < min(largest, TOTAL_BITS):
+            most = min(max(4 * most, _FIRST_BITS), largest, TOTAL_BITS)
+            paid = payments.totals(most)
+            owed = paid and dues.totals(most)
+            for gap in sorted(range(-self._tolerance, self._tolerance + 1), key=abs):
+                if agreed := owed & (paid >> gap if gap >= 0 else paid << -gap):
+                    total = _lowest(agreed)
+                    return dues.with_total(total) + payments.with_total(total + gap)
+        self.is_complete &= largest <= TOTAL_BITS
+        return []
+
+    def _pairs(self, dues: np.ndarray, payments: np.ndarray) -> Iterator[np.ndarray]:
+        """In batches, the items of all pairs of free subsets that fit, the closest ones first."""
+        while len(dues := dues[self._free[dues].all(axis=1)]):
+            payments = payments[self._free[payments].all(axis=1)]
+            owed, paid = (self._cents[sets].sum(axis=1) for sets in (dues, payments))
+            order = np.argsort(paid, kind="stable")
+            lows = np.searchsorted(paid[order], owed - self._tolerance)
+            counts = np.searchsorted(paid[order], owed + self._tolerance, "right") - lows
+            held = np.cumsum(counts) * (dues.shape[1] + payments.shape[1])
+            batch = max(np.searchsorted(held, CANDIDATE_ITEMS, "right"), 1)
+            due, payment = _extended(lows[:batch], counts[:batch])
+            payment = order[payment]
+
+            first_paid = self._days[payments[payment, 0]]
+            lags = first_paid - self._days[dues[due, 0]]
+            fits = (lags <= self._max_lag) & (first_paid >= self._days[dues[due, -1]])
+            due, payment = due[fits], payment[fits]
+            gaps = np.abs(owed[due] - paid[payment]).astype(np.int64)
+            yield np.hstack([dues[due], payments[payment]])[np.lexsort((lags[fits], gaps))]
+            dues = dues[batch:]
 
     def _take(self, candidates: np.ndarray) -> Iterator[np.ndarray]:
         for start in range(0, len(candidates), _CANDIDATES_PER_STEP):
@@ -136,17 +244,20 @@ class SubsetSearch:
                 yield match
 
 
-def search_block(block: pa.Table, max_lag: int, tolerance: int, within_parties: bool) -> pa.Table:
+def search_block(
+    block: pa.Table, max_lag: int, tolerance: int, within_parties: bool, exhaustive: bool
+) -> pa.Table:
     """Give the items of each match the `item` of its first as `match_id`.
 
-    If the search was incomplete, the items left over get a false `searched_in_full`.
+    An `exhaustive` search leaves no match, or else a false `searched_in_full` on what is left over.
     """
     block = block.sort_by("item")
     search = SubsetSearch(block, max_lag, tolerance, within_parties)
     leaders = np.full(len(block), -1)
-    for rows in search.matches():
+    for rows in chain(search.matches(), search.remaining_matches() if exhaustive else ()):
         leaders[rows] = rows[0]
-    in_full = block["searched_in_full"].to_numpy() & search.is_complete | (leaders >= 0)
+    fell_short = exhaustive and not search.is_complete
+    in_full = block["searched_in_full"].to_numpy() & (not fell_short) | (leaders >= 0)
     found = {
         "match_id": block["item"].take(pa.array(leaders, mask=leaders < 0)),
         "searched_in_full": in_full,
