@@ -19,8 +19,9 @@ from tieout.scratch import scratch_folder, scratch_scope, stage_in
 
 # At least this share of a document's letters must clearly be in one known language.
 LEAST_LANGUAGE_SCORE = 0.5
-# A passage counts as a repeat from about fifty short words on.
+# A passage counts as a repeat from this many bytes on, or from this many words however short.
 LEAST_REPEAT_BYTES = 250
+LEAST_REPEAT_WORDS = 51
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +53,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
     shortened = F.col("row").withField("text", text).withField("n_chars", n_chars)
     untouched = F.size("removed") == 0
-    cut = remove_repeats(docs, LEAST_REPEAT_BYTES, whole_characters=True)
+    cut = remove_repeats(
+        docs, LEAST_REPEAT_BYTES, min_words=LEAST_REPEAT_WORDS, whole_characters=True
+    )
     left = cut.where(untouched | (F.length("kept") > 0))
     row = F.when(untouched, F.col("row")).otherwise(shortened)
     return left.select(row.alias("row")).select("row.*")

@@ -56,6 +56,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.round_trip for row in encoded)
 
 
+def test_a_passage_of_over_fifty_words_is_cut_however_short(spark):
+    def passage(letter, words, space=" "):
+        return space.join(f"{letter}{number % 10}" for number in range(words))
+
+    # Made-up passages, all under 250 bytes.
+    shared, twice, too_few = passage("a", 51), passage("b", 51, "\u00a0"), passage("c", 50)
+    texts = [
+        f"one {shared} two",
+        f"é\n{shared}",
+        f"{twice} and {twice}",
+        f"three {too_few}",
+        f"{too_few} four",
+    ]
+    cut = STAGES["suffix_array_dedup"](spark, corpus(spark, texts), "")
+    assert [(row.text, row.n_chars) for row in sorted(cut.collect())] == [
+        (text, len(text)) for text in ["one  two", "é\n", " and ", *texts[3:]]
+    ]
+
+
 @pytest.mark.parametrize(
     ("name", "keys"),
     [

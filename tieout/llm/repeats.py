@@ -34,6 +34,7 @@ from tieout.llm.batches import (
 from tieout.llm.columns import identity, one_per, utf8_bytes
 from tieout.llm.strips import DIGEST, OWNER, STRIP_SCHEMA, cut_strips
 from tieout.llm.suffix_array import Strip, SuffixArray
+from tieout.llm.word_windows import WINDOW_SCHEMA, short_windows
 from tieout.scale.lookups import Lookup
 from tieout.scratch import scratch_folder, scratch_scope, stage, stage_in
 
@@ -71,6 +72,7 @@ def remove_repeats(
     key: str = "doc_id",
     text: str = "text",
     *,
+    min_words: int | None = None,
     whole_characters: bool = False,
 ) -> DataFrame:
     """Every row as the struct `row`, with the bytes that are `kept` and the spans `removed`.
@@ -78,13 +80,17 @@ def remove_repeats(
     A byte goes if it lies in a string of `min_bytes` bytes that also starts anywhere else, in the
     same document or another. All occurrences go, the first too. The spans `(start, end)` are sorted
     and maximal. With `whole_characters` they are widened so that what is kept is valid UTF-8.
+    With `min_words`, a repeated run of so many whole words goes too, however few its bytes.
 
     Null is empty. Each row is a document whatever its key, so a repeated row repeats its text.
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "repeats")
     with scratch_scope(spark):
-        found = _findings(owned_texts(docs, key, text), min_bytes, _coverage)
+        texts = owned_texts(docs, key, text)
+        found = _findings(texts, min_bytes, _coverage).drop("repeat_id")
+        if min_words is not None:
+            found = found.union(_short_repeats(texts, min_words, min_bytes))
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
         by_owner = stage_in(spark, found.groupBy(*OWNER).agg(spans), folder)
 
@@ -136,6 +142,20 @@ def _findings(texts: DataFrame, length: int, report: Report, choices: int = 0) -
     return placed.withColumn("at", F.explode("starts")).select(*OWNER, *shifted, "repeat_id")
 
 
+def _short_repeats(texts: DataFrame, words: int, length: int) -> DataFrame:
+    """The repeated runs of so many `words` in fewer than `length` bytes: owner, start, end."""
+    if words < 1:
+        raise ValueError("a repeat has at least one word")
+    cut = partial(short_windows, words=words, length=length)
+    windows = stage(map_texts(texts, cut, WINDOW_SCHEMA))
+    counts = windows.groupBy(*DIGEST).agg(
+        F.count("*").alias("rows"), F.sum(F.size("starts")).alias("occurrences")
+    )
+    repeated = Lookup(counts, *DIGEST, values=[], where=F.col("occurrences") > 1, counted_by="rows")
+    placed = repeated.keep(windows).withColumn("start", F.explode("starts"))
+    return placed.select(*OWNER, "start", (F.col("start") + F.col("size")).alias("end"))
+
+
 def _in_shared_buckets(strips: DataFrame) -> DataFrame:
     """The strips whose core occurs more than once, and whether their bucket is `crowded`."""
     spark = strips.sparkSession
