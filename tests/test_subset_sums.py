@@ -1,7 +1,9 @@
+import tracemalloc
 from collections import defaultdict
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
+from time import thread_time
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -45,3 +47,97 @@ def test_no_match_is_lost_for_want_of_room_to_list_it(monkeypatch, bound, exhaus
         assert all(map(is_match, matches.values()))
         assert all(item.searched_in_full for item in left)
         assert not any(is_match(some) for size in range(12) for some in combinations(left, size))
+
+
+def block_of(dues, receipts):
+    """A block of made-up items, each given as a party, a day and an amount in cents."""
+    sides = [("TRANSACTION", item) for item in dues] + [("RECEIPT", item) for item in receipts]
+    rows = [
+        {
+            "item": f"{number:06}",
+            "item_type": item_type,
+            "is_due": item_type == "TRANSACTION",
+            "party": party,
+            "currency": "USD",
+            "date": at(day).date(),
+            "amount": Decimal(cents).scaleb(-2),
+            "searched_in_full": True,
+        }
+        for number, (item_type, (party, day, cents)) in enumerate(sides)
+    ]
+    return pa.Table.from_pylist(rows)
+
+
+def matches_in(searched):
+    matches = defaultdict(list)
+    for row in searched.filter(searched["match_id"].is_valid()).to_pylist():
+        matches[row["match_id"]].append(SimpleNamespace(**row))
+    return list(matches.values())
+
+
+def test_a_match_takes_no_longer_among_many_more_items():
+    def seconds_with(due_count):
+        random = Random(0)
+        dues = [("a", 1, random.randint(1000, 2000)) for _ in range(due_count)]
+        receipts = [("x", 2, random.randint(4001, 5000)) for _ in range(due_count // 20)]
+        # The last items of a block have few subsets, which are listed. These ones fit nothing.
+        block = block_of(dues + [("a", 3, 10**6)] * 50, receipts)
+        start = thread_time()
+        searched = subset_sums.search_block(block, 7, 1, False, True)
+        seconds, matches = thread_time() - start, matches_in(searched)
+        assert len(matches) == len(receipts) and all(map(is_match, matches))
+        return seconds
+
+    assert seconds_with(32_000) < 2 * 16 * seconds_with(2000)
+
+
+def test_a_large_party_does_not_widen_the_sets_of_small_ones(monkeypatch):
+    monkeypatch.setattr(subset_sums, "SUBSETS_PER_ITEM", 1)
+    dues = [(f"shop{n}", 1, 10 * n) for n in range(1, 2001) for _ in range(3)]
+    block = block_of(dues + [("house", 1, 100_000)] * 10_000, [("x", 2, 60_000), ("y", 2, 10**9)])
+    tracemalloc.start()
+    try:
+        searched = subset_sums.search_block(block, 7, 1, True, False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sorted(map(len, matches_in(searched))) == [4, 10_001]
+    assert peak < 2000 * len(block)
+
+
+@pytest.mark.parametrize("base", [1000, 10**18])
+def test_single_items_pair_up_closest_in_amount_and_then_in_time_first(base):
+    random = Random(1)
+    dues, receipts = (
+        [(str(n), random.randint(1, 20), base + random.randint(0, 12)) for n in range(150)]
+        for _ in range(2)
+    )
+    candidates = sorted(
+        (abs(paid - owed), paid_on - due_on, due, paid, len(dues) + receipt)
+        for (due, (_, due_on, owed)), (receipt, (_, paid_on, paid)) in product(
+            enumerate(dues), enumerate(receipts)
+        )
+    )
+    expected = {}
+    for gap, lag, due, _, receipt in candidates:
+        if gap <= 1 and 0 <= lag <= 7 and due not in expected and receipt not in expected.values():
+            expected[due] = receipt
+
+    matches = matches_in(subset_sums.search_block(block_of(dues, receipts), 7, 1, True, False))
+    assert {int(due.item): int(receipt.item) for due, receipt in matches} == expected
+
+
+@pytest.mark.parametrize("bits_per_try", [1, 2**30])
+def test_a_total_is_split_as_going_through_all_subsets_would(monkeypatch, bits_per_try):
+    def totals(cents):
+        return {sum(some) for size in range(8) for some in combinations(cents, size)}
+
+    monkeypatch.setattr(subset_sums, "_BITS_PER_TRY", bits_per_try)
+    random = Random(2)
+    for _ in range(1000):
+        both = [sorted(random.choices(range(30), k=random.randrange(8))) for _ in range(2)]
+        total, least = random.randrange(150), random.randrange(2)
+        shares = totals(both[0]) & {total - rest for rest in totals(both[1])}
+        some, others = (subset_sums._Amounts(cents, 0, len(cents)) for cents in both)
+        found = subset_sums._Split(some, others, total).least_share(least)
+        assert found == min((share for share in shares if share >= least), default=-1)
